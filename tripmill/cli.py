@@ -1,0 +1,469 @@
+"""The command line. Cluster, memory and time zone come from `spark-submit` or its defaults."""
+
+import argparse
+import logging
+import posixpath
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from tripmill.functions.trips import PICKUP_ID, PICKUP_TIME
+from tripmill.jobs import benchmark, compaction, daily, experiments, layouts, lookup
+from tripmill.jobs.event_ingest import ingest_events
+from tripmill.jobs.incremental import DailyStore
+from tripmill.jobs.quarantine import split_trips
+from tripmill.jobs.timing import TimedRun
+from tripmill.models.task_time import task_time_model
+from tripmill.operators import (
+    application_reports,
+    profiling,
+    run_statistics,
+    skew,
+    stage_reports,
+    storage_reports,
+)
+from tripmill.operators.critical_path import critical_paths
+from tripmill.operators.query_plans import join_changes
+from tripmill.operators.zones import JOIN_STRATEGIES
+from tripmill.plans.inspection import input_partitions, plan_text
+from tripmill.queries import all_queries
+from tripmill.session import describe_session
+from tripmill.sources import schemas, storage
+from tripmill.sources.event_logs import read_event_log_folder
+from tripmill.sources.listing import list_folder
+from tripmill.sources.run_log import read_run_log
+from tripmill.sources.trip_files import load_trip_files, read_trips
+from tripmill.sources.zone_files import read_zone_lines, read_zones
+from tripmill.streaming import stages as stage_streams
+from tripmill.streaming import trips as trip_streams
+from tripmill.streaming.files import arriving_event_lines, arriving_trips, catch_up
+
+Output = DataFrame | TimedRun | Mapping[str, object]
+Option = tuple[str, dict]
+
+EVENT_REPORTS = {
+    "applications": application_reports.application_metrics,
+    "jobs": application_reports.job_metrics,
+    "stages": stage_reports.stage_metrics,
+    "stragglers": stage_reports.straggler_tasks,
+    "shuffle-skew": stage_reports.shuffle_partition_skew,
+    "executors": stage_reports.executor_load,
+    "critical-path": critical_paths,
+    "joins": join_changes,
+    "settings": application_reports.settings_audit,
+    "claims": application_reports.check_optimization_claims,
+    "task-model": task_time_model,
+}
+RUN_REPORTS = {
+    "summary": run_statistics.summarize_runs,
+    "comparison": run_statistics.compare_variants,
+    "regressions": run_statistics.run_regressions,
+}
+FILE_REPORTS = {
+    "layout": storage_reports.file_layout,
+    "usage": storage_reports.directory_usage,
+    "compaction-plan": storage_reports.compaction_plan,
+}
+
+
+@dataclass(frozen=True)
+class _Command:
+    run: Callable[[SparkSession, argparse.Namespace], Iterator[Output]]
+    options: Sequence[Option]
+    app_name: str
+
+
+_COMMANDS: dict[str, _Command] = {}
+
+
+def _command(name: str, *options: Option, app_name: str | None = None) -> Callable:
+    """Register a command. Timed ones are named "experiment-variant", which ties runs to logs."""
+
+    def register(run: Callable) -> Callable:
+        _COMMANDS[name] = _Command(run, options, app_name or name.replace("-", "_"))
+        return run
+
+    return register
+
+
+def _option(flag: str, help_text: str, **settings: object) -> Option:
+    required = flag.startswith("--") and not {"default", "action"} & settings.keys()
+    return flag, {"help": help_text, **settings, **({"required": True} if required else {})}
+
+
+_TRIPS = _option("--trips", "folder, glob or file of Parquet trips")
+_ZONES = _option("--zones", "zone lookup, as CSV with a header or as Parquet")
+_OUTPUT = _option("--output", "folder to write; earlier content is replaced")
+_LOGS = _option("--logs", "folder of Spark event logs")
+_RELEASE = _option("--release", "CSV release of the lookup")
+_LAYOUT = _option("--variant", "file layout", choices=layouts.LAYOUTS)
+_APPEND_RUN = _option("--run-log", "run-log folder to append to", default=None)
+_ALWAYS_APPEND_RUN = _option("--run-log", "default: run_log beside the output", default=None)
+_READ_RUNS = _option("--run-log", "CSV run log, or a folder of them")
+_STREAM = (
+    _option("--landing", "folder in which Parquet files arrive"),
+    _option("--table", "table to keep current"),
+    _option("--progress", "shared folder from which the stream resumes"),
+    _option("--follow", "keep running after catching up", action="store_true"),
+)
+
+
+def _run_log(args: argparse.Namespace) -> str:
+    return args.run_log or posixpath.join(posixpath.dirname(args.output.rstrip("/")), "run_log")
+
+
+@_command("smoke")
+def _smoke(spark, args):
+    """Check that the cluster can shuffle, aggregate and checkpoint."""
+    yield describe_session(spark)
+    yield experiments.smoke_test(spark)
+
+
+@_command("inspect", _TRIPS, _ZONES)
+def _inspect(spark, args):
+    """Profile the raw input and show the session's settings."""
+    loaded = load_trip_files(spark, args.trips, needed=[PICKUP_TIME, PICKUP_ID])
+    yield describe_session(spark)
+    yield {
+        "trip_schema": loaded.trips.schema.treeString(),
+        "parquet_files": len(loaded.files),
+        "input_partitions": input_partitions(loaded.trips),
+    }
+    yield profiling.dataset_overview(loaded.trips, read_zones(spark, args.zones))
+
+
+@_command(
+    "daily",
+    _TRIPS,
+    _ZONES,
+    _OUTPUT,
+    _option("--variant", "form of the job", choices=daily.VARIANTS, default="baseline"),
+    _ALWAYS_APPEND_RUN,
+    app_name="main_pipeline-{variant}",
+)
+def _daily(spark, args):
+    """Publish daily zone performance."""
+    locations = args.trips, args.zones, args.output
+    yield daily.publish_daily(spark, *locations, args.variant, _run_log(args))
+
+
+@_command(
+    "load",
+    _TRIPS,
+    _ZONES,
+    _option("--store", "root of the incremental store"),
+    _option("--reissued", "replace files that were loaded before", action="store_true"),
+)
+def _load(spark, args):
+    """Merge new or reissued monthly files into a stored daily table."""
+    store = DailyStore(spark, args.store)
+    merge = store.replace_files if args.reissued else store.load_new
+    months = merge(read_trips(spark, args.trips), read_zones(spark, args.zones))
+    yield {"table": store.table, "months_rewritten": months}
+
+
+@_command(
+    "months",
+    _option("--table", "month-partitioned daily table"),
+    _option("--first", "first month, as yyyy-MM"),
+    _option("--last", "last month, as yyyy-MM"),
+)
+def _months(spark, args):
+    """Read monthly zone totals from a published daily table."""
+    yield daily.read_months(spark, args.table, args.first, args.last)
+
+
+@_command("diff", _option("--old", "a daily table"), _option("--new", "another daily table"))
+def _diff(spark, args):
+    """List the groups that differ between two published daily tables."""
+    yield daily.diff_outputs(spark, args.old, args.new)
+
+
+@_command("clean", _TRIPS, _OUTPUT, _option("--quarantine", "folder for the rejected trips"))
+def _clean(spark, args):
+    """Store accepted and rejected trips apart."""
+    yield split_trips(read_trips(spark, args.trips), args.output, args.quarantine)
+
+
+@_command("load-lookup", _RELEASE, _OUTPUT, _option("--quarantine", "folder for malformed lines"))
+def _load_lookup(spark, args):
+    """Store a CSV release as the typed zone lookup."""
+    yield lookup.load_lookup(read_zone_lines(spark, args.release), args.output, args.quarantine)
+
+
+@_command("merge-lookup", _RELEASE, _option("--table", "stored zone lookup"))
+def _merge_lookup(spark, args):
+    """Merge a CSV release into the stored zone lookup."""
+    yield lookup.apply_release(read_zone_lines(spark, args.release), args.table)
+
+
+@_command("shuffle", _TRIPS, _APPEND_RUN, app_name="shuffle-date_location")
+def _shuffle(spark, args):
+    """Time the aggregation by date and location."""
+    run = experiments.shuffle_experiment(read_trips(spark, args.trips))
+    yield run.append_to(args.run_log)
+    yield {"result_rows": run.result.count()}
+
+
+@_command(
+    "join",
+    _TRIPS,
+    _ZONES,
+    _option("--variant", "join strategy", choices=JOIN_STRATEGIES, default="auto"),
+    _option(
+        "--per-trip",
+        "join the trips themselves, not their totals per id",
+        action="store_const",
+        dest="experiment",
+        const="trip_join",
+        default="join",
+    ),
+    _APPEND_RUN,
+    app_name="{experiment}-{variant}",
+)
+def _join(spark, args):
+    """Time revenue per borough under one join strategy."""
+    inputs = read_trips(spark, args.trips), read_zones(spark, args.zones)
+    run = experiments.join_experiment(*inputs, args.variant, args.experiment == "trip_join")
+    yield run.append_to(args.run_log)
+
+
+@_command("skew", _TRIPS, _APPEND_RUN, app_name="skew-pickup")
+def _skew(spark, args):
+    """Report the skew of the pickup ids, and list the most frequent."""
+    trips = read_trips(spark, args.trips, needed=[PICKUP_ID])
+    yield experiments.skew_experiment(trips).append_to(args.run_log)
+    yield skew.top_keys(trips)
+
+
+@_command(
+    "resize",
+    _TRIPS,
+    _option("--method", "how to reach the count", choices=skew.RESIZE_METHODS),
+    _option("--partitions", "partition count", type=int, default=8),
+    _APPEND_RUN,
+    app_name="partition_count-{method}",
+)
+def _resize(spark, args):
+    """Time changing the partition count, and measure the balance."""
+    run = experiments.resize_experiment(read_trips(spark, args.trips), args.method, args.partitions)
+    yield run.append_to(args.run_log)
+
+
+@_command(
+    "write-layout",
+    _TRIPS,
+    _OUTPUT,
+    _LAYOUT,
+    _option("--files", "default: 200 for small, at most 8 for compact", type=int, default=None),
+    _ALWAYS_APPEND_RUN,
+    app_name="small_files-{variant}",
+)
+def _write_layout(spark, args):
+    """Time writing the trips as many small or a few large files."""
+    trips = read_trips(spark, args.trips, needed=schemas.LAYOUT_TRIPS.names)
+    yield layouts.write_layout(trips, args.output, args.variant, args.files, _run_log(args))
+
+
+@_command(
+    "read-layout",
+    _option("--folder", "output of write-layout"),
+    _LAYOUT,
+    _APPEND_RUN,
+    app_name="read_files-{variant}",
+)
+def _read_layout(spark, args):
+    """Time scanning a layout."""
+    yield layouts.scan_layout(spark, args.folder, args.variant).append_to(args.run_log)
+
+
+@_command("write-ordered", _TRIPS, _OUTPUT, _option("--files", "file limit", type=int, default=8))
+def _write_ordered(spark, args):
+    """Write the trips in pickup-time order."""
+    trips = read_trips(spark, args.trips, needed=schemas.LAYOUT_TRIPS.names)
+    yield layouts.write_time_ordered(trips, args.output, args.files)
+
+
+@_command(
+    "write-by-month",
+    _TRIPS,
+    _OUTPUT,
+    _option("--file-rows", "row limit per file", type=int, default=1_000_000),
+)
+def _write_by_month(spark, args):
+    """Store the clean trips in month folders."""
+    yield layouts.write_by_month(read_trips(spark, args.trips), args.output, args.file_rows)
+
+
+@_command(
+    "compact",
+    _option("--folder", "folder of small trip files; it is only read"),
+    _OUTPUT,
+    _option("--files", "file limit", type=int, default=8),
+)
+def _compact(spark, args):
+    """Rewrite a folder of small files as a few large ones."""
+    compacted = compaction.compact_folder(spark, args.folder, args.output, args.files)
+    yield {"files": len(compacted.inputFiles()), "rows": compacted.count()}
+
+
+@_command(
+    "compact-months",
+    _option("--store", "month-partitioned trip store"),
+    _option("--target-bytes", "file size", type=int, default=storage_reports.TARGET_FILE_BYTES),
+)
+def _compact_months(spark, args):
+    """Compact the fragmented month folders of a store in place."""
+    yield compaction.compact_months(spark, args.store, args.target_bytes)
+
+
+@_command(
+    "benchmark",
+    _TRIPS,
+    _ZONES,
+    _option("--runs", "runs per variant", type=int, default=run_statistics.QUOTABLE_RUNS),
+    _APPEND_RUN,
+)
+def _benchmark(spark, args):
+    """Run every variant repeatedly, with shuffle, spill and join type per run."""
+    yield benchmark.run_benchmark(spark, args.trips, args.zones, args.runs, args.run_log)
+
+
+@_command("runs", _option("report", "what to report", choices=RUN_REPORTS), _READ_RUNS)
+def _runs(spark, args):
+    """Report on a run log."""
+    yield RUN_REPORTS[args.report](read_run_log(spark, args.run_log))
+
+
+@_command("events", _option("report", "what to report", choices=EVENT_REPORTS), _LOGS)
+def _events(spark, args):
+    """Report on a folder of event logs."""
+    yield EVENT_REPORTS[args.report](read_event_log_folder(spark, args.logs))
+
+
+@_command("evidence", _READ_RUNS, _LOGS)
+def _evidence(spark, args):
+    """Put each logged run beside the figures of its event log."""
+    lines = read_event_log_folder(spark, args.logs)
+    yield application_reports.run_evidence(read_run_log(spark, args.run_log), lines)
+
+
+@_command("ingest-events", _LOGS, _option("--store", "root of the typed event tables"))
+def _ingest_events(spark, args):
+    """Append event logs to typed tables."""
+    yield ingest_events(read_event_log_folder(spark, args.logs), args.store)
+
+
+@_command(
+    "files",
+    _option("report", "what to report", choices=FILE_REPORTS),
+    _option("--folder", "folder to list recursively"),
+)
+def _files(spark, args):
+    """Report on the files under a folder."""
+    yield FILE_REPORTS[args.report](list_folder(spark, args.folder))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, *writers: DataStreamWriter) -> Output:
+    if args.follow:
+        for writer in writers:
+            writer.start()
+        spark.streams.awaitAnyTermination()
+    else:
+        catch_up(*writers)
+    return {"table": args.table}
+
+
+@_command("stream-daily", *_STREAM, _ZONES)
+def _stream_daily(spark, args):
+    """Keep the daily table current as trip files land."""
+    inputs = arriving_trips(spark, args.landing), read_zones(spark, args.zones)
+    yield _stream(spark, args, trip_streams.daily_table_writer(*inputs, args.table, args.progress))
+
+
+@_command("stream-trips", *_STREAM, _option("--quarantine", "table for the rejected trips"))
+def _stream_trips(spark, args):
+    """Clean trip files into a month-partitioned store as they land."""
+    trips, tables = arriving_trips(spark, args.landing), (args.table, args.quarantine)
+    yield _stream(spark, args, *trip_streams.trip_store_writers(trips, *tables, args.progress))
+
+
+@_command("stream-skew", *_STREAM)
+def _stream_skew(spark, args):
+    """Keep the monthly skew report current as trip files land."""
+    trips = arriving_trips(spark, args.landing)
+    yield _stream(spark, args, trip_streams.key_skew_writer(trips, args.table, args.progress))
+
+
+@_command("stream-stages", *_STREAM, _option("--buckets", "table buckets", type=int, default=8))
+def _stream_stages(spark, args):
+    """Keep stage progress current as event-log lines are collected."""
+    lines = arriving_event_lines(spark, args.landing)
+    writer = stage_streams.stage_table_writer(lines, args.table, args.progress, args.buckets)
+    yield _stream(spark, args, writer)
+
+
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),
+    _option("--data-dir", "folder with the input tables"),
+)
+def _query(spark, args):
+    """Run one of the ready-made queries on a data folder."""
+    yield all_queries()[args.name](spark, args.data_dir)
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """Parse a command line, or exit with its usage."""
+    parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, command in _COMMANDS.items():
+        summary = command.run.__doc__
+        options = commands.add_parser(name, help=summary, description=summary)
+        for flag, settings in command.options:
+            options.add_argument(flag, **settings)
+        options.add_argument("--show", type=int, default=50, help="rows to print")
+        options.add_argument("--save", help="new folder to write the whole result to, as Parquet")
+        options.add_argument("--explain", action="store_true", help="print the physical plan")
+    return parser.parse_args(argv)
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a parsed command on a session, and print what it reports."""
+    given = {name: value for name, value in vars(args).items() if value}
+    inputs = [given[name] for name in ("trips", "zones", "release", "landing") if name in given]
+    for name in {"output", "quarantine", "table"} & given.keys():
+        storage.require_apart(spark, given[name], *inputs)
+
+    result = None
+    for output in _COMMANDS[args.command].run(spark, args):
+        if isinstance(output, Mapping):
+            _print_facts(output)
+            continue
+        timed = isinstance(output, TimedRun)
+        result = output.result if timed else output
+        if args.explain:
+            print(output.plan if timed else plan_text(result))
+        if timed:
+            _print_facts(output.summary())
+        if args.show:
+            result.show(args.show, truncate=60)
+    if args.save and result is not None:
+        result.write.parquet(args.save)
+
+
+def _print_facts(facts: Mapping[str, object]) -> None:
+    for name, value in facts.items():
+        print(f"{name}: {value}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command as a Spark application of its own."""
+    args = parse_arguments(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tripmill").setLevel(logging.INFO)
+    app_name = _COMMANDS[args.command].app_name.format_map(vars(args))
+    with SparkSession.builder.appName(app_name).getOrCreate() as spark:
+        run(spark, args)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NO_LIMIT = str(2**31 - 1)
-STRICT_JSON = {
+_STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": _NO_LIMIT,
@@ -62,9 +62,9 @@ def integer_set(*path: str) -> JsonField:
     return JsonField(path, T.ArrayType(T.VariantType()), finish)
 
 
-def subtree(*path: str) -> JsonField:
-    """An object of any shape and depth, as JSON text."""
-    return JsonField(path, T.StringType(), lambda value: F.when(value.startswith("{"), value))
+def members(*path: str, names: Iterable[str]) -> JsonField:
+    """An object, as a struct of the named members. They are variants, so of any type and depth."""
+    return JsonField(path, T.StructType([T.StructField(name, T.VariantType()) for name in names]))
 
 
 def parse_line(line: Column, fields: Iterable[JsonField]) -> Column:
@@ -77,7 +77,7 @@ def parse_line(line: Column, fields: Iterable[JsonField]) -> Column:
         .add("irregular", T.StringType())
     )
     wrapped = F.concat(F.lit('{"records":['), line, F.lit('],"whole":true}'))
-    return F.from_json(wrapped, envelope, STRICT_JSON)
+    return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
 def whole_object(parsed: Column, line: Column) -> Column:

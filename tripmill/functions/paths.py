@@ -4,6 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def scanned_file_name() -> Column:
+    """The name of the file that a row of a scan comes from. Spark gives it percent-encoded."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 def is_parquet(path: Column) -> Column:
     """Whether the path ends in `.parquet`, in exactly that case."""
     return path.endswith(".parquet")

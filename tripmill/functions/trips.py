@@ -1,8 +1,5 @@
 """Calendar columns and the cleaning rules of a trip."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +7,16 @@ PICKUP_TIME = "tpep_pickup_datetime"
 PICKUP_ID = "pulocationid"
 DROPOFF_ID = "dolocationid"
 
+# What a trip must satisfy, by the name of its failure. Null fails a rule and NaN passes. NaN is
+# spelled out because Parquet statistics ignore it: a bare comparison would be pushed into the
+# scan, which would then skip a row group whose only passing values are NaN.
+CLEANING_RULES = {
+    "no_pickup_time": f"{PICKUP_TIME} IS NOT NULL",
+    "no_location": f"{PICKUP_ID} IS NOT NULL",
+    "bad_distance": "trip_distance IS NOT NULL AND (trip_distance > 0 OR isnan(trip_distance))",
+    "bad_total": "total_amount IS NOT NULL AND (total_amount >= 0 OR isnan(total_amount))",
+}
+
 
 def pickup_date() -> Column:
     """The wall-clock date of the pickup."""
@@ -27,22 +34,12 @@ def month_label(day: Column | str) -> Column:
     return F.substring_index(day.cast("string"), "-", 2).alias("trip_month")
 
 
-def _cleaning_rules() -> dict[str, Column]:
-    """What a trip must satisfy, by the name of its failure. Null fails a rule; NaN passes."""
-    return {
-        "no_pickup_time": F.col(PICKUP_TIME).isNotNull(),
-        "no_location": F.col(PICKUP_ID).isNotNull(),
-        "bad_distance": F.col("trip_distance").isNotNull() & (F.col("trip_distance") > 0),
-        "bad_total": F.col("total_amount").isNotNull() & (F.col("total_amount") >= 0),
-    }
-
-
 def is_clean() -> Column:
     """Whether a trip passes every cleaning rule. Never null, so its negation is the rejects."""
-    return reduce(and_, _cleaning_rules().values())
+    return F.expr(" AND ".join(f"({rule})" for rule in CLEANING_RULES.values()))
 
 
 def cleaning_outcome() -> Column:
     """The first cleaning rule that a trip fails, or "accepted"."""
-    failures = [F.when(~rule, name) for name, rule in _cleaning_rules().items()]
+    failures = [F.when(~F.expr(rule), name) for name, rule in CLEANING_RULES.items()]
     return F.coalesce(*failures, F.lit("accepted")).alias("outcome")

@@ -29,6 +29,16 @@ class TimedRun:
     notes: str = ""
     facts: Mapping[str, object] = field(default_factory=dict)
 
+    def summary(self) -> dict[str, object]:
+        """What was run, how long it took, and the experiment's own findings."""
+        return {
+            "experiment": self.experiment,
+            "variant": self.variant,
+            "elapsed_sec": f"{self.elapsed_sec:.3f}",
+            "output_files": self.output_files,
+            **self.facts,
+        }
+
     def append_to(self, run_log: str | None) -> "TimedRun":
         """Add this run to a run-log folder, if one is given."""
         if run_log:

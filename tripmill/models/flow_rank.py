@@ -1,68 +1,91 @@
-"""PageRank of locations over the observed flows from pickup to drop-off."""
+"""PageRank of locations over the observed flows from pickup to drop-off.
 
-from pyspark.sql import DataFrame
+The trips are reduced to weighted routes in one pass. Plain power iteration would then spend a
+shuffle on each of some fifty steps. Instead, locations are hashed into blocks of bounded size.
+Each task solves its block exactly, given what flows in from the others, and only those inflows
+are iterated with joins (block Jacobi). A graph of one block needs no iteration at all.
+"""
+
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import sum_or_zero
 from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, is_clean
 from tripmill.operators.skew import key_counts
 from tripmill.plans.lineage import materialize
 
-_STEPS_PER_CHECK = 8
 
-
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def flow_rank(
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_routes: int = 500_000
+) -> DataFrame:
     """Each location's pickups, drop-offs and `score`: where vehicles that follow the flows gather.
 
-    The trips are reduced to weighted routes in one pass, and the power iteration joins those.
-    It ends when the scores, which add up to 1, move by less than `tolerance` in total.
+    Scores add up to 1. Iteration ends when they move by less than `tolerance` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    routes = materialize(key_counts(trips.where(is_clean()), PICKUP_ID, DROPOFF_ID))
-    none = F.lit(0).cast("bigint")
-    ends = routes.select(PICKUP_ID, "count", none).union(routes.select(DROPOFF_ID, none, "count"))
-    locations = (
-        ends.toDF("locationid", "trips_out", "trips_in")
-        .groupBy("locationid")
-        .agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
-    )
-    scores = materialize(locations.withColumn("score", F.col("trips_in").cast("double")))
-    stranded = sum_or_zero(F.when(F.col("trips_out") == 0, F.col("score")))
-    count, total, without_exit = scores.agg(F.count("*"), F.sum("score"), stranded).first()
-    if count == 0:
-        return scores
-
-    movement = float("inf")
-    while movement >= tolerance:
-        scores = scores.withColumns(dict.fromkeys(["score", "before"], F.col("score") / total))
-        # What locations without pickups hand to everyone is held fixed between checks.
-        floor = (1 - damping + damping * without_exit / total) / count
-        received = scores.select("locationid", "score")
-        shares = _shares(routes, scores)
-        for _ in range(_STEPS_PER_CHECK):
-            received = _step(received, shares, floor, damping)
-        scores = materialize(scores.drop("score").join(received, "locationid"))
-        moved = F.sum(F.abs(F.col("score") - F.col("before")))
-        movement, total, without_exit = scores.agg(moved, F.sum("score"), stranded).first()
-    return scores.select(*locations.columns, (F.col("score") / total).alias("score"))
-
-
-def _shares(routes: DataFrame, locations: DataFrame) -> DataFrame:
-    """The part of its score that each location hands to each `destination`.
-
-    Every location also hands nothing to itself, so that one without drop-offs keeps its row.
-    """
-    handed = routes.join(locations, F.col(PICKUP_ID) == F.col("locationid")).select(
-        "locationid", DROPOFF_ID, F.col("count") / F.col("trips_out")
-    )
-    own = locations.select("locationid", "locationid", F.lit(0.0))
-    return handed.union(own).toDF("locationid", "destination", "share")
+    counted = key_counts(trips.where(is_clean()), PICKUP_ID, DROPOFF_ID)
+    routes = materialize(counted.toDF("source", "locationid", "trips"))
+    blocks = max(ceil(routes.count() / block_routes), 1)
+
+    def block_of(location: str) -> Column:
+        return F.pmod(F.hash(location), blocks)
 
+    locations = _locations(routes)
+    pickups = locations.select(F.col("locationid").alias("source"), "trips_out")
+    share = damping * F.col("trips") / F.col("trips_out")
+    links = routes.join(pickups, "source").select("source", "locationid", share.alias("weight"))
+    is_inside = block_of("source") == block_of("locationid")
 
-def _step(scores: DataFrame, shares: DataFrame, floor: float, damping: float) -> DataFrame:
-    return (
-        shares.join(scores.hint("shuffle_hash"), "locationid")
-        .groupBy(F.col("destination").alias("locationid"))
-        .agg((floor + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+    def solved(inflows: DataFrame, known: DataFrame) -> DataFrame:
+        equations = links.where(is_inside).unionByName(inflows, allowMissingColumns=True)
+        scores = _solve_blocks(equations.withColumn("block", block_of("locationid")))
+        stored = materialize(known.join(scores, "locationid"))
+        return stored.withColumn("score", F.col("score") / stored.agg(F.sum("score")).first()[0])
+
+    ranks = solved(locations.select("locationid", F.lit(1.0).alias("weight")), locations)
+    while blocks > 1:
+        # Whatever is not handed along a route is spread evenly over all locations.
+        handed = F.sum(F.when(F.col("trips_out") > 0, damping * F.col("score")))
+        even_share = ranks.agg((1 - handed) / F.count("*")).first()[0]
+        inflows = (
+            links.where(~is_inside)
+            .join(ranks.select(F.col("locationid").alias("source"), "score"), "source")
+            .select("locationid", (F.col("weight") * F.col("score")).alias("weight"))
+            .union(ranks.select("locationid", F.lit(even_share)))
+            .groupBy("locationid")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        ranks = solved(inflows, ranks.drop("before").withColumnRenamed("score", "before"))
+        if ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tolerance:
+            break
+    return ranks.drop("before")
+
+
+def _locations(routes: DataFrame) -> DataFrame:
+    ends = routes.select("source", "trips", F.lit(0)).union(
+        routes.select("locationid", F.lit(0), "trips")
     )
+    totals = ends.toDF("locationid", "trips_out", "trips_in").groupBy("locationid")
+    return totals.agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
+
+
+def _solve_blocks(equations: DataFrame) -> DataFrame:
+    """Per block, solve score = inflow + weighted scores of the sources. Inflows have no source."""
+
+    def solve(block: pa.Table) -> pa.Table:
+        inflows, links = block.filter(block["source"].is_null()), block.drop_null()
+        inflows = inflows.sort_by("locationid")
+        ids, inflow = inflows["locationid"].to_numpy(), inflows["weight"].to_numpy()
+        source, target = (ids.searchsorted(links[end].to_numpy()) for end in ("source", "locationid"))
+        weight = links["weight"].to_numpy()
+        scores, moving = inflow.copy(), inflow
+        while moving.sum() > 1e-15 * inflow.sum():
+            moving = np.bincount(target, weight * moving[source], minlength=len(ids))
+            scores += moving
+        return pa.table({"locationid": ids, "score": scores})
+
+    return equations.groupBy("block").applyInArrow(solve, "locationid bigint, score double")

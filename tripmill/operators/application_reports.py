@@ -1,13 +1,12 @@
 """Application and job figures from `event_lines`, and the evidence they give for timed runs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripmill.functions.json_fields import STRICT_JSON, variant_as
+from tripmill.functions.json_fields import variant_as
 from tripmill.functions.numbers import int_div, sum_or_zero
 from tripmill.functions.tasks import (
     SHUFFLE_READ_FIELDS,
@@ -130,8 +129,8 @@ def job_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
-def settings_audit(lines: DataFrame, normal: Mapping[str, str] = NORMAL_SETTINGS) -> DataFrame:
-    """Each application's final value of the `normal` settings, and whether it deviates."""
+def settings_audit(lines: DataFrame) -> DataFrame:
+    """Each application's final value of the `NORMAL_SETTINGS`, and whether it deviates."""
 
     def folded(value: Column) -> Column:
         return F.translate(F.trim(value), ascii_uppercase, ascii_lowercase)
@@ -142,16 +141,15 @@ def settings_audit(lines: DataFrame, normal: Mapping[str, str] = NORMAL_SETTINGS
         return F.struct(
             F.lit(setting).alias("setting"),
             F.coalesce(logged, F.lit(NOT_SET)).alias("value"),
-            (folded(effective) != folded(F.lit(normal[setting]))).alias("deviates"),
+            (folded(effective) != NORMAL_SETTINGS[setting]).alias("deviates"),
         )
 
-    audited = T.StructType([T.StructField(setting, T.VariantType()) for setting in normal])
-    latest = F.from_json(F.max_by("properties", "line_no"), audited, STRICT_JSON)
     return (
-        read_events(lines, [ENVIRONMENT_UPDATE], ["properties"])
+        parse_lines(lines_mentioning(lines, [ENVIRONMENT_UPDATE]), ["settings"])
+        .where(F.col("event") == ENVIRONMENT_UPDATE)
         .groupBy("app_id")
-        .agg(latest.alias("settings"))
-        .select("app_id", F.inline(F.array(*map(finding, normal))))
+        .agg(F.max_by("settings", "line_no").alias("settings"))
+        .select("app_id", F.inline(F.array(*map(finding, NORMAL_SETTINGS))))
     )
 
 

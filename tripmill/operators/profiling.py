@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ _OVERVIEW = (
 )
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
+# At this size, 99 in 100 quantiles are within 0.04% of the rows from their true rank.
+_KLL_SIZE = 8000
 _MERGE_LANES = 64
 
 
@@ -123,11 +125,15 @@ def _value_counts(rows: DataFrame, names: Sequence[str], data_type: T.DataType)
     )
 
 
+def _merge_lane() -> Column:
+    """An extra key for a first merge of sketches, so that no task receives all of a hot group's."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 def key_cardinality(trips: DataFrame) -> DataFrame:
     """Estimated distinct routes, date-locations and pickup times, per file and overall.
 
-    One scan builds HyperLogLog sketches per file, and the overall row merges them. A file's
-    sketches are first merged in several lanes, so that no task receives all those of a huge file.
+    One scan builds HyperLogLog sketches per file, and the overall row merges them.
     """
     keys = {
         "routes": (F.col(PICKUP_ID), F.col(DROPOFF_ID)),
@@ -138,10 +144,9 @@ def key_cardinality(trips: DataFrame) -> DataFrame:
         F.when(parts[0].isNotNull() & parts[-1].isNotNull(), F.xxhash64(*parts)).alias(name)
         for name, parts in keys.items()
     ]
-    lane = (F.spark_partition_id() % _MERGE_LANES).alias("lane")
     merged = [sum_or_zero("rows").alias("rows"), *(F.hll_union_agg(key).alias(key) for key in keys)]
     per_file = (
-        trips.select("source_file", lane, *hashes)
+        trips.select("source_file", _merge_lane(), *hashes)
         .groupBy("source_file", "lane")
         .agg(
             F.count("*").alias("rows"),
@@ -160,26 +165,29 @@ def monthly_quantiles(
     trips: DataFrame,
     measures: Sequence[str] = QUANTILE_MEASURES,
     percents: Sequence[int] = (1, 25, 50, 75, 99),
-    accuracy: int = 4000,
 ) -> DataFrame:
-    """Quantiles of the finite values of clean trips per month, within n / `accuracy` in rank."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = []
-    for measure in measures:
-        finite = F.when(is_finite(measure), F.col(measure))
-        quantiles = F.percentile_approx(finite, fractions, accuracy).alias("quantiles")
-        summaries.append(F.struct(F.count(finite).alias("n"), quantiles).alias(measure))
+    """Approximate quantiles of the finite values of clean trips per month, from KLL sketches.
+
+    Each is a value that occurs. The sketches are randomised, so reruns may differ slightly.
+    """
+    finite = [F.when(is_finite(name), F.col(name)).alias(name) for name in measures]
+    fractions = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_double("sketch", fractions)
     return (
         trips.where(is_clean())
-        .groupBy(pickup_month_start())
-        .agg(*summaries)
-        .unpivot("month_start", list(measures), "measure", "summary")
-        .select("*", F.posexplode("summary.quantiles").alias("index", "value"))
+        .select(pickup_month_start(), _merge_lane(), *finite)
+        .groupBy("month_start", "lane")
+        .agg(*(F.kll_sketch_agg_double(name, _KLL_SIZE).alias(name) for name in measures))
+        .unpivot("month_start", list(measures), "measure", "sketch")
+        .groupBy("month_start", "measure")
+        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .select("*", F.posexplode(F.when(F.col("n") > 0, quantiles)).alias("index", "value"))
         .select(
             month_label("month_start"),
             "measure",
             F.get(F.lit(list(percents)), "index").alias("percent"),
-            "summary.n",
+            "n",
             "value",
         )
     )

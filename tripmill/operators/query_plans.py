@@ -6,32 +6,33 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.json_fields import STRICT_JSON, variant_as
 from tripmill.sources.event_logs import SQL_PLAN_ENDINGS, lines_mentioning, parse_lines
 
-_NODE = "struct<nodeName: variant, children: array<string>>"
+_NODES = "array<variant>"
 
 
-def _joins_and_exchanges(plan: Column) -> Column:
-    """The names of the join and exchange nodes in a plan tree of any depth, given as JSON text.
+def _joins_and_exchanges(root: Column, line: Column) -> Column:
+    """The names of the join and exchange nodes in a plan tree, walked a level at a time.
 
-    The tree is walked a level at a time. It has at most one level more than it has lists.
+    Every level below the root opens a list, so the line's brackets bound the number of steps.
     """
 
-    def parse(texts: Column) -> Column:
-        return F.transform(texts, lambda text: F.from_json(text, _NODE, STRICT_JSON))
-
     def descend(walk: Column, _: Column) -> Column:
-        names = F.transform(walk["level"], lambda node: variant_as(node["nodeName"], "STRING"))
-        found = F.filter(names, lambda name: name.endswith("Join") | name.endswith("Exchange"))
-        below = parse(F.flatten(F.array_compact(walk["level"]["children"])))
-        return F.struct(below.alias("level"), F.concat(walk["found"], found).alias("found"))
-
-    lists = F.octet_length(plan) - F.octet_length(F.replace(plan, F.lit("[")))
+        level = walk["level"]
+        names = F.transform(level, lambda node: F.try_variant_get(node, "$.nodeName", "string"))
+        below = F.transform(level, lambda node: F.try_variant_get(node, "$.children", _NODES))
+        return F.struct(
+            F.flatten(F.array_compact(below)).alias("level"),
+            F.concat(walk["names"], names).alias("names"),
+        )
+
+    brackets = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("[")))
     top = F.struct(
-        parse(F.array(plan)).alias("level"), F.array().cast("array<string>").alias("found")
+        F.coalesce(root["children"].try_cast(_NODES), F.array()).alias("level"),
+        F.array(root["nodeName"].try_cast("string")).alias("names"),
     )
-    return F.aggregate(F.sequence(F.lit(0), lists), top, descend, lambda walk: walk["found"])
+    names = F.aggregate(F.array_repeat(F.lit(0), brackets), top, descend)["names"]
+    return F.filter(names, lambda name: name.endswith("Join") | name.endswith("Exchange"))
 
 
 def join_changes(lines: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def join_changes(lines: DataFrame) -> DataFrame:
     plans = (
         parse_lines(lines_mentioning(lines, SQL_PLAN_ENDINGS), ["execution_id", "plan"])
         .where(is_plan_event & F.isnotnull("execution_id") & F.isnotnull("plan"))
-        .select(*execution, "line_no", _joins_and_exchanges(F.col("plan")).alias("nodes"))
+        .withColumn("nodes", _joins_and_exchanges(F.col("plan"), F.col("line")))
     )
     ends = plans.groupBy(*execution).agg(
         F.min_by("nodes", "line_no").alias("first"), F.max_by("nodes", "line_no").alias("final")

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import int_div, is_finite
+from tripmill.functions.numbers import is_finite
 from tripmill.plans.lineage import materialize
 from tripmill.plans.ordering import with_preceding
-from tripmill.plans.quantiles import aggregate_with_medians
+from tripmill.plans.quantiles import aggregate_with_ranks, lower_middle, upper_middle
 
 QUOTABLE_RUNS = 3
 VARIANT_KEY = ["experiment", "variant"]
@@ -29,26 +29,38 @@ def _run_order() -> list[Column]:
 
 
 def summarize_runs(run_log: DataFrame) -> DataFrame:
-    """Per variant: the cold run's time, and the median and range of the warm runs."""
-    runs = _timed_runs(run_log)
-    cold = runs.groupBy(*VARIANT_KEY).agg(
-        F.min_by("elapsed_sec", F.struct(*_run_order())).alias("cold_sec")
-    )
-    warm = runs.select(*VARIANT_KEY, F.col("elapsed_sec").alias("warm_sec")).exceptAll(cold)
-    summary = aggregate_with_medians(
-        materialize(warm.unionByName(cold, allowMissingColumns=True)),
+    """Per variant: the cold run's time, and the median and range of the warm runs.
+
+    The cold run is not removed first, which would take another shuffle. Among all sorted times,
+    the warm time of some rank is the one there if that is below the cold time, else the next.
+    """
+
+    def warm_positions_and_next(runs: Column) -> list[Column]:
+        warm = [F.lit(1), lower_middle(runs - 1), upper_middle(runs - 1), runs - 1]
+        return [position + step for position in warm for step in (0, 1)]
+
+    def warm_time(pick: int) -> Column:
+        there, following = F.get("times", 2 * pick), F.get("times", 2 * pick + 1)
+        time = F.when(there < F.col("cold_sec"), there).otherwise(following)
+        return F.when(F.col("runs") > 1, time)
+
+    cold = F.min_by("elapsed_sec", F.struct(*_run_order()))
+    summary = aggregate_with_ranks(
+        materialize(_timed_runs(run_log)),
         VARIANT_KEY,
-        [
-            F.count("*").alias("runs"),
-            F.max("cold_sec").alias("cold_sec"),
-            F.min("warm_sec").alias("min_sec"),
-            F.max("warm_sec").alias("max_sec"),
-        ],
-        {"median_sec": "warm_sec"},
+        [F.count("*").alias("runs"), cold.alias("cold_sec")],
+        {"times": "elapsed_sec"},
+        warm_positions_and_next,
     )
-    quotable = (F.col("runs") >= QUOTABLE_RUNS).alias("quotable")
+    fastest, lower, upper, slowest = map(warm_time, range(4))
     return summary.select(
-        *VARIANT_KEY, "runs", "cold_sec", "median_sec", "min_sec", "max_sec", quotable
+        *VARIANT_KEY,
+        "runs",
+        "cold_sec",
+        (lower / 2 + upper / 2).alias("median_sec"),
+        fastest.alias("min_sec"),
+        slowest.alias("max_sec"),
+        (F.col("runs") >= QUOTABLE_RUNS).alias("quotable"),
     )
 
 
@@ -89,7 +101,7 @@ def run_regressions(
     # The oldest of the earlier runs is either the cold run or one more than the history holds.
     warm = F.sort_array(F.slice("earlier", 2, history))
     size = F.size(warm)
-    lower, upper = (F.get(warm, int_div(place, 2).cast("int")) for place in (size - 1, size))
+    lower, upper = (F.get(warm, middle(size) - 1) for middle in (lower_middle, upper_middle))
     judged = runs.withColumns({"history_runs": size, "usual_sec": (lower + upper) / 2})
     return judged.where(
         (F.col("history_runs") >= min_history)

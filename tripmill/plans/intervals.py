@@ -3,7 +3,7 @@
 A join on the key with a range condition compares every point of a key with all of its intervals.
 Instead, each interval is covered by aligned cells of 1, 2, 4, ... units, at most two of each
 size, and every cell keeps only its best interval. A point lies in one cell of each size, so the
-work is linear in both inputs, times the logarithm of the longest interval.
+work is linear in both inputs, times the logarithm of the key's longest interval.
 """
 
 from collections.abc import Sequence
@@ -45,9 +45,10 @@ def join_best_interval(
         .groupBy(*cell_keys)
         .agg(F.min(match).alias("_match"))
     )
-    levels = F.sequence(F.lit(0), F.lit(cells.agg(F.max("_level")).first()[0] or 0))
+    top_levels = materialize(cells.groupBy(*keys).agg(F.max("_level").alias("_level")))
     return (
-        points.withColumn("_level", F.explode(levels))
+        points.join(top_levels, list(keys), "left")
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.coalesce("_level", F.lit(0)))))
         .withColumn("_cell", _cell(F.col(at)))
         .join(cells, cell_keys, "left")
         .where(F.isnotnull("_match") | (F.col("_level") == 0))

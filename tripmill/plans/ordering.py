@@ -1,8 +1,8 @@
 """Order-dependent results within groups that may be too large for one task.
 
 A window partitioned by the group would sort a hot group in a single task. Here each group is cut
-into consecutive slices. Windows run inside the slices, and a second, small window over one row
-per slice carries over what precedes it. Group keys must not be null.
+into consecutive slices. Windows run inside the slices, and the little that a slice needs from
+those before it is carried over separately. Group keys must not be null.
 """
 
 from collections.abc import Sequence
@@ -33,8 +33,6 @@ def _slice_by_range(
     """Cut the rows, ordered by group and then within it, into slices of similar size.
 
     The boundaries come from a sample, so the result is stored to make all its readers agree.
-    At most one group continues into each slice, so what is carried over has one row per
-    partition at most and can be broadcast.
     """
     ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
@@ -43,7 +41,11 @@ def _slice_by_range(
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
-    """Add `name`: the sum of the non-null integer `value` over the earlier rows of the group."""
+    """Add `name`: the sum of the non-null integer `value` over the earlier rows of the group.
+
+    At most one group continues into each slice, so the sums carried over are no more rows than
+    there are partitions, and are broadcast.
+    """
     sliced = _slice_by_range(rows, keys, order)
     slice_keys = [*keys, SLICE]
     carried = (
@@ -67,25 +69,22 @@ def with_preceding(
     count: int,
     name: str,
 ) -> DataFrame:
-    """Add `name`: an array of the non-null `value` in up to `count` rows directly before."""
+    """Add `name`: an array of the non-null `value` in up to `count` rows directly before.
 
-    def newest(values: Column) -> Column:
-        return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
-
-    slice_keys = [*keys, SLICE]
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-count, -1)
-    local = _slice_by_range(rows, keys, order).select(
-        "*",
-        F.collect_list(value).over(in_slice.rowsBetween(-count, -1)).alias(name),
-        F.lead(SLICE).over(in_slice).isNull().alias("_ends_slice"),
+    The last rows of each slice are lent to the slices after it, as history only.
+    """
+    sliced = _slice_by_range(rows, keys, order)
+    from_end = Window.partitionBy(SLICE).orderBy(*map(F.desc, [*keys, *order]))
+    lent = (
+        sliced.withColumn("_lent", F.row_number().over(from_end))
+        .where(F.col("_lent") <= count)
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col(SLICE) + count)))
     )
-    tails = F.collect_list(F.array_append(name, F.col(value))).over(earlier_slices)
-    carried = (
-        local.where("_ends_slice")
-        .select(*slice_keys, F.flatten(tails).alias("_carried"))
-        .where(F.size("_carried") > 0)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    earlier = [F.lag(value, distance).over(in_slice) for distance in range(count, 0, -1)]
+    return (
+        sliced.unionByName(lent, allowMissingColumns=True)
+        .withColumn(name, F.array_compact(F.array(*earlier)))
+        .where(F.isnull("_lent"))
+        .select(*rows.columns, name)
     )
-    history = F.when(F.isnull("_carried"), F.col(name)).otherwise(newest(F.concat("_carried", name)))
-    joined = local.join(F.broadcast(carried), slice_keys, "left")
-    return joined.select(*rows.columns, history.alias(name))

@@ -5,7 +5,7 @@ group's values are counted, cut into slices by magnitude and ranked slice by sli
 Group keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,36 +56,61 @@ def value_at(value: str, position: Column) -> Column:
     return F.max(F.when(F.col("rows_below") < position, F.col(value)))
 
 
-def aggregate_with_medians(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+def lower_middle(count: Column) -> Column:
+    """The position of the median among `count` values; of the lower one if `count` is even."""
+    return F.shiftright(count + 1, 1)
+
+
+def upper_middle(count: Column) -> Column:
+    """The position of the median among `count` values; of the upper one if `count` is even."""
+    return F.shiftright(count, 1) + 1
+
+
+def aggregate_with_ranks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    values: Mapping[str, str],
+    positions: Callable[[Column], Sequence[Column]],
 ) -> DataFrame:
-    """`groupBy(keys).agg(aggregates)` plus exact medians, given as output name to column.
+    """`groupBy(keys).agg(aggregates)`, plus for each output name in `values` an array of picks.
 
-    Groups of up to `IN_MEMORY_GROUP_ROWS` rows use Spark's `median`; larger ones are ranked in
-    slices. `rows` is read more than once, so materialize it if it is costly.
+    The picks are that column's non-null values at `positions(n)`, ascending from 1, where n is
+    their number; what a position outside 1 to n gives is open. Groups are counted first: those
+    of up to `IN_MEMORY_GROUP_ROWS` rows are sorted in memory, and larger ones ranked in slices.
+    `rows` is read more than once, so materialize it if it is costly.
     """
     keys = list(keys)
+
+    def in_memory(value: Column) -> Column:
+        ordered = F.sort_array(F.collect_list(value))
+        return F.array(*(F.get(ordered, (at - 1).cast("int")) for at in positions(F.count(value))))
+
     large = rows.groupBy(*keys).count().where(F.col("count") > IN_MEMORY_GROUP_ROWS)
-    if large.isEmpty():
-        direct = [F.median(value).alias(name) for name, value in medians.items()]
-        return rows.groupBy(*keys).agg(*aggregates, *direct)
+    if large.count() == 0:
+        picks = [in_memory(F.col(value)).alias(name) for name, value in values.items()]
+        return rows.groupBy(*keys).agg(*aggregates, *picks)
 
     marks = materialize(large.select(*keys, F.lit(True).alias("_large")))
     marked = rows.join(broadcast_if_small(marks), keys, "left")
-    direct = [
-        F.median(F.when(F.isnull("_large"), F.col(value))).alias(name)
-        for name, value in medians.items()
+    picks = [
+        in_memory(F.when(F.isnull("_large"), F.col(value))).alias(name)
+        for name, value in values.items()
     ]
-    result = marked.groupBy(*keys).agg(*aggregates, *direct)
-    for name, value in medians.items():
-        sliced = _sliced_median(marked.where(F.col("_large") & F.isnotnull(value)), keys, value)
-        result = result.join(sliced, keys, "left")
-        result = result.withColumn(name, F.coalesce(name, "_median")).drop("_median")
+    result = marked.groupBy(*keys).agg(*aggregates, *picks)
+    for name, value in values.items():
+        ranked = ranked_values(marked.where(F.col("_large") & F.isnotnull(value)), keys, value)
+        in_slices = F.array(*(value_at(value, at) for at in positions(F.col("group_rows"))))
+        result = result.join(ranked.groupBy(*keys).agg(in_slices.alias("_picks")), keys, "left")
+        result = result.withColumn(name, F.coalesce("_picks", name)).drop("_picks")
     return result
 
 
-def _sliced_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    lower = value_at(value, F.shiftright(F.col("group_rows") + 1, 1))
-    upper = value_at(value, F.shiftright("group_rows", 1) + 1)
-    middle = (lower.cast("double") + upper) / 2
-    return ranked_values(rows, keys, value).groupBy(*keys).agg(middle.alias("_median"))
+def aggregate_with_medians(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+) -> DataFrame:
+    """`aggregate_with_ranks` for exact medians; an even count's is the mean of the middle two."""
+    middles = aggregate_with_ranks(
+        rows, keys, aggregates, medians, lambda count: [lower_middle(count), upper_middle(count)]
+    )
+    return middles.withColumns({name: F.get(name, 0) / 2 + F.get(name, 1) / 2 for name in medians})

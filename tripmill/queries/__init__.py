@@ -7,3 +7,21 @@ space in the shared checkpoint folder and return what they read back.
 A constant `NAME_SQL` beside a function `name` states the same result in DuckDB SQL. It is never
 used to compute anything: the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by name."""
+    found = {}
+    for module_info in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(module_info.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

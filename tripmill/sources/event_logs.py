@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tripmill.functions.json_fields import (
     integer,
     integer_set,
+    members,
     parse_line,
-    subtree,
     text,
     whole_object,
 )
-from tripmill.sources.text_lines import FILE_NAME, numbered_lines
+from tripmill.functions.paths import scanned_file_name
+from tripmill.session import NORMAL_SETTINGS
+from tripmill.sources.text_lines import numbered_lines
 
 LINE_KEY = ["app_id", "line_no"]
 
@@ -61,8 +63,8 @@ FIELDS = {
         "Task Metrics", "Shuffle Write Metrics", "Shuffle Bytes Written"
     ),
     "execution_id": integer("executionId"),
-    "plan": subtree("sparkPlanInfo"),
-    "properties": subtree("Spark Properties"),
+    "plan": members("sparkPlanInfo", names=["nodeName", "children"]),
+    "settings": members("Spark Properties", names=NORMAL_SETTINGS),
 }
 
 _ROLLED_PART = r"^events_([0-9]+)_"
@@ -75,8 +77,9 @@ def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     Single-file and rolled logs are understood, plain or compressed with zstd or gzip. Lines are
     numbered across the parts of a rolled log.
     """
-    app_id = F.regexp_replace(FILE_NAME, f"{_ROLLED_PART}|{_FILE_ENDINGS}", "")
-    part = F.regexp_extract(FILE_NAME, _ROLLED_PART, 1).try_cast("bigint").alias("part")
+    name = scanned_file_name()
+    app_id = F.regexp_replace(name, f"{_ROLLED_PART}|{_FILE_ENDINGS}", "")
+    part = F.regexp_extract(name, _ROLLED_PART, 1).try_cast("bigint").alias("part")
     return numbered_lines(spark, folder, app_id, [part]).withColumnRenamed("document", "app_id")
 
 

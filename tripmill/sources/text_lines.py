@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tripmill.plans.lineage import materialize
 from tripmill.plans.ordering import sum_before
 
-FILE_NAME = "_metadata.file_name"
-
 
 def numbered_lines(
     spark: SparkSession, location: str, document: Column, part_order: Sequence[Column] = ()
 ) -> DataFrame:
     """`document`, `line_no` (from 1) and `line` of every text file at or under `location`.
 
-    `document` and `part_order` are expressions over `FILE_NAME` that say which files continue
+    `document` and `part_order` are expressions over the file's name that say which files continue
     each other, and in which order. Lines are counted per file split and only those counts are
     put in order, so a large document is never gathered in one task.
     """

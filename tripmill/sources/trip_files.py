@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmill.functions.paths import scanned_file_name
 from tripmill.functions.trips import PICKUP_ID, PICKUP_TIME
 from tripmill.sources import schemas, storage
 from tripmill.sources.file_tasks import column_layout, column_layouts
@@ -127,7 +128,7 @@ def _conform(
     for wanted in schemas.TRIPS:
         stored = stored_fields.get(wanted.name)
         if stored is None and wanted.name == "source_file":
-            columns.append("_metadata.file_name")
+            columns.append(scanned_file_name())
             continue
         if stored is None:
             columns.append(F.lit(None).cast(wanted.dataType))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tripmill.functions.paths import scanned_file_name
 from tripmill.sources import schemas
 
 
@@ -21,7 +22,7 @@ def _arriving(spark: SparkSession, folder: str, schema: StructType, batch_files:
 def arriving_trips(spark: SparkSession, folder: str, batch_files: int = 1000) -> DataFrame:
     """Trip files as they land, under the trip schema. Those without `source_file` get their name."""
     trips = _arriving(spark, folder, schemas.TRIPS, batch_files)
-    return trips.withColumn("source_file", F.coalesce("source_file", "_metadata.file_name"))
+    return trips.withColumn("source_file", F.coalesce("source_file", scanned_file_name()))
 
 
 def arriving_event_lines(spark: SparkSession, folder: str, batch_files: int = 1000) -> DataFrame:
