@@ -27,6 +27,7 @@ from tripmill.sources.event_logs import (
     JOB_START,
     STAGE_COMPLETED,
     TASK_END,
+    lines_mentioning,
     once_per_line,
     parse_lines,
     read_events,

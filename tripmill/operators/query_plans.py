@@ -6,34 +6,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.plan_trees import joins_and_exchanges
 from tripmill.sources.event_logs import SQL_PLAN_ENDINGS, lines_mentioning, parse_lines
 
-_NODES = "array<variant>"
-
-
-def _joins_and_exchanges(root: Column, line: Column) -> Column:
-    """The names of the join and exchange nodes in a plan tree, walked a level at a time.
-
-    Every level below the root opens a list, so the line's brackets bound the number of steps.
-    """
-
-    def descend(walk: Column, _: Column) -> Column:
-        level = walk["level"]
-        names = F.transform(level, lambda node: F.try_variant_get(node, "$.nodeName", "string"))
-        below = F.transform(level, lambda node: F.try_variant_get(node, "$.children", _NODES))
-        return F.struct(
-            F.flatten(F.array_compact(below)).alias("level"),
-            F.concat(walk["names"], names).alias("names"),
-        )
-
-    brackets = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("[")))
-    top = F.struct(
-        F.coalesce(root["children"].try_cast(_NODES), F.array()).alias("level"),
-        F.array(root["nodeName"].try_cast("string")).alias("names"),
-    )
-    names = F.aggregate(F.array_repeat(F.lit(0), brackets), top, descend)["names"]
-    return F.filter(names, lambda name: name.endswith("Join") | name.endswith("Exchange"))
-
 
 def join_changes(lines: DataFrame) -> DataFrame:
     """Per SQL execution, each kind of join or exchange in its first and in its final plan."""
@@ -42,7 +17,7 @@ def join_changes(lines: DataFrame) -> DataFrame:
     plans = (
         parse_lines(lines_mentioning(lines, SQL_PLAN_ENDINGS), ["execution_id", "plan"])
         .where(is_plan_event & F.isnotnull("execution_id") & F.isnotnull("plan"))
-        .withColumn("nodes", _joins_and_exchanges(F.col("plan"), F.col("line")))
+        .withColumn("nodes", joins_and_exchanges(F.col("line")))
     )
     ends = plans.groupBy(*execution).agg(
         F.min_by("nodes", "line_no").alias("first"), F.max_by("nodes", "line_no").alias("final")

@@ -63,7 +63,7 @@ FIELDS = {
         "Task Metrics", "Shuffle Write Metrics", "Shuffle Bytes Written"
     ),
     "execution_id": integer("executionId"),
-    "plan": members("sparkPlanInfo", names=["nodeName", "children"]),
+    "plan": members("sparkPlanInfo", names=["nodeName"]),
     "settings": members("Spark Properties", names=NORMAL_SETTINGS),
 }
 
