@@ -52,6 +52,14 @@ def text(*path: str) -> JsonField:
     return JsonField(path, T.VariantType(), lambda value: variant_as(value, "STRING"))
 
 
+def keyword(*path: str) -> JsonField:
+    """A string that is only compared with known words, and so can skip the costly type check.
+
+    A value of another type arrives as its JSON text, which equals no such word.
+    """
+    return JsonField(path, T.StringType())
+
+
 def integer_set(*path: str) -> JsonField:
     """The distinct integers of a list; its other elements are left out."""
 
@@ -91,11 +99,12 @@ def whole_object(parsed: Column, line: Column) -> Column:
 
 
 def _schema(leaves: list[tuple[tuple[str, ...], T.DataType]]) -> T.StructType:
-    members: dict[str, list] = {}
+    """The nested schema that holds a value of each type at each path."""
+    by_name: dict[str, list] = {}
     for path, data_type in leaves:
-        members.setdefault(path[0], []).append((path[1:], data_type))
+        by_name.setdefault(path[0], []).append((path[1:], data_type))
     schema = T.StructType()
-    for name, below in members.items():
+    for name, below in by_name.items():
         rest, data_type = below[0]
         schema.add(name, _schema(below) if rest else data_type)
     return schema

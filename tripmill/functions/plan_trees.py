@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The tree's root, a list of children, a wanted name, any other opening, and any closing.
 _MARKS = (
     r'"sparkPlanInfo"\s*+:\s*+\{',
     r'"children"\s*+:\s*+\[',
@@ -26,12 +27,16 @@ def joins_and_exchanges(line: Column) -> Column:
         F.lit(0).alias("depth"), F.lit(0).alias("tree_depth"), F.lit("").alias("nodes")
     )
     nodes = F.aggregate(F.array_remove(found, ""), start, _advance)["nodes"]
-    parsed = F.from_json(F.concat(F.lit("["), nodes, F.lit("{}]")), "array<struct<nodeName string>>")
-    return F.array_compact(parsed["nodeName"])
+    as_json_list = F.concat(F.lit("["), nodes, F.lit("{}]"))
+    return F.array_compact(F.from_json(as_json_list, "array<struct<nodeName string>>")["nodeName"])
 
 
 def _advance(walk: Column, mark: Column) -> Column:
-    """Take one mark. Of the `depth` open brackets, the outer `tree_depth` lead into the tree."""
+    """Take one mark.
+
+    Of the `depth` open brackets, the outer `tree_depth` lead along the tree. `nodes` gathers the
+    names met while the two are equal, as JSON objects that each end in a comma.
+    """
     depth, tree_depth, nodes = walk["depth"], walk["tree_depth"], walk["nodes"]
     in_tree = depth == tree_depth
     in_node = in_tree & (depth > 1)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.plans.joins import keep_listed
 from tripmill.plans.lineage import materialize
 from tripmill.sources import event_logs as logs
+from tripmill.sources import storage
 from tripmill.sources.event_logs import LINE_KEY
-from tripmill.sources.tables import read_or_empty
+from tripmill.sources.tables import read_stored
 
 QUARANTINE = "quarantine"
 
@@ -61,7 +63,7 @@ def ingest_events(lines: DataFrame, root: str) -> DataFrame:
     fields = [field for _, table_fields in EVENT_TABLES.values() for field in table_fields]
     is_bad = F.isnull("event")
     events = materialize(
-        logs.parse_lines(lines, fields)
+        logs.parse_lines(lines, fields, logs.FIELDS)
         .groupBy(*LINE_KEY, "event", F.when(is_bad, F.col("line")).alias("line"), *fields)
         .agg(F.count("*").alias("copies"))
     )
@@ -79,5 +81,9 @@ def ingest_events(lines: DataFrame, root: str) -> DataFrame:
 
 
 def _append_unseen(rows: DataFrame, table: str) -> None:
-    stored = read_or_empty(rows.sparkSession, table, rows.schema)
-    rows.join(stored, LINE_KEY, "left_anti").write.mode("append").parquet(table)
+    """Append the lines that a table lacks. Only their own applications' stored keys are joined."""
+    spark = rows.sparkSession
+    if storage.exists(spark, table):
+        stored = read_stored(spark, table, rows.schema).select(*LINE_KEY)
+        rows = rows.join(keep_listed(stored, rows.select("app_id")), LINE_KEY, "left_anti")
+    rows.write.mode("append").parquet(table)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.jobs.benchmark import run_benchmark
 from tripmill.operators import application_reports, run_statistics
 from tripmill.queries.sql_parts import EVENTS, RUNS
+from tripmill.sources.event_logs import read_event_lines
 from tripmill.sources.storage import scratch_folder
 from tripmill.sources.tables import read_table, table_path
 
@@ -65,7 +66,7 @@ QUALIFY history_runs >= 3 AND elapsed_sec > 1.5 * usual_sec
 def benchmark_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each timed run beside the tasks, shuffle and spill of the application that logged it."""
     return application_reports.run_evidence(
-        read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "event_lines")
+        read_table(spark, data_dir, "run_log"), read_event_lines(spark, data_dir)
     )
 
 
@@ -82,7 +83,7 @@ QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY start_ms DESC, app_id) =
 
 def optimization_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether variants differ in tasks, shuffle or spill, and not merely in runtime."""
-    lines = read_table(spark, data_dir, "event_lines")
+    lines = read_event_lines(spark, data_dir)
     return application_reports.check_optimization_claims(lines)
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.jobs.event_ingest import ingest_events
 from tripmill.operators import application_reports, critical_path, query_plans, stage_reports
 from tripmill.queries.sql_parts import EVENTS
+from tripmill.sources.event_logs import read_event_lines
 from tripmill.sources.storage import scratch_folder
-from tripmill.sources.tables import read_table
 
 
 def ingest_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw lines into typed tables, and account for every line, repeat and reject."""
-    lines = read_table(spark, data_dir, "event_lines")
+    lines = read_event_lines(spark, data_dir)
     return ingest_events(lines, scratch_folder(spark, "events"))
 
 
@@ -25,7 +25,7 @@ FROM event_lines LEFT JOIN events USING (app_id, line_no) GROUP BY app_id, event
 
 def application_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged run: duration, jobs, stages, tasks, longest task, shuffle and spill."""
-    return application_reports.application_metrics(read_table(spark, data_dir, "event_lines"))
+    return application_reports.application_metrics(read_event_lines(spark, data_dir))
 
 
 APPLICATION_METRICS_SQL = f"""
@@ -39,7 +39,7 @@ FROM applications
 
 def job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute stages and tasks to the jobs that ran them, counting reused stages once."""
-    return application_reports.job_metrics(read_table(spark, data_dir, "event_lines"))
+    return application_reports.job_metrics(read_event_lines(spark, data_dir))
 
 
 JOB_METRICS_SQL = f"""
@@ -60,7 +60,7 @@ GROUP BY ALL
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every experiment must record of a stage: tasks, task times, shuffle and spill."""
-    return stage_reports.stage_metrics(read_table(spark, data_dir, "event_lines"))
+    return stage_reports.stage_metrics(read_event_lines(spark, data_dir))
 
 
 STAGE_METRICS_SQL = f"""
@@ -76,7 +76,7 @@ FROM stage_tasks GROUP BY ALL
 
 def straggler_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks over three times their stage's median time, and whether they also read more."""
-    return stage_reports.straggler_tasks(read_table(spark, data_dir, "event_lines"))
+    return stage_reports.straggler_tasks(read_event_lines(spark, data_dir))
 
 
 STRAGGLER_TASKS_SQL = f"""
@@ -91,7 +91,7 @@ WINDOW stage AS (PARTITION BY app_id, stage_id, stage_attempt) QUALIFY ms > 3 *
 
 def shuffle_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly shuffled bytes fell on the partitions of each stage."""
-    return stage_reports.shuffle_partition_skew(read_table(spark, data_dir, "event_lines"))
+    return stage_reports.shuffle_partition_skew(read_event_lines(spark, data_dir))
 
 
 SHUFFLE_PARTITION_SKEW_SQL = f"""
@@ -111,7 +111,7 @@ GROUP BY ALL HAVING sum(shuffle_read) > 0
 
 def executor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each run's work fell on its executors, and how many tasks each ran at once."""
-    return stage_reports.executor_load(read_table(spark, data_dir, "event_lines"))
+    return stage_reports.executor_load(read_event_lines(spark, data_dir))
 
 
 EXECUTOR_LOAD_SQL = f"""
@@ -129,12 +129,12 @@ FROM overlapping GROUP BY app_id, executor_id
 
 def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest chain of dependent stages behind every stage: the work that bounds a run."""
-    return critical_path.critical_paths(read_table(spark, data_dir, "event_lines"))
+    return critical_path.critical_paths(read_event_lines(spark, data_dir))
 
 
 def logged_join_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joins and exchanges that each logged query started with and ended with."""
-    return query_plans.join_changes(read_table(spark, data_dir, "event_lines"))
+    return query_plans.join_changes(read_event_lines(spark, data_dir))
 
 
 LOGGED_JOIN_CHANGES_SQL = f"""
@@ -157,7 +157,7 @@ GROUP BY ALL
 
 def settings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every logged run left adaptive execution and automatic broadcast alone."""
-    return application_reports.settings_audit(read_table(spark, data_dir, "event_lines"))
+    return application_reports.settings_audit(read_event_lines(spark, data_dir))
 
 
 SETTINGS_AUDIT_SQL = f"""

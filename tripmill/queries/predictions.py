@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.models import demand, fares, flow_rank, task_time
+from tripmill.sources.event_logs import read_event_lines
 from tripmill.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def location_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the milliseconds of task time that a mebibyte of input, shuffle or spill costs."""
-    return task_time.task_time_model(read_table(spark, data_dir, "event_lines"))
+    return task_time.task_time_model(read_event_lines(spark, data_dir))
 
 
 def location_demand_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

@@ -1,6 +1,6 @@
 """Spark event logs as typed rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.json_fields import (
+    JsonField,
     integer,
     integer_set,
+    keyword,
     members,
     parse_line,
     text,
     whole_object,
 )
 from tripmill.functions.paths import scanned_file_name
+from tripmill.plans.inspection import input_partitions
 from tripmill.session import NORMAL_SETTINGS
+from tripmill.sources.tables import read_table
 from tripmill.sources.text_lines import numbered_lines
 
 LINE_KEY = ["app_id", "line_no"]
@@ -33,6 +37,7 @@ TASK_END = "SparkListenerTaskEnd"
 SQL_PLAN_ENDINGS = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
 
 FIELDS = {
+    "event": text("Event"),
     "app_name": text("App Name"),
     "timestamp_ms": integer("Timestamp"),
     "job_id": integer("Job ID"),
@@ -66,11 +71,23 @@ FIELDS = {
     "plan": members("sparkPlanInfo", names=["nodeName"]),
     "settings": members("Spark Properties", names=NORMAL_SETTINGS),
 }
+# Reports never show these two fields; they only compare them with known words.
+_REPORT_FIELDS = FIELDS | {name: keyword(*FIELDS[name].path) for name in ("event", "end_reason")}
 
 _ROLLED_PART = r"^events_([0-9]+)_"
 _FILE_ENDINGS = r"(\.(inprogress|compact|zstd|zst|gz|json))+$"
 
 
+def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `event_lines` table of a data folder.
+
+    Logs compress so well that a small table is read by few tasks, which then have much to parse.
+    Such a table is first spread over the cores by line, where its copies would have to meet anyway.
+    """
+    lines, cores = read_table(spark, data_dir, "event_lines"), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, *LINE_KEY) if 3 * input_partitions(lines) <= cores else lines
+
+
 def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The logs under a folder as an `event_lines` table, with the `app_id` from each file's name.
 
@@ -83,9 +100,14 @@ def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_lines(spark, folder, app_id, [part]).withColumnRenamed("document", "app_id")
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add `is_object`, `event` and the named `FIELDS` to every line; bad lines get nulls."""
-    wanted = {"event": text("Event")} | {name: FIELDS[name] for name in fields}
+def parse_lines(
+    lines: DataFrame, fields: Sequence[str], declared: Mapping[str, JsonField] = _REPORT_FIELDS
+) -> DataFrame:
+    """Add `is_object`, `event` and the named `FIELDS` to every line; bad lines get nulls.
+
+    Pass `FIELDS` as `declared` if `event` or `end_reason` is going to be stored or shown.
+    """
+    wanted = {name: declared[name] for name in ("event", *fields)}
     # Exploding a one-element array keeps the optimizer from copying the parse into every filter.
     parsed = F.explode(F.array(parse_line(F.col("line"), wanted.values())))
     record = F.col("_record")
