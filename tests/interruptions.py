@@ -1,11 +1,12 @@
 """Stopping a job at its most harmful moments."""
 
 from contextlib import AbstractContextManager
+from itertools import count
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.sources.storage import write_text
+from tripmill.sources.storage import children, move, write_text
 from tripmill.sources.tables import overwrite_partitions, overwrite_table
 
 
@@ -34,3 +35,17 @@ def stop_before_marker(marker: str) -> AbstractContextManager:
         write_text(spark, path, text)
 
     return patch("tripmill.sources.storage.write_text", write)
+
+
+def stop_while_moving(move_no: int) -> AbstractContextManager:
+    """Stop in the given folder move, counted from 1, as an object store would: after one file."""
+    moves = count(1)
+
+    def move_partly(spark: SparkSession, source: str, target: str) -> None:
+        if next(moves) < move_no:
+            return move(spark, source, target)
+        name = min(name for name in children(spark, source) if name.endswith(".parquet"))
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+        raise Stop
+
+    return patch("tripmill.sources.storage.move", move_partly)

@@ -6,10 +6,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, parquet_files, trip, write_file
+from tests.builders import NAN, parquet_files, trip, trips_frame, write_file
 from tests.comparison import assert_rows
-from tests.interruptions import Stop, stop_before_marker, stop_while_overwriting
+from tests.interruptions import Stop, stop_before_marker, stop_while_moving
 from tripmill.jobs.compaction import CompactionError, compact_folder, compact_months
+from tripmill.sources.rewrite import replaced_folder
 from tripmill.sources.tables import overwrite_table
 
 FILES = [[trip(), trip()], [trip(), trip(total=NAN)], [trip(None, None, total=1e300)]]
@@ -74,6 +75,20 @@ def test_only_fragmented_months_are_rewritten(spark, store):
     assert parquet_files(store) == files
 
 
+def test_the_small_files_are_kept_as_the_way_back(spark, store):
+    small = parquet_files(store) - {"trip_month=2025-04/0.parquet"}
+    compact_months(spark, store)
+    assert {path.partition("/")[2] for path in parquet_files(replaced_folder(store))} == small
+
+
+def test_a_column_that_only_one_file_has_survives(spark, store):
+    noted = trips_frame(spark, [trip()]).withColumn("note", F.lit("kept"))
+    noted.write.mode("append").parquet(f"{store}/trip_month=2025-03")
+    compact_months(spark, store)
+    stored = spark.read.parquet(f"{store}/trip_month=2025-03")
+    assert_rows(stored.groupBy("note").count(), [("kept", 1), (None, 4)])
+
+
 def test_the_target_size_sets_each_months_file_limit(spark, store, tmp_path):
     file_bytes = (tmp_path / "store/trip_month=2025-01/0.parquet").stat().st_size
     report = compact_months(spark, store, target_bytes=int(1.8 * file_bytes))
@@ -85,7 +100,7 @@ def test_the_target_size_sets_each_months_file_limit(spark, store, tmp_path):
 
 def test_a_bad_copy_replaces_no_month_now_or_later(spark, store):
     files = parquet_files(store)
-    with patch("tripmill.sources.rewrite.overwrite_table", write_with_other_tips):
+    with patch("tripmill.jobs.compaction.overwrite_table", write_with_other_tips):
         with pytest.raises(CompactionError):
             compact_months(spark, store)
     assert parquet_files(store) == files
@@ -94,14 +109,16 @@ def test_a_bad_copy_replaces_no_month_now_or_later(spark, store):
 
 
 STOPS = {
-    "before the copy counts": partial(stop_before_marker, "_IN_USE"),
-    "while months are replaced": partial(stop_while_overwriting, "tripmill.jobs.compaction"),
+    "before the copy counts": partial(stop_before_marker, "_SWAPPING"),
+    "with a month gone and not marked": partial(stop_before_marker, "_WHOLLY_RETIRED"),
+    "while the second month moves out": partial(stop_while_moving, 3),
+    "while the second month moves in": partial(stop_while_moving, 4),
     "after months are replaced": partial(stop_before_marker, "_SETTLED"),
 }
 
 
 @pytest.mark.parametrize("moment", STOPS)
-def test_a_rerun_after_a_stop_keeps_all_rows_and_those_appended_since(spark, store, tmp_path, moment):
+def test_a_rerun_after_a_stop_keeps_all_rows_and_later_ones(spark, store, tmp_path, moment):
     with STOPS[moment](), pytest.raises(Stop):
         compact_months(spark, store)
     write_file(tmp_path / "store/trip_month=2025-01/appended.parquet", [trip(location=5)])
@@ -110,6 +127,16 @@ def test_a_rerun_after_a_stop_keeps_all_rows_and_those_appended_since(spark, sto
     assert_rows(spark.read.parquet(store), [*STORED, (*trip(location=5), "2025-01")])
 
 
+def test_a_month_that_was_only_partly_moved_in_is_completed(spark, store, tmp_path):
+    target_bytes = 3 * (tmp_path / "store/trip_month=2025-01/0.parquet").stat().st_size
+    with stop_while_moving(2), pytest.raises(Stop):
+        compact_months(spark, store, target_bytes)
+    assert spark.read.parquet(store).count() < len(STORED)
+
+    compact_months(spark, store, target_bytes)
+    assert_rows(spark.read.parquet(store), STORED)
+
+
 def test_a_store_written_by_a_stream_is_refused(spark, store, tmp_path):
     (tmp_path / "store" / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="stream"):

@@ -1,49 +1,33 @@
-"""Rewriting small Parquet files as large ones, with the rows checked before anything is replaced."""
+"""Rewriting small Parquet files as large ones, checking the rows before anything is replaced.
 
+Files are merged and never shuffled: a row is read once, written once and keeps its neighbours.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.functions.numbers import ceil_div
 from tripmill.operators.cleaning import rows_and_revenue
 from tripmill.operators.storage_reports import TARGET_FILE_BYTES
-from tripmill.plans.sharding import shard
+from tripmill.plans.concurrency import side_by_side
 from tripmill.sources import storage
 from tripmill.sources.listing import data_files
-from tripmill.sources.rewrite import finish_interrupted, pending_folder, safety_copy
-from tripmill.sources.tables import literal_rows, overwrite_partitions, overwrite_table, read_stored
+from tripmill.sources.rewrite import finish_interrupted_swap, pending_folder, swapping_partitions
+from tripmill.sources.tables import literal_rows, overwrite_table, read_stored
 
 _MONTH_FOLDER = "/trip_month=([^/]+)/[^/]+$"
 _MONTHS_BEFORE = "trip_month string, files_before bigint, bytes_before bigint"
-_MONTHS = f"{_MONTHS_BEFORE}, files_after bigint, rows bigint, revenue double"
+_ACCOUNTED = "trip_month string, total_amount double"
 
 
 class CompactionError(RuntimeError):
     """The rewritten rows are not the original ones. Nothing has been replaced."""
 
 
-def _read_all_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Read with the columns of all files, so that rewriting drops none that only some have."""
-    return spark.read.parquet(storage.literal(folder), mergeSchema=True)
-
-
-def _require_same_rows(original: DataFrame, rewritten: DataFrame, keys: tuple[str, ...] = ()) -> None:
-    """Compare rows, exact revenue and an order-free checksum of all columns, per `keys`."""
-    measures = {
-        "rows": F.lit(1),
-        "revenue": F.floor(F.col("total_amount") * 100).cast("decimal(20)"),
-        "checksum": F.xxhash64(*original.columns).cast("decimal(20)"),
-    }
-
-    def fingerprint(rows: DataFrame) -> set:
-        sums = [F.sum(measure).alias(name) for name, measure in measures.items()]
-        return set(rows.groupBy(*keys).agg(*sums).collect())
-
-    if differences := fingerprint(original) ^ fingerprint(rewritten):
-        raise CompactionError(f"the rewritten rows differ: {sorted(map(str, differences))}")
-
-
 def compact_folder(spark: SparkSession, source: str, target: str, files: int = 8) -> DataFrame:
     """Rewrite the trip files of `source` as at most `files` files at `target`, and read those.
 
@@ -51,7 +35,7 @@ def compact_folder(spark: SparkSession, source: str, target: str, files: int = 8
     replaced if an earlier run left one; after a stop, run it again.
     """
     storage.require_apart(spark, target, source)
-    small = _read_all_columns(spark, source)
+    small = _read_all_columns(spark, source, [source])
     with storage.staging_folder(spark, pending_folder(target)) as staging:
         staged = overwrite_table(small.coalesce(files), f"{staging}/rows")
         _require_same_rows(small, staged)
@@ -67,28 +51,22 @@ def compact_months(
 ) -> DataFrame:
     """Compact the `trip_month` folders that have more files than their bytes need, in place.
 
-    Returns each month's files before and after, with its rows and revenue. Other months are not
-    touched. Nothing else may write to the store meanwhile. After a stop, the next run first puts
-    back whatever rows of the safety copy the store lacks.
+    Returns each month's files before and after, with its rows and revenue. A month gets one task
+    per file that it ends up with, and other months are not touched. Nothing else may write to the
+    store meanwhile. The small files are kept in `replaced_folder(store)`.
     """
     if storage.exists(spark, f"{store}/_spark_metadata"):
         raise ValueError(f"{store} belongs to a stream, whose log names the files to be replaced")
-    finish_interrupted(spark, store, partial(_restore, store=store))
+    finish_interrupted_swap(spark, store)
     limit = ceil_div(F.col("bytes"), target_bytes).alias("limit")
     before = _month_folders(spark, store).select("*", limit).collect()
-    if not before:
-        return literal_rows(spark, [], _MONTHS)
-
-    stored = _read_all_columns(spark, store)
-    limits = {month.trip_month: month.limit for month in before if month.files > month.limit}
-    if limits:
-        fragmented = stored.where(F.col("trip_month").isin(list(limits)))
-        check = partial(_require_same_rows, fragmented, keys=("trip_month",))
-        with safety_copy(fragmented, store, check) as copy:
-            overwrite_partitions(shard(copy, "trip_month", limits), store, "trip_month")
+    fragmented = [month for month in before if month.files > month.limit]
+    if fragmented:
+        limits = {f"trip_month={month.trip_month}": month.limit for month in fragmented}
+        _compact_partitions(spark, store, limits)
 
     files_after = _month_folders(spark, store).select("trip_month", "files")
-    contents = read_stored(spark, store, stored.schema).groupBy("trip_month")
+    contents = read_stored(spark, store, StructType.fromDDL(_ACCOUNTED)).groupBy("trip_month")
     return (
         literal_rows(spark, before, _MONTHS_BEFORE)
         .join(files_after.toDF("trip_month", "files_after"), "trip_month")
@@ -96,14 +74,54 @@ def compact_months(
     )
 
 
+def _compact_partitions(spark: SparkSession, store: str, file_limits: dict[str, int]) -> None:
+    original = _read_all_columns(spark, store, [f"{store}/{name}" for name in file_limits])
+    in_files = original.drop("trip_month").schema
+    with swapping_partitions(spark, store) as staged:
+
+        def merge_files(partition: str, files: int) -> None:
+            rows = read_stored(spark, f"{store}/{partition}", in_files)
+            overwrite_table(rows.coalesce(files), f"{staged}/{partition}")
+
+        side_by_side(spark, [partial(merge_files, *month) for month in file_limits.items()])
+        _require_same_rows(original, read_stored(spark, staged, original.schema), ["trip_month"])
+
+
 def _month_folders(spark: SparkSession, store: str) -> DataFrame:
     month = F.regexp_extract("file_path", _MONTH_FOLDER, 1).alias("trip_month")
-    folders = data_files(spark, store).groupBy(month)
+    folders = data_files(spark, store).where(month != "").groupBy(month)
     return folders.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
 
 
-def _restore(copy: DataFrame, store: str) -> None:
-    months = [row[0] for row in copy.select("trip_month").distinct().collect()]
-    present = read_stored(copy.sparkSession, store, copy.schema)
-    lost = copy.exceptAll(present.where(F.col("trip_month").isin(months)))
-    lost.write.mode("append").partitionBy("trip_month").parquet(store)
+def _read_all_columns(spark: SparkSession, table: str, folders: Sequence[str]) -> DataFrame:
+    """Read with the columns of all files, so that rewriting drops none that only some have."""
+    return spark.read.options(mergeSchema=True, basePath=table).parquet(
+        *map(storage.literal, folders)
+    )
+
+
+def _require_same_rows(original: DataFrame, rewritten: DataFrame, keys: Sequence[str] = ()) -> None:
+    before, after = side_by_side(
+        original.sparkSession, [_fingerprints(rows, keys).collect for rows in (original, rewritten)]
+    )
+    if differences := set(before) ^ set(after):
+        raise CompactionError(f"the rewritten rows differ: {sorted(map(str, differences))}")
+
+
+def _fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`: rows, revenue in cents and a checksum of all columns, exact in any row order.
+
+    Tasks add 32-bit numbers as bigint, and only their sums need the slower decimal type. An
+    amount beyond that range is left to the checksum.
+    """
+    measures = {
+        "rows": F.lit(1),
+        "revenue_cents": (F.col("total_amount") * 100).try_cast("int"),
+        "checksum": F.shiftright(F.xxhash64(*rows.columns), 32),
+    }
+    return (
+        rows.groupBy(*keys, F.spark_partition_id())
+        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
+        .groupBy(*keys)
+        .agg(*(F.sum(F.col(name).cast("decimal(20)")).alias(name) for name in measures))
+    )

@@ -1,11 +1,19 @@
 """Rewriting a Parquet table from its own rows, safely across a stop.
 
 Spark overwrites a folder by deleting it and then moving the new files in. If the application
-stops in between, rows that existed only in that folder are gone. So the new content is first
-saved in a hidden `_pending` folder beside the table, and the next run finishes from that copy.
+stops in between, rows that existed only in that folder are gone. So new content is first staged
+in a hidden `_pending` folder beside the table, and the next run finishes from there. It reaches
+the table in one of two ways:
+
+* `safety_copy` is for small tables that change often. The table is overwritten from the copy.
+* `swapping_partitions` is for large ones. The staged folders are renamed into place, so rows are
+  written once. Those they displace are kept in a hidden `_replaced` folder, as the way back.
+
 A table must have one writer at a time.
 """
 
+import posixpath
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,46 +21,111 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.sources import storage
-from tripmill.sources.tables import overwrite_partitions, overwrite_table, read_or_empty
+from tripmill.sources.tables import overwrite_partitions, overwrite_table, read_stored
 
+# Marker files. A staging folder with one of the first two is needed until it is settled.
 _IN_USE = "_IN_USE"
+_SWAPPING = "_SWAPPING"
 _SETTLED = "_SETTLED"
+_WHOLLY_RETIRED = "_WHOLLY_RETIRED"
+
+
+def _hidden_sibling(table: str, area: str) -> str:
+    parent, slash, name = table.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{area}/{name}"
 
 
 def pending_folder(table: str) -> str:
     """The hidden folder beside a table in which its next content is staged."""
-    parent, slash, name = table.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_pending/{name}"
+    return _hidden_sibling(table, "_pending")
+
+
+def replaced_folder(table: str) -> str:
+    """The hidden folder beside a table that keeps its retired partitions, in a folder per run."""
+    return _hidden_sibling(table, "_replaced")
+
+
+def _settle_stopped_runs(
+    spark: SparkSession, table: str, marker: str, finish: Callable[[str], object]
+) -> None:
+    """Call `finish` with each staging folder that got `marker` and was never settled."""
+    pending = pending_folder(table)
+    started = storage.folders_marked(spark, pending, marker)
+    for run in started - storage.folders_marked(spark, pending, _SETTLED):
+        finish(f"{pending}/{run}")
+        storage.write_text(spark, f"{pending}/{run}/{_SETTLED}")
 
 
 @contextmanager
-def safety_copy(
-    rows: DataFrame, table: str, check: Callable[[DataFrame], None] | None = None
-) -> Iterator[DataFrame]:
+def safety_copy(rows: DataFrame, table: str) -> Iterator[DataFrame]:
     """Yield a durable copy of `rows` from which `table` can be overwritten.
 
-    `check` may raise to reject the copy. A copy that was accepted but whose block did not end
-    normally is offered to `finish_interrupted`.
+    If the block does not end normally, the copy is offered to `finish_interrupted`.
     """
     spark = rows.sparkSession
-    with storage.staging_folder(spark, pending_folder(table)) as folder:
-        copy = overwrite_table(rows, f"{folder}/rows")
-        if check:
-            check(copy)
-        storage.write_text(spark, f"{folder}/{_IN_USE}")
+    with storage.staging_folder(spark, pending_folder(table)) as staging:
+        copy = overwrite_table(rows, f"{staging}/rows")
+        storage.write_text(spark, f"{staging}/{_IN_USE}")
         yield copy
-        storage.write_text(spark, f"{folder}/{_SETTLED}")
+        storage.write_text(spark, f"{staging}/{_SETTLED}")
 
 
 def finish_interrupted(
     spark: SparkSession, table: str, finish: Callable[[DataFrame], object]
 ) -> None:
     """Call `finish` with the safety copy that a stopped run left, if any. The copy is kept."""
-    pending = pending_folder(table)
-    started = storage.folders_marked(spark, pending, _IN_USE)
-    for name in started - storage.folders_marked(spark, pending, _SETTLED):
-        finish(spark.read.parquet(storage.literal(f"{pending}/{name}/rows")))
-        storage.write_text(spark, f"{pending}/{name}/{_SETTLED}")
+
+    def finish_from(staging: str) -> None:
+        finish(spark.read.parquet(storage.literal(f"{staging}/rows")))
+
+    _settle_stopped_runs(spark, table, _IN_USE, finish_from)
+
+
+def retire_partition(spark: SparkSession, table: str, partition: str) -> None:
+    """Take a partition folder, such as `trip_month=2025-01`, out of a table if it is there."""
+    if storage.exists(spark, f"{table}/{partition}"):
+        kept = f"{replaced_folder(table)}/{uuid.uuid4().hex}/{partition}"
+        storage.move(spark, f"{table}/{partition}", kept)
+
+
+@contextmanager
+def swapping_partitions(spark: SparkSession, table: str) -> Iterator[str]:
+    """Yield a new table folder. Afterwards, each partition in it replaces that of `table`.
+
+    If the block raises, the table stays as it is. A stop during the swap is repaired by
+    `finish_interrupted_swap`.
+    """
+    with storage.staging_folder(spark, pending_folder(table)) as staging:
+        staged, retired = _swap_folders(table, staging)
+        yield staged
+        storage.write_text(spark, f"{staging}/{_SWAPPING}")
+        for partition in storage.children(spark, staged):
+            storage.move(spark, f"{table}/{partition}", f"{retired}/{partition}")
+            storage.write_text(spark, f"{retired}/{partition}/{_WHOLLY_RETIRED}")
+            storage.move(spark, f"{staged}/{partition}", f"{table}/{partition}")
+        storage.write_text(spark, f"{staging}/{_SETTLED}")
+
+
+def finish_interrupted_swap(spark: SparkSession, table: str) -> None:
+    """Give every partition of a stopped swap either all its new files or all its old ones.
+
+    This goes file by file, because an object store can stop halfway through renaming a folder,
+    and because files may have been appended to the partition since.
+    """
+
+    def repair(staging: str) -> None:
+        staged, retired = _swap_folders(table, staging)
+        emptied = storage.folders_marked(spark, retired, _WHOLLY_RETIRED)
+        for partition in storage.children(spark, retired):
+            source = staged if partition in emptied else retired
+            storage.move_missing(spark, f"{source}/{partition}", f"{table}/{partition}")
+
+    _settle_stopped_runs(spark, table, _SWAPPING, repair)
+
+
+def _swap_folders(table: str, staging: str) -> tuple[str, str]:
+    """Where a run stages its new partitions, and where it keeps the old ones."""
+    return f"{staging}/rows", f"{replaced_folder(table)}/{posixpath.basename(staging)}"
 
 
 def upsert(changes: DataFrame, table: str, keys: Sequence[str], partition_by: str) -> None:
@@ -66,13 +139,15 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], partition_by: st
         overwrite_partitions(rows.hint("rebalance", partition_by), table, partition_by)
 
     finish_interrupted(spark, table, publish)
+    if not storage.exists(spark, table):
+        publish(changes)
+        return
     changes.persist()
     try:
         touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
         if not touched:
             return
-        stored = read_or_empty(spark, table, changes.schema)
-        stored = stored.where(F.col(partition_by).isin(touched))
+        stored = read_stored(spark, table, changes.schema).where(F.col(partition_by).isin(touched))
         same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
         merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
         with safety_copy(merged.hint("rebalance"), table) as copy:

@@ -38,6 +38,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def folders_marked(spark: SparkSession, parent: str, marker: str) -> set[str]:
     """The names of the folders directly under `parent` that hold the file `marker`."""
     file_system, pattern = _locate(spark, f"{literal(parent)}/*/{marker}")
@@ -101,9 +109,16 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a staged file or folder to a path that does not exist yet."""
+    """Rename a file or folder to a path that does not exist yet."""
     file_system, location = _locate(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
     if not file_system.rename(_locate(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}")
+
+
+def move_missing(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder that another lacks into it. Repeating it is harmless."""
+    for name in set(children(spark, source)) - set(children(spark, target)):
+        move(spark, f"{source}/{name}", f"{target}/{name}")
