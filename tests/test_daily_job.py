@@ -154,6 +154,13 @@ def test_join_variants_agree_and_report_their_join(spark, variant, join_type, pe
     assert dict(spark.conf.getAll) == settings
 
 
+@pytest.mark.parametrize("treatment", experiments.SKEW_TREATMENTS)
+def test_no_treatment_of_skew_changes_the_revenue(spark, treatment):
+    run = experiments.skew_join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), treatment)
+    assert_rows(run.result.drop("zone"), BOROUGHS)
+    assert run.facts["join_type"].startswith("SortMergeJoin")
+
+
 def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr("tripmill.plans.joins.BROADCAST_LIMIT_BYTES", 100)
     run = experiments.join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), "broadcast")
@@ -166,6 +173,8 @@ def test_unknown_variants_are_refused(spark, inputs, tmp_path):
         experiments.join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), "nested")
     with pytest.raises(ValueError, match="fastest"):
         daily.publish_daily(spark, *inputs, str(tmp_path / "daily"), "fastest")
+    with pytest.raises(ValueError, match="sampled"):
+        experiments.skew_join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), "sampled")
     with pytest.raises(ValueError, match="shrink"):
         experiments.resize_experiment(trips_frame(spark, TRIPS), "shrink")
 

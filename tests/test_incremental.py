@@ -1,14 +1,17 @@
 """The incremental store always ends up equal to a table computed afresh."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, parquet_files, trip, trips_frame, zones_frame
+from tests.builders import NAN, ZONES, arrow_table, parquet_files, trip, trips_frame, zones_frame
 from tests.comparison import assert_rows
 from tests.interruptions import Stop, stop_before_marker, stop_while_overwriting
 from tripmill.jobs.incremental import DailyStore
 from tripmill.operators.performance import daily_zone_performance, with_month
+from tripmill.sources.trip_files import read_trips
 
 JANUARY = [
     trip("2025-01-05", fare=10.0, source_file="jan"),
@@ -36,8 +39,8 @@ def reissue(store: DailyStore, rows: list[tuple]) -> list[str]:
     return store.replace_files(trips_frame(store.spark, rows), zones_frame(store.spark))
 
 
-def assert_built_from(store: DailyStore, rows: list[tuple]) -> None:
-    afresh = daily_zone_performance(trips_frame(store.spark, rows), zones_frame(store.spark))
+def assert_built_from(store: DailyStore, rows: list[tuple], zones: list[tuple] = ZONES) -> None:
+    afresh = daily_zone_performance(trips_frame(store.spark, rows), zones_frame(store.spark, zones))
     assert_rows(store.spark.read.parquet(store.table), with_month(afresh))
 
 
@@ -60,11 +63,35 @@ def test_loaded_files_are_skipped_even_if_they_had_no_clean_trip(store):
     assert_rows(store.loaded_files(), [("jan",), ("refunds",)])
 
 
+def test_the_rows_of_a_loaded_file_are_not_read_again(spark, store, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    pq.write_table(arrow_table(JANUARY).drop_columns("source_file"), raw / "jan.parquet")
+    store.load_new(read_trips(spark, str(raw)), zones_frame(spark))
+    pq.write_table(arrow_table(FEBRUARY).drop_columns("source_file"), raw / "feb.parquet")
+    both = read_trips(spark, str(raw))
+    # Made-up corruption, which fails any scan that opens the file.
+    (raw / "jan.parquet").write_text("not Parquet")
+
+    store.load_new(both, zones_frame(spark))
+    assert_built_from(store, JANUARY + FEBRUARY)
+
+
+def test_a_changed_lookup_splits_and_merges_zones_in_every_month(store):
+    same_name = [trip(location=2, source_file="old"), trip(location=3, source_file="old")]
+    load(store, JANUARY + FEBRUARY + same_name)
+    reissue(store, NEW_FEBRUARY)
+    zones = [(1, "West", "Joined", None), (2, "West", "Joined", None), (3, "South", "Beta", None)]
+
+    store.rename_zones(zones_frame(store.spark, zones))
+    assert_built_from(store, JANUARY + NEW_FEBRUARY + same_name, zones)
+
+
 def test_a_reissue_takes_back_all_that_the_old_edition_added(store):
     load(store, JANUARY + FEBRUARY)
     assert reissue(store, NEW_FEBRUARY) == ["2025-01", "2025-02", "2031-07"]
     assert_built_from(store, JANUARY + NEW_FEBRUARY)
-    assert not parquet_files(f"{store.table}/trip_month=2031-07")
+    assert not Path(store.table, "trip_month=2031-07").exists()
 
     assert reissue(store, NEW_FEBRUARY) == ["2025-02"]
     assert_built_from(store, JANUARY + NEW_FEBRUARY)

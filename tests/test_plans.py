@@ -14,7 +14,7 @@ from tripmill.operators import performance
 from tripmill.plans import ordering
 from tripmill.plans.inspection import current_tree, join_types, plan_text
 from tripmill.plans.intervals import join_best_interval
-from tripmill.plans.joins import join_group_facts, keep_listed
+from tripmill.plans.joins import join_group_facts, join_lookup, keep_listed
 from tripmill.plans.quantiles import aggregate_with_medians, ranked_values
 from tripmill.queries import all_queries
 from tripmill.sources.tables import literal_rows, read_table
@@ -100,6 +100,14 @@ class TestNoTaskReceivesAHotGroup:
         assert joined.count() == 8000
         assert fullest_partition_share(joined) < 0.25
 
+    @pytest.mark.parametrize("hot_key", [0, None])
+    def test_when_the_lookup_is_too_large_to_broadcast(self, spark, one_hot_group, hot_key):
+        rows = one_hot_group.replace(0, hot_key, "group")
+        lookup = literal_rows(spark, [(0, "a"), (0, "b"), (10, "c")], "group bigint, name string")
+        joined = join_lookup(rows, lookup, ["group"])
+        assert_rows(joined, rows.join(lookup, "group", "left"))
+        assert fullest_partition_share(joined) < 0.25
+
     def test_when_ranking(self, one_hot_group):
         assert fullest_partition_share(ranked_values(one_hot_group, ["group"], "id")) < 0.25
 

@@ -21,6 +21,8 @@ SIZE_DEPENDENT = [
     "curated_output_diff",
     "daily_zone_performance_monthly",
     "duplicate_trips",
+    "enrich_trips",
+    "incremental_month_load",
     "input_delivery_diff",
     "optimization_claim_check",
     "run_regressions",

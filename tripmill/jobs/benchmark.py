@@ -1,7 +1,6 @@
 """Running every variant repeatedly, with the causes of its time taken from event logs."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,16 @@ from tripmill.operators.run_statistics import QUOTABLE_RUNS
 from tripmill.operators.skew import RESIZE_METHODS
 from tripmill.operators.zones import JOIN_STRATEGIES
 from tripmill.sources import storage
+from tripmill.sources.event_capture import captured_events
 from tripmill.sources.event_logs import read_event_log_folder
 from tripmill.sources.tables import literal_rows
 from tripmill.sources.trip_files import read_trips
 from tripmill.sources.zone_files import read_zones
 
+STANDARD_SUITES = ("main_pipeline", "shuffle", "join", "skew", "file_layout", "partition_count")
+# These shuffle every trip by its pickup id to show what that costs, so they run only on request.
+OPTIONAL_SUITES = ("trip_join", "skew_join")
+
 _RUNS = (
     "app_id string, experiment string, variant string, run_no int, cold boolean, "
     "elapsed_sec double, output_files int, notes string"
@@ -34,80 +38,82 @@ _CAUSES = (
 )
 
 
-@contextmanager
-def _event_log(spark: SparkSession, folder: str, name: str) -> Iterator[None]:
-    """Write the events of one block to a log of their own, whether or not the session keeps one."""
-    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    settings = context.getConf().set("spark.eventLog.rolling.enabled", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        name,
-        jvm.scala.Option.empty(),
-        jvm.org.apache.hadoop.fs.Path(storage.qualified(spark, folder)).toUri(),
-        settings.set("spark.eventLog.compress", "false"),
-        context.hadoopConfiguration(),
-    )
-    listener.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(listener)
-    try:
-        yield
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(listener)
-        listener.stop()
-
-
-def _variants(spark: SparkSession, trips: str, zones: str) -> Iterator[Callable[[], TimedRun]]:
-    outputs = storage.scratch_folder(spark, "benchmark")
-    rows, lookup = read_trips(spark, trips), read_zones(spark, zones)
-    for variant in daily.VARIANTS:
-        yield partial(daily.publish_daily, spark, trips, zones, f"{outputs}/{variant}", variant)
-    yield partial(experiments.shuffle_experiment, rows)
-    for strategy in JOIN_STRATEGIES:
-        yield partial(experiments.join_experiment, rows, lookup, strategy)
-    yield partial(experiments.skew_experiment, rows)
-    for layout in layouts.LAYOUTS:
-        yield partial(layouts.write_layout, rows, f"{outputs}/{layout}", layout)
-        yield partial(layouts.scan_layout, spark, f"{outputs}/{layout}", layout)
-    for method in RESIZE_METHODS:
-        yield partial(experiments.resize_experiment, rows, method)
-
-
 def run_benchmark(
     spark: SparkSession,
     trips: str,
     zones: str,
     runs: int = QUOTABLE_RUNS,
     run_log: str | None = None,
+    suites: Sequence[str] = STANDARD_SUITES,
 ) -> DataFrame:
-    """Run each variant of the main job and the experiments `runs` times, one after another.
+    """Run each variant of the chosen `suites` on the same input, `runs` times.
 
-    Returns a row per run with its time, files, tasks, shuffle, spill and executed join types;
-    each variant's first run is marked `cold`. The figures cover everything the session does
-    during a run, the job's own size checks included, so keep the session otherwise idle.
+    Variants take turns, so that warming caches or a busier cluster favour none of them. Returns a
+    row per run with its time, files, tasks, shuffle, spill, executed joins and exchanges; each
+    variant's first run is marked `cold`. The figures cover everything the session does during a
+    run, the job's own size checks included, so keep the session otherwise idle.
     """
     if runs < QUOTABLE_RUNS:
         raise ValueError(f"a benchmark needs at least {QUOTABLE_RUNS} runs of each variant")
-    logs = storage.scratch_folder(spark, "events")
-    timings = []
-    for job in _variants(spark, trips, zones):
-        for run_no in range(1, runs + 1):
+    if unknown := set(suites) - {*STANDARD_SUITES, *OPTIONAL_SUITES}:
+        raise ValueError(f"unknown suites: {sorted(unknown)}")
+    by_suite = _jobs_by_suite(spark, trips, zones)
+    jobs = [job for suite in suites for job in by_suite[suite]]
+    logs, timings = storage.scratch_folder(spark, "events"), []
+    for run_no in range(1, runs + 1):
+        for job in jobs:
             log_name = f"run-{len(timings)}"
-            with _event_log(spark, logs, log_name):
+            with captured_events(spark, logs, log_name):
                 run = job().append_to(run_log)
             which = (log_name, run.experiment, run.variant, run_no, run_no == 1)
             timings.append((*which, run.elapsed_sec, run.output_files, run.notes))
 
     lines = read_event_log_folder(spark, logs)
-    joins = (
-        join_changes(lines)
-        .where(F.col("node_name").endswith("Join") & (F.col("final_count") > 0))
-        .groupBy("app_id")
-        .agg(F.concat_ws(", ", F.sort_array(F.collect_set("node_name"))).alias("join_type"))
-    )
     return (
         literal_rows(spark, timings, _RUNS)
         .join(application_metrics(lines).select("app_id", *_CAUSES), "app_id", "left")
-        .join(joins, "app_id", "left")
+        .join(_executed_plans(lines), "app_id", "left")
+        .fillna(0, ["exchanges"])
         .drop("app_id")
     )
+
+
+def _jobs_by_suite(
+    spark: SparkSession, trips: str, zones: str
+) -> dict[str, list[Callable[[], TimedRun]]]:
+    outputs = storage.scratch_folder(spark, "benchmark")
+    rows, lookup = read_trips(spark, trips), read_zones(spark, zones)
+    join = partial(experiments.join_experiment, rows, lookup)
+    skew_join = partial(experiments.skew_join_experiment, rows, lookup)
+    resize = partial(experiments.resize_experiment, rows)
+    publish = partial(daily.publish_daily, spark, trips, zones)
+    write, scan = partial(layouts.write_layout, rows), partial(layouts.scan_layout, spark)
+    return {
+        "main_pipeline": [partial(publish, f"{outputs}/{name}", name) for name in daily.VARIANTS],
+        "shuffle": [partial(experiments.shuffle_experiment, rows)],
+        "join": [partial(join, strategy) for strategy in JOIN_STRATEGIES],
+        "trip_join": [partial(join, strategy, per_trip=True) for strategy in JOIN_STRATEGIES],
+        "skew": [partial(experiments.skew_experiment, rows)],
+        "skew_join": [partial(skew_join, treatment) for treatment in experiments.SKEW_TREATMENTS],
+        "file_layout": [
+            partial(step, f"{outputs}/{layout}", layout)
+            for layout in layouts.LAYOUTS
+            for step in (write, scan)
+        ],
+        "partition_count": [partial(resize, method) for method in RESIZE_METHODS],
+    }
+
+
+def _executed_plans(lines: DataFrame) -> DataFrame:
+    """Per log: the kinds of join that ran, and the number of shuffle and broadcast exchanges."""
+    name = F.col("node_name")
+    joins = F.sort_array(F.collect_set(F.when(name.endswith("Join"), name)))
+    return (
+        join_changes(lines)
+        .where(F.col("final_count") > 0)
+        .groupBy("app_id")
+        .agg(
+            F.nullif(F.concat_ws(", ", joins), F.lit("")).alias("join_type"),
+            F.sum(F.when(name.endswith("Exchange"), F.col("final_count"))).alias("exchanges"),
+        )
+    )

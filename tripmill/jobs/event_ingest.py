@@ -1,8 +1,11 @@
 """Loading raw event-log lines into typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.plans.concurrency import side_by_side
 from tripmill.plans.joins import keep_listed
 from tripmill.plans.lineage import materialize
 from tripmill.sources import event_logs as logs
@@ -67,11 +70,12 @@ def ingest_events(lines: DataFrame, root: str) -> DataFrame:
         .groupBy(*LINE_KEY, "event", F.when(is_bad, F.col("line")).alias("line"), *fields)
         .agg(F.count("*").alias("copies"))
     )
+    tables = {QUARANTINE: events.where(is_bad).select(*LINE_KEY, "line")}
     for name, (kinds, table_fields) in EVENT_TABLES.items():
         typed = [F.col(field).alias(field.removeprefix("info_")) for field in table_fields]
-        rows = events.where(F.col("event").isin(*kinds)).select(*LINE_KEY, "event", *typed)
-        _append_unseen(rows, f"{root}/{name}")
-    _append_unseen(events.where(is_bad).select(*LINE_KEY, "line"), f"{root}/{QUARANTINE}")
+        tables[name] = events.where(F.col("event").isin(*kinds)).select(*LINE_KEY, "event", *typed)
+    appends = [partial(_append_unseen, rows, f"{root}/{name}") for name, rows in tables.items()]
+    side_by_side(lines.sparkSession, appends)
     return events.groupBy("app_id", "event").agg(
         F.count("*").alias("lines"),
         F.sum(F.col("copies") - 1).alias("repeats_dropped"),

@@ -1,14 +1,20 @@
-"""Experiments that each isolate one cost: a shuffle, a join strategy, skew, partition counts."""
+"""Experiments that each isolate one cost: a shuffle, a join strategy, skew, partition counts.
 
-from dataclasses import replace
+Strategies are chosen by hints, so the session's settings stay as they are.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.trips import PICKUP_ID
-from tripmill.jobs.timing import TimedRun, time_query
+from tripmill.jobs.timing import TimedRun, Workload, time_query
 from tripmill.operators import performance, skew
+from tripmill.operators.zones import attach_zones, name_pickups
 from tripmill.plans.inspection import join_types
 
+SKEW_TREATMENTS = ("untreated", "salted", "pre_aggregated")
+
+_FORCED = "Forced strategy, not a baseline."
+
 
 def smoke_test(spark: SparkSession, rows: int = 5_000_000, buckets: int = 10) -> TimedRun:
     """Prove that a cluster can shuffle, aggregate and checkpoint before giving it real data."""
@@ -17,12 +23,13 @@ def smoke_test(spark: SparkSession, rows: int = 5_000_000, buckets: int = 10) ->
     expected = {bucket: len(range(bucket, rows, buckets)) for bucket in range(min(rows, buckets))}
     if dict(run.result.collect()) != expected:
         raise RuntimeError("the smoke test lost or repeated rows")
-    return replace(run, facts={"smoke_test": "passed"})
+    return run.with_facts(smoke_test="passed")
 
 
 def shuffle_experiment(trips: DataFrame) -> TimedRun:
-    """Time one wide aggregation: raw revenue per date and location."""
-    return time_query("shuffle", "date_location", performance.date_location_revenue(trips))
+    """Time one wide aggregation, raw revenue per date and location, and count its rows."""
+    run = time_query("shuffle", "date_location", performance.date_location_revenue(trips))
+    return run.with_facts(result_rows=run.result.count())
 
 
 def join_experiment(
@@ -30,14 +37,15 @@ def join_experiment(
 ) -> TimedRun:
     """Time raw revenue per borough under one join strategy, and report the join that ran.
 
-    Strategies are chosen by hints, so the session's settings stay as they are.
+    The lookup meets the trips' totals per id, as in the production jobs. `per_trip` joins the
+    trips themselves, to measure what a strategy costs where nothing can be totalled first.
     """
-    revenue = performance.raw_revenue_by(
-        trips, zones, "borough", strategy=variant, per_trip=per_trip
-    )
-    notes = "" if variant == "auto" else "Forced strategy, not a baseline."
-    run = time_query("trip_join" if per_trip else "join", variant, revenue, notes)
-    return replace(run, facts={"join_type": ", ".join(join_types(run.plan)) or None})
+    if per_trip:
+        revenue = _revenue(attach_zones(trips, zones, strategy=variant), "borough")
+    else:
+        revenue = performance.raw_revenue_by(trips, zones, "borough", strategy=variant)
+    notes = "" if variant == "auto" else _FORCED
+    return _time_join("trip_join" if per_trip else "join", variant, revenue, notes)
 
 
 def skew_experiment(trips: DataFrame) -> TimedRun:
@@ -45,7 +53,36 @@ def skew_experiment(trips: DataFrame) -> TimedRun:
     return time_query("skew", "pickup", skew.skew_report(trips))
 
 
+def skew_join_experiment(trips: DataFrame, zones: DataFrame, treatment: str) -> TimedRun:
+    """Time raw revenue per zone through a shuffle join, under one treatment of hot pickup ids.
+
+    The longest task of each run, which a benchmark reports, tells whether treating them pays.
+    "untreated" leaves a hot id to one task unless adaptive execution splits it.
+    """
+    if treatment not in SKEW_TREATMENTS:
+        raise ValueError(f"treatment must be one of {SKEW_TREATMENTS}, not {treatment!r}")
+    trips, names = trips.select(PICKUP_ID, "total_amount"), ("borough", "zone")
+
+    def revenue() -> DataFrame:
+        if treatment == "pre_aggregated":
+            return performance.raw_revenue_by(trips, zones, *names, strategy="shuffle")
+        if treatment == "salted":
+            return _revenue(name_pickups(trips, zones, salted=True), *names)
+        return _revenue(attach_zones(trips, zones, strategy="shuffle"), *names)
+
+    return _time_join("skew_join", treatment, revenue, _FORCED)
+
+
 def resize_experiment(trips: DataFrame, method: str, partitions: int = 8) -> TimedRun:
     """Time bringing the trips to a partition count by one method, and measure the balance."""
     resized = skew.resize(trips.select(PICKUP_ID, "total_amount"), method, partitions)
     return time_query("partition_count", method, skew.partition_totals(resized))
+
+
+def _revenue(named_trips: DataFrame, *names: str) -> DataFrame:
+    return named_trips.groupBy(*names).agg(*performance.count_and_revenue())
+
+
+def _time_join(experiment: str, variant: str, work: Workload, notes: str) -> TimedRun:
+    run = time_query(experiment, variant, work, notes)
+    return run.with_facts(join_type=", ".join(dict.fromkeys(join_types(run.plan))) or None)

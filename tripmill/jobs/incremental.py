@@ -14,7 +14,7 @@ that stopped before it was recorded is redone, and one that stopped later is pub
 next run. A store must have one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tripmill.functions.trips import PICKUP_ID, is_clean, pickup_date
 from tripmill.jobs.daily import one_file_per_month
 from tripmill.operators.performance import additive_totals, daily_from_totals, with_month
-from tripmill.plans.joins import keep_listed
+from tripmill.plans.joins import drop_listed, keep_listed
 from tripmill.sources import schemas, storage
+from tripmill.sources.rewrite import retire_partition
 from tripmill.sources.tables import (
     literal_rows,
     overwrite_partitions,
@@ -62,17 +63,29 @@ class DailyStore:
         return self._read("files", _FILES, self._loads(_RECORDED)).select("source_file").distinct()
 
     def load_new(self, trips: DataFrame, zones: DataFrame) -> list[str]:
-        """Merge the files of `trips` that are not loaded yet. Returns the months rewritten."""
-        delivered = trips.select("source_file").distinct()
-        new = keep_listed(trips, delivered.join(self.loaded_files(), "source_file", "left_anti"))
+        """Merge the files of `trips` that are not loaded yet. Returns the months rewritten.
+
+        Of a loaded file, only a stored `source_file` column is read. If its rows go by the file's
+        own name, they are not read at all.
+        """
+        unseen = drop_listed(trips.select("source_file"), self.loaded_files())
+        new = keep_listed(trips, unseen)
         if not new.isEmpty():
             self._record(new)
-        return self._publish(zones)
+        return self._publish_waiting(zones)
 
     def replace_files(self, trips: DataFrame, zones: DataFrame) -> list[str]:
-        """Load every file of `trips` in place of any earlier edition. Returns the months rewritten."""
+        """Load each file of `trips` in place of earlier editions. Returns the months rewritten."""
         self._record(trips)
-        return self._publish(zones)
+        return self._publish_waiting(zones)
+
+    def rename_zones(self, zones: DataFrame) -> list[str]:
+        """Publish every month again under a changed lookup. Returns the months rewritten.
+
+        A load names only the months that it touches, so the others would keep their old names.
+        The totals are stored per id, so zones can also be split or merged without reading a trip.
+        """
+        return self._publish(zones, self._loads(_RECORDED), first_changed=1)
 
     def _loads(self, marker: str) -> set[int]:
         return set(map(int, storage.folders_marked(self.spark, f"{self.root}/loads", marker)))
@@ -92,17 +105,23 @@ class DailyStore:
             F.when(is_clean(), pickup_date()).alias("trip_date"),
             F.when(is_clean(), F.col(PICKUP_ID)).alias(PICKUP_ID),
         ).agg(F.lit(load).cast("bigint").alias("load"), *additive_totals())
-        stored = overwrite_table(with_month(totals), f"{folder}/totals")
+        by_month = with_month(totals).sortWithinPartitions("trip_month")
+        stored = overwrite_table(by_month, f"{folder}/totals")
         files = stored.select("source_file", "load", "trip_month").distinct()
         overwrite_table(files, f"{folder}/files")
         storage.write_text(self.spark, f"{folder}/{_RECORDED}")
 
-    def _publish(self, zones: DataFrame) -> list[str]:
+    def _publish_waiting(self, zones: DataFrame) -> list[str]:
         recorded = self._loads(_RECORDED)
         waiting = sorted(recorded - self._loads(_PUBLISHED))
-        if not waiting:
-            return []
-        editions = self._editions(recorded, waiting[0])
+        months = self._publish(zones, recorded, waiting[0]) if waiting else []
+        for load in waiting:
+            storage.write_text(self.spark, f"{self.root}/loads/{load}/{_PUBLISHED}")
+        return months
+
+    def _publish(self, zones: DataFrame, loads: Collection[int], first_changed: int) -> list[str]:
+        """Rebuild the months that the loads from `first_changed` on add to or take from."""
+        editions = self._editions(loads, first_changed)
         loads_by_month = dict(
             editions.groupBy("trip_month")
             .agg(
@@ -120,17 +139,16 @@ class DailyStore:
         )
         daily = one_file_per_month(daily_from_totals(totals, zones))
         overwrite_partitions(daily, self.table, "trip_month")
-        for month in (month for month, loads in loads_by_month.items() if not loads):
-            overwrite_table(daily.limit(0), f"{self.table}/trip_month={month}", "trip_month")
-        for load in waiting:
-            storage.write_text(self.spark, f"{self.root}/loads/{load}/{_PUBLISHED}")
+        for month, sources in loads_by_month.items():
+            if not sources:
+                retire_partition(self.spark, self.table, f"trip_month={month}")
         return sorted(loads_by_month)
 
-    def _editions(self, recorded: Iterable[int], first_waiting: int) -> DataFrame:
-        """The file records, marked `current`, and `touched` if they enter or leave the table now."""
+    def _editions(self, loads: Iterable[int], first_changed: int) -> DataFrame:
+        """The file records, marked `current`, and `touched` if they enter or leave the table."""
         load, of_file = F.col("load"), Window.partitionBy("source_file")
         latest = F.max(load).over(of_file)
-        published = F.max(F.when(load < first_waiting, load).otherwise(0)).over(of_file)
-        return self._read("files", _FILES, recorded).withColumns(
+        published = F.max(F.when(load < first_changed, load).otherwise(0)).over(of_file)
+        return self._read("files", _FILES, loads).withColumns(
             {"current": load == latest, "touched": (latest > published) & (load >= published)}
         )

@@ -1,7 +1,5 @@
 """Writing trips in different file layouts, and measuring what was written."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def write_layout(
     files: int | None = None,
     run_log: str | None = None,
 ) -> TimedRun:
-    """Replace `output` with five raw columns in exactly ("small") or at most ("compact") `files`."""
+    """Replace `output` with five raw columns: "small" in `files` files, "compact" in no more."""
     method, default_files = _layout(variant)
     files = default_files if files is None else files
     rows = resize(trips.select(*schemas.LAYOUT_TRIPS.names), method, files)
@@ -41,7 +39,7 @@ def write_layout(
         F.min("size_bytes").alias("min_file_bytes"),
         F.max("size_bytes").alias("max_file_bytes"),
     )
-    return replace(run, facts=sizes.first().asDict())
+    return run.with_facts(**sizes.first().asDict())
 
 
 def scan_layout(spark: SparkSession, folder: str, variant: str) -> TimedRun:

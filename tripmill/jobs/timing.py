@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from tripmill.sources.tables import overwrite_table
 
 log = logging.getLogger(__name__)
 
+# A plan, or a function that builds one if building it runs jobs that must be timed too.
+Workload = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class TimedRun:
@@ -39,6 +42,11 @@ class TimedRun:
             **self.facts,
         }
 
+    def with_facts(self, **facts: object) -> "TimedRun":
+        """Log further findings, and add them to the run."""
+        log.info("%s, variant %s, found %s", self.experiment, self.variant, facts)
+        return replace(self, facts={**self.facts, **facts})
+
     def append_to(self, run_log: str | None) -> "TimedRun":
         """Add this run to a run-log folder, if one is given."""
         if run_log:
@@ -51,28 +59,29 @@ class TimedRun:
         return self.result.select(F.lit(self.variant).alias(column), "*")
 
 
-def time_query(experiment: str, variant: str, rows: DataFrame, notes: str = "") -> TimedRun:
+def time_query(experiment: str, variant: str, work: Workload, notes: str = "") -> TimedRun:
     """Time the full computation of a small result. A `count` would let Spark skip its columns."""
-    return _timed(experiment, variant, rows, checkpoint, notes)
+    return _timed(experiment, variant, work, checkpoint, notes)
 
 
 def time_write(
-    experiment: str, variant: str, rows: DataFrame, output: str, *partition_by: str, notes: str
+    experiment: str, variant: str, work: Workload, output: str, *partition_by: str, notes: str
 ) -> TimedRun:
-    """Time computing `rows` and replacing the Parquet table at `output` with them."""
+    """Time computing rows and replacing the Parquet table at `output` with them."""
     return _timed(
-        experiment, variant, rows, lambda rows: overwrite_table(rows, output, *partition_by), notes
+        experiment, variant, work, lambda rows: overwrite_table(rows, output, *partition_by), notes
     )
 
 
 def _timed(
     experiment: str,
     variant: str,
-    rows: DataFrame,
+    work: Workload,
     action: Callable[[DataFrame], DataFrame],
     notes: str,
 ) -> TimedRun:
     started = time.perf_counter()
+    rows = work if isinstance(work, DataFrame) else work()
     result = action(rows)
     elapsed_sec = time.perf_counter() - started
     log.info("%s, variant %s, took %.3f s", experiment, variant, elapsed_sec)

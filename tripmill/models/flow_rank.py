@@ -7,6 +7,7 @@ are iterated with joins (block Jacobi). A graph of one block needs no iteration
 """
 
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, is_clean
 from tripmill.operators.skew import key_counts
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import materialize, materialize_measured
+
+
+class _Step(NamedTuple):
+    ranks: DataFrame
+    even_share: float
+    moved: float
 
 
 def flow_rank(
@@ -28,8 +35,10 @@ def flow_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     counted = key_counts(trips.where(is_clean()), PICKUP_ID, DROPOFF_ID)
-    routes = materialize(counted.toDF("source", "locationid", "trips"))
-    blocks = max(ceil(routes.count() / block_routes), 1)
+    routes, size = materialize_measured(
+        counted.toDF("source", "locationid", "trips"), routes=F.count("*")
+    )
+    blocks = max(ceil(size["routes"] / block_routes), 1)
 
     def block_of(location: str) -> Column:
         return F.pmod(F.hash(location), blocks)
@@ -38,31 +47,48 @@ def flow_rank(
     pickups = locations.select(F.col("locationid").alias("source"), "trips_out")
     share = damping * F.col("trips") / F.col("trips_out")
     links = routes.join(pickups, "source").select("source", "locationid", share.alias("weight"))
+    if blocks > 1:
+        links = materialize(links)
     is_inside = block_of("source") == block_of("locationid")
 
-    def solved(inflows: DataFrame, known: DataFrame) -> DataFrame:
+    def solved(inflows: DataFrame, ranks: DataFrame) -> _Step:
         equations = links.where(is_inside).unionByName(inflows, allowMissingColumns=True)
         scores = _solve_blocks(equations.withColumn("block", block_of("locationid")))
-        stored = materialize(known.join(scores, "locationid"))
-        return stored.withColumn("score", F.col("score") / stored.agg(F.sum("score")).first()[0])
+        return _step(ranks.withColumnRenamed("score", "before").join(scores, "locationid"), damping)
 
-    ranks = solved(locations.select("locationid", F.lit(1.0).alias("weight")), locations)
+    even = locations.withColumn("score", F.lit(1.0))
+    step = solved(even.select("locationid", F.col("score").alias("weight")), even)
     while blocks > 1:
-        # Whatever is not handed along a route is spread evenly over all locations.
-        handed = F.sum(F.when(F.col("trips_out") > 0, damping * F.col("score")))
-        even_share = ranks.agg((1 - handed) / F.count("*")).first()[0]
-        inflows = (
-            links.where(~is_inside)
-            .join(ranks.select(F.col("locationid").alias("source"), "score"), "source")
-            .select("locationid", (F.col("weight") * F.col("score")).alias("weight"))
-            .union(ranks.select("locationid", F.lit(even_share)))
-            .groupBy("locationid")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        ranks = solved(inflows, ranks.drop("before").withColumnRenamed("score", "before"))
-        if ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tolerance:
+        step = solved(_inflows(links.where(~is_inside), step), step.ranks)
+        if step.moved < tolerance:
             break
-    return ranks.drop("before")
+    return step.ranks
+
+
+def _step(scored: DataFrame, damping: float) -> _Step:
+    """Store the new scores and scale them to a sum of 1, measuring them on the way."""
+    score = F.col("score")
+    # Whatever is not handed along a route is spread evenly over all locations.
+    handed = damping * F.sum(F.when(F.col("trips_out") > 0, score)) / F.sum(score)
+    stored, found = materialize_measured(
+        scored,
+        total=F.sum(score),
+        even_share=F.try_divide(1 - handed, F.count("*")),
+        moved=F.sum(F.abs(score - F.col("before"))),
+    )
+    ranks = stored.withColumn("score", score / found["total"]).drop("before")
+    return _Step(ranks, found["even_share"], found["moved"])
+
+
+def _inflows(crossing: DataFrame, step: _Step) -> DataFrame:
+    """What each location receives from other blocks, plus its even share."""
+    return (
+        crossing.join(step.ranks.select(F.col("locationid").alias("source"), "score"), "source")
+        .select("locationid", (F.col("weight") * F.col("score")).alias("weight"))
+        .union(step.ranks.select("locationid", F.lit(step.even_share)))
+        .groupBy("locationid")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _locations(routes: DataFrame) -> DataFrame:
@@ -80,7 +106,8 @@ def _solve_blocks(equations: DataFrame) -> DataFrame:
         inflows, links = block.filter(block["source"].is_null()), block.drop_null()
         inflows = inflows.sort_by("locationid")
         ids, inflow = inflows["locationid"].to_numpy(), inflows["weight"].to_numpy()
-        source, target = (ids.searchsorted(links[end].to_numpy()) for end in ("source", "locationid"))
+        source = ids.searchsorted(links["source"].to_numpy())
+        target = ids.searchsorted(links["locationid"].to_numpy())
         weight = links["weight"].to_numpy()
         scores, moving = inflow.copy(), inflow
         while moving.sum() > 1e-15 * inflow.sum():

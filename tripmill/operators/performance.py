@@ -158,16 +158,13 @@ def date_location_revenue(trips: DataFrame) -> DataFrame:
 
 
 def raw_revenue_by(
-    trips: DataFrame, zones: DataFrame, *names: str, strategy: str = "auto", per_trip: bool = False
+    trips: DataFrame, zones: DataFrame, *names: str, strategy: str = "auto"
 ) -> DataFrame:
     """Uncleaned trips and revenue per lookup `names`, such as "borough".
 
     The join sees one row per id, the null id included, so it is balanced under every strategy
-    with no list of hot ids. `per_trip` joins the trips themselves, to measure what that costs.
+    with no list of hot ids.
     """
-    if per_trip:
-        named = attach_zones(trips, zones, strategy=strategy)
-        return named.groupBy(*names).agg(*count_and_revenue())
     per_id = trips.groupBy(PICKUP_ID).agg(*count_and_revenue())
     named = attach_zones(per_id, zones, strategy=strategy)
     return named.groupBy(*names).agg(*_summed_count_and_revenue())

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import PICKUP_ID
-from tripmill.plans.joins import broadcast_if_small
+from tripmill.plans.joins import broadcast_if_small, join_lookup, join_salted
 
 JOIN_STRATEGIES = ("auto", "shuffle", "broadcast")
+_ATTACHED = ("locationid", "borough", "zone")
 _NAMES = ("borough", "zone", "service_zone")
 
 
@@ -26,9 +27,7 @@ def attach_zones(
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"join strategy must be one of {JOIN_STRATEGIES}, not {strategy!r}")
-    lookup = zones.select(
-        *(F.col(name).alias(prefix + name) for name in ("locationid", "borough", "zone"))
-    )
+    lookup = zones.select(*(F.col(name).alias(prefix + name) for name in _ATTACHED))
     if strategy == "shuffle":
         lookup = lookup.hint("merge")
     elif strategy == "broadcast":
@@ -36,6 +35,20 @@ def attach_zones(
     return rows.join(lookup, F.col(id_column) == F.col(f"{prefix}locationid"), "left")
 
 
+def name_pickups(trips: DataFrame, zones: DataFrame, salted: bool = False) -> DataFrame:
+    """`attach_zones` for the trips themselves, of which one pickup id may hold a large part.
+
+    The lookup is measured and broadcast. If it is too large, or `salted` asks for it, both sides
+    are shuffled, with hot and null ids found by counting and split over several tasks.
+    """
+    lookup = zones.select(F.col("locationid").alias(PICKUP_ID), *_ATTACHED)
+    if salted:
+        named = join_salted(trips, lookup, [PICKUP_ID], "left")
+    else:
+        named = join_lookup(trips, lookup, [PICKUP_ID])
+    return named.select(*trips.columns, *_ATTACHED)
+
+
 def _trips_per_location(trips: DataFrame) -> DataFrame:
     location = F.col(PICKUP_ID).alias("locationid")
     return trips.groupBy(location).agg(F.count("*").alias("trip_rows"))
@@ -67,7 +80,8 @@ def merge_release(zones: DataFrame, release: DataFrame) -> DataFrame:
     "unchanged" or "updated". Ids that the release leaves out are "kept", repeats included.
     """
     names = F.struct(*_NAMES)
-    latest = release.where("valid").groupBy("locationid").agg(F.max_by(names, "line_no").alias("new"))
+    usable = release.where("valid")
+    latest = usable.groupBy("locationid").agg(F.max_by(names, "line_no").alias("new"))
     stored = zones.groupBy("locationid").agg(F.min(names).alias("low"), F.max(names).alias("high"))
     change = (
         F.when(F.isnull("low"), "inserted")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import MEBIBYTE, ceil_div, sum_or_zero
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import materialize, materialize_measured
+from tripmill.plans.sharding import piece_of_row
 
 BROADCAST_LIMIT_BYTES = 64 * MEBIBYTE
 IN_LIST_LIMIT = 1000
@@ -18,10 +19,52 @@ def _total_bytes(side: DataFrame) -> Column:
     return sum(texts, F.count("*") * 8 * (len(side.columns) + 1))
 
 
+def fits_broadcast(side: DataFrame) -> bool:
+    """Measure a join side now: is it small enough for every executor to hold?"""
+    return side.agg(_total_bytes(side)).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Measure a join side, and hint a broadcast if it fits or a sort-merge join if it does not."""
-    size = side.agg(_total_bytes(side)).first()[0]
-    return side.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
+    return side.hint("broadcast" if fits_broadcast(side) else "merge")
+
+
+def join_salted(
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An "inner" or "left" shuffle join in which no task receives a whole hot key of `rows`.
+
+    Each key that is larger than an even partition, the null key too, is cut into as many pieces
+    as it needs, and its rows in `side` are repeated for every piece. There are fewer such keys
+    than partitions, so their list is broadcast. `counts` holds the `count` of `rows` per key, if
+    the caller has it already.
+    """
+    key = F.struct(*keys)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = ceil_div(F.col("count") * partitions, counts.agg(F.sum("count")).scalar())
+    split = counts.select(key.alias("_key"), needed.alias("_pieces"))
+    hot_keys = F.broadcast(materialize(split.where(F.col("_pieces") > 1)))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(hot_keys, key == F.col("_key"), "left")
+        return marked.select(*frame.columns, salt.alias("_salt"))
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salted = with_salt(rows, piece_of_row(rows, pieces))
+    repeated = with_salt(side, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a lookup: by broadcast if it measures small enough, otherwise by `join_salted`."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return join_salted(rows, lookup, keys, "left")
 
 
 def join_group_facts(
@@ -30,24 +73,13 @@ def join_group_facts(
     """Inner-join rows to figures computed per group, without one task receiving a hot group.
 
     `facts` has one row per key, and its column `group_rows` counts that key's rows. Small facts
-    are broadcast, so `rows` is not shuffled at all. Otherwise each group that is larger than an
-    even partition is salted into as many pieces as it needs; there are fewer such groups than
-    partitions. The salt is the row's input partition, which separates identical rows and comes
-    out the same when a task is retried.
+    are broadcast, so `rows` is not shuffled at all. Larger ones take `join_salted`.
     """
-    keys = list(keys)
-    facts = materialize(facts)
-    size, all_rows = facts.agg(_total_bytes(facts), sum_or_zero(group_rows)).first()
-    if size <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(facts), keys)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = ceil_div(F.col(group_rows) * partitions, all_rows)
-    hot_groups = facts.where(pieces > 1).select(*keys, pieces.alias("_pieces"))
-    salt = F.coalesce(F.spark_partition_id() % F.col("_pieces"), F.lit(0))
-    salted = rows.join(F.broadcast(hot_groups), keys, "left").withColumn("_salt", salt)
-    replicated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.drop("_pieces").join(replicated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    facts, measured = materialize_measured(facts, size=_total_bytes(facts))
+    if measured["size"] <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(facts), list(keys))
+    counts = facts.select(*keys, F.col(group_rows).alias("count"))
+    return join_salted(rows, facts, keys, counts=counts)
 
 
 def mark_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
@@ -61,11 +93,16 @@ def mark_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
     values = [row[0] for row in listed.limit(IN_LIST_LIMIT + 1).collect()]
     if len(values) <= IN_LIST_LIMIT:
         return rows.withColumn(flag, F.col(column).isin(values))
-    marks = broadcast_if_small(materialize(listed.withColumn(flag, F.lit(True))))
-    joined = rows.join(marks, column, "left")
+    marks = materialize(listed.withColumn(flag, F.lit(True)))
+    joined = join_lookup(rows, marks, [column])
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows whose value is in `listed`; see `mark_listed`."""
     return mark_listed(rows, listed, "_listed").where("_listed").drop("_listed")
+
+
+def drop_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose non-null value is not in `listed`; see `mark_listed`."""
+    return mark_listed(rows, listed, "_listed").where("NOT _listed").drop("_listed")

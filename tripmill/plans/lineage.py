@@ -1,6 +1,8 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
 
 from tripmill.sources.storage import checkpoint_root, scratch_folder
 from tripmill.sources.tables import overwrite_table
@@ -14,6 +16,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return overwrite_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and aggregates over all the rows, taken while they are written."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Execute the plan of `rows` now, and keep its result in the shared checkpoint folder."""
     checkpoint_root(rows.sparkSession)

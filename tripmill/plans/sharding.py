@@ -3,12 +3,22 @@
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.sources.tables import literal_rows
 
 
+def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
+    """An evenly spread number from 0 to `pieces` - 1 for each row.
+
+    It depends on the row's content and its input partition, not on row order, so retried tasks
+    agree and identical rows are still spread.
+    """
+    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+    return F.when(pieces > 1, spread).otherwise(0)
+
+
 def shards_by_rows(rows: DataFrame, column: str, rows_per_shard: int) -> dict[str, int]:
     """The shards that each value of a partition column needs: one entry per output folder."""
     counts = rows.groupBy(column).count().collect()
@@ -18,8 +28,7 @@ def shards_by_rows(rows: DataFrame, column: str, rows_per_shard: int) -> dict[st
 def shard(rows: DataFrame, column: str, shards: Mapping[str, int]) -> DataFrame:
     """Spread the rows of each value of `column` evenly over its own `shards[value]` partitions.
 
-    A row's shard depends on its content and its input partition, not on row order, so retried
-    tasks agree and identical rows are still spread. Unlisted values share the first partition.
+    Unlisted values share the first partition.
     """
     firsts = accumulate(shards.values(), initial=0)
     plan = literal_rows(
@@ -27,7 +36,7 @@ def shard(rows: DataFrame, column: str, shards: Mapping[str, int]) -> DataFrame:
         zip(shards, firsts, shards.values()),
         "_value string, _first int, _shards int",
     )
-    offset = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_shards"))
+    offset = piece_of_row(rows, F.col("_shards"))
     return (
         rows.join(F.broadcast(plan), F.col(column).eqNullSafe(F.col("_value")), "left")
         .select(*rows.columns, (F.col("_first") + offset).cast("int").alias("_shard"))

@@ -1,23 +1,29 @@
 """Profiling, cleaning and checking the raw trips and the lookup."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from tripmill.jobs import lookup
+from tripmill.jobs.inspection import inspect_input
 from tripmill.jobs.quarantine import split_trips
 from tripmill.operators import cleaning, profiling, quality, zones
 from tripmill.queries.sql_parts import CLEAN, IS_CLEAN, TRIP_MONTH
 from tripmill.sources import schemas
 from tripmill.sources.storage import scratch_folder
-from tripmill.sources.tables import overwrite_table, read_table
+from tripmill.sources.tables import overwrite_table, read_table, table_path
 from tripmill.sources.trip_files import NEEDED_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def inspect_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the input: files, rows, pickup range, busiest ids and some lookup rows."""
-    return profiling.dataset_overview(
-        read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
-    )
+    found = inspect_input(spark, table_path(data_dir, "trips"), table_path(data_dir, "zones"))
+    for name, value in found.facts.items():
+        log.info("%s: %s", name, value)
+    return found.overview
 
 
 INSPECT_DATASET_SQL = """
@@ -53,7 +59,7 @@ TRIP_COLUMN_PROFILE_SQL = " UNION ALL ".join(
            min(number) FILTER (isfinite(number)) AS min_value,
            max(number) FILTER (isfinite(number)) AS max_value
     FROM (SELECT {field.name} AS value,
-                 {field.name if isinstance(field.dataType, NumericType) else "NULL"}::DOUBLE AS number
+                 {"value" if isinstance(field.dataType, NumericType) else "NULL"}::DOUBLE AS number
           FROM trips)
     """
     for field in schemas.TRIPS

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.jobs import daily
 from tripmill.jobs.incremental import DailyStore
 from tripmill.operators import quality
-from tripmill.plans.joins import keep_listed
+from tripmill.operators.zones import merge_release
+from tripmill.queries.data_quality import ZONE_LOOKUP_UPSERT_SQL
 from tripmill.queries.sql_parts import DAILY_OF, NAMED, UPDATED_TRIPS
 from tripmill.sources.storage import scratch_folder
 from tripmill.sources.tables import read_table, table_path
+from tripmill.sources.zone_files import parse_zone_lines
 
 
 def _publish(spark: SparkSession, data_dir: str, folder: str, variant: str) -> DataFrame:
@@ -22,7 +24,7 @@ def daily_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, scratch_folder(spark, "daily"), "baseline")
 
 
-DAILY_ZONE_PERFORMANCE_SQL = DAILY_OF.format(trips="trips")
+DAILY_ZONE_PERFORMANCE_SQL = DAILY_OF.format(trips="trips", zones="zones")
 
 
 def daily_zone_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +55,14 @@ FROM named WHERE trip_month BETWEEN '2025-01' AND '2025-03' GROUP BY ALL
 
 
 def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the daily table from one monthly file to three to all, then check for more."""
+    """Grow the daily table from one monthly file to three to all, then repeat the last load."""
     trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
     store = DailyStore(spark, scratch_folder(spark, "store"))
     files = trips.select("source_file").distinct().orderBy("source_file")
-    for available in (keep_listed(trips, files.limit(1)), keep_listed(trips, files.limit(3)), trips):
-        store.load_new(available, zones)
+    first_files = [row.source_file for row in files.take(3)]
+    for available in (first_files[:1], first_files):
+        store.load_new(trips.where(trips.source_file.isin(available)), zones)
+    store.load_new(trips, zones)
     store.load_new(trips, zones)
     return store.read().drop("trip_month")
 
@@ -75,7 +79,20 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("trip_month")
 
 
-REPLACE_REISSUED_MONTHS_SQL = DAILY_OF.format(trips=UPDATED_TRIPS)
+REPLACE_REISSUED_MONTHS_SQL = DAILY_OF.format(trips=UPDATED_TRIPS, zones="zones")
+
+
+def republish_renamed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily table, then restate it under the new lookup without rereading trips."""
+    zones = read_table(spark, data_dir, "zones")
+    release = parse_zone_lines(read_table(spark, data_dir, "zone_lines"))
+    store = DailyStore(spark, scratch_folder(spark, "store"))
+    store.replace_files(read_table(spark, data_dir, "trips"), zones)
+    store.rename_zones(merge_release(zones, release))
+    return store.read().drop("trip_month")
+
+
+REPUBLISH_RENAMED_ZONES_SQL = DAILY_OF.format(trips="trips", zones=f"({ZONE_LOOKUP_UPSERT_SQL})")
 
 
 def curated_output_diff(spark: SparkSession, data_dir: str) -> DataFrame:

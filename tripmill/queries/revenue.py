@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, PICKUP_TIME
 from tripmill.jobs.experiments import join_experiment
 from tripmill.operators import performance, ranking
-from tripmill.operators.zones import JOIN_STRATEGIES, attach_zones
+from tripmill.operators.zones import JOIN_STRATEGIES, name_pickups
 from tripmill.queries.sql_parts import CLEAN, NAMED, TRIP_DATE
 from tripmill.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def _trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the pickup zone of every raw trip, keeping trips that the lookup does not know."""
     trips, zones = _trips_and_zones(spark, data_dir)
-    return attach_zones(trips.select(PICKUP_TIME, PICKUP_ID, DROPOFF_ID, "total_amount"), zones)
+    return name_pickups(trips.select(PICKUP_TIME, PICKUP_ID, DROPOFF_ID, "total_amount"), zones)
 
 
 ENRICH_TRIPS_SQL = """
@@ -134,7 +134,7 @@ GROUP BY ALL
 
 
 def location_total_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and tail of trip totals per location, which absurd amounts cannot distort."""
+    """The exact median and tail of each location's totals, which absurd amounts cannot distort."""
     return ranking.total_percentiles(read_table(spark, data_dir, "trips"))
 
 

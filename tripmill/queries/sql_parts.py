@@ -17,7 +17,7 @@ DAILY_OF = f"""
 SELECT {TRIP_DATE} AS trip_date, borough, zone, count(*) AS trip_count,
        sum(total_amount) AS total_revenue, avg(fare_amount) AS avg_fare,
        avg(tip_amount) AS avg_tip, avg(trip_distance) AS avg_trip_distance
-FROM {{trips}} LEFT JOIN zones ON pulocationid = locationid
+FROM {{trips}} LEFT JOIN {{zones}} ON pulocationid = locationid
 WHERE {IS_CLEAN}
 GROUP BY ALL
 """
