@@ -233,11 +233,13 @@ def _run_log(random: Random) -> list[tuple]:
 
 
 def _file_listing(random: Random) -> list[tuple]:
-    folders = ["/a/hot/"] * 6 + ["", "/", "//", "/a//b/", "/A/é x/", "/t.parquet/", "/a/_temporary/0/"]
-    stems = ["part", "Part", "Ａ", "\U0001f695", ".hidden"]
+    folders = ["/a/hot/"] * 6 + ["", "/", "//", "/a//b/", "/A/é x/", "/t.parquet/"]
+    folders += ["/a/_temporary/0/", "/p/m=1/d=/", "/p/.spark-staging-1/m=2/", "/q/=1/"]
+    stems = ["part-", "part-", "Part-", "Ａ", "\U0001f695", ".hidden"]
     endings = [".parquet"] * 5 + [".PARQUET", ".parquet.crc", "/"]
     sizes = [0, 1, 40_000_000, 67_108_864, 134_217_727, 134_217_728, 2**40]
-    return [
+    markers = [(f"{folder}_SUCCESS", 0, _EPOCH) for folder in ("/a/hot/", "/a/_temporary/0/")]
+    return markers + [
         (
             f"{random.choice(folders)}{random.choice(stems)}{number}{random.choice(endings)}",
             random.choice(sizes),

@@ -1,4 +1,4 @@
-"""Measures of a task, over the typed fields of its end event."""
+"""Expressions over the typed fields of logged events, most of them measures of a task."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ TIME_FIELDS = ("launch_ms", "finish_ms")
 SHUFFLE_READ_FIELDS = ("remote_read_bytes", "local_read_bytes")
 
 
+def in_event(kind: str, value: Column | str) -> Column:
+    """The value in events of one kind, and null, which aggregates skip, in all others."""
+    return F.when(F.col("event") == kind, F.col(value) if isinstance(value, str) else value)
+
+
 def duration_ms() -> Column:
     """Finish less launch time; null if either is missing. Needs `TIME_FIELDS`."""
     return (F.col("finish_ms") - F.col("launch_ms")).alias("duration_ms")

@@ -12,6 +12,7 @@ from tripmill.functions.tasks import (
     SHUFFLE_READ_FIELDS,
     TIME_FIELDS,
     duration_ms,
+    in_event,
     shuffle_read_bytes,
 )
 from tripmill.operators.run_statistics import VARIANT_KEY, variant_pairs
@@ -37,15 +38,10 @@ _APPLICATION_FIELDS = ("app_name", "timestamp_ms", *TIME_FIELDS)
 _CAUSES = ("shuffle_write_bytes", "disk_spill_bytes")
 
 
-def _in_event(kind: str, value: Column | str) -> Column:
-    """The value in events of one kind, and null, which aggregates skip, in all others."""
-    return F.when(F.col("event") == kind, F.col(value) if isinstance(value, str) else value)
-
-
 def _applications(events: DataFrame, byte_fields: Sequence[str]) -> DataFrame:
     """Per application: its first start, its last end, and totals over all its task ends."""
-    start_line = _in_event(APPLICATION_START, "line_no")
-    end_line = _in_event(APPLICATION_END, "line_no")
+    start_line = in_event(APPLICATION_START, "line_no")
+    end_line = in_event(APPLICATION_END, "line_no")
     return events.groupBy("app_id").agg(
         F.min_by("app_name", start_line).alias("app_name"),
         F.min_by("timestamp_ms", start_line).alias("start_ms"),
@@ -54,8 +50,8 @@ def _applications(events: DataFrame, byte_fields: Sequence[str]) -> DataFrame:
         F.count_if(F.col("event") == JOB_START).alias("jobs"),
         F.count_if(F.col("event") == STAGE_COMPLETED).alias("stages"),
         F.count_if(F.col("event") == TASK_END).alias("tasks"),
-        F.max(_in_event(TASK_END, duration_ms())).alias("max_task_ms"),
-        *(sum_or_zero(_in_event(TASK_END, name)).alias(name) for name in byte_fields),
+        F.max(in_event(TASK_END, duration_ms())).alias("max_task_ms"),
+        *(sum_or_zero(in_event(TASK_END, name)).alias(name) for name in byte_fields),
     )
 
 
@@ -92,7 +88,7 @@ def job_metrics(lines: DataFrame) -> DataFrame:
         read_events(lines, [TASK_END, JOB_START, JOB_END], [*fields, *TIME_FIELDS])
     )
     job_key, stage_key = ["app_id", "job_id"], ["app_id", "stage_id"]
-    start_line, end_line = _in_event(JOB_START, "line_no"), _in_event(JOB_END, "line_no")
+    start_line, end_line = in_event(JOB_START, "line_no"), in_event(JOB_END, "line_no")
     duration = F.min_by("job_completed_ms", end_line) - F.min_by("job_submitted_ms", start_line)
     jobs = (
         events.where(F.col("event").isin(JOB_START, JOB_END) & F.isnotnull("job_id"))

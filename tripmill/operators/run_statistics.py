@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
+from tripmill.plans.joins import join_group_facts
 from tripmill.plans.lineage import materialize
 from tripmill.plans.ordering import with_preceding
 from tripmill.plans.quantiles import aggregate_with_ranks, lower_middle, upper_middle
@@ -17,6 +18,8 @@ from tripmill.plans.quantiles import aggregate_with_ranks, lower_middle, upper_m
 QUOTABLE_RUNS = 3
 VARIANT_KEY = ["experiment", "variant"]
 
+_NORMAL_QUANTILE_95 = 1.96
+
 
 def _timed_runs(run_log: DataFrame) -> DataFrame:
     timed = run_log.where(is_finite("elapsed_sec") & (F.col("elapsed_sec") >= 0))
@@ -64,6 +67,33 @@ def summarize_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
+def run_stability(run_log: DataFrame, precision: float = 0.05) -> DataFrame:
+    """Per variant with at least two warm runs: how much they scatter, and whether they suffice.
+
+    `needed_runs` warm runs would put their mean within `precision` of the true one, with 95%
+    confidence by the normal approximation. A smaller gain than that cannot be told from noise.
+    """
+    runs = materialize(_timed_runs(run_log).withColumn("run_id", F.monotonically_increasing_id()))
+    cold = runs.groupBy(*VARIANT_KEY).agg(
+        F.count("*").alias("runs"), F.min_by("run_id", F.struct(*_run_order())).alias("cold_id")
+    )
+    scatter = (
+        join_group_facts(runs, cold, VARIANT_KEY, "runs")
+        .where(F.col("run_id") != F.col("cold_id"))
+        .groupBy(*VARIANT_KEY)
+        .agg(
+            F.count("*").alias("warm_runs"),
+            F.avg("elapsed_sec").alias("mean_sec"),
+            F.stddev_samp("elapsed_sec").alias("stddev_sec"),
+        )
+        .where((F.col("warm_runs") > 1) & (F.col("mean_sec") > 0))
+    )
+    variation = F.col("stddev_sec") / F.col("mean_sec")
+    needed = F.ceil((_NORMAL_QUANTILE_95 * variation / precision) ** 2)
+    planned = scatter.withColumn("needed_runs", F.greatest(needed, F.lit(QUOTABLE_RUNS - 1)))
+    return planned.withColumn("enough_runs", F.col("warm_runs") >= F.col("needed_runs"))
+
+
 def variant_pairs(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the one-row summaries of each two variants side by side, as columns `*_a` and `*_b`."""
 

@@ -33,6 +33,16 @@ def stage_tasks(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return tasks.where(F.isnotnull("stage_id") & F.isnotnull("stage_attempt"))
 
 
+def stage_events(lines: DataFrame, stage_kinds: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Task ends and stage events of these kinds, each under the `STAGE_KEY` that it names."""
+    ids = ["stage_id", "stage_attempt"]
+    in_stage_info = [f"info_{name}" for name in ids]
+    events = read_events(lines, [TASK_END, *stage_kinds], [*ids, *in_stage_info, *fields])
+    is_task = F.col("event") == TASK_END
+    named = {name: F.when(is_task, F.col(name)).otherwise(F.col(f"info_{name}")) for name in ids}
+    return events.withColumns(named).dropna(subset=ids)
+
+
 def stage_metrics(lines: DataFrame) -> DataFrame:
     """Tasks, longest and median task, shuffle and spill per stage attempt. Failures count too."""
     written = ["shuffle_write_bytes", "memory_spill_bytes", "disk_spill_bytes"]
@@ -155,26 +165,16 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def stage_progress(lines: DataFrame) -> DataFrame:
-    """The state and task counts of every stage attempt, in any order of lines. Works on a stream."""
-    stage_fields = ["info_stage_id", "info_stage_attempt", "planned_tasks", "failure_reason"]
-    events = read_events(
-        lines,
-        [TASK_END, STAGE_SUBMITTED, STAGE_COMPLETED],
-        ["stage_id", "stage_attempt", "end_reason", *TIME_FIELDS, *stage_fields],
-    )
+    """The state and task counts of every stage attempt, in any line order. Works on a stream."""
+    fields = ["end_reason", *TIME_FIELDS, "planned_tasks", "failure_reason"]
     is_task, is_completion = F.col("event") == TASK_END, F.col("event") == STAGE_COMPLETED
-    ids = {
-        name: F.when(is_task, F.col(name)).otherwise(F.col(f"info_{name}"))
-        for name in ("stage_id", "stage_attempt")
-    }
     state = (
         F.when(F.bool_or(is_completion & F.isnotnull("failure_reason")), "failed")
         .when(F.bool_or(is_completion), "completed")
         .otherwise("running")
     )
     return (
-        events.withColumns(ids)
-        .dropna(subset=list(ids))
+        stage_events(lines, [STAGE_SUBMITTED, STAGE_COMPLETED], fields)
         .groupBy(*STAGE_KEY)
         .agg(
             state.alias("state"),

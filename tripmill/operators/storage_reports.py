@@ -9,6 +9,10 @@ from tripmill.plans.ordering import with_sum_before
 
 TARGET_FILE_BYTES = 128 * MEBIBYTE
 
+# A table's path ends before its first partition folder or folder of uncommitted files.
+_UNCOMMITTED_FOLDER = r"/(?:_temporary|\.spark-staging-[^/]*)/"
+_INSIDE_TABLE = rf"(?s)(?:{_UNCOMMITTED_FOLDER}|/[^/=]+=[^/]*/).*"
+
 
 def file_layout(listing: DataFrame) -> DataFrame:
     """The count and sizes of the Parquet files directly in each folder."""
@@ -68,3 +72,41 @@ def compaction_plan(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
         )
         .where(F.col("file_count") > 1)
     )
+
+
+def unfinished_outputs(listing: DataFrame) -> DataFrame:
+    """The tables written by Spark that a count of their files, or a read of them, would get wrong.
+
+    A table is listed if it has `uncommitted_files` of a write that was stopped, `empty_files`,
+    which fail a Parquet scan, or no success marker. `last_modified` tells an abandoned write from
+    a running one. Spark's files are recognised by their names, `part-*.parquet`.
+    """
+    path, size = F.col("file_path"), F.col("size_bytes")
+    name = F.substring_index(path, "/", -1)
+    is_data = name.startswith("part-") & is_parquet(path)
+    folders = (
+        listing.where(is_data | (name == "_SUCCESS"))
+        .groupBy(F.concat(parent_folder(path), F.lit("/")).alias("folder"))
+        .agg(
+            F.count_if(is_data).alias("files"),
+            F.count_if(is_data & (size == 0)).alias("empty"),
+            F.sum(F.when(is_data, size)).alias("bytes"),
+            F.bool_or(~is_data).alias("marked"),
+            F.max("modified_at").alias("last_modified"),
+        )
+    )
+    table = parent_folder(F.regexp_replace("folder", _INSIDE_TABLE, "/"))
+    committed = F.col("committed")
+    tables = (
+        folders.withColumn("committed", ~F.col("folder").rlike(_UNCOMMITTED_FOLDER))
+        .groupBy(table.alias("table_path"))
+        .agg(
+            sum_or_zero(F.when(committed, F.col("files"))).alias("data_files"),
+            sum_or_zero(F.when(committed, F.col("empty"))).alias("empty_files"),
+            sum_or_zero(F.when(~committed, F.col("files"))).alias("uncommitted_files"),
+            sum_or_zero(F.when(~committed, F.col("bytes"))).alias("uncommitted_bytes"),
+            F.bool_or(committed & F.col("marked")).alias("has_success_marker"),
+            F.max("last_modified").alias("last_modified"),
+        )
+    )
+    return tables.where("empty_files > 0 OR uncommitted_files > 0 OR NOT has_success_marker")

@@ -46,6 +46,21 @@ FROM summary a JOIN summary b USING (experiment) WHERE a.variant < b.variant
 """
 
 
+def benchmark_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each variant's warm runs scatter, and how many would pin its mean down to 5%."""
+    return run_statistics.run_stability(read_table(spark, data_dir, "run_log"))
+
+
+BENCHMARK_STABILITY_SQL = f"""
+WITH {RUNS}
+SELECT experiment, variant, count(*) AS warm_runs, avg(elapsed_sec) AS mean_sec,
+       stddev_samp(elapsed_sec) AS stddev_sec,
+       greatest(ceil((1.96 * stddev_sec / mean_sec / 0.05) ** 2), 2)::BIGINT AS needed_runs,
+       warm_runs >= needed_runs AS enough_runs
+FROM runs WHERE run_no > 1 GROUP BY experiment, variant HAVING warm_runs > 1 AND mean_sec > 0
+"""
+
+
 def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm runs that took over one and a half times as long as their variant's recent runs."""
     return run_statistics.run_regressions(read_table(spark, data_dir, "run_log"))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.jobs.event_ingest import ingest_events
-from tripmill.operators import application_reports, critical_path, query_plans, stage_reports
+from tripmill.operators import (
+    application_reports,
+    critical_path,
+    query_plans,
+    stage_reports,
+    tuning,
+)
 from tripmill.queries.sql_parts import EVENTS
 from tripmill.sources.event_logs import read_event_lines
 from tripmill.sources.storage import scratch_folder
@@ -180,3 +186,70 @@ SELECT app_id, setting, coalesce(logged, '<not set>') AS value,
        coalesce(lower(trim(logged, ' ')) <> normal, normal = '32') AS deviates
 FROM found
 """
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stage took, how many cores it kept busy, and whether one task held it up."""
+    return tuning.stage_durations(read_event_lines(spark, data_dir))
+
+
+STAGE_DURATIONS_SQL = f"""
+WITH {EVENTS},
+completions AS (
+    SELECT app_id, stage_id, stage_attempt, ms AS stage_ms FROM stage_events
+    WHERE completed AND stage_id IS NOT NULL AND stage_attempt IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY app_id, stage_id, stage_attempt))
+SELECT app_id, stage_id, stage_attempt, stage_ms, count(line_no) AS tasks,
+       coalesce(sum(ms), 0)::BIGINT AS task_ms, max(ms) AS max_task_ms,
+       CASE WHEN stage_ms > 0 THEN task_ms / stage_ms END AS busy_cores,
+       CASE WHEN stage_ms > 0 THEN max_task_ms / stage_ms END AS longest_task_share
+FROM completions LEFT JOIN stage_tasks USING (app_id, stage_id, stage_attempt)
+GROUP BY app_id, stage_id, stage_attempt, stage_ms
+"""
+
+
+def wasted_task_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's task time lost to failed, killed and repeated tasks, which distorts its timing."""
+    return tuning.wasted_task_time(read_event_lines(spark, data_dir))
+
+
+WASTED_TASK_TIME_SQL = f"""
+WITH {EVENTS},
+judged AS (
+    SELECT app_id, ms,
+           CASE WHEN reason = 'TaskKilled' THEN 'killed' WHEN NOT success THEN 'failed'
+                WHEN task_index IS NOT NULL AND line_no > min(line_no) OVER alike THEN 'repeated'
+           END AS waste
+    FROM stage_tasks WHERE ms > 0
+    WINDOW alike AS (PARTITION BY app_id, stage_id, stage_attempt, task_index, success))
+SELECT app_id, sum(ms)::BIGINT AS task_ms,
+       coalesce(sum(ms) FILTER (waste = 'failed'), 0)::BIGINT AS failed_ms,
+       coalesce(sum(ms) FILTER (waste = 'killed'), 0)::BIGINT AS killed_ms,
+       coalesce(sum(ms) FILTER (waste = 'repeated'), 0)::BIGINT AS repeated_ms,
+       coalesce(sum(ms) FILTER (waste IS NOT NULL), 0) / sum(ms) AS wasted_share
+FROM judged GROUP BY app_id
+"""
+
+
+def shuffle_partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shuffle partitions that each workload needs, judged by its largest logged shuffle."""
+    return tuning.shuffle_partition_advice(read_event_lines(spark, data_dir))
+
+
+SHUFFLE_PARTITION_ADVICE_SQL = f"""
+WITH {EVENTS},
+shuffles AS (
+    SELECT app_name, app_id, stage_id, stage_attempt, sum(shuffle_read)::BIGINT AS shuffle_bytes,
+           count(*) AS tasks, max(shuffle_read) AS max_task_bytes,
+           sum(disk_spill)::BIGINT AS disk_spill_bytes
+    FROM stage_tasks JOIN first_starts USING (app_id) WHERE success GROUP BY ALL)
+SELECT app_name, apps, shuffle_bytes, tasks, max_task_bytes, disk_spill_bytes,
+       ceil(shuffle_bytes / 134217728)::BIGINT AS needed_partitions,
+       CASE WHEN max_task_bytes > greatest(134217728, 5 * shuffle_bytes / tasks) THEN 'skewed'
+            WHEN tasks < needed_partitions THEN 'more'
+            WHEN tasks > 4 * needed_partitions THEN 'fewer' ELSE 'keep' END AS advice
+FROM shuffles JOIN (SELECT app_name, count(*) AS apps FROM first_starts GROUP BY 1) USING (app_name)
+WHERE shuffle_bytes > 0
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY app_name ORDER BY (shuffle_bytes, tasks, max_task_bytes, disk_spill_bytes) DESC)
+"""

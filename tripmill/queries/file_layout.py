@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripmill.jobs import layouts
 from tripmill.jobs.compaction import compact_folder
-from tripmill.operators import storage_reports
+from tripmill.operators import pruning, storage_reports
+from tripmill.queries.sql_parts import TRIP_MONTH
 from tripmill.sources.storage import scratch_folder
 from tripmill.sources.tables import read_table
 
@@ -64,6 +65,25 @@ def write_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.write_by_month(trips, scratch_folder(spark, "files"))
 
 
+def month_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reading one month from the delivered files costs: the case for month folders."""
+    return pruning.month_scan_cost(read_table(spark, data_dir, "trips"))
+
+
+MONTH_SCAN_COST_SQL = f"""
+WITH dated AS (SELECT source_file, {TRIP_MONTH} AS trip_month FROM trips),
+months AS (
+    SELECT trip_month, count(*) AS n, count(DISTINCT source_file) AS files_with_rows
+    FROM dated GROUP BY ALL),
+files AS (
+    SELECT source_file, min(trip_month) AS low, max(trip_month) AS high, count(*) AS file_rows
+    FROM dated GROUP BY ALL)
+SELECT trip_month, n AS rows, files_with_rows, count(*) AS files_read,
+       sum(file_rows)::BIGINT AS rows_read, sum(file_rows) / n AS read_factor
+FROM months JOIN files ON trip_month BETWEEN low AND high GROUP BY trip_month, n, files_with_rows
+"""
+
+
 def file_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and size the Parquet files of every folder, to expose small-file problems."""
     return storage_reports.file_layout(read_table(spark, data_dir, "file_listing"))
@@ -89,7 +109,7 @@ SELECT folder, count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
        coalesce(sum(size_bytes) FILTER (parquet), 0)::BIGINT AS parquet_bytes,
        max(modified_at) AS last_modified
 FROM (SELECT *, ends_with(file_path, '.parquet') AS parquet,
-             unnest([array_to_string(parts[1:depth], '/') FOR depth IN range(1, len(parts))]) AS folder
+             unnest([array_to_string(parts[1:n], '/') FOR n IN range(1, len(parts))]) AS folder
       FROM (SELECT *, string_split(file_path, '/') AS parts FROM file_listing))
 WHERE folder <> '' GROUP BY folder
 """
@@ -105,9 +125,35 @@ SELECT folder, (bytes_before // 134217728)::BIGINT AS batch_no, count(*) AS file
        sum(size_bytes)::BIGINT AS total_bytes, min(file_path) AS first_path,
        max(file_path) AS last_path
 FROM (SELECT *, {_FOLDER} AS folder,
-             sum(size_bytes) OVER (PARTITION BY folder ORDER BY file_path) - size_bytes AS bytes_before
+             sum(size_bytes) OVER (PARTITION BY folder ORDER BY file_path) - size_bytes
+               AS bytes_before
       FROM file_listing
       WHERE ends_with(file_path, '.parquet') AND NOT contains(file_path, '/_temporary/')
         AND size_bytes >= 0 AND size_bytes < 134217728)
 GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def unfinished_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written tables with uncommitted or empty files or no success marker: not to be trusted."""
+    return storage_reports.unfinished_outputs(read_table(spark, data_dir, "file_listing"))
+
+
+UNFINISHED_OUTPUTS_SQL = """
+WITH split AS (
+    SELECT *, string_split(file_path, '/') AS parts, parts[-1] LIKE 'part-%.parquet' AS is_data,
+           [n FOR n IN range(2, len(parts))
+            IF parts[n] = '_temporary' OR starts_with(parts[n], '.spark-staging-')] AS staging,
+           [n FOR n IN range(2, len(parts)) IF strpos(parts[n], '=') > 1] AS partitions,
+           len(staging) = 0 AS committed
+    FROM file_listing)
+SELECT coalesce(array_to_string(parts[1:list_min(staging || partitions || [len(parts)]) - 1], '/'),
+                '') AS table_path,
+       count(*) FILTER (is_data AND committed) AS data_files,
+       count(*) FILTER (is_data AND committed AND size_bytes = 0) AS empty_files,
+       count(*) FILTER (is_data AND NOT committed) AS uncommitted_files,
+       coalesce(sum(size_bytes) FILTER (is_data AND NOT committed), 0)::BIGINT AS uncommitted_bytes,
+       bool_or(committed AND NOT is_data) AS has_success_marker, max(modified_at) AS last_modified
+FROM split WHERE is_data OR parts[-1] = '_SUCCESS'
+GROUP BY 1 HAVING empty_files > 0 OR uncommitted_files > 0 OR NOT has_success_marker
+"""

@@ -52,7 +52,8 @@ task_ends AS (
     SELECT app_id, line_no,
         {_integer("/Stage ID")} AS stage_id,
         {_integer("/Stage Attempt ID")} AS stage_attempt,
-        coalesce({_text("/Task End Reason/Reason")} = 'Success', false) AS success,
+        {_text("/Task End Reason/Reason")} AS reason,
+        coalesce(reason = 'Success', false) AS success,
         {_integer("/Task Info/Task ID")} AS task_id,
         {_integer("/Task Info/Index")} AS task_index,
         {_text("/Task Info/Executor ID")} AS executor_id,
@@ -70,7 +71,7 @@ task_ends AS (
     FROM events WHERE event = 'SparkListenerTaskEnd'),
 stage_tasks AS (SELECT * FROM task_ends WHERE stage_id IS NOT NULL AND stage_attempt IS NOT NULL),
 stage_events AS (
-    SELECT app_id, event = 'SparkListenerStageCompleted' AS completed,
+    SELECT app_id, line_no, event = 'SparkListenerStageCompleted' AS completed,
         {_integer("/Stage Info/Stage ID")} AS stage_id,
         {_integer("/Stage Info/Stage Attempt ID")} AS stage_attempt,
         {_integer("/Stage Info/Number of Tasks")} AS planned,
@@ -86,7 +87,8 @@ job_events AS (
     FROM events WHERE event IN ('SparkListenerJobStart', 'SparkListenerJobEnd')
     QUALIFY row_number() OVER (PARTITION BY app_id, event, job_id ORDER BY line_no) = 1),
 plan_events AS (
-    SELECT app_id, line_no, {_integer("/executionId")} AS execution_id, j -> '/sparkPlanInfo' AS plan
+    SELECT app_id, line_no, {_integer("/executionId")} AS execution_id,
+        j -> '/sparkPlanInfo' AS plan
     FROM events
     WHERE (event LIKE '%SparkListenerSQLExecutionStart'
            OR event LIKE '%SparkListenerSQLAdaptiveExecutionUpdate')
