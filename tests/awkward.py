@@ -145,7 +145,7 @@ def _damaged(random: Random, value: object) -> object:
     if random.random() < 0.04:
         return random.choice([None, "7", 7, 7.5, True, [7], {"a": 7}, 2**70])
     if isinstance(value, dict):
-        return {key: _damaged(random, item) for key, item in value.items() if random.random() > 0.03}
+        return {key: _damaged(random, value[key]) for key in value if random.random() > 0.03}
     return [_damaged(random, item) for item in value] if isinstance(value, list) else value
 
 
@@ -202,11 +202,13 @@ def _event_lines(random: Random) -> list[tuple]:
         events = [_event(random) for _ in range(400 if number == 0 else random.randrange(40))]
         for _ in range(random.choice([0, 1, 1, 1, 2])):
             name, at = random.choice(_APP_NAMES), random.randrange(-3, 8) * 10
-            events.append({"Event": "SparkListenerApplicationStart", "App Name": name, "Timestamp": at})
+            start = {"Event": "SparkListenerApplicationStart", "App Name": name, "Timestamp": at}
+            events.append(start)
         for _ in range(random.choice([0, 1, 1, 1, 2])):
             at = random.choice([10**15, *range(-10, 130, 10)])
             events.append({"Event": "SparkListenerApplicationEnd", "Timestamp": at})
-        lines = [json.dumps(_damaged(random, event)) for event in random.sample(events, len(events))]
+        shuffled = random.sample(events, len(events))
+        lines = [json.dumps(_damaged(random, event)) for event in shuffled]
         cuts = [random.choice([1, 2, 30]) if random.random() < 0.03 else 0 for _ in lines]
         logs[f"app-{number}"] = [line[: len(line) - cut] for line, cut in zip(lines, cuts)]
     return _with_repeats(random, log_rows(logs))
@@ -224,9 +226,10 @@ def _run_log(random: Random) -> list[tuple]:
         )
         for offset in random.choices([0, -1, 999, 1000], k=300)
     ]
+    rare_variants = [("0s", 3, 0.0), ("one", 1, 1.0), ("two", 2, 2.0), ("z", 3, 3.0)]
     rare = [
         (_EPOCH + timedelta(days=day), "rare", variant, seconds, None, None)
-        for variant, runs, seconds in [("0s", 3, 0.0), ("one", 1, 1.0), ("two", 2, 2.0), ("z", 3, 3.0)]
+        for variant, runs, seconds in rare_variants
         for day in range(runs)
     ]
     return _with_repeats(random, rows + rare)

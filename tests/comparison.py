@@ -41,7 +41,8 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     for found_row, wanted_row in zip(found, wanted):
         pairs = zip(found_row, wanted_row, strict=True)
         assert all(_same(*pair) for pair in pairs), f"found {found_row}, wanted {wanted_row}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted) :] + wanted[len(found) :])[:3]}"
+    unmatched = found[len(wanted) :] + wanted[len(found) :]
+    assert len(found) == len(wanted), f"unmatched: {unmatched[:3]}"
 
 
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

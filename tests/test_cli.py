@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import log_rows, parquet_files, stage_completed, task_end, trip, write_file
 from tripmill import cli
+from tripmill.cli import reports
 from tripmill.sources import schemas
 
 
@@ -18,7 +19,8 @@ def tripmill(spark, tmp_path, capsys) -> Callable[[str], str]:
     events = [task_end(), stage_completed(0, 10)]
     write_file(tmp_path / "raw" / "trips.parquet", rows)
     write_file(tmp_path / "lines" / "0.parquet", log_rows({"app-1": events}), schemas.EVENT_LINES)
-    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Alpha,Core\n")
+    lookup = "LocationID,Borough,Zone,service_zone\n1,North,Alpha,Core\n"
+    (tmp_path / "zones.csv").write_text(lookup)
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "app-1").write_text("\n".join(map(json.dumps, events)))
 
@@ -45,9 +47,20 @@ def tripmill(spark, tmp_path, capsys) -> Callable[[str], str]:
             ["experiment: trip_join", "join_type: SortMergeJoin", "== Final Plan =="],
         ),
         ("skew --trips @/raw", ["max_to_avg_ratio", "cumulative_share"]),
+        ("skew-join --trips @/raw --zones @/zones.csv --variant salted", ["SortMergeJoin"]),
+        (
+            "benchmark --trips @/raw --zones @/zones.csv --suites skew",
+            ["shuffle_write_bytes", "exchanges", "pickup"],
+        ),
+        ("reissue --trips @/raw --updates @/raw --zones @/zones.csv", ["february", "new_revenue"]),
+        (
+            "forecast --trips @/raw --train-from 2025-01-01 --train-to 2025-01-31 "
+            "--until 2025-02-02",
+            ["predicted_trips", "2025-02-02"],
+        ),
+        ("fares --trips @/raw --score-from 2025-02-01", ["predicted_fare", "2025-02-01"]),
         ("resize --trips @/raw --method coalesce", ["elapsed_sec: ", "max_partition_rows"]),
         ("clean --trips @/raw --output @/ok --quarantine @/bad", ["no_pickup_time"]),
-        ("load --trips @/raw --zones @/zones.csv --store @/store", ["['2025-01', '2025-02']"]),
         ("load-lookup --release @/zones.csv --output @/zones --quarantine @/bad", ["Alpha"]),
         ("merge-lookup --release @/zones.csv --table @/zones", ["inserted"]),
         ("write-ordered --trips @/raw --output @/ordered --files 2", ["file_no"]),
@@ -62,6 +75,25 @@ def test_commands_print_their_findings(tripmill, command_line, printed):
     assert [text for text in printed if text not in output] == []
 
 
+@pytest.mark.parametrize(
+    "command_line",
+    [
+        *(f"trips {report} --trips @/raw" for report in reports.TRIP_REPORTS),
+        *(f"zones {report} --trips @/raw --zones @/zones.csv" for report in reports.ZONE_REPORTS),
+    ],
+)
+def test_every_trip_report_is_planned_from_real_files(tripmill, command_line):
+    assert "== Physical Plan ==" in tripmill(f"{command_line} --explain --show 0")
+
+
+def test_loading_then_renaming(tripmill, tmp_path):
+    months = "['2025-01', '2025-02']"
+    assert months in tripmill("load --trips @/raw --zones @/zones.csv --store @/store")
+    (tmp_path / "new.csv").write_text("LocationID,Borough,Zone\n1,North,Omega\n")
+    assert months in tripmill("rename-zones --zones @/new.csv --store @/store")
+    assert "Omega" in tripmill("months --table @/store/daily --first 2025-01 --last 2025-01")
+
+
 def test_publishing_then_reading_comparing_and_summarising(spark, tripmill, tmp_path):
     tripmill("daily --trips @/raw --zones @/zones.csv --output @/out/flat")
     tripmill("daily --trips @/raw --zones @/zones.csv --output @/out/monthly --variant optimized")
@@ -105,6 +137,7 @@ def test_stream_commands_catch_up_and_exit(tripmill, tmp_path, command_line):
         "join --trips @/raw --zones @/zones.csv --variant nested",
         "read-layout --folder @/raw",
         "resize --trips @/raw",
+        "resize --trips @/raw --method coalesce --partitions 0",
         "query unknown --data-dir @",
     ],
 )

@@ -64,9 +64,10 @@ def test_a_changed_value_is_never_published(spark, folders, tmp_path):
 
 
 def test_only_fragmented_months_are_rewritten(spark, store):
-    report = compact_months(spark, store).select("trip_month", "files_before", "files_after", "rows")
-    expected = [(month, len(files), 1, sum(map(len, files))) for month, files in MONTH_FILES.items()]
-    assert_rows(report, expected)
+    assert_rows(
+        compact_months(spark, store).select("trip_month", "files_before", "files_after", "rows"),
+        [(month, len(files), 1, sum(map(len, files))) for month, files in MONTH_FILES.items()],
+    )
     assert_rows(spark.read.parquet(store), STORED)
     assert "trip_month=2025-04/0.parquet" in parquet_files(store)
 

@@ -104,7 +104,8 @@ def test_diff_ignores_noise_and_sees_nan(spark):
         rows = [trip(f"2025-01-0{day}", total=total) for day, total in enumerate(totals, 1)]
         return performance.daily_zone_performance(trips_frame(spark, rows), zones_frame(spark))
 
-    changes = quality.daily_table_diff(table(1.0, 1.0, NAN, NAN, 1.0), table(1.004, 1.006, NAN, 1.0))
+    old, new = table(1.0, 1.0, NAN, NAN, 1.0), table(1.004, 1.006, NAN, 1.0)
+    changes = quality.daily_table_diff(old, new)
     found = {row.trip_date.day: row.change for row in changes.collect()}
     assert found == {2: "changed", 4: "changed", 5: "removed"}
 
@@ -143,11 +144,16 @@ def test_date_location_revenue_is_uncleaned(spark):
 @pytest.mark.parametrize("per_trip", [False, True])
 @pytest.mark.parametrize(
     ("variant", "join_type"),
-    [("auto", "BroadcastHashJoin"), ("shuffle", "SortMergeJoin"), ("broadcast", "BroadcastHashJoin")],
+    [
+        ("auto", "BroadcastHashJoin"),
+        ("shuffle", "SortMergeJoin"),
+        ("broadcast", "BroadcastHashJoin"),
+    ],
 )
 def test_join_variants_agree_and_report_their_join(spark, variant, join_type, per_trip):
     settings = dict(spark.conf.getAll)
-    run = experiments.join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), variant, per_trip)
+    inputs = trips_frame(spark, TRIPS), zones_frame(spark)
+    run = experiments.join_experiment(*inputs, variant, per_trip)
     assert_rows(run.result, BOROUGHS)
     assert run.facts["join_type"] == join_type
     assert run.elapsed_sec > 0

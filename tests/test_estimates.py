@@ -40,7 +40,8 @@ def test_quantiles_are_real_values_within_a_thousandth_in_rank(spark, any_dir):
     values = {(month, measure): found for month, measure, found in ordered}
     quantiles = sorted(approx_trip_quantiles(spark, any_dir).collect())
 
-    expected = [(*key, percent, len(values[key])) for key in values for percent in (1, 25, 50, 75, 99)]
+    percents = (1, 25, 50, 75, 99)
+    expected = [(*key, percent, len(values[key])) for key in values for percent in percents]
     assert_rows([row[:4] for row in quantiles], expected)
     for row in quantiles:
         first = bisect_left(values[row[:2]], row.value) + 1

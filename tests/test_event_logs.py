@@ -6,7 +6,6 @@ from collections import defaultdict
 from random import Random
 
 import pyarrow as pa
-import pytest
 
 from tests.builders import lines_frame, plan_node, sql_plan, stage_completed, task_end
 from tests.comparison import assert_rows, sql_rows
@@ -63,7 +62,8 @@ def test_ingesting_lines_again_adds_nothing(spark, tmp_path):
     lines = lines_frame(spark, app=events)
     ingest_events(lines.union(lines), str(tmp_path))
 
-    tables = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in [*EVENT_TABLES, QUARANTINE]}
+    names = [*EVENT_TABLES, QUARANTINE]
+    tables = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in names}
     assert_rows(tables["tasks"].select("line_no", "stage_id", "finish_ms"), [(1, 3, 10)])
     assert_rows(tables["stages"].select("line_no", "stage_id", "parent_ids"), [(3, 3, [1])])
     assert_rows(tables[QUARANTINE], [("app", 2, events[1])])

@@ -5,7 +5,6 @@ from itertools import pairwise
 from math import ceil
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.builders import parquet_files, trip, trips_frame
 from tests.comparison import assert_rows, sql_rows
@@ -38,7 +37,8 @@ def test_small_and_compact_layouts_account_for_all_trips(spark, any_dir):
 def test_both_layouts_scan_to_the_same_totals(spark, any_dir):
     ((rows, *_, revenue),) = sql_rows(any_dir, CONTENT)
     totals = file_layout.layout_totals(spark, any_dir)
-    assert_rows(totals.drop("input_partitions"), [(name, rows, revenue) for name in layouts.LAYOUTS])
+    expected = [(name, rows, revenue) for name in layouts.LAYOUTS]
+    assert_rows(totals.drop("input_partitions"), expected)
     assert rows == 0 or all(row.input_partitions >= 1 for row in totals.collect())
 
 

@@ -37,7 +37,8 @@ def solved_ranks(routes: list[tuple]) -> list[tuple]:
 def test_flow_rank_solves_the_linear_system(spark, any_dir):
     routes = f"""WITH {CLEAN} SELECT pulocationid, dolocationid, count(*) FROM clean
                  WHERE dolocationid IS NOT NULL GROUP BY ALL"""
-    assert_rows(predictions.location_flow_rank(spark, any_dir), solved_ranks(sql_rows(any_dir, routes)))
+    expected = solved_ranks(sql_rows(any_dir, routes))
+    assert_rows(predictions.location_flow_rank(spark, any_dir), expected)
 
 
 @pytest.mark.parametrize("block_routes", [6, 3])
@@ -98,7 +99,8 @@ def test_demand_forecast_keeps_a_clear_pattern_and_ignores_other_dates(spark):
 
     def predicted(rows):
         dates = date(2025, 1, 6), date(2025, 2, 2), date(2025, 2, 9)
-        return sorted(forecast_demand(trips_frame(spark, rows), *dates).drop("actual_trips").collect())
+        forecast = forecast_demand(trips_frame(spark, rows), *dates)
+        return sorted(forecast.drop("actual_trips").collect())
 
     assert predicted(rows) == predicted(outside + rows)
     assert [row.predicted_trips for row in predicted(rows)[:7]] == [5, 0, 0, 0, 0, 0, 0]
@@ -127,7 +129,7 @@ def test_expected_fares_beat_the_distance_line_on_later_trips(spark, request, fo
 def test_expected_fares_do_not_look_at_the_fares_they_score(spark, tiny_dir):
     trips = read_table(spark, tiny_dir, "trips")
     is_earlier = F.to_date("tpep_pickup_datetime") < DECEMBER
-    hidden = trips.withColumn("fare_amount", F.when(is_earlier, F.col("fare_amount")).otherwise(5.0))
+    hidden = trips.withColumn("fare_amount", F.when(is_earlier, trips.fare_amount).otherwise(5.0))
     assert_rows(*(expected_fares(rows, DECEMBER).drop("fare_amount") for rows in (trips, hidden)))
 
 

@@ -82,7 +82,8 @@ def test_a_short_list_of_files_reaches_the_scan(spark, sample_dir):
 
 
 def test_small_group_facts_are_joined_without_shuffling_the_rows(one_hot_group):
-    joined = join_group_facts(one_hot_group, one_hot_group.groupBy("group").count(), ["group"], "count")
+    facts = one_hot_group.groupBy("group").count()
+    joined = join_group_facts(one_hot_group, facts, ["group"], "count")
     plan = executed_plan(joined)
     assert join_types(plan) == ["BroadcastHashJoin"]
     assert "ShuffleQueryStage" not in plan

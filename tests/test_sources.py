@@ -111,7 +111,8 @@ def test_csv_lookup_columns_are_found_by_name(spark, tmp_path):
 def test_malformed_lookup_lines_are_quarantined_with_their_text(spark, tmp_path):
     release, table, quarantine = (str(tmp_path / name) for name in ("new.csv", "zones", "bad"))
     # Line 4 is a made-up malformed record.
-    (tmp_path / "new.csv").write_text('LocationID,a,b,c\n1,North,"A, ""B""",\n\n2,"South,Beta,Ring\n')
+    text = 'LocationID,a,b,c\n1,North,"A, ""B""",\n\n2,"South,Beta,Ring\n'
+    (tmp_path / "new.csv").write_text(text)
     load_lookup(read_zone_lines(spark, release), table, quarantine)
 
     assert_rows(read_zones(spark, table), [(1, "North", 'A, "B"', None)])

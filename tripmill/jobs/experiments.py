@@ -43,7 +43,7 @@ def join_experiment(
     if per_trip:
         revenue = _revenue(attach_zones(trips, zones, strategy=variant), "borough")
     else:
-        revenue = performance.raw_revenue_by(trips, zones, "borough", strategy=variant)
+        revenue = performance.raw_zone_revenue(trips, zones, ["borough"], variant)
     notes = "" if variant == "auto" else _FORCED
     return _time_join("trip_join" if per_trip else "join", variant, revenue, notes)
 
@@ -61,11 +61,11 @@ def skew_join_experiment(trips: DataFrame, zones: DataFrame, treatment: str) ->
     """
     if treatment not in SKEW_TREATMENTS:
         raise ValueError(f"treatment must be one of {SKEW_TREATMENTS}, not {treatment!r}")
-    trips, names = trips.select(PICKUP_ID, "total_amount"), ("borough", "zone")
+    trips, names = trips.select(PICKUP_ID, "total_amount"), performance.ZONE_NAMES
 
     def revenue() -> DataFrame:
         if treatment == "pre_aggregated":
-            return performance.raw_revenue_by(trips, zones, *names, strategy="shuffle")
+            return performance.raw_zone_revenue(trips, zones, names, "shuffle")
         if treatment == "salted":
             return _revenue(name_pickups(trips, zones, salted=True), *names)
         return _revenue(attach_zones(trips, zones, strategy="shuffle"), *names)

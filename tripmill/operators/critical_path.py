@@ -44,8 +44,9 @@ def critical_paths(lines: DataFrame, block_stages: int = 100_000) -> DataFrame:
         outside = _longest_outside_chain(crossing.join(stale, _BLOCK_KEY, "left_semi"), paths)
         again = stages.join(stale, _BLOCK_KEY, "left_semi")
         walked = _walk_blocks(again.join(outside, ["app_id", "stage_id"], "left"))
-        settled = paths.withColumn("block", block_of("stage_id")).join(stale, _BLOCK_KEY, "left_anti")
-        updated = materialize(walked.unionByName(settled.drop("block")))
+        by_block = paths.withColumn("block", block_of("stage_id"))
+        settled = by_block.join(stale, _BLOCK_KEY, "left_anti").drop("block")
+        updated = materialize(walked.unionByName(settled))
         paths, changed = updated, updated.subtract(paths)
 
 

@@ -5,6 +5,8 @@ to those totals. No trip is shuffled, names are not hashed per trip, and a hot i
 period like any other. Ids with equal names merge in the second, small aggregation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from tripmill.functions.trips import (
 )
 from tripmill.operators.zones import attach_zones
 
-DAILY_KEY = ["trip_date", "borough", "zone"]
+ZONE_NAMES = ("borough", "zone")
+DAILY_KEY = ["trip_date", *ZONE_NAMES]
 
 
 def count_and_revenue() -> list[Column]:
@@ -137,6 +140,11 @@ def top_zones(daily: DataFrame, count: int = 3) -> DataFrame:
     ).where(F.col("position") <= count)
 
 
+def busiest_zones(trips: DataFrame, zones: DataFrame, count: int = 3) -> DataFrame:
+    """`top_zones` straight from raw trips. The optimizer drops the averages that it leaves out."""
+    return top_zones(daily_zone_performance(trips, zones), count)
+
+
 def weekly_trend(trips: DataFrame) -> DataFrame:
     """Each location's days beside their trailing week. A window holds one row per date."""
     by_date = Window.partitionBy(PICKUP_ID).orderBy(F.unix_date("trip_date"))
@@ -157,10 +165,10 @@ def date_location_revenue(trips: DataFrame) -> DataFrame:
     return trips.groupBy(pickup_date(), PICKUP_ID).agg(*count_and_revenue())
 
 
-def raw_revenue_by(
-    trips: DataFrame, zones: DataFrame, *names: str, strategy: str = "auto"
+def raw_zone_revenue(
+    trips: DataFrame, zones: DataFrame, names: Sequence[str] = ZONE_NAMES, strategy: str = "auto"
 ) -> DataFrame:
-    """Uncleaned trips and revenue per lookup `names`, such as "borough".
+    """Uncleaned trips and revenue per zone, or per other `names` of the lookup.
 
     The join sees one row per id, the null id included, so it is balanced under every strategy
     with no list of hot ids.

@@ -1,6 +1,6 @@
 """Checks on deliveries and outputs: repeats, late trips, reconciliation and differences."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import sum_or_zero
@@ -84,7 +84,7 @@ def late_trips(trips: DataFrame) -> DataFrame:
 
 
 def reconcile_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per month: raw, less rejected, plus what repeated lookup ids add, gives the published total."""
+    """Per month: raw, less rejected, plus what repeated lookup ids add, is the published total."""
     totals = trips.groupBy(pickup_month_start(), PICKUP_ID, is_clean().alias("clean"))
     extra_copies = zones.groupBy(F.col("locationid").alias(PICKUP_ID)).agg(
         (F.count("*") - 1).alias("extra")

@@ -28,10 +28,9 @@ def total_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99))
         value_at(_TOTAL, ceil_div(F.col("group_rows") * percent, 100)).alias(f"p{percent}_total")
         for percent in percents
     ]
-    return (
-        ranked_values(_finite_totals(trips), [PICKUP_ID], _TOTAL)
-        .groupBy(PICKUP_ID)
-        .agg(F.sum("value_rows").alias("trip_count"), *percentiles, F.max(_TOTAL).alias("max_total"))
+    ranked = ranked_values(_finite_totals(trips), [PICKUP_ID], _TOTAL)
+    return ranked.groupBy(PICKUP_ID).agg(
+        F.sum("value_rows").alias("trip_count"), *percentiles, F.max(_TOTAL).alias("max_total")
     )
 
 

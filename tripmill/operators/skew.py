@@ -167,7 +167,7 @@ def partition_balance(rows: DataFrame, key: str = PICKUP_ID, partitions: int = 3
 
 
 def resize(rows: DataFrame, method: str, partitions: int) -> DataFrame:
-    """Spread rows evenly over `partitions` ("repartition"), or merge to at most that ("coalesce")."""
+    """Spread rows evenly over `partitions` ("repartition"), or merge to no more ("coalesce")."""
     if method not in RESIZE_METHODS:
         raise ValueError(f"method must be one of {RESIZE_METHODS}, not {method!r}")
     return rows.repartition(partitions) if method == "repartition" else rows.coalesce(partitions)

@@ -56,7 +56,7 @@ FROM (SELECT borough, count(*) AS trip_count, sum(total_amount) AS total_revenue
 
 def skew_safe_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw revenue per zone, through a join that a hot or null pickup id cannot unbalance."""
-    return performance.raw_revenue_by(*_trips_and_zones(spark, data_dir), "borough", "zone")
+    return performance.raw_zone_revenue(*_trips_and_zones(spark, data_dir))
 
 
 SKEW_SAFE_ZONE_REVENUE_SQL = """
@@ -98,16 +98,14 @@ FROM named GROUP BY ROLLUP (trip_month, borough, zone) HAVING count(*) > 0
 
 def top_zones_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest pickup zones of each borough on each day, with their share of its trips."""
-    return performance.top_zones(
-        performance.daily_zone_performance(*_trips_and_zones(spark, data_dir))
-    )
+    return performance.busiest_zones(*_trips_and_zones(spark, data_dir))
 
 
 TOP_ZONES_BY_DAY_SQL = f"""
 WITH {NAMED}
 SELECT trip_date, borough,
-       row_number() OVER (
-           PARTITION BY trip_date, borough ORDER BY count(*) DESC, zone NULLS FIRST)::INT AS position,
+       row_number() OVER (PARTITION BY trip_date, borough
+                          ORDER BY count(*) DESC, zone NULLS FIRST)::INT AS position,
        zone, count(*) AS trip_count, sum(total_amount) AS total_revenue,
        count(*) / sum(count(*)) OVER (PARTITION BY trip_date, borough) AS trip_share
 FROM named GROUP BY trip_date, borough, zone QUALIFY position <= 3

@@ -37,7 +37,7 @@ def column_layout(path: str) -> str:
         columns = pyarrow.parquet.read_metadata(inner, filesystem=file_system).schema
     except (OSError, pa.ArrowException):
         return path
-    return repr([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
+    return repr([(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in columns])
 
 
 def column_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from tripmill.functions.paths import scanned_file_name
 from tripmill.sources import schemas
 
+BATCH_FILES = 1000
+
 
 def _arriving(spark: SparkSession, folder: str, schema: StructType, batch_files: int) -> DataFrame:
     reader = spark.readStream.schema(schema).options(
@@ -19,13 +21,15 @@ def _arriving(spark: SparkSession, folder: str, schema: StructType, batch_files:
     return reader.parquet(folder)
 
 
-def arriving_trips(spark: SparkSession, folder: str, batch_files: int = 1000) -> DataFrame:
-    """Trip files as they land, under the trip schema. Those without `source_file` get their name."""
+def arriving_trips(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
+    """Trip files as they land, under the trip schema. A missing `source_file` is their name."""
     trips = _arriving(spark, folder, schemas.TRIPS, batch_files)
     return trips.withColumn("source_file", F.coalesce("source_file", scanned_file_name()))
 
 
-def arriving_event_lines(spark: SparkSession, folder: str, batch_files: int = 1000) -> DataFrame:
+def arriving_event_lines(
+    spark: SparkSession, folder: str, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Parquet files of collected event-log lines as they land."""
     return _arriving(spark, folder, schemas.EVENT_LINES, batch_files)
 

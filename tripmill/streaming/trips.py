@@ -75,7 +75,7 @@ def ingested_totals(spark: SparkSession, store: str, quarantine: str) -> DataFra
 
 
 def key_skew_writer(trips: DataFrame, report: str, progress: str) -> DataStreamWriter:
-    """After each batch, rebuild the monthly skew report from the running counts per month and id."""
+    """After each batch, rebuild the skew report from the running counts per month and id."""
     return (
         monthly_key_counts(trips)
         .writeStream.outputMode("complete")
