@@ -6,6 +6,7 @@ from collections import defaultdict
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from tests.builders import lines_frame, plan_node, sql_plan, stage_completed, task_end
 from tests.comparison import assert_rows, sql_rows
@@ -55,6 +56,32 @@ def test_log_files_are_numbered_across_splits_and_rolled_parts(spark, configure,
     assert_rows(stages, [(app, 30, 14.5) for app in apps])
 
 
+def test_the_log_of_a_killed_application_is_read_as_far_as_it_goes(spark, tmp_path):
+    lines = [json.dumps(task_end(index=index)) for index in range(4)]
+    frames = [pa.compress(f"{line}\n".encode(), "zstd", True) for line in lines]
+    # Made-up logs whose last compressed frame is cut off, each at another byte.
+    cuts = range(1, len(frames[-1]))
+    for cut in cuts:
+        (tmp_path / f"events_1_app-{cut}.zstd").write_bytes(b"".join(frames)[:-cut])
+    (tmp_path / "app-0.zstd.inprogress").write_bytes(b"".join(frames)[:-9])
+
+    stages = stage_reports.stage_metrics(read_event_log_folder(spark, str(tmp_path)))
+    assert_rows(stages.select("app_id", "tasks"), [(f"app-{cut}", 3) for cut in (0, *cuts)])
+
+
+def test_a_damaged_archive_of_a_log_fails_the_read_by_name(spark, tmp_path):
+    # A made-up archive that lacks its end.
+    (tmp_path / "app-1.gz").write_bytes(gzip.compress(json.dumps(task_end()).encode())[:-50])
+    with pytest.raises(Exception, match="app-1.gz"):
+        read_event_log_folder(spark, str(tmp_path))
+
+
+def test_a_log_in_another_codec_is_refused_and_not_passed_over(spark, tmp_path):
+    (tmp_path / "app-1.lzf").write_bytes(b"ZV")
+    with pytest.raises(ValueError, match="app-1.lzf"):
+        read_event_log_folder(spark, str(tmp_path))
+
+
 def test_ingesting_lines_again_adds_nothing(spark, tmp_path):
     # The second line is made up to be cut off.
     events = [task_end(stage=3), '{"Event":"SparkListenerTaskEnd"', stage_completed(3, 5, [1])]
@@ -146,6 +173,13 @@ def test_a_long_chain_is_followed_through_many_blocks(spark):
     assert_rows(critical_paths(lines, block_stages=500), expected)
 
 
+def test_stage_ids_far_apart_are_still_walked_together(spark):
+    stages = [(number * 10**9, 1, [(number - 1) * 10**9]) for number in range(-200, 200)]
+    lines = lines_frame(spark, app=[stage_completed(*stage) for stage in stages])
+    expected = longest_chains([("app", *stage) for stage in stages])
+    assert_rows(critical_paths(lines, block_stages=300), expected)
+
+
 def test_the_benchmark_measures_every_variant_three_times(spark, tiny_dir):
     runs = defaultdict(list)
     for run in timed_variant_benchmark(spark, tiny_dir).orderBy("run_no").collect():
@@ -159,6 +193,7 @@ def test_the_benchmark_measures_every_variant_three_times(spark, tiny_dir):
     assert last["join", "shuffle"].join_type == "SortMergeJoin"
     assert last["main_pipeline", "optimized"].join_type == "BroadcastHashJoin"
     assert last["shuffle", "date_location"].join_type is None
+    assert last["shuffle", "date_location"].exchanges == 1
     assert last["small_files", "small"].output_files == 200
     shuffled = {name: run.shuffle_write_bytes for name, run in last.items()}
     assert shuffled["partition_count", "repartition"] > 10 * shuffled["partition_count", "coalesce"]

@@ -56,7 +56,8 @@ def progress(tmp_path) -> str:
 
 def test_daily_table_survives_a_stop_during_an_upsert(spark, awkward_dir, landing, table, progress):
     def writers():
-        stream, zones = arriving_trips(spark, str(landing), 1), read_table(spark, awkward_dir, "zones")
+        stream = arriving_trips(spark, str(landing), 1)
+        zones = read_table(spark, awkward_dir, "zones")
         return [trips.daily_table_writer(stream, zones, table, progress)]
 
     run_with_restarts(landing, "trips", writers, stop_midway=True)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, PICKUP_TIME, is_clean
-from tripmill.plans.lineage import materialize
+from tripmill.plans.joins import join_group_facts
 
 MAX_DISTANCE = 100
 MAX_FARE = 1000
@@ -65,7 +65,7 @@ def expected_fares(trips: DataFrame, score_from: date) -> DataFrame:
     if meter is None:
         return later.withColumn("predicted_fare", F.lit(None).cast("double"))
     route_correction = F.coalesce(F.col("offset") + F.col("slope") * distance, F.lit(0.0))
-    return later.join(materialize(_fit_routes(training, meter)), _ROUTE, "left").select(
+    return join_group_facts(later, _fit_routes(training, meter), _ROUTE, how="left").select(
         *usable.columns, (meter.fare() + route_correction).alias("predicted_fare")
     )
 

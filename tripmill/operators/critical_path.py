@@ -1,9 +1,9 @@
 """The longest chain of dependent stages behind every stage.
 
 Parents have lower ids than their children, so one pass in id order settles a set of stages. To
-keep that pass small however large an application is, stages are cut into blocks of consecutive
-ids. All blocks are walked in parallel, and only those with a parent in another block are walked
-again when that parent's chain has changed.
+keep that pass small however large an application is, its stages are cut, in that order, into
+blocks of bounded size. All blocks are walked in parallel, and only those with a parent in another
+block are walked again when that parent's chain has changed.
 """
 
 import pyarrow as pa
@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import int_div
+from tripmill.plans.joins import join_lookup
 from tripmill.plans.lineage import materialize
+from tripmill.plans.ordering import with_sum_before
 from tripmill.sources.event_logs import STAGE_COMPLETED, read_events
 
 _PATHS = (
@@ -20,22 +22,33 @@ _PATHS = (
 )
 _CHAIN = "struct<parent: bigint, path_ms: bigint, path_stages: int>"
 _BLOCK_KEY = ["app_id", "block"]
+_STAGE = ["app_id", "stage_id"]
 
 
 def critical_paths(lines: DataFrame, block_stages: int = 100_000) -> DataFrame:
     """Per stage: its own time over all attempts, and the longest chain that ends with it."""
+    stages = materialize(_completed_stages(lines))
+    largest = stages.groupBy("app_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= block_stages:
+        return _first_walk(stages.withColumn("block", F.lit(0)))
 
-    def block_of(stage_id: str) -> Column:
-        return int_div(F.col(stage_id), block_stages)
+    ones = stages.withColumn("one", F.lit(1))
+    numbered = with_sum_before(ones, ["app_id"], ["stage_id"], "one", "number")
+    block = int_div(F.col("number"), block_stages).alias("block")
+    return _walk_until_settled(materialize(numbered.select(*stages.columns, block)))
 
-    stages = materialize(_completed_stages(lines).withColumn("block", block_of("stage_id")))
-    edges = stages.select(*_BLOCK_KEY, "stage_id", F.explode("parents").alias("parent"))
-    crossing = edges.where(block_of("parent") != F.col("block"))
-    paths = _walk_blocks(stages.withColumn("outside", F.lit(None).cast(_CHAIN)))
-    if crossing.isEmpty():
-        return paths
 
-    paths = changed = materialize(paths)
+def _first_walk(stages: DataFrame) -> DataFrame:
+    return _walk_blocks(stages.withColumn("outside", F.lit(None).cast(_CHAIN)))
+
+
+def _walk_until_settled(stages: DataFrame) -> DataFrame:
+    """Each pass settles at least the next block of every application."""
+    homes = stages.select("app_id", "stage_id", "block").toDF("app_id", "parent", "parent_block")
+    edges = stages.select(*_BLOCK_KEY, "stage_id", F.explode("parents").alias("parent"))
+    located = join_lookup(edges, homes, ["app_id", "parent"])
+    crossing = materialize(located.where(F.col("parent_block") != F.col("block")))
+    paths = changed = materialize(_first_walk(stages))
     while True:
         moved = changed.select("app_id", F.col("stage_id").alias("parent"))
         stale = materialize(crossing.join(moved, moved.columns).select(*_BLOCK_KEY).distinct())
@@ -43,10 +56,8 @@ def critical_paths(lines: DataFrame, block_stages: int = 100_000) -> DataFrame:
             return paths
         outside = _longest_outside_chain(crossing.join(stale, _BLOCK_KEY, "left_semi"), paths)
         again = stages.join(stale, _BLOCK_KEY, "left_semi")
-        walked = _walk_blocks(again.join(outside, ["app_id", "stage_id"], "left"))
-        by_block = paths.withColumn("block", block_of("stage_id"))
-        settled = by_block.join(stale, _BLOCK_KEY, "left_anti").drop("block")
-        updated = materialize(walked.unionByName(settled))
+        walked = _walk_blocks(again.join(outside, _STAGE, "left"))
+        updated = materialize(walked.unionByName(paths.join(again, _STAGE, "left_anti")))
         paths, changed = updated, updated.subtract(paths)
 
 

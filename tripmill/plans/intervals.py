@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.plans.joins import join_group_facts, join_lookup
 from tripmill.plans.lineage import materialize
 
 
@@ -45,12 +46,14 @@ def join_best_interval(
         .groupBy(*cell_keys)
         .agg(F.min(match).alias("_match"))
     )
-    top_levels = materialize(cells.groupBy(*keys).agg(F.max("_level").alias("_level")))
-    return (
-        points.join(top_levels, list(keys), "left")
+    top_levels = cells.groupBy(*keys).agg(F.max("_level").alias("_level"))
+    in_cells = (
+        join_group_facts(points, top_levels, keys, how="left")
         .withColumn("_level", F.explode(F.sequence(F.lit(0), F.coalesce("_level", F.lit(0)))))
         .withColumn("_cell", _cell(F.col(at)))
-        .join(cells, cell_keys, "left")
+    )
+    return (
+        join_lookup(in_cells, cells, cell_keys)
         .where(F.isnotnull("_match") | (F.col("_level") == 0))
         .groupBy(*points.columns)
         .agg(F.min("_match").alias("_match"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmill.functions.numbers import MEBIBYTE, ceil_div, sum_or_zero
 from tripmill.plans.lineage import materialize, materialize_measured
@@ -13,10 +14,20 @@ BROADCAST_LIMIT_BYTES = 64 * MEBIBYTE
 IN_LIST_LIMIT = 1000
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """The in-memory size of a value: a word, plus its text or its fields."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, (T.ArrayType, T.MapType, T.VariantType)):
+        return _value_bytes(F.to_json(value), T.StringType())
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    return word
+
+
 def _total_bytes(side: DataFrame) -> Column:
-    """The in-memory size of flat rows: a word per column and one for nulls, plus all text."""
-    texts = [sum_or_zero(F.octet_length(name)) for name, kind in side.dtypes if kind == "string"]
-    return sum(texts, F.count("*") * 8 * (len(side.columns) + 1))
+    return sum_or_zero(_value_bytes(F.struct(*side.columns), side.schema))
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -68,18 +79,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 
 def join_group_facts(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], group_rows: str
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    group_rows: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join rows to figures computed per group, without one task receiving a hot group.
+    """Join rows to figures computed per group, without one task receiving a hot group.
 
-    `facts` has one row per key, and its column `group_rows` counts that key's rows. Small facts
-    are broadcast, so `rows` is not shuffled at all. Larger ones take `join_salted`.
+    `facts` has one row per key, and is computed once. If it is small it is broadcast, so `rows`
+    is not shuffled at all. Otherwise `join_salted` is used, which need not count the rows again
+    if a column of `facts`, named by `group_rows`, holds their number.
     """
     facts, measured = materialize_measured(facts, size=_total_bytes(facts))
     if measured["size"] <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(facts), list(keys))
-    counts = facts.select(*keys, F.col(group_rows).alias("count"))
-    return join_salted(rows, facts, keys, counts=counts)
+        return rows.join(F.broadcast(facts), list(keys), how)
+    counts = facts.select(*keys, F.col(group_rows).alias("count")) if group_rows else None
+    return join_salted(rows, facts, keys, how, counts)
 
 
 def mark_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
@@ -93,8 +109,7 @@ def mark_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
     values = [row[0] for row in listed.limit(IN_LIST_LIMIT + 1).collect()]
     if len(values) <= IN_LIST_LIMIT:
         return rows.withColumn(flag, F.col(column).isin(values))
-    marks = materialize(listed.withColumn(flag, F.lit(True)))
-    joined = join_lookup(rows, marks, [column])
+    joined = join_group_facts(rows, listed.withColumn(flag, F.lit(True)), [column], how="left")
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 

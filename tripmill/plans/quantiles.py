@@ -10,8 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.plans.joins import broadcast_if_small
-from tripmill.plans.lineage import materialize
+from tripmill.plans.joins import join_group_facts
 from tripmill.plans.ordering import SLICE, sum_before
 
 IN_MEMORY_GROUP_ROWS = 100_000
@@ -91,8 +90,8 @@ def aggregate_with_ranks(
         picks = [in_memory(F.col(value)).alias(name) for name, value in values.items()]
         return rows.groupBy(*keys).agg(*aggregates, *picks)
 
-    marks = materialize(large.select(*keys, F.lit(True).alias("_large")))
-    marked = rows.join(broadcast_if_small(marks), keys, "left")
+    marks = large.select(*keys, F.lit(True).alias("_large"))
+    marked = join_group_facts(rows, marks, keys, how="left")
     picks = [
         in_memory(F.when(F.isnull("_large"), F.col(value))).alias(name)
         for name, value in values.items()

@@ -1,10 +1,12 @@
 """Spark event logs as typed rows."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.json_fields import (
@@ -20,7 +22,8 @@ from tripmill.functions.json_fields import (
 from tripmill.functions.paths import scanned_file_name
 from tripmill.plans.inspection import input_partitions
 from tripmill.session import NORMAL_SETTINGS
-from tripmill.sources.tables import read_table
+from tripmill.sources.file_tasks import zstd_lines
+from tripmill.sources.tables import literal_rows, read_table
 from tripmill.sources.text_lines import numbered_lines
 
 LINE_KEY = ["app_id", "line_no"]
@@ -76,6 +79,8 @@ _REPORT_FIELDS = FIELDS | {name: keyword(*FIELDS[name].path) for name in ("event
 
 _ROLLED_PART = r"^events_([0-9]+)_"
 _FILE_ENDINGS = r"(\.(inprogress|compact|zstd|zst|gz|json))+$"
+_UNFINISHED_ZSTD = ".zstd.inprogress"
+_OTHER_CODEC = re.compile(r"\.(lz4|lzf|snappy)(\.inprogress|\.compact)?$")
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +96,30 @@ def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The logs under a folder as an `event_lines` table, with the `app_id` from each file's name.
 
-    Single-file and rolled logs are understood, plain or compressed with zstd or gzip. Lines are
-    numbered across the parts of a rolled log.
+    Single-file and rolled logs are understood, finished or not, and plain or compressed with zstd
+    or gzip. Another codec raises `ValueError`. Lines are numbered across the parts of a rolled log.
     """
-    name = scanned_file_name()
-    app_id = F.regexp_replace(name, f"{_ROLLED_PART}|{_FILE_ENDINGS}", "")
+    text, name = spark.read.text(folder, recursiveFileLookup=True), scanned_file_name()
+    files = sorted(map(unquote, text.inputFiles()))
+    if foreign := next(filter(_OTHER_CODEC.search, files), None):
+        raise ValueError(f"cannot read {foreign}: set spark.eventLog.compression.codec to zstd")
+
     part = F.regexp_extract(name, _ROLLED_PART, 1).try_cast("bigint").alias("part")
-    return numbered_lines(spark, folder, app_id, [part]).withColumnRenamed("document", "app_id")
+    by_ending = text.where(~name.endswith(_UNFINISHED_ZSTD))
+    lines = numbered_lines(by_ending, _app_id(name), [part]).withColumnRenamed("document", "app_id")
+    unfinished = [path for path in files if path.endswith(_UNFINISHED_ZSTD)]
+    return lines.unionByName(_unfinished_logs(spark, unfinished)) if unfinished else lines
+
+
+def _unfinished_logs(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Spark picks a codec by a file's last ending, so it would take these for plain text."""
+    paths = literal_rows(spark, zip(files), "path string")
+    lines = paths.mapInArrow(zstd_lines, "path string, line_no bigint, line string")
+    return lines.select(_app_id(F.substring_index("path", "/", -1)), "line_no", "line")
+
+
+def _app_id(file_name: Column) -> Column:
+    return F.regexp_replace(file_name, f"{_ROLLED_PART}|{_FILE_ENDINGS}", "").alias("app_id")
 
 
 def parse_lines(

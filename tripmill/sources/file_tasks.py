@@ -1,15 +1,18 @@
-"""File metadata that Spark's readers do not expose, fetched with Arrow inside tasks.
+"""What Spark's readers do not expose of files, fetched with Arrow inside tasks.
 
 The functions are shipped by value, so executors need not have this package installed.
 """
 
+import io
 import sys
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
+import zstandard
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's names for the storage schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_ROWS = 10_000
+_BATCH_LINES = 1000
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -66,3 +70,22 @@ def folder_entries(
                     for entry in found[start : start + _BATCH_ROWS]
                 ]
                 yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def zstd_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For `mapInArrow`: `path`, `line_no` and `line` of zstd text files, whatever their names."""
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            for numbered in batched(enumerate(_lines_so_far(path), 1), _BATCH_LINES):
+                line_nos, lines = zip(*numbered)
+                columns = {"path": [path] * len(lines), "line_no": line_nos, "line": lines}
+                yield pa.RecordBatch.from_pydict(columns)
+
+
+def _lines_so_far(path: str) -> Iterator[str]:
+    """The lines of a zstd file, up to where its writer had got."""
+    file_system, inner = _locate(path)
+    with file_system.open_input_stream(inner, compression=None) as compressed:
+        plain = zstandard.ZstdDecompressor().stream_reader(compressed, read_across_frames=True)
+        for line in io.TextIOWrapper(plain, "utf-8", errors="replace"):
+            yield line.removesuffix("\n")

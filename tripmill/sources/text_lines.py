@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.plans.lineage import materialize
@@ -10,9 +10,9 @@ from tripmill.plans.ordering import sum_before
 
 
 def numbered_lines(
-    spark: SparkSession, location: str, document: Column, part_order: Sequence[Column] = ()
+    text: DataFrame, document: Column, part_order: Sequence[Column] = ()
 ) -> DataFrame:
-    """`document`, `line_no` (from 1) and `line` of every text file at or under `location`.
+    """`document`, `line_no` (from 1) and `line` for each row of a scan of text files.
 
     `document` and `part_order` are expressions over the file's name that say which files continue
     each other, and in which order. Lines are counted per file split and only those counts are
@@ -20,7 +20,7 @@ def numbered_lines(
     """
     split = F.struct(*part_order, "_metadata.file_path", "_metadata.file_block_start")
     lines = materialize(
-        spark.read.text(location, recursiveFileLookup=True).select(
+        text.select(
             document.alias("document"),
             split.alias("split"),
             F.monotonically_increasing_id().alias("row_id"),

@@ -28,7 +28,7 @@ def read_zones(spark: SparkSession, location: str) -> DataFrame:
 
 def read_zone_lines(spark: SparkSession, location: str) -> DataFrame:
     """A CSV release of the lookup as raw, numbered lines."""
-    return numbered_lines(spark, location, F.lit("release")).drop("document")
+    return numbered_lines(spark.read.text(location), F.lit("release")).drop("document")
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
