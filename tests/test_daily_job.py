@@ -1,6 +1,6 @@
 """The main job and the experiments, against rows worked out by hand."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.comparison import assert_rows
 from tripmill.jobs import daily, experiments
 from tripmill.operators import performance, profiling, quality, skew
 from tripmill.operators.cleaning import clean_trips, rejected_trips
+from tripmill.operators.columns import column_profile
 from tripmill.sources.run_log import read_run_log
 from tripmill.sources.trip_files import read_trips
 
@@ -192,6 +193,19 @@ def test_skew_report_skips_the_null_id_but_the_profile_counts_it(spark):
     assert_rows(profiling.busiest_pickups(trips, 3), [(1, 1, 7), (2, None, 1), (3, 2, 1)])
 
 
+def test_the_profile_tells_apart_times_that_differ_by_seconds_or_microseconds(spark):
+    starts = [datetime(1969, 12, 31, 23, 59), datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 3)]
+    times = [
+        start + timedelta(seconds=second, microseconds=micro)
+        for start in starts
+        for second in range(130)
+        for micro in (0, 1)
+    ]
+    trips = trips_frame(spark, map(trip, [*times, *times[::7], None]))
+    profile = column_profile(trips.select("tpep_pickup_datetime"))
+    assert_rows(profile.select("null_rows", "distinct_values"), [(1, len(times))])
+
+
 def test_skew_ratio_takes_a_half_upwards(spark):
     trips = trips_frame(spark, [trip(location=1)] * 201 + [trip(location=2)] * 199)
     assert skew.skew_report(trips).first().max_to_avg_ratio == 1.01

@@ -3,6 +3,7 @@
 import gzip
 import json
 from collections import defaultdict
+from datetime import UTC, datetime
 from random import Random
 
 import pyarrow as pa
@@ -12,13 +13,15 @@ from tests.builders import lines_frame, plan_node, sql_plan, stage_completed, ta
 from tests.comparison import assert_rows, sql_rows
 from tripmill.jobs.event_ingest import EVENT_TABLES, QUARANTINE, ingest_events
 from tripmill.operators import stage_reports
+from tripmill.operators.application_reports import run_evidence
 from tripmill.operators.critical_path import critical_paths
 from tripmill.operators.query_plans import join_changes
 from tripmill.queries.benchmarks import timed_variant_benchmark
 from tripmill.queries.event_logs import stage_critical_path
 from tripmill.queries.sql_parts import EVENTS
+from tripmill.sources import schemas
 from tripmill.sources.event_logs import parse_lines, read_event_log_folder
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import literal_rows, read_table
 
 
 def test_no_part_of_a_cut_off_line_is_used(spark):
@@ -124,6 +127,21 @@ def test_stage_state_does_not_depend_on_line_order(spark):
     assert_rows(progress, [(app, *stage) for app in "ab" for stage in stages])
 
 
+def test_a_run_in_the_hour_that_the_session_zone_skips_finds_its_own_application(spark):
+    logged = datetime(2025, 3, 9, 2, 30)
+
+    def application(hours_later: int) -> list[dict]:
+        at = int(logged.replace(tzinfo=UTC).timestamp() + 3600 * hours_later) * 1000
+        return [
+            {"Event": "SparkListenerApplicationStart", "App Name": "job-a", "Timestamp": at - 5},
+            {"Event": "SparkListenerApplicationEnd", "Timestamp": at + 5},
+        ]
+
+    runs = literal_rows(spark, [(logged, "job", "a", 1.0, 1, "")], schemas.RUN_LOG)
+    lines = lines_frame(spark, own=application(0), later=application(1))
+    assert_rows(run_evidence(runs, lines).select("app_id"), [("own",)])
+
+
 def test_plans_are_walked_to_any_depth(spark):
     depth = 1200
     deep = '{"nodeName":"Exchange","children":[' * depth + '{"nodeName":"AJoin"}' + "]}" * depth

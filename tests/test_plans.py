@@ -15,6 +15,7 @@ from tripmill.plans import ordering
 from tripmill.plans.inspection import current_tree, join_types, plan_text
 from tripmill.plans.intervals import join_best_interval
 from tripmill.plans.joins import join_group_facts, join_lookup, keep_listed
+from tripmill.plans.lineage import store
 from tripmill.plans.quantiles import aggregate_with_medians, ranked_values
 from tripmill.queries import all_queries
 from tripmill.sources.tables import literal_rows, read_table
@@ -144,7 +145,7 @@ def test_medians_are_exact_for_small_and_large_groups(spark):
         present = [value for value in values if value is not None]
         return name, len(values), float(median(present)) if present else None
 
-    found = aggregate_with_medians(rows, ["group"], [F.count("*")], {"median": "value"})
+    found = aggregate_with_medians(store(rows), ["group"], [F.count("*")], {"median": "value"})
     assert sorted(map(tuple, found.collect())) == sorted(expected(*item) for item in groups.items())
 
 

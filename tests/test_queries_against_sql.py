@@ -32,7 +32,14 @@ SIZE_DEPENDENT = [
     "straggler_tasks",
     "trip_rank_in_location",
 ]
-CALENDAR_DEPENDENT = ["benchmark_evidence", "clean_trips", "late_trip_report", "revenue_subtotals"]
+CALENDAR_DEPENDENT = [
+    "benchmark_evidence",
+    "clean_trips",
+    "late_trip_report",
+    "month_scan_cost",
+    "revenue_subtotals",
+    "trip_column_profile",
+]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

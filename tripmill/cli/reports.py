@@ -22,6 +22,7 @@ from tripmill.operators import (
     tuning,
     zones,
 )
+from tripmill.operators.columns import column_profile
 from tripmill.operators.critical_path import critical_paths
 from tripmill.operators.pruning import month_scan_cost
 from tripmill.operators.query_plans import join_changes
@@ -36,7 +37,7 @@ commands = Commands()
 
 TRIP_REPORTS = {
     "deliveries": quality.delivery_summary,
-    "columns": profiling.column_profile,
+    "columns": column_profile,
     "quantiles": profiling.monthly_quantiles,
     "duplicates": quality.duplicate_trips,
     "late": quality.late_trips,

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.jobs.timing import TimedRun, time_write
-from tripmill.operators.performance import daily_zone_performance, monthly_zone_totals, with_month
+from tripmill.operators.performance import (
+    daily_by_month,
+    daily_zone_performance,
+    monthly_zone_totals,
+)
 from tripmill.operators.quality import daily_table_diff
 from tripmill.sources import schemas, storage
 from tripmill.sources.tables import read_stored
@@ -17,12 +21,6 @@ VARIANTS = {
 }
 
 
-def one_file_per_month(daily: DataFrame) -> DataFrame:
-    """Add `trip_month` and give each month to one task. A month has 31 rows per zone at most."""
-    tasks = daily.sparkSession.sparkContext.defaultParallelism
-    return with_month(daily).repartition(tasks, "trip_month")
-
-
 def publish_daily(
     spark: SparkSession,
     trips: str,
@@ -39,8 +37,7 @@ def publish_daily(
     if variant == "baseline":
         daily, folders = daily_zone_performance(*inputs), []
     else:
-        daily = one_file_per_month(daily_zone_performance(*inputs, strategy="broadcast"))
-        folders = ["trip_month"]
+        daily, folders = daily_by_month(*inputs, strategy="broadcast"), ["trip_month"]
     run = time_write(EXPERIMENT, variant, daily, output, *folders, notes=VARIANTS[variant])
     return run.append_to(run_log)
 

@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import PICKUP_ID, is_clean, pickup_date
-from tripmill.jobs.daily import one_file_per_month
-from tripmill.operators.performance import additive_totals, daily_from_totals, with_month
+from tripmill.operators.performance import (
+    additive_totals,
+    daily_from_totals,
+    one_task_per_month,
+    with_month,
+)
 from tripmill.plans.joins import drop_listed, keep_listed
 from tripmill.sources import schemas, storage
 from tripmill.sources.rewrite import retire_partition
@@ -137,7 +141,7 @@ class DailyStore:
             .where(F.col("trip_month").isin(list(loads_by_month)))
             .join(editions.where("current"), ["source_file", "load"], "left_semi")
         )
-        daily = one_file_per_month(daily_from_totals(totals, zones))
+        daily = one_task_per_month(daily_from_totals(totals, zones))
         overwrite_partitions(daily, self.table, "trip_month")
         for month, sources in loads_by_month.items():
             if not sources:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, is_clean
 from tripmill.operators.skew import key_counts
-from tripmill.plans.lineage import materialize, materialize_measured
+from tripmill.plans.lineage import materialize, store
 
 
 class _Step(NamedTuple):
@@ -35,10 +35,8 @@ def flow_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     counted = key_counts(trips.where(is_clean()), PICKUP_ID, DROPOFF_ID)
-    routes, size = materialize_measured(
-        counted.toDF("source", "locationid", "trips"), routes=F.count("*")
-    )
-    blocks = max(ceil(size["routes"] / block_routes), 1)
+    stored = store(counted.toDF("source", "locationid", "trips"))
+    routes, blocks = stored.rows, max(ceil(stored.count / block_routes), 1)
 
     def block_of(location: str) -> Column:
         return F.pmod(F.hash(location), blocks)
@@ -70,14 +68,14 @@ def _step(scored: DataFrame, damping: float) -> _Step:
     score = F.col("score")
     # Whatever is not handed along a route is spread evenly over all locations.
     handed = damping * F.sum(F.when(F.col("trips_out") > 0, score)) / F.sum(score)
-    stored, found = materialize_measured(
+    stored = store(
         scored,
         total=F.sum(score),
         even_share=F.try_divide(1 - handed, F.count("*")),
         moved=F.sum(F.abs(score - F.col("before"))),
     )
-    ranks = stored.withColumn("score", score / found["total"]).drop("before")
-    return _Step(ranks, found["even_share"], found["moved"])
+    ranks = stored.rows.withColumn("score", score / stored.measures["total"]).drop("before")
+    return _Step(ranks, stored.measures["even_share"], stored.measures["moved"])
 
 
 def _inflows(crossing: DataFrame, step: _Step) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.json_fields import variant_as
-from tripmill.functions.numbers import int_div, sum_or_zero
+from tripmill.functions.numbers import sum_or_zero
 from tripmill.functions.tasks import (
     SHUFFLE_READ_FIELDS,
     TIME_FIELDS,
@@ -15,9 +15,10 @@ from tripmill.functions.tasks import (
     in_event,
     shuffle_read_bytes,
 )
+from tripmill.functions.times import epoch_millis
 from tripmill.operators.run_statistics import VARIANT_KEY, variant_pairs
 from tripmill.plans.intervals import join_best_interval
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import materialize, store
 from tripmill.plans.quantiles import aggregate_with_medians
 from tripmill.session import ADAPTIVE_SETTINGS, NORMAL_SETTINGS, NOT_SET
 from tripmill.sources.event_logs import (
@@ -155,13 +156,8 @@ def run_evidence(run_log: DataFrame, lines: DataFrame) -> DataFrame:
 
     Of several such applications running at that moment, the one that started last is taken.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, "run_ts_utc")
     runs = run_log.withColumns(
-        {
-            "app_name": F.concat_ws("-", *VARIANT_KEY),
-            "logged_ms": int_div(micros - F.pmod(micros, 1000), 1000),
-        }
+        {"app_name": F.concat_ws("-", *VARIANT_KEY), "logged_ms": epoch_millis(F.col("run_ts_utc"))}
     )
     matched = join_best_interval(
         runs,
@@ -192,7 +188,7 @@ def check_optimization_claims(lines: DataFrame, material_pct: int = 10) -> DataF
         .unpivot(VARIANT_KEY, ["tasks", *_CAUSES], "metric", "value")
     )
     summaries = aggregate_with_medians(
-        materialize(measured),
+        store(measured),
         [*VARIANT_KEY, "metric"],
         [F.count("*").alias("apps")],
         {"median": "value"},

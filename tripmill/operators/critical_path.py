@@ -7,12 +7,12 @@ block are walked again when that parent's chain has changed.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import int_div
 from tripmill.plans.joins import join_lookup
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import materialize, store
 from tripmill.plans.ordering import with_sum_before
 from tripmill.sources.event_logs import STAGE_COMPLETED, read_events
 
@@ -27,9 +27,10 @@ _STAGE = ["app_id", "stage_id"]
 
 def critical_paths(lines: DataFrame, block_stages: int = 100_000) -> DataFrame:
     """Per stage: its own time over all attempts, and the longest chain that ends with it."""
-    stages = materialize(_completed_stages(lines))
-    largest = stages.groupBy("app_id").count().agg(F.max("count")).first()[0] or 0
-    if largest <= block_stages:
+    stored = store(_completed_stages(lines))
+    stages = stored.rows
+    large = stages.groupBy("app_id").count().where(F.col("count") > block_stages)
+    if stored.count <= block_stages or large.isEmpty():
         return _first_walk(stages.withColumn("block", F.lit(0)))
 
     ones = stages.withColumn("one", F.lit(1))

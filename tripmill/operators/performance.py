@@ -76,6 +76,22 @@ def with_month(daily: DataFrame) -> DataFrame:
     return daily.withColumn("trip_month", month_label("trip_date"))
 
 
+def one_task_per_month(daily: DataFrame) -> DataFrame:
+    """Add `trip_month` to rows per day and zone or id, and give each month to one task."""
+    tasks = daily.sparkSession.sparkContext.defaultParallelism
+    return with_month(daily).repartition(tasks, "trip_month")
+
+
+def daily_by_month(trips: DataFrame, zones: DataFrame, strategy: str = "auto") -> DataFrame:
+    """`daily_zone_performance` with `trip_month`, ready to be written as one file per month.
+
+    The shuffle that gathers a month's totals also serves to merge the ids with equal names.
+    """
+    named = attach_zones(location_totals(trips, pickup_date()), zones, strategy=strategy)
+    daily = one_task_per_month(named).groupBy("trip_month", *DAILY_KEY).agg(*_published_measures())
+    return daily.select(*daily.columns[1:], "trip_month")
+
+
 def monthly_zone_totals(daily: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Roll the daily table up to months. On a month-partitioned table, only these are read."""
     distance = F.sum(F.col("avg_trip_distance") * F.col("trip_count"))

@@ -1,12 +1,10 @@
 """What the raw input holds, before any cleaning or tuning."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmill.functions.numbers import is_finite, sum_or_zero
 from tripmill.functions.trips import (
@@ -77,54 +75,6 @@ def dataset_overview(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Nulls, NaN, exact distinct values and the finite range of every column.
-
-    Columns of one type are stacked and counted per value, so each is read once and only distinct
-    values are shuffled. Many `count_distinct` calls would copy each whole row once per column.
-    """
-    by_type = defaultdict(list)
-    for field in rows.schema:
-        by_type[field.dataType].append(field.name)
-    without_rows = literal_rows(
-        rows.sparkSession,
-        [(column_no, 0, True, None) for column_no in range(len(rows.columns))],
-        "column_no int, count bigint, is_null boolean, number double",
-    )
-    counts = [_value_counts(rows, names, data_type) for data_type, names in by_type.items()]
-    finite = F.when(is_finite("number"), F.col("number"))
-    profile = (
-        reduce(DataFrame.unionByName, counts, without_rows)
-        .groupBy("column_no")
-        .agg(
-            F.sum("count").alias("rows"),
-            sum_or_zero(F.when(F.col("is_null"), F.col("count"))).alias("null_rows"),
-            sum_or_zero(F.when(F.isnan("number"), F.col("count"))).alias("nan_rows"),
-            F.count_if(~F.col("is_null")).alias("distinct_values"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-        )
-    )
-    column_name = F.get(F.lit(rows.columns), "column_no").alias("column_name")
-    return profile.select(column_name, "*").drop("column_no")
-
-
-def _value_counts(rows: DataFrame, names: Sequence[str], data_type: T.DataType) -> DataFrame:
-    cells = [part for name in names for part in (F.lit(rows.columns.index(name)), F.col(name))]
-    stacked = rows.select(F.stack(F.lit(len(names)), *cells).alias("column_no", "value"))
-    number = F.col("value") if isinstance(data_type, T.NumericType) else F.lit(None)
-    return (
-        stacked.groupBy("column_no", "value")
-        .count()
-        .select(
-            "column_no",
-            "count",
-            F.isnull("value").alias("is_null"),
-            number.cast("double").alias("number"),
-        )
-    )
-
-
 def _merge_lane() -> Column:
     """An extra key for a first merge of sketches, so that no task receives all of a hot group's."""
     return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
 from tripmill.plans.joins import join_group_facts
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import materialize, store
 from tripmill.plans.ordering import with_preceding
 from tripmill.plans.quantiles import aggregate_with_ranks, lower_middle, upper_middle
 
@@ -49,7 +49,7 @@ def summarize_runs(run_log: DataFrame) -> DataFrame:
 
     cold = F.min_by("elapsed_sec", F.struct(*_run_order()))
     summary = aggregate_with_ranks(
-        materialize(_timed_runs(run_log)),
+        store(_timed_runs(run_log)),
         VARIANT_KEY,
         [F.count("*").alias("runs"), cold.alias("cold_sec")],
         {"times": "elapsed_sec"},

@@ -17,7 +17,7 @@ from tripmill.functions.tasks import (
     succeeded,
 )
 from tripmill.plans.joins import join_group_facts
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import store
 from tripmill.plans.ordering import sum_before
 from tripmill.plans.quantiles import aggregate_with_medians
 from tripmill.sources.event_logs import STAGE_COMPLETED, STAGE_SUBMITTED, TASK_END, read_events
@@ -51,7 +51,7 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
         *STAGE_KEY, succeeded(), duration_ms(), shuffle_read_bytes(), *written
     )
     stages = aggregate_with_medians(
-        materialize(tasks),
+        store(tasks),
         STAGE_KEY,
         [
             F.count("*").alias("tasks"),
@@ -70,7 +70,7 @@ def straggler_tasks(lines: DataFrame, factor: float = 3.0) -> DataFrame:
     """Successful tasks slower than `factor` times their stage's median, with what they read."""
     reads = ["input_bytes", *SHUFFLE_READ_FIELDS]
     shown = ["app_id", "line_no", "stage_id", "stage_attempt", "task_id", "executor_id"]
-    tasks = materialize(
+    tasks = store(
         stage_tasks(lines, ["task_id", "executor_id", *TIME_FIELDS, *reads])
         .where(succeeded() & duration_ms().isNotNull())
         .select(*shown, duration_ms(), add_or_zero(*reads).alias("read_bytes"))
@@ -83,7 +83,7 @@ def straggler_tasks(lines: DataFrame, factor: float = 3.0) -> DataFrame:
         {"median_ms": "duration_ms", "median_read_bytes": "read_bytes"},
     ).where(F.col("max_ms") > limit_ms)
     return (
-        join_group_facts(tasks, slow_stages, STAGE_KEY, "tasks")
+        join_group_facts(tasks.rows, slow_stages, STAGE_KEY, "tasks")
         .where(F.col("duration_ms") > limit_ms)
         .select(*shown, "duration_ms", "median_ms", "read_bytes", "median_read_bytes")
     )
@@ -91,7 +91,7 @@ def straggler_tasks(lines: DataFrame, factor: float = 3.0) -> DataFrame:
 
 def shuffle_partition_skew(lines: DataFrame) -> DataFrame:
     """How shuffle input fell on each stage's partitions, by each partition's first success."""
-    partitions = materialize(
+    partitions = store(
         stage_tasks(lines, ["task_index", *SHUFFLE_READ_FIELDS])
         .where(succeeded() & F.isnotnull("task_index"))
         .groupBy(*STAGE_KEY, "task_index")

@@ -1,33 +1,34 @@
 """Joins that broadcast only what has been measured, and split hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmill.functions.numbers import MEBIBYTE, ceil_div, sum_or_zero
-from tripmill.plans.lineage import materialize, materialize_measured
+from tripmill.plans.lineage import materialize, store
 from tripmill.plans.sharding import piece_of_row
 
 BROADCAST_LIMIT_BYTES = 64 * MEBIBYTE
 IN_LIST_LIMIT = 1000
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    """The in-memory size of a value: a word, plus its text or its fields."""
-    word = F.lit(8).cast("bigint")
-    if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
-    if isinstance(kind, (T.ArrayType, T.MapType, T.VariantType)):
-        return _value_bytes(F.to_json(value), T.StringType())
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return word + F.coalesce(F.octet_length(value), F.lit(0))
-    return word
+def _size_terms(schema: T.StructType, prefix: str = "") -> Iterator[str]:
+    """SQL terms that add up to a row's size in memory: a word per value, plus its content."""
+    yield f"{8 * (len(schema) + 1)}L"
+    for field in schema:
+        value = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            yield from _size_terms(field.dataType, f"{value}.")
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.VariantType)):
+            yield f"coalesce(octet_length(to_json({value})), 0)"
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            yield f"coalesce(octet_length({value}), 0)"
 
 
 def _total_bytes(side: DataFrame) -> Column:
-    return sum_or_zero(_value_bytes(F.struct(*side.columns), side.schema))
+    return sum_or_zero(F.expr(" + ".join(_size_terms(side.schema))))
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -91,11 +92,11 @@ def join_group_facts(
     is not shuffled at all. Otherwise `join_salted` is used, which need not count the rows again
     if a column of `facts`, named by `group_rows`, holds their number.
     """
-    facts, measured = materialize_measured(facts, size=_total_bytes(facts))
-    if measured["size"] <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(facts), list(keys), how)
-    counts = facts.select(*keys, F.col(group_rows).alias("count")) if group_rows else None
-    return join_salted(rows, facts, keys, how, counts)
+    stored = store(facts, size=_total_bytes(facts))
+    if stored.measures["size"] <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(stored.rows), list(keys), how)
+    counts = stored.rows.select(*keys, F.col(group_rows).alias("count")) if group_rows else None
+    return join_salted(rows, stored.rows, keys, how, counts)
 
 
 def mark_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:

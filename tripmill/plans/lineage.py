@@ -1,13 +1,25 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tripmill.sources.storage import checkpoint_root, scratch_folder
 from tripmill.sources.tables import overwrite_table
 
 
+@dataclass(frozen=True)
+class Stored:
+    """Rows that are cheap to read again, their number, and what else was measured of them."""
+
+    rows: DataFrame
+    count: int
+    measures: Mapping[str, Any]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared checkpoint folder.
 
@@ -16,11 +28,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return overwrite_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and aggregates over all the rows, taken while they are written."""
+def store(rows: DataFrame, **measures: Column) -> Stored:
+    """`materialize`, counting the rows and taking aggregates over them while they are written."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    written = materialize(rows.observe(observation, F.count("*").alias("_count"), *named))
+    measured = dict(observation.get)
+    return Stored(written, measured.pop("_count"), measured)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.plans.joins import join_group_facts
+from tripmill.plans.lineage import Stored
 from tripmill.plans.ordering import SLICE, sum_before
 
 IN_MEMORY_GROUP_ROWS = 100_000
@@ -66,7 +67,7 @@ def upper_middle(count: Column) -> Column:
 
 
 def aggregate_with_ranks(
-    rows: DataFrame,
+    stored: Stored,
     keys: Sequence[str],
     aggregates: Sequence[Column],
     values: Mapping[str, str],
@@ -77,16 +78,15 @@ def aggregate_with_ranks(
     The picks are that column's non-null values at `positions(n)`, ascending from 1, where n is
     their number; what a position outside 1 to n gives is open. Groups are counted first: those
     of up to `IN_MEMORY_GROUP_ROWS` rows are sorted in memory, and larger ones ranked in slices.
-    `rows` is read more than once, so materialize it if it is costly.
     """
-    keys = list(keys)
+    rows, keys = stored.rows, list(keys)
 
     def in_memory(value: Column) -> Column:
         ordered = F.sort_array(F.collect_list(value))
         return F.array(*(F.get(ordered, (at - 1).cast("int")) for at in positions(F.count(value))))
 
     large = rows.groupBy(*keys).count().where(F.col("count") > IN_MEMORY_GROUP_ROWS)
-    if large.count() == 0:
+    if stored.count <= IN_MEMORY_GROUP_ROWS or large.isEmpty():
         picks = [in_memory(F.col(value)).alias(name) for name, value in values.items()]
         return rows.groupBy(*keys).agg(*aggregates, *picks)
 
@@ -106,10 +106,10 @@ def aggregate_with_ranks(
 
 
 def aggregate_with_medians(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+    stored: Stored, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
 ) -> DataFrame:
     """`aggregate_with_ranks` for exact medians; an even count's is the mean of the middle two."""
     middles = aggregate_with_ranks(
-        rows, keys, aggregates, medians, lambda count: [lower_middle(count), upper_middle(count)]
+        stored, keys, aggregates, medians, lambda count: [lower_middle(count), upper_middle(count)]
     )
     return middles.withColumns({name: F.get(name, 0) / 2 + F.get(name, 1) / 2 for name in medians})

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 from tripmill.jobs import lookup
 from tripmill.jobs.inspection import inspect_input
 from tripmill.jobs.quarantine import split_trips
-from tripmill.operators import cleaning, profiling, quality, zones
+from tripmill.operators import cleaning, columns, profiling, quality, zones
 from tripmill.queries.sql_parts import CLEAN, IS_CLEAN, TRIP_MONTH
 from tripmill.sources import schemas
 from tripmill.sources.storage import scratch_folder
@@ -49,7 +49,7 @@ FROM (
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, NaN, distinct values and range of every raw trip column."""
-    return profiling.column_profile(read_table(spark, data_dir, "trips"))
+    return columns.column_profile(read_table(spark, data_dir, "trips"))
 
 
 TRIP_COLUMN_PROFILE_SQL = " UNION ALL ".join(

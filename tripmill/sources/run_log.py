@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.times import epoch
 from tripmill.sources import schemas, storage
 
 _ENDS_IN_OFFSET = r"[T ].*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
@@ -57,5 +58,4 @@ def read_run_log(spark: SparkSession, location: str) -> DataFrame:
 
 def _utc_wall_clock(text: Column) -> Column:
     zoned = F.when(text.rlike(_ENDS_IN_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned.try_cast("timestamp_ltz")), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned.try_cast("timestamp_ltz")), epoch())
