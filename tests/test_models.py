@@ -49,6 +49,11 @@ def test_flow_rank_converges_on_cycles_dead_ends_and_islands(spark, block_routes
     assert_rows(ranks, solved_ranks(routes))
 
 
+def test_flow_rank_of_real_flows_does_not_depend_on_the_block_size(spark, tiny_dir):
+    trips = read_table(spark, tiny_dir, "trips")
+    assert_rows(flow_rank(trips, block_routes=300), flow_rank(trips))
+
+
 def test_task_time_model_is_the_least_squares_fit(spark, any_dir):
     tasks = sql_rows(
         any_dir,

@@ -1,5 +1,6 @@
 """The properties that make plans scale: pruning, single scans, and no hot group in one task."""
 
+import json
 import re
 from itertools import accumulate
 from random import Random
@@ -18,6 +19,7 @@ from tripmill.plans.joins import join_group_facts, join_lookup, keep_listed
 from tripmill.plans.lineage import store
 from tripmill.plans.quantiles import aggregate_with_medians, ranked_values
 from tripmill.queries import all_queries
+from tripmill.sources.event_capture import captured_events
 from tripmill.sources.tables import literal_rows, read_table
 
 
@@ -59,7 +61,6 @@ def test_main_job_reads_six_columns_and_aggregates_before_it_joins(spark, sample
         "approx_trip_quantiles",
         "executor_load",
         "hot_key_split_plan",
-        "location_total_percentiles",
         "logged_join_changes",
         "partition_balance",
         "skew_top_keys",
@@ -72,6 +73,29 @@ def test_reports_scan_their_table_once_and_stay_in_the_jvm(spark, sample_dir, na
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("location_total_percentiles", "trips"), ("stage_metrics", "event_lines")]
+)
+def test_reports_of_several_steps_also_scan_once_and_stay_in_the_jvm(
+    spark, configure, sample_dir, tmp_path, name, table
+):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    with captured_events(spark, str(tmp_path), "log"):
+        all_queries()[name](spark, sample_dir).collect()
+    events = map(json.loads, (tmp_path / "log").read_text().splitlines())
+    final_plans = {
+        event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event
+    }
+
+    def executed(node: dict) -> list[str]:
+        below = [] if node["nodeName"] == "ReusedExchange" else node["children"]
+        return [node["simpleString"], *(text for child in below for text in executed(child))]
+
+    nodes = [text for plan in final_plans.values() for text in executed(plan)]
+    assert sum(f"{table}.parquet" in text for text in nodes) == 1
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow", "".join(nodes))
+
+
 def test_each_event_line_is_parsed_once(spark, sample_dir):
     assert plan_text(all_queries()["executor_load"](spark, sample_dir)).count("from_json(") == 1
 
@@ -113,6 +137,10 @@ class TestNoTaskReceivesAHotGroup:
     def test_when_ranking(self, one_hot_group):
         assert fullest_partition_share(ranked_values(one_hot_group, ["group"], "id")) < 0.25
 
+    def test_when_ranking_values_that_lie_very_close_together(self, one_hot_group):
+        close = one_hot_group.withColumn("value", 20 + F.col("id") / 1e9)
+        assert fullest_partition_share(ranked_values(close, ["group"], "value")) < 0.25
+
     def test_in_running_sums(self, one_hot_group):
         summed = ordering.with_sum_before(one_hot_group, ["group"], ["id"], "id", "before")
         assert fullest_partition_share(summed) < 0.25

@@ -15,6 +15,7 @@ STATEMENTS = {
 }
 SIZE_DEPENDENT = [
     "benchmark_evidence",
+    "benchmark_stability",
     "benchmark_summary",
     "borough_revenue",
     "compaction_plan",
@@ -24,6 +25,7 @@ SIZE_DEPENDENT = [
     "enrich_trips",
     "incremental_month_load",
     "input_delivery_diff",
+    "location_total_percentiles",
     "optimization_claim_check",
     "run_regressions",
     "shuffle_partition_skew",

@@ -3,7 +3,8 @@
 Strategies are chosen by hints, so the session's settings stay as they are.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.functions.trips import PICKUP_ID
 from tripmill.jobs.timing import TimedRun, Workload, time_query
@@ -28,8 +29,10 @@ def smoke_test(spark: SparkSession, rows: int = 5_000_000, buckets: int = 10) ->
 
 def shuffle_experiment(trips: DataFrame) -> TimedRun:
     """Time one wide aggregation, raw revenue per date and location, and count its rows."""
-    run = time_query("shuffle", "date_location", performance.date_location_revenue(trips))
-    return run.with_facts(result_rows=run.result.count())
+    counter = Observation()
+    revenue = performance.date_location_revenue(trips).observe(counter, F.count("*").alias("rows"))
+    run = time_query("shuffle", "date_location", revenue)
+    return run.with_facts(result_rows=counter.get["rows"])
 
 
 def join_experiment(

@@ -34,12 +34,10 @@ def write_layout(
     rows = resize(trips.select(*schemas.LAYOUT_TRIPS.names), method, files)
     notes = f"{method} to {files} files" + (", too many on purpose" if variant == "small" else "")
     run = time_write("small_files", variant, rows, output, notes=notes).append_to(run_log)
-    sizes = data_files(trips.sparkSession, output).agg(
-        F.sum("size_bytes").alias("total_bytes"),
-        F.min("size_bytes").alias("min_file_bytes"),
-        F.max("size_bytes").alias("max_file_bytes"),
+    sizes = [file.size_bytes for file in data_files(trips.sparkSession, output).collect()]
+    return run.with_facts(
+        total_bytes=sum(sizes), min_file_bytes=min(sizes), max_file_bytes=max(sizes)
     )
-    return run.with_facts(**sizes.first().asDict())
 
 
 def scan_layout(spark: SparkSession, folder: str, variant: str) -> TimedRun:

@@ -1,13 +1,16 @@
 """PageRank of locations over the observed flows from pickup to drop-off.
 
-The trips are reduced to weighted routes in one pass. Plain power iteration would then spend a
-shuffle on each of some fifty steps. Instead, locations are hashed into blocks of bounded size.
-Each task solves its block exactly, given what flows in from the others, and only those inflows
-are iterated with joins (block Jacobi). A graph of one block needs no iteration at all.
+The trips are reduced to weighted routes in one pass. The ranks are proportional to the scores
+for which each is 1 plus the damped scores that it receives along the routes.
+
+Power iteration would spend a shuffle on each of a hundred steps or more. Instead, locations are
+hashed into blocks of bounded size. Each task solves its block exactly, given what flows in from
+the others, and only those inflows are iterated with joins (block Jacobi). Each step starts from
+the best mix of the last few (Anderson acceleration). One block needs no iteration at all.
 """
 
+from itertools import count, product
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +21,9 @@ from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, is_clean
 from tripmill.operators.skew import key_counts
 from tripmill.plans.lineage import materialize, store
 
-
-class _Step(NamedTuple):
-    ranks: DataFrame
-    even_share: float
-    moved: float
+_MIXED_STEPS = 6
+# Mixing is quick but not certain to converge. Plain steps are, so they take over from here.
+_LAST_MIXING_STEP = 60
 
 
 def flow_rank(
@@ -35,82 +36,95 @@ def flow_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     counted = key_counts(trips.where(is_clean()), PICKUP_ID, DROPOFF_ID)
-    stored = store(counted.toDF("source", "locationid", "trips"))
-    routes, blocks = stored.rows, max(ceil(stored.count / block_routes), 1)
+    routes = store(counted.toDF("source", "locationid", "trips"))
+    blocks = max(ceil(routes.count / block_routes), 1)
 
-    def block_of(location: str) -> Column:
-        return F.pmod(F.hash(location), blocks)
-
-    locations = _locations(routes)
+    locations = _locations(routes.rows)
     pickups = locations.select(F.col("locationid").alias("source"), "trips_out")
-    share = damping * F.col("trips") / F.col("trips_out")
-    links = routes.join(pickups, "source").select("source", "locationid", share.alias("weight"))
-    if blocks > 1:
-        links = materialize(links)
-    is_inside = block_of("source") == block_of("locationid")
-
-    def solved(inflows: DataFrame, ranks: DataFrame) -> _Step:
-        equations = links.where(is_inside).unionByName(inflows, allowMissingColumns=True)
-        scores = _solve_blocks(equations.withColumn("block", block_of("locationid")))
-        return _step(ranks.withColumnRenamed("score", "before").join(scores, "locationid"), damping)
-
-    even = locations.withColumn("score", F.lit(1.0))
-    step = solved(even.select("locationid", F.col("score").alias("weight")), even)
-    while blocks > 1:
-        step = solved(_inflows(links.where(~is_inside), step), step.ranks)
-        if step.moved < tolerance:
-            break
-    return step.ranks
-
-
-def _step(scored: DataFrame, damping: float) -> _Step:
-    """Store the new scores and scale them to a sum of 1, measuring them on the way."""
-    score = F.col("score")
-    # Whatever is not handed along a route is spread evenly over all locations.
-    handed = damping * F.sum(F.when(F.col("trips_out") > 0, score)) / F.sum(score)
-    stored = store(
-        scored,
-        total=F.sum(score),
-        even_share=F.try_divide(1 - handed, F.count("*")),
-        moved=F.sum(F.abs(score - F.col("before"))),
+    share = (damping * F.col("trips") / F.col("trips_out")).alias("weight")
+    links = routes.rows.join(pickups, "source").select("source", "locationid", share)
+    ones = locations.select("locationid", F.lit(1.0).alias("weight"))
+    if blocks == 1:
+        scores = _solve_blocks(links, ones, blocks)
+    else:
+        scores = _iterate(materialize(links), ones, blocks, tolerance)
+    ranks = store(locations.join(scores, "locationid"), total=F.sum("score"))
+    return ranks.rows.withColumn("score", F.col("score") / ranks.measures["total"])
+
+
+def _locations(routes: DataFrame) -> DataFrame:
+    ends = routes.select("source", "trips", F.lit(0)).union(
+        routes.select("locationid", F.lit(0), "trips")
     )
-    ranks = stored.rows.withColumn("score", score / stored.measures["total"]).drop("before")
-    return _Step(ranks, stored.measures["even_share"], stored.measures["moved"])
+    totals = ends.toDF("locationid", "trips_out", "trips_in").groupBy("locationid")
+    return totals.agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
 
 
-def _inflows(crossing: DataFrame, step: _Step) -> DataFrame:
-    """What each location receives from other blocks, plus its even share."""
+def _block_of(location: str, blocks: int) -> Column:
+    return F.pmod(F.hash(location), blocks)
+
+
+def _iterate(links: DataFrame, ones: DataFrame, blocks: int, tolerance: float) -> DataFrame:
+    """Step until the scores settle. Each location keeps its latest `results` and `moves`."""
+    is_inside = _block_of("source", blocks) == _block_of("locationid", blocks)
+    score, nothing = F.col("score"), F.array().cast("array<double>")
+    state = ones.toDF("locationid", "guess").withColumns({"results": nothing, "moves": nothing})
+    for step in count(1):
+        kept = min(step, _MIXED_STEPS) if step <= _LAST_MIXING_STEP else 1
+        inflows = _inflows(links.where(~is_inside), state)
+        solved = state.join(_solve_blocks(links.where(is_inside), inflows, blocks), "locationid")
+        history = [
+            F.slice(F.array_prepend(name, latest), 1, kept).alias(name)
+            for name, latest in (("results", score), ("moves", score - F.col("guess")))
+        ]
+        moves = [F.col("moves")[age] for age in range(kept)]
+        stored = store(
+            solved.select("locationid", score, *history),
+            moved=F.sum(F.abs(moves[0])) / F.sum(F.abs(score)),
+            products=F.array(*(F.sum(first * second) for first, second in product(moves, moves))),
+        )
+        if stored.measures["moved"] < tolerance:
+            return stored.rows.select("locationid", score)
+        weights = _mixing_weights(np.reshape(stored.measures["products"], (kept, kept)))
+        guess = sum(F.col("results")[age] * weight for age, weight in enumerate(weights))
+        state = stored.rows.drop("score").withColumn("guess", guess)
+
+
+def _inflows(crossing: DataFrame, state: DataFrame) -> DataFrame:
+    """Per location: 1, plus what it receives from the guessed scores in other blocks."""
     return (
-        crossing.join(step.ranks.select(F.col("locationid").alias("source"), "score"), "source")
-        .select("locationid", (F.col("weight") * F.col("score")).alias("weight"))
-        .union(step.ranks.select("locationid", F.lit(step.even_share)))
+        crossing.join(state.select(F.col("locationid").alias("source"), "guess"), "source")
+        .select("locationid", (F.col("weight") * F.col("guess")).alias("weight"))
+        .union(state.select("locationid", F.lit(1.0)))
         .groupBy("locationid")
         .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _locations(routes: DataFrame) -> DataFrame:
-    ends = routes.select("source", "trips", F.lit(0)).union(
-        routes.select("locationid", F.lit(0), "trips")
-    )
-    totals = ends.toDF("locationid", "trips_out", "trips_in").groupBy("locationid")
-    return totals.agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
+def _mixing_weights(products: np.ndarray) -> list[float]:
+    """From the inner products of the moves: the weights, 1 in all, of their shortest mix."""
+    scale = 1 / np.sqrt(np.diag(products))
+    correlation = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(correlation, scale)
+    return (weights / weights.sum()).tolist()
 
 
-def _solve_blocks(equations: DataFrame) -> DataFrame:
+def _solve_blocks(inside: DataFrame, inflows: DataFrame, blocks: int) -> DataFrame:
     """Per block, solve score = inflow + weighted scores of the sources. Inflows have no source."""
 
     def solve(block: pa.Table) -> pa.Table:
-        inflows, links = block.filter(block["source"].is_null()), block.drop_null()
-        inflows = inflows.sort_by("locationid")
-        ids, inflow = inflows["locationid"].to_numpy(), inflows["weight"].to_numpy()
+        given = block.filter(block["source"].is_null()).sort_by("locationid")
+        ids, inflow = given["locationid"].to_numpy(), given["weight"].to_numpy()
+        links = block.drop_null()
         source = ids.searchsorted(links["source"].to_numpy())
         target = ids.searchsorted(links["locationid"].to_numpy())
         weight = links["weight"].to_numpy()
         scores, moving = inflow.copy(), inflow
-        while moving.sum() > 1e-15 * inflow.sum():
+        while np.abs(moving).sum() > 1e-15 * np.abs(inflow).sum():
             moving = np.bincount(target, weight * moving[source], minlength=len(ids))
             scores += moving
         return pa.table({"locationid": ids, "score": scores})
 
-    return equations.groupBy("block").applyInArrow(solve, "locationid bigint, score double")
+    equations = inside.unionByName(inflows, allowMissingColumns=True)
+    in_blocks = equations.withColumn("block", _block_of("locationid", blocks)).groupBy("block")
+    return in_blocks.applyInArrow(solve, "locationid bigint, score double")

@@ -1,6 +1,6 @@
 """Separating usable trips from the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import cleaning_outcome, is_clean, month_label, pickup_date
@@ -26,6 +26,6 @@ def mark_reissued(trips: DataFrame, updates: DataFrame) -> DataFrame:
     return mark_listed(trips, updates.select("source_file"), "reissued")
 
 
-def rows_and_revenue() -> list:
+def rows_and_revenue() -> list[Column]:
     """The two aggregates by which any set of trips is accounted for."""
     return [F.count("*").alias("rows"), F.sum("total_amount").alias("revenue")]

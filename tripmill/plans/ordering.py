@@ -6,11 +6,12 @@ those before it is carried over separately. Group keys must not be null.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.plans.lineage import materialize
+from tripmill.plans.lineage import store
 
 SLICE = "_slice"
 
@@ -27,38 +28,57 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def _slice_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Cut the rows, ordered by group and then within it, into slices of similar size.
+@dataclass(frozen=True)
+class Slices:
+    """Rows ordered by group and then within it, and cut into `count` slices of similar size."""
 
-    The boundaries come from a sample, so the result is stored to make all its readers agree.
-    """
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slices":
+        """Cut at sampled boundaries. The result is stored, so that all its readers agree."""
+        ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+        stored = store(ranged, last=F.max(SLICE))
+        return cls(stored.rows, (stored.measures["last"] or 0) + 1)
+
+    def one_task_each(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by their slice. Hashing it would give some tasks several slices."""
+        return rows.repartitionById(self.count, SLICE)
 
 
 def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    name: str,
+    **group_sums: Column,
 ) -> DataFrame:
     """Add `name`: the sum of the non-null integer `value` over the earlier rows of the group.
 
-    At most one group continues into each slice, so the sums carried over are no more rows than
-    there are partitions, and are broadcast.
+    Each of `group_sums` is added too, summed over the whole group. Only the first and the last
+    group of a slice can reach beyond it, so what is carried over is two rows per slice at most,
+    and is broadcast.
     """
-    sliced = _slice_by_range(rows, keys, order)
-    slice_keys = [*keys, SLICE]
+    slices, slice_keys = Slices.of(rows, keys, order), [*keys, SLICE]
+    group, in_slice = Window.partitionBy(*keys), Window.partitionBy(*slice_keys)
     carried = (
-        sliced.groupBy(*slice_keys)
-        .agg(F.sum(value).alias(value))
-        .select(*slice_keys, sum_before(value, keys, [SLICE]).alias("_carried"))
-        .where(F.col("_carried") != 0)
-    )
-    return (
-        sliced.withColumn(name, sum_before(value, slice_keys, order))
-        .join(F.broadcast(carried), slice_keys, "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
+        slices.rows.groupBy(*slice_keys)
+        .agg(*(F.sum(term).alias(total) for total, term in {value: value, **group_sums}.items()))
+        .withColumns({total: F.sum(total).over(group) for total in group_sums})
+        .withColumn("_carried", sum_before(value, keys, [SLICE]))
+        .withColumn("_slices", F.count("*").over(group))
+        .where(F.col("_slices") > 1)
+        .select(*slice_keys, "_carried", *group_sums)
     )
+    before = F.coalesce("_carried", F.lit(0)) + sum_before(value, slice_keys, order)
+    totals = [
+        F.coalesce(total, F.sum(term).over(in_slice)).alias(total)
+        for total, term in group_sums.items()
+    ]
+    joined = slices.one_task_each(slices.rows).join(F.broadcast(carried), slice_keys, "left")
+    return joined.select(*rows.columns, before.alias(name), *totals)
 
 
 def with_preceding(
@@ -73,17 +93,17 @@ def with_preceding(
 
     The last rows of each slice are lent to the slices after it, as history only.
     """
-    sliced = _slice_by_range(rows, keys, order)
+    slices = Slices.of(rows, keys, order)
     from_end = Window.partitionBy(SLICE).orderBy(*map(F.desc, [*keys, *order]))
     lent = (
-        sliced.withColumn("_lent", F.row_number().over(from_end))
+        slices.rows.withColumn("_lent", F.row_number().over(from_end))
         .where(F.col("_lent") <= count)
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col(SLICE) + count)))
     )
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     earlier = [F.lag(value, distance).over(in_slice) for distance in range(count, 0, -1)]
     return (
-        sliced.unionByName(lent, allowMissingColumns=True)
+        slices.one_task_each(slices.rows.unionByName(lent, allowMissingColumns=True))
         .withColumn(name, F.array_compact(F.array(*earlier)))
         .where(F.isnull("_lent"))
         .select(*rows.columns, name)

@@ -1,25 +1,21 @@
 """Exact ranks and medians for groups of any size.
 
 Spark's exact percentiles keep all distinct values of a group in one task's memory. Here a
-group's values are counted, cut into slices by magnitude and ranked slice by slice instead.
+group's values are counted, cut into slices of similar size and ranked slice by slice instead.
 Group keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.plans.joins import join_group_facts
 from tripmill.plans.lineage import Stored
-from tripmill.plans.ordering import SLICE, sum_before
+from tripmill.plans.ordering import with_sum_before
 
 IN_MEMORY_GROUP_ROWS = 100_000
 
-# The values of one slice differ by about a thousandth, so a slice holds few distinct amounts,
-# durations or byte counts, and all of bigint needs fewer than 100,000 slices.
-_SLICES_PER_LOG_UNIT = 1024
-
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct `value`, which must be finite and not null.
@@ -27,27 +23,15 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     `value_rows` counts the rows with that value and `rows_below` those with a smaller one;
     `group_rows` and `group_sum` cover the whole group.
     """
-    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT)
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows"))
-    sliced = counted.withColumn(SLICE, F.coalesce(magnitude, F.lit(0)))
-    slice_keys = [*keys, SLICE]
-    group = Window.partitionBy(*keys)
-    slices = (
-        sliced.groupBy(*slice_keys)
-        .agg(
-            F.sum("value_rows").alias("_rows"),
-            F.sum(F.col(value).cast("double") * F.col("value_rows")).alias("_sum"),
-        )
-        .select(
-            *slice_keys,
-            sum_before("_rows", keys, [SLICE]).alias("_carried"),
-            F.sum("_rows").over(group).alias("group_rows"),
-            F.sum("_sum").over(group).alias("group_sum"),
-        )
-    )
-    rows_below = F.col("_carried") + sum_before("value_rows", slice_keys, [value])
-    return sliced.join(slices.hint("merge"), slice_keys).select(
-        *keys, value, "value_rows", rows_below.alias("rows_below"), "group_rows", "group_sum"
+    value_rows = F.col("value_rows")
+    return with_sum_before(
+        rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows")),
+        keys,
+        order=[value],
+        value="value_rows",
+        name="rows_below",
+        group_rows=value_rows,
+        group_sum=F.col(value).cast("double") * value_rows,
     )
 
 
