@@ -1,15 +1,19 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.sources.storage import checkpoint_root, scratch_folder
+from tripmill.sources.storage import checkpoint_root, scratch_folder, staging_folder
 from tripmill.sources.tables import overwrite_table
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -30,13 +34,51 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, **measures: Column) -> Stored:
     """`materialize`, counting the rows and taking aggregates over them while they are written."""
+    return _measured(materialize, rows, measures)
+
+
+def _measured(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: Mapping[str, Column]
+) -> Stored:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    written = materialize(rows.observe(observation, F.count("*").alias("_count"), *named))
+    written = write(rows.observe(observation, F.count("*").alias("_count"), *named))
     measured = dict(observation.get)
     return Stored(written, measured.pop("_count"), measured)
 
 
+@dataclass(frozen=True)
+class Workspace:
+    """Where a job of many steps keeps the tables that lie between them."""
+
+    folder: str
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` into a table, and free the shuffle files that it took at once.
+
+        Spark would otherwise keep them until a garbage collection, so the job would need disk for
+        the sum of its steps and not just for the largest.
+        """
+        settings = rows.sparkSession.conf
+        before = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, True)
+        try:
+            return overwrite_table(rows, f"{self.folder}/{uuid.uuid4().hex}", compression="zstd")
+        finally:
+            settings.set(_FREE_SHUFFLES, before)
+
+    def store(self, rows: DataFrame, **measures: Column) -> Stored:
+        """`materialize`, with a count and aggregates taken on the way."""
+        return _measured(self.materialize, rows, measures)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace in the shared checkpoint folder, whose tables go when the block ends."""
+    with staging_folder(spark, scratch_folder(spark, "work")) as folder:
+        yield Workspace(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Execute the plan of `rows` now, and keep its result in the shared checkpoint folder."""
     checkpoint_root(rows.sparkSession)
