@@ -251,7 +251,7 @@ class _Similarity:
             own = slice(offsets[at], offsets[at + 1])
             by_rarity = np.argsort(frequencies[own], kind="stable")
             tokens = shingles[own][by_rarity]
-            matches, length = self._cheapest_prefix(frequencies[own][by_rarity] - 1.0)
+            matches, length = self.cheapest_prefix(frequencies[own][by_rarity] - 1.0)
             rows[at] |= {
                 "set_id": blake2b(tokens, digest_size=16).digest(),
                 "matches": matches,
@@ -260,7 +260,7 @@ class _Similarity:
             }
         return pa.Table.from_pylist(rows, _SETS)
 
-    def _cheapest_prefix(self, others: np.ndarray) -> tuple[int, int]:
+    def cheapest_prefix(self, others: np.ndarray) -> tuple[int, int]:
         """The matches to require and the prefix length, given the other documents of each shingle.
 
         Filtering costs the entries in the lists of the prefix. A candidate needs `l` of those, so
