@@ -1,8 +1,9 @@
 """Scoring documents for toxicity and locating what offends, with a conditional random field.
 
 Training works on a bounded sample. Scoring reads every word of every document, in one pass with no
-shuffle: forward-backward gives each word's probability of lying in a toxic span, and their sum,
-the expected number of toxic words, is calibrated into the document's score.
+shuffle: forward-backward gives each word's probability of lying in a toxic span. The sum of their
+squares counts the words that the tagger is sure of and ignores faint doubts, which would add up in
+a long text. That count is calibrated into the document's score.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,7 @@ from tripmill.plans.lineage import workspace
 SNIPPET_WORDS = 12
 
 _PLAIN_IMPORTANCE = 0.02
-_BACKGROUND_WORDS = 0.1
-_PRIOR_CALIBRATION = (3.0, 0.0, 1.0)
+_PRIOR_CALIBRATION = (7.0, 0.0, -4.0)
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,10 @@ def fit_from_labels(
     labelled by `tripmill.llm.weak_labels`. Null labels are ignored, and a document labelled both
     ways is toxic. Without examples of both kinds, the model finds nothing toxic.
     """
-    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), per_class)
+    known = labels.select("doc_id", F.col("toxic").alias("label"))
     with workspace(docs.sparkSession) as space:
-        annotated = space.materialize(with_likely_spans(sample, space))
-        return fit_from_spans(annotated, max_snippets, 2 * per_class)
+        annotated = with_likely_spans(labelled_sample(docs, known, per_class), space)
+        return _fit(space.materialize(annotated), max_snippets, 2 * per_class)
 
 
 def fit_from_spans(
@@ -59,20 +59,18 @@ def fit_from_spans(
     were given a better chance to be drawn. The score is calibrated on `max_documents` rows.
     """
     spans = F.coalesce(F.col("spans").cast(SPANS), F.array().cast(SPANS)).alias("spans")
-    annotated = annotated.select(whole_text().alias("text"), spans)
-    tagger = Tagger.untrained()
-    for _ in range(2):
-        tagger = _refit(annotated, tagger, max_snippets)
-    return ToxicityModel(tagger, _calibration(annotated, tagger, max_documents))
+    label = (F.size(spans) > 0).cast("int").alias("label")
+    rows = annotated.select(whole_text().alias("text"), spans, label)
+    return _fit(rows, max_snippets, max_documents)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row `doc_id`, a `score` from 0 to 1, `n_words`, `toxic_words` and `spans`.
 
-    `toxic_words` is their expected number. `spans` are the half-open character ranges of the runs
-    of words that are more likely toxic than not. Only the text bears on a score, so repeated rows
-    score alike, and a text without words scores 0. Rows without an id are left out, other columns
-    are ignored, and an empty table gives no rows.
+    `toxic_words` is the count behind the score. `spans` are the half-open character ranges of the
+    runs of words that are more likely toxic than not. Only the text bears on a score, so repeated
+    rows score alike, and a text without words scores 0. Rows without an id are left out, other
+    columns are ignored, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -81,14 +79,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for rows in chunks(batches, "text"):
             words = tagger_words(rows["text"])
             inside = fitted.tagger.marginals(words)
-            expected = np.bincount(group_numbers(words.counts), inside, len(rows)).astype(float)
-            scores = _logistic(_evidence(expected, words.counts) @ fitted.calibration)
+            sure = np.bincount(group_numbers(words.counts), inside**2, len(rows)).astype(float)
+            scores = _logistic(_evidence(sure, words.counts) @ fitted.calibration)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "score": np.where(words.counts > 0, scores, 0.0),
                     "n_words": words.counts,
-                    "toxic_words": expected,
+                    "toxic_words": sure,
                     "spans": character_spans(words, inside >= 0.5),
                 }
             )
@@ -97,17 +95,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return id_and_text(docs).mapInArrow(score, schema)
 
 
+def _fit(annotated: DataFrame, max_snippets: int, max_documents: int) -> ToxicityModel:
+    tagger = Tagger.untrained()
+    for _ in range(2):
+        tagger = _refit(annotated, tagger, max_snippets)
+    return ToxicityModel(tagger, _calibration(annotated, tagger, max_documents))
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _evidence(toxic_words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    terms = [np.log(toxic_words + _BACKGROUND_WORDS), np.log1p(n_words), np.ones(len(n_words))]
-    return np.column_stack(terms)
+    return np.column_stack([np.log1p(toxic_words), np.log1p(n_words), np.ones(len(n_words))])
 
 
 def _refit(annotated: DataFrame, tagger: Tagger, max_snippets: int) -> Tagger:
-    """Fit on a priority sample of snippets, which the returned weights make unbiased.
+    """Fit on a priority sample of snippets, weighted so as to stand for all of them.
 
     A snippet is important if it has a labelled word, or if `tagger` thinks so.
     """
@@ -152,7 +156,7 @@ def _snippets(rows: pa.RecordBatch, tagger: Tagger) -> pa.RecordBatch:
 def _calibration(annotated: DataFrame, tagger: Tagger, max_documents: int) -> tuple[float, ...]:
     """Logistic regression by Newton's method, drawn towards the prior weights."""
     digest = F.xxhash64("text").alias("doc_id")
-    labels = annotated.select(digest, (F.size("spans") > 0).alias("toxic")).distinct()
+    labels = annotated.select(digest, F.col("label").alias("toxic")).distinct()
     chosen = labels.orderBy("doc_id", "toxic").limit(max_documents)
     scored = score_toxicity(annotated.select(digest, "text"), ToxicityModel(tagger))
     rows = scored.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "toxic"])

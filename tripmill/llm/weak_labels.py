@@ -2,8 +2,8 @@
 
 A cue is a word or stem that positive documents have far more often than negative ones. Many cues
 are accidents, such as the rare words of one much-copied document. So every positive document hands
-out one unit of credit among its cues, in proportion to the credit that they earn elsewhere, and
-after a few turns of that only the cues that explain different documents are left.
+out one unit of credit among its cues, according to the credit that they earn elsewhere. After a
+few turns of that, only the cues that explain different documents are left.
 """
 
 from collections.abc import Iterator
@@ -22,8 +22,9 @@ from tripmill.plans.lineage import Workspace
 MIN_LIFT = 10
 MAX_CUES = 100_000
 
-_TURNS = 12
-_MIN_CREDIT = 0.5
+_TURNS = 4
+_MIN_CREDIT, _MIN_SHARE = 0.5, 0.001
+_NO_EXPLANATION = 0.01
 _COUNTED_AT_ONCE = 2 << 20
 
 
@@ -61,28 +62,25 @@ def with_likely_spans(sample: DataFrame, space: Workspace) -> DataFrame:
     return stored.rows.mapInArrow(mark, f"text string, label int, spans {SPANS}")
 
 
-def _cues_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature of one of its words, by feature."""
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct word of each text: the text's number, and a row of the word's features."""
     words = tagger_words(texts)
-    cues = word_features(words).T.ravel()
-    order = np.argsort(cues, kind="stable")
-    per_word = len(cues) // max(len(words.starts), 1)
-    cues, owners = cues[order], group_numbers(words.counts * per_word)[order]
-    distinct = changes(cues) | changes(owners)
-    return owners[distinct], cues[distinct]
+    features, owners = word_features(words), group_numbers(words.counts)
+    firsts = np.sort(np.unique(features[0] + owners.astype(np.uint64), return_index=True)[1])
+    return owners[firsts], features.T[firsts]
 
 
 def _candidates(sample: DataFrame, n_positive: int, n_negative: int) -> tuple[np.ndarray, ...]:
-    """The sorted cues, and how many negative documents have each, plus a half."""
+    """The sorted cues, and how many distinct words of negative documents have each, plus a half."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, "text", size=_COUNTED_AT_ONCE):
-            owners, cues = _cues_by_text(rows["text"])
-            firsts = np.flatnonzero(changes(cues))
-            positive = np.add.reduceat(rows["label"].to_numpy()[owners], firsts)
-            negative = np.diff(firsts, append=len(cues)) - positive
-            counts = [cues[firsts].view(np.int64), positive, negative]
-            yield pa.record_batch(counts, ["cue", "positive", "negative"])
+            owners, features = _distinct_words(rows["text"])
+            for label in (0, 1):
+                of_label = features[rows["label"].to_numpy()[owners] == label].view(np.int64)
+                cues, uses = np.unique(of_label, return_counts=True)
+                counts = {"cue": cues, "positive": uses * label, "negative": uses * (1 - label)}
+                yield pa.record_batch(counts)
 
     positive, negative = F.col("positive"), F.col("negative")
     found = (
@@ -98,24 +96,39 @@ def _candidates(sample: DataFrame, n_positive: int, n_negative: int) -> tuple[np
     return np.sort(cues), found["negative"].to_numpy()[np.argsort(cues)]
 
 
-def _credited(positives: DataFrame, candidates: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """The candidates that still earn credit when they compete for the positive documents."""
+def _uses(positives: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every use of a candidate in the sample's positive texts: the text, the word and the cue."""
     shared = share(positives.sparkSession, candidates)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared()
         for rows in chunks(batches, "text"):
-            owners, cues = _cues_by_text(rows["text"])
-            found, slots = find_sorted(wanted, cues)
-            yield pa.record_batch([rows["digest"].take(owners[found]), slots], ["digest", "slot"])
+            owners, features = _distinct_words(rows["text"])
+            found, cues = find_sorted(wanted, features.ravel())
+            words = found // features.shape[1]
+            texts, spellings = rows["digest"].take(owners[words]), features[words, 0].view(np.int64)
+            yield pa.record_batch({"text": texts, "word": spellings, "cue": cues})
 
     named = positives.withColumn("digest", F.xxhash64("text"))
-    pairs = named.mapInArrow(look_up, "digest long, slot long").toArrow()
-    pairs = pairs.sort_by([("digest", "ascending"), ("slot", "ascending")])
-    owners, slots = np.cumsum(changes(pairs["digest"].to_numpy())), pairs["slot"].to_numpy()
-    given = np.ones(len(slots))
+    uses = named.mapInArrow(look_up, "text long, word long, cue long").toArrow()
+    ordered = uses.sort_by([(name, "ascending") for name in uses.column_names])
+    return tuple(column.to_numpy() for column in ordered.columns)
+
+
+def _credited(positives: DataFrame, candidates: np.ndarray, negative: np.ndarray) -> np.ndarray:
+    """The candidates that still earn credit when the words of each document compete for it.
+
+    A word competes through its best cue. The square root keeps a common insult from starving the
+    rarer ones beside it.
+    """
+    texts, spellings, cues = _uses(positives, candidates)
+    owners, words = np.cumsum(changes(texts)), np.flatnonzero(changes(texts) | changes(spellings))
+    _, in_text = np.unique(owners * len(candidates) + cues, return_inverse=True)
+    given = np.ones(len(cues))
     for _ in range(_TURNS):
-        elsewhere = np.bincount(slots, given)[slots] - given
-        claims = np.maximum(elsewhere, np.finfo(float).eps) / negative[slots]
-        given = claims / np.bincount(owners, claims)[owners]
-    return candidates[np.bincount(slots, given, len(candidates)) >= _MIN_CREDIT]
+        elsewhere = np.bincount(cues, given)[cues] - np.bincount(in_text, given)[in_text]
+        claims = np.sqrt(np.maximum(elsewhere, 0) / negative[cues])
+        totals = np.bincount(owners[words], np.maximum.reduceat(claims, words))
+        given = claims / (totals[owners] + _NO_EXPLANATION)
+    needed = max(_MIN_CREDIT, _MIN_SHARE * owners.max(initial=0))
+    return candidates[np.bincount(cues, given, len(candidates)) >= needed]
