@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.plans.joins import join_group_facts
+from tripmill.plans.joins import join_salted
 from tripmill.plans.lineage import Workspace
 
 
@@ -34,5 +34,6 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
         if not nodes.measures["unsettled"]:
             return settled
         moved, count = (upward, "above") if large_star else (downward, "below")
-        rewired = join_group_facts(moved, nodes.rows, ["node"], count).select(other, least)
+        counts = nodes.rows.select(node, F.col(count).alias("count"))
+        rewired = join_salted(moved, settled, ["node"], counts=counts).select(other, least)
         edges = (rewired if large_star else rewired.union(settled)).toDF("node", "other")
