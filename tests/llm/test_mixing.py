@@ -48,7 +48,8 @@ def test_odd_rows(spark):
     planned = plan_mix(frame(spark, rows, ", source string"), RECIPE).collect()
     sizes = [(key, len(words_of(text or ""))) for key, text, _ in rows if key is not None]
     assert sorted((row.doc_id, row.size) for row in planned) == sorted(sizes)
-    assert {(row.source, row.copies) for row in planned} == {("odd", 1), ("odd", 2), ("wordless", 0)}
+    copies = {(row.source, row.copies) for row in planned}
+    assert copies == {("odd", 1), ("odd", 2), ("wordless", 0)}
 
 
 def test_an_empty_table(spark):

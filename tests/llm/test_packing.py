@@ -58,8 +58,8 @@ def test_every_token_is_written_once_with_its_position(spark, many_shards, encod
         matrices, bounds = Matrices.of(batch), set()
         for at, row in enumerate(batch.to_pylist()):
             ids, positions = matrices.input_ids[at], matrices.position_ids[at]
-            places = zip(pairwise(row["cu_seqlens"]), row["doc_ids"], row["doc_offsets"], strict=True)
-            for (start, end), doc_id, offset in places:
+            places = pairwise(row["cu_seqlens"]), row["doc_ids"], row["doc_offsets"]
+            for (start, end), doc_id, offset in zip(*places, strict=True):
                 assert positions[start:end].tolist() == list(range(end - start))
                 segments[doc_id, offset, tuple(ids[start:end].tolist())] += 1
             assert row["n_tokens"] == end and np.all(ids[end:] == encoder.end_id)

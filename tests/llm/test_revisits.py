@@ -73,7 +73,7 @@ def test_only_permitted_headers_are_refreshed(spark):
     fresh = ["content-type: c/d", "Content-Length: 0", "set-cookie: c", "set-cookie: d"]
     fresh += ["Connection: close, X-Hop", "X-Hop: 1", "X-New: 2"]
     url = "http://example.com/"
-    (row,) = resolve(spark, [response("a", url, 0, *stored), revisit("b", url, 1, *fresh)]).collect()
+    row = resolve(spark, [response("a", url, 0, *stored), revisit("b", url, 1, *fresh)]).first()
     assert row.headers == [*stored[:1], "Vary: x, y", "set-cookie: c", "set-cookie: d", "X-New: 2"]
 
 

@@ -53,7 +53,8 @@ def test_a_passage_of_the_guaranteed_length_is_found_and_located(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose("one", 600), prose("other", 600)
-    pairs = [(text, text), (text, text[:2700] + other[:2700]), (text, other), (None, ""), ("a", None)]
+    pairs = [(text, text), (text, text[:2700] + other[:2700]), (text, other)]
+    pairs += [(None, ""), ("a", None)]
     schema = "number int, left string, right string, near_right string"
     rows = literal_rows(spark, [(at, *pair, "old") for at, pair in enumerate(pairs)], schema)
     found = sorted(compare_texts(rows, "left", ["right"]).collect())

@@ -90,8 +90,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     sized = items.withColumns({"everything": F.lit(0), "size": size})
     summed = with_sum_before(sized, ["everything"], ["text", "item_id"], "size", "before")
-    blocked = summed.select("item_id", "text", F.floor(F.col("before") / block_bytes).alias("block"))
-    stored = store(blocked, blocks=F.collect_set("block"))
+    number = F.floor(F.col("before") / block_bytes).alias("block")
+    stored = store(summed.select("item_id", "text", number), blocks=F.collect_set("block"))
     for block in sorted(stored.measures["blocks"]) or [0]:
         yield stored.rows.where(F.col("block") == block).toArrow()
 
@@ -141,7 +141,8 @@ class _Windows:
         widths = np.minimum(self.lengths, SHINGLE_WORDS)
         for place in range(np.max(self.lengths - widths, initial=0) + 1):
             having = np.flatnonzero(self.lengths - widths >= place)
-            yield place, having, _run_hashes(self.words, self.starts[having] + place, widths[having])
+            starts = self.starts[having] + place
+            yield place, having, _run_hashes(self.words, starts, widths[having])
 
     def ids_by_text(self, owners: np.ndarray, found: np.ndarray, n_texts: int) -> pa.ListArray:
         """The ids of the items whose windows were `found` in the texts numbered `owners`."""

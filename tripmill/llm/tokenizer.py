@@ -89,8 +89,9 @@ class Encoder:
         others = pieces.to_arrow(pa.string()).filter(~joinable).to_pylist()
         apart = [self._ids_in_parts(piece) for piece in others]
         counts = np.append(np.diff(offsets), np.array(list(map(len, apart)), np.int64))
-        encoded = list_column(offsets_of(counts), np.concatenate([ids, *apart]).astype(self.id_type))
-        return encoded.take(np.argsort(np.argsort(~joinable, kind="stable")))
+        all_ids = np.concatenate([ids, *apart]).astype(self.id_type)
+        as_given = np.argsort(np.argsort(~joinable, kind="stable"))
+        return list_column(offsets_of(counts), all_ids).take(as_given)
 
     def _ids(self, text: str) -> np.ndarray:
         return self.encoding.encode_to_numpy(text, disallowed_special=())

@@ -84,5 +84,6 @@ def with_canonical_url(rows: DataFrame, source: str, name: str) -> DataFrame:
     query = F.regexp_extract(url, r"\?(.*)", 1)
     parameters = F.regexp_extract_all(query, F.lit(rf"(?:^|&)(?!(?i:{tracking})=)([^&]+)"), 1)
     ordered = F.array_join(F.sort_array(parameters), "&")
-    canonical = F.regexp_replace(F.concat(origin, F.lit("/"), path, F.lit("?"), ordered), r"\?$", "")
+    joined = F.concat(origin, F.lit("/"), path, F.lit("?"), ordered)
+    canonical = F.regexp_replace(joined, r"\?$", "")
     return rows.withColumn(name, F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]"), canonical))
