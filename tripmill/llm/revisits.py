@@ -103,7 +103,8 @@ def _with_original(captures: DataFrame) -> DataFrame:
     response = F.when(F.col("is_response"), F.struct(*_IN_TIME, "http_head"))
     borders = slices.rows.groupBy(SLICE).agg(F.array(F.min("url"), F.max("url")).alias("urls"))
     borders = borders.select(SLICE, F.explode(F.array_distinct("urls")).alias("url"))
-    earlier_slices = Window.partitionBy("url").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy("url").orderBy(SLICE)
+    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         slices.rows.join(F.broadcast(borders), [SLICE, "url"])
         .groupBy(SLICE, "url")
