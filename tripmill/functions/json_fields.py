@@ -5,6 +5,7 @@ text after the object, and turns numbers into strings. The expressions here clos
 and still parse a line once, under a schema that holds only the requested fields.
 """
 
+import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_SEAL = f"_{secrets.token_hex(8)}"
 _NO_LIMIT = str(2**31 - 1)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -76,15 +78,17 @@ def members(*path: str, names: Iterable[str]) -> JsonField:
 
 
 def parse_line(line: Column, fields: Iterable[JsonField]) -> Column:
-    """Parse a line inside an envelope whose last member is reached only if the line is whole."""
+    """Parse a line as the first item of a list whose second item is reached only if it is whole.
+
+    The list and that item go by a random name, so no line can close the list and forge its end.
+    """
     record = _schema([(field.path, field.parsed_as) for field in fields])
     envelope = (
         T.StructType()
-        .add("records", T.ArrayType(record))
-        .add("whole", T.BooleanType())
+        .add(_SEAL, T.ArrayType(record.add(_SEAL, T.BooleanType())))
         .add("irregular", T.StringType())
     )
-    wrapped = F.concat(F.lit('{"records":['), line, F.lit('],"whole":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
@@ -94,8 +98,8 @@ def whole_object(parsed: Column, line: Column) -> Column:
     Only irregular lines are parsed again, to tell a mistyped field from broken syntax.
     """
     well_formed = parsed["irregular"].isNull() | F.json_object_keys(line).isNotNull()
-    is_single = parsed["whole"] & (F.size(parsed["records"]) == 1)
-    return F.when(is_single & well_formed, F.get(parsed["records"], 0))
+    is_single = F.get(parsed[_SEAL], 1)[_SEAL]
+    return F.when(is_single & well_formed, F.get(parsed[_SEAL], 0))
 
 
 def _schema(leaves: list[tuple[tuple[str, ...], T.DataType]]) -> T.StructType:

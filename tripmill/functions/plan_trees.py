@@ -8,12 +8,19 @@ and node names, and one flat pass over those tells the tree's nodes from look-al
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _key(name: str) -> str:
+    """A pattern for a member's name and colon. JSON may spell any letter as an escape."""
+    letters = (rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    return rf'"{"".join(letters)}"\s*+:\s*+'
+
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The tree's root, a list of children, a wanted name, any other opening, and any closing.
+# The tree's root, a list of children, a node's name, any other opening, and any closing.
 _MARKS = (
-    r'"sparkPlanInfo"\s*+:\s*+\{',
-    r'"children"\s*+:\s*+\[',
-    rf'"nodeName"\s*+:\s*+{_STRING}(?<=Join"|Exchange")',
+    _key("sparkPlanInfo") + r"\{",
+    _key("children") + r"\[",
+    _key("nodeName") + _STRING,
     r"(?::\s*+)?[{\[]",
     r"[}\]]",
 )
@@ -23,33 +30,46 @@ def joins_and_exchanges(line: Column) -> Column:
     """The name of every join and exchange node under `sparkPlanInfo` in a line of valid JSON."""
     # Any other string is matched too, so that brackets and names inside it are passed over.
     found = F.regexp_extract_all(line, F.lit(f"({'|'.join(_MARKS)})|{_STRING}"))
-    start = F.struct(
-        F.lit(0).alias("depth"), F.lit(0).alias("tree_depth"), F.lit("").alias("nodes")
-    )
-    nodes = F.aggregate(F.array_remove(found, ""), start, _advance)["nodes"]
-    as_json_list = F.concat(F.lit("["), nodes, F.lit("{}]"))
-    return F.array_compact(F.from_json(as_json_list, "array<struct<nodeName string>>")["nodeName"])
+    members = F.transform(F.array(F.array_remove(found, "")), _names_in_tree)[0]
+    as_json = F.concat(F.lit("[{"), F.array_join(members, "},{"), F.lit("}]"))
+    names = F.from_json(as_json, "array<struct<nodeName string>>")["nodeName"]
+    return F.filter(names, lambda name: name.endswith("Join") | name.endswith("Exchange"))
+
+
+def _is_name(mark: Column) -> Column:
+    return mark.endswith('"')
+
+
+def _names_in_tree(marks: Column) -> Column:
+    counters = (F.lit(0).alias(name) for name in ("place", "depth", "tree_depth"))
+    start = F.struct(*counters, F.array().cast("array<int>").alias("strays"))
+
+    def keep_nodes(walk: Column) -> Column:
+        strays = walk["strays"]
+        return F.filter(marks, lambda mark, at: _is_name(mark) & ~F.array_contains(strays, at))
+
+    return F.aggregate(marks, start, _advance, keep_nodes)
 
 
 def _advance(walk: Column, mark: Column) -> Column:
     """Take one mark.
 
-    Of the `depth` open brackets, the outer `tree_depth` lead along the tree. `nodes` gathers the
-    names met while the two are equal, as JSON objects that each end in a comma.
+    Of the `depth` open brackets, the outer `tree_depth` lead along the tree. `strays` gathers the
+    places of the names met while the two differ, of which a real log has none.
     """
-    depth, tree_depth, nodes = walk["depth"], walk["tree_depth"], walk["nodes"]
-    in_tree = depth == tree_depth
+    place, depth, tree_depth = walk["place"], walk["depth"], walk["tree_depth"]
+    in_tree, has_key = depth == tree_depth, mark.startswith('"')
     in_node = in_tree & (depth > 1)
     enters_tree = (
         (in_tree & (mark == "{"))
-        | (in_node & mark.startswith('"children"'))
-        | ((depth == 1) & mark.startswith('"sparkPlanInfo"'))
+        | (in_node & has_key & mark.endswith("["))
+        | ((depth == 1) & has_key & mark.endswith("{"))
     )
-    is_name = mark.startswith('"nodeName"')
-    depth = depth + F.when(is_name, 0).when(mark.isin("}", "]"), -1).otherwise(1)
-    with_node = F.concat(nodes, F.lit("{"), mark, F.lit("},"))
+    depth = depth + F.when(_is_name(mark), 0).when(mark.isin("}", "]"), -1).otherwise(1)
+    with_stray = F.array_append(walk["strays"], place)
     return F.struct(
+        (place + 1).alias("place"),
         depth.alias("depth"),
         F.when(enters_tree, depth).otherwise(F.least(tree_depth, depth)).alias("tree_depth"),
-        F.when(is_name & in_node, with_node).otherwise(nodes).alias("nodes"),
+        F.when(_is_name(mark) & ~in_node, with_stray).otherwise(walk["strays"]).alias("strays"),
     )
