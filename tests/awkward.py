@@ -82,6 +82,9 @@ _BROKEN_LINES = [
     '{"Event":"SparkListenerApplicationEnd"}{"Event":"SparkListenerApplicationEnd"}',
     '{"Event":"SparkListenerApplicationEnd"},{"Event":"SparkListenerApplicationEnd"}',
     '{"Event":"SparkListenerApplicationEnd"},"Timestamp":5',
+    '{"Event":"X"}],"y":[',
+    '{"Event":"X"}],"whole":true}',
+    '{"Event":"X"},{}]}',
     "{'Event':'SparkListenerApplicationEnd'}",
     '{"Event":"SparkListenerTaskEnd","Task Info":{"Index":tru},"Stage ID":1}',
     '{"event":"SparkListenerTaskEnd"}',
@@ -99,7 +102,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     random = Random(seed)
     trips = _trips(random, 500, _FILES)
     kept = [row for row in trips if row[0] in _FILES[1:3] and random.random() < 0.5]
-    return {
+    built = {
         "trips": trips,
         "trip_updates": kept + kept[:5] + _trips(random, 30, [_FILES[1], "trips_2026-01.parquet"]),
         "zones": _ZONES,
@@ -108,6 +111,10 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "run_log": _run_log(random),
         "file_listing": _file_listing(random),
     }
+    built["sweep_log"] = _run_log(random) + built["run_log"][:40]
+    built["run_inputs"] = _run_inputs(random, built["run_log"] + built["sweep_log"])
+    built["event_lines"] += _setup_lines(random)
+    return built
 
 
 def _with_repeats(random: Random, rows: list[tuple]) -> list[tuple]:
@@ -235,6 +242,46 @@ def _run_log(random: Random) -> list[tuple]:
     return _with_repeats(random, rows + rare)
 
 
+def _run_inputs(random: Random, runs: list[tuple]) -> list[tuple]:
+    keys = sorted({run[:3] for run in runs}) + [(_EPOCH - timedelta(days=1), "job", "a")]
+    rows = [
+        (*key, path, random.choice([0, 2**30, 2**30, 2**30, 2**31]))
+        for key in keys
+        for path in random.choice([[], *[["/a", "/b"]] * 4, ["/a", "/A", "/a"], ["/b"]])
+    ]
+    return _with_repeats(random, rows)
+
+
+def _setup_lines(random: Random) -> list[tuple]:
+    """Further lines for the logs above: resources, jobs of SQL executions, and task run times."""
+
+    def event() -> dict:
+        memory = {"spark.executor.memory": random.choice(["1g", "1g", "1G"])}
+        execution = {"spark.sql.execution.id": random.choice(["0", "1", "01", 1])}
+        task = task_end(random.randrange(6, 9), random.randrange(-40, 90), random.randrange(120))
+        task["Task Metrics"]["Executor Run Time"] = random.randrange(40)
+        return random.choice(
+            [
+                {"Event": "SparkListenerLogStart", "Spark Version": random.choice("4443")},
+                {"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": memory},
+                {
+                    "Event": "SparkListenerExecutorAdded",
+                    "Executor ID": random.choice(["0", "0", "1", None]),
+                    "Executor Info": {"Total Cores": random.choice([2, 2, 4, None])},
+                },
+                {"Event": "SparkListenerJobStart", "Properties": execution, "Stage IDs": [1, 7, 8]},
+                task,
+            ]
+        )
+
+    rows = [
+        (f"app-{number}", line_no, json.dumps(_damaged(random, event())))
+        for number in range(30)
+        for line_no in random.sample([*range(-9, 0), *range(2**40, 2**40 + 9)], number % 9)
+    ]
+    return _with_repeats(random, rows)
+
+
 def _file_listing(random: Random) -> list[tuple]:
     folders = ["/a/hot/"] * 6 + ["", "/", "//", "/a//b/", "/A/é x/", "/t.parquet/"]
     folders += ["/a/_temporary/0/", "/p/m=1/d=/", "/p/.spark-staging-1/m=2/", "/q/=1/"]

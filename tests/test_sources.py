@@ -1,6 +1,7 @@
 """Reading trip files, lookups, run logs and folder listings."""
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -34,10 +35,10 @@ def test_trip_files_load_unchanged_and_other_files_are_ignored(spark, tmp_path,
 
     loaded = load_trip_files(spark, str(tmp_path / location))
     assert_rows(loaded.trips, rows)
-    assert (len(loaded.files), loaded.changes) == (2, [])
+    assert (loaded.file_count, loaded.changes) == (2, [])
 
 
-@pytest.mark.parametrize("parallel_from", [0, 64])
+@pytest.mark.parametrize("parallel_from", [1, 64])
 def test_each_file_is_read_by_its_own_schema(spark, tmp_path, monkeypatch, parallel_from):
     monkeypatch.setattr("tripmill.sources.trip_files.PARALLEL_FOOTERS_FROM", parallel_from)
     new = trip(passenger_count=1, airport_fee=1.0, cbd_congestion_fee=0.75)
@@ -60,7 +61,46 @@ def test_each_file_is_read_by_its_own_schema(spark, tmp_path, monkeypatch, paral
         ("pulocationid", "converted", "int"),
         ("passenger_count", "converted", "double"),
     }
-    assert all(change.files[0].endswith(old_name) for change in loaded.changes)
+    assert all(change.example.endswith(old_name) for change in loaded.changes)
+
+
+@pytest.fixture
+def mounted(tmp_path, configure) -> str:
+    """The test's folder under an address that only Hadoop's file systems can open."""
+    table = uuid.uuid4().hex
+    configure(f"fs.viewfs.mounttable.m{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://m{table}/data"
+
+
+@pytest.mark.parametrize("parallel_from", [1, 1000])
+def test_more_files_in_a_mounted_store_take_no_more_jobs(
+    spark, tmp_path, mounted, monkeypatch, parallel_from
+):
+    monkeypatch.setattr("tripmill.sources.trip_files.PARALLEL_FOOTERS_FROM", parallel_from)
+    context, jobs = spark.sparkContext, []
+    for count in (3, 70):
+        for number in range(count):
+            write_file(tmp_path / f"{number}.parquet", [trip()])
+        context.setJobGroup(f"{mounted}/{count}", "")
+        loaded = load_trip_files(spark, mounted)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{mounted}/{count}")))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert loaded.trips.count() == loaded.file_count == count
+    assert max(jobs) <= 2
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_mounted_store_is_listed_under_its_own_paths(
+    spark, tmp_path, mounted, monkeypatch, in_tasks
+):
+    monkeypatch.setattr("tripmill.sources.listing.can_reach", lambda _: in_tasks)
+    (tmp_path / "t").mkdir()
+    for name, content in (("t/_SUCCESS", ""), ("é 5%.parquet", "abc")):
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (86_400, 86_400))
+    modified = datetime(1970, 1, 2)
+    expected = [("/data/t/_SUCCESS", 0, modified), ("/data/é 5%.parquet", 3, modified)]
+    assert_rows(list_folder(spark, mounted), expected)
 
 
 def test_one_file_without_a_needed_column_fails_the_load(spark, tmp_path):

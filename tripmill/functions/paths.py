@@ -21,6 +21,12 @@ def parent_folder(path: Column) -> Column:
     return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
+def rebased(path: Column, old_start: str, new_start: str) -> Column:
+    """The path with `old_start` replaced by `new_start`, if it begins so."""
+    moved = F.concat(F.lit(new_start), F.substr(path, F.lit(len(old_start) + 1)))
+    return F.when(path.startswith(old_start), moved).otherwise(path)
+
+
 def folder_and_ancestors(folder: Column) -> Column:
     """An array of the folder and of every folder above it, without the nameless root."""
     depths = F.sequence(F.lit(1), F.size(F.split(folder, "/")))

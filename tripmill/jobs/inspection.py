@@ -28,7 +28,7 @@ def inspect_input(spark: SparkSession, trips: str, zones: str) -> Inspection:
         **describe_session(spark),
         "trip_schema": loaded.trips.schema.treeString().rstrip(),
         "schema_changes": [str(change) for change in loaded.changes],
-        "parquet_files": len(loaded.files),
+        "parquet_files": loaded.file_count,
         "input_partitions": input_partitions(loaded.trips),
     }
     return Inspection(facts, dataset_overview(loaded.trips, read_zones(spark, zones)))

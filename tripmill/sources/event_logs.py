@@ -1,10 +1,8 @@
 """Spark event logs as typed rows."""
 
-import re
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +18,20 @@ from tripmill.functions.json_fields import (
     whole_object,
 )
 from tripmill.functions.paths import scanned_file_name
-from tripmill.plans.inspection import input_partitions
 from tripmill.session import NORMAL_SETTINGS
 from tripmill.sources.file_tasks import zstd_lines
-from tripmill.sources.tables import literal_rows, read_table
+from tripmill.sources.listing import files_at
+from tripmill.sources.storage import scanned_files
+from tripmill.sources.tables import read_table
 from tripmill.sources.text_lines import numbered_lines
 
+Step = Callable[[DataFrame], DataFrame]
+
 LINE_KEY = ["app_id", "line_no"]
 
 # Event kinds and field names as Spark writes them.
+LOG_START = "SparkListenerLogStart"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
 ENVIRONMENT_UPDATE = "SparkListenerEnvironmentUpdate"
@@ -43,7 +46,12 @@ FIELDS = {
     "event": text("Event"),
     "app_name": text("App Name"),
     "timestamp_ms": integer("Timestamp"),
+    "spark_version": text("Spark Version"),
+    "executor_memory": text("Spark Properties", "spark.executor.memory"),
+    "added_executor_id": text("Executor ID"),
+    "total_cores": integer("Executor Info", "Total Cores"),
     "job_id": integer("Job ID"),
+    "job_execution": text("Properties", "spark.sql.execution.id"),
     "job_submitted_ms": integer("Submission Time"),
     "job_completed_ms": integer("Completion Time"),
     "stage_ids": integer_set("Stage IDs"),
@@ -62,6 +70,7 @@ FIELDS = {
     "launch_ms": integer("Task Info", "Launch Time"),
     "finish_ms": integer("Task Info", "Finish Time"),
     "executor_id": text("Task Info", "Executor ID"),
+    "executor_run_ms": integer("Task Metrics", "Executor Run Time"),
     "memory_spill_bytes": integer("Task Metrics", "Memory Bytes Spilled"),
     "disk_spill_bytes": integer("Task Metrics", "Disk Bytes Spilled"),
     "input_bytes": integer("Task Metrics", "Input Metrics", "Bytes Read"),
@@ -70,6 +79,7 @@ FIELDS = {
     "shuffle_write_bytes": integer(
         "Task Metrics", "Shuffle Write Metrics", "Shuffle Bytes Written"
     ),
+    "shuffle_records": integer("Task Metrics", "Shuffle Write Metrics", "Shuffle Records Written"),
     "execution_id": integer("executionId"),
     "plan": members("sparkPlanInfo", names=["nodeName"]),
     "settings": members("Spark Properties", names=NORMAL_SETTINGS),
@@ -80,17 +90,12 @@ _REPORT_FIELDS = FIELDS | {name: keyword(*FIELDS[name].path) for name in ("event
 _ROLLED_PART = r"^events_([0-9]+)_"
 _FILE_ENDINGS = r"(\.(inprogress|compact|zstd|zst|gz|json))+$"
 _UNFINISHED_ZSTD = ".zstd.inprogress"
-_OTHER_CODEC = re.compile(r"\.(lz4|lzf|snappy)(\.inprogress|\.compact)?$")
+_OTHER_CODEC = "*.{lz4,lzf,snappy}{,.inprogress,.compact}"
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `event_lines` table of a data folder.
-
-    Logs compress so well that a small table is read by few tasks, which then have much to parse.
-    Such a table is first spread over the cores by line, where its copies would have to meet anyway.
-    """
-    lines, cores = read_table(spark, data_dir, "event_lines"), spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, *LINE_KEY) if 3 * input_partitions(lines) <= cores else lines
+    """The `event_lines` table of a data folder."""
+    return read_table(spark, data_dir, "event_lines")
 
 
 def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,21 +104,21 @@ def read_event_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     Single-file and rolled logs are understood, finished or not, and plain or compressed with zstd
     or gzip. Another codec raises `ValueError`. Lines are numbered across the parts of a rolled log.
     """
-    text, name = spark.read.text(folder, recursiveFileLookup=True), scanned_file_name()
-    files = sorted(map(unquote, text.inputFiles()))
-    if foreign := next(filter(_OTHER_CODEC.search, files), None):
+    named = partial(files_at, spark, [folder], recursiveFileLookup=True)
+    for foreign in scanned_files(named(pathGlobFilter=_OTHER_CODEC), 1):
         raise ValueError(f"cannot read {foreign}: set spark.eventLog.compression.codec to zstd")
 
+    text, name = spark.read.text(folder, recursiveFileLookup=True), scanned_file_name()
     part = F.regexp_extract(name, _ROLLED_PART, 1).try_cast("bigint").alias("part")
     by_ending = text.where(~name.endswith(_UNFINISHED_ZSTD))
     lines = numbered_lines(by_ending, _app_id(name), [part]).withColumnRenamed("document", "app_id")
-    unfinished = [path for path in files if path.endswith(_UNFINISHED_ZSTD)]
-    return lines.unionByName(_unfinished_logs(spark, unfinished)) if unfinished else lines
+    unfinished = named(pathGlobFilter=f"*{_UNFINISHED_ZSTD}")
+    return lines.unionByName(_zstd_logs(unfinished)) if scanned_files(unfinished, 1) else lines
 
 
-def _unfinished_logs(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _zstd_logs(files: DataFrame) -> DataFrame:
     """Spark picks a codec by a file's last ending, so it would take these for plain text."""
-    paths = literal_rows(spark, zip(files), "path string")
+    paths = files.select(F.col("file_path").alias("path"))
     lines = paths.mapInArrow(zstd_lines, "path string, line_no bigint, line string")
     return lines.select(_app_id(F.substring_index("path", "/", -1)), "line_no", "line")
 
@@ -152,14 +157,16 @@ def lines_mentioning(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 def once_per_line(events: DataFrame) -> DataFrame:
     """Drop lines that were collected twice. Copies are identical, so any one may stay."""
-    return events.dropDuplicates(LINE_KEY) if events.isStreaming else events.distinct()
+    return events.distinct()
 
 
-def read_events(lines: DataFrame, kinds: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def read_events(
+    lines: DataFrame, kinds: Sequence[str], fields: Sequence[str], once: Step = once_per_line
+) -> DataFrame:
     """`app_id`, `line_no`, `event` and the named fields of each event of these kinds, once.
 
-    Lines are parsed before copies are dropped, so a few numbers are shuffled and not the text.
+    Lines are parsed before `once` drops the copies, so a few numbers are shuffled and not the text.
     """
     candidates = lines_mentioning(lines.where(F.col("app_id").isNotNull()), kinds)
     events = parse_lines(candidates, fields).where(F.col("event").isin(*kinds))
-    return once_per_line(events.select(*LINE_KEY, "event", *fields))
+    return once(events.select(*LINE_KEY, "event", *fields))

@@ -6,6 +6,7 @@ The functions are shipped by value, so executors need not have this package inst
 import io
 import sys
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import batched
 from urllib.parse import quote
 
@@ -31,23 +32,30 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri)
 
 
-def column_layout(path: str) -> str:
-    """A text that is equal only for Parquet files with the same columns and types.
+def can_reach(path: str) -> bool:
+    """Whether Arrow has a file system, and the credentials, for an existing path."""
+    try:
+        file_system, inner = _locate(path)
+        return file_system.get_file_info(inner).type != pyarrow.fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
 
-    A file that Arrow cannot open is given a layout of its own, so that Spark examines it.
-    """
+def column_layout(path: str) -> str | None:
+    """A digest of a Parquet file's columns and types, or None if Arrow cannot open the file."""
     try:
         file_system, inner = _locate(path)
         columns = pyarrow.parquet.read_metadata(inner, filesystem=file_system).schema
     except (OSError, pa.ArrowException):
-        return path
-    return repr([(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in columns])
+        return None
+    leaves = [(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in columns]
+    return sha256(repr(leaves).encode()).hexdigest()
 
 
 def column_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For `mapInArrow`: add the `layout` of every `path`."""
+    """For `mapInArrow`: add the `layout` of every `real_path`."""
     for batch in batches:
-        layouts = [column_layout(path) for path in batch["path"].to_pylist()]
+        layouts = [column_layout(path) for path in batch["real_path"].to_pylist()]
         yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 

@@ -1,43 +1,82 @@
 """Listings of real folders. No file content is read."""
 
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmill.functions.numbers import sum_or_zero
+from tripmill.functions.paths import rebased
+from tripmill.functions.times import epoch
 from tripmill.plans.lineage import materialize
 from tripmill.sources import storage
-from tripmill.sources.file_tasks import folder_entries
-from tripmill.sources.tables import literal_rows
+from tripmill.sources.file_tasks import can_reach, folder_entries
+from tripmill.sources.tables import literal_rows, read_stored
 
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_PAGE_FILES = 100_000
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder, as a `file_listing` table with paths from the storage's root.
 
     Spark's own readers hide empty files and names that start with `_` or `.`, which are what a
-    storage report must show. Executors list the folders, one depth at a time.
+    storage report must show. Executors list the folders, one depth at a time. A store that they
+    cannot reach from Python is listed through the session's Hadoop file system, page by page.
     """
+    named, real = storage.qualified(spark, folder), storage.resolved(spark, folder)
+    if can_reach(real):
+        files = _list_in_tasks(spark, real).withColumn("path", rebased(F.col("path"), real, named))
+    else:
+        files = _list_in_pages(spark, named)
+    file_path = F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("file_path")
+    return files.select(file_path, "size_bytes", "modified_at")
+
+
+def _list_in_tasks(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType.fromDDL(_ENTRY)
     list_entries = partial(folder_entries, schema=to_arrow_schema(schema))
-    folders = literal_rows(spark, [(storage.qualified(spark, folder),)], "path string")
+    folders = literal_rows(spark, [(folder,)], "path string")
     depths = []
     while count := folders.count():
         tasks = min(count, spark.sparkContext.defaultParallelism)
         depths.append(materialize(folders.repartition(tasks).mapInArrow(list_entries, schema)))
         folders = depths[-1].where("is_folder").select("path")
-    files = reduce(DataFrame.unionByName, depths).where(F.col("size_bytes").isNotNull())
-    file_path = F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("file_path")
-    return files.where(~F.col("is_folder")).select(file_path, "size_bytes", "modified_at")
+    entries = reduce(DataFrame.unionByName, depths)
+    return entries.where(F.col("size_bytes").isNotNull() & ~F.col("is_folder"))
+
+
+def _list_in_pages(spark: SparkSession, folder: str) -> DataFrame:
+    schema = StructType.fromDDL("path string, size_bytes bigint, modified_ms bigint")
+    pages = storage.scratch_folder(spark, "listing")
+    for page in batched(storage.walk_files(spark, folder), _PAGE_FILES):
+        literal_rows(spark, page, schema).write.mode("append").parquet(pages)
+    modified = F.timestamp_add("MILLISECOND", "modified_ms", epoch())
+    return read_stored(spark, pages, schema).withColumn("modified_at", modified)
+
+
+def files_at(spark: SparkSession, locations: list[str], **options: object) -> DataFrame:
+    """`file_path` and `size_bytes` of what Spark would read at some files, folders or globs."""
+    files = spark.read.load(locations, "binaryFile", **options)
+    return files.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
 
 
 def data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `size_bytes` of the Parquet files that Spark would read under a folder."""
-    files = spark.read.load(
-        storage.literal(folder), "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True
+    """`files_at` for the Parquet files at any depth under a folder."""
+    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+    return files_at(spark, [storage.literal(folder)], **options)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int | None]:
+    """The number of `data_files` under a folder, and their total, least and greatest bytes."""
+    totals = data_files(spark, folder).agg(
+        F.count("*").alias("output_files"),
+        sum_or_zero("size_bytes").alias("output_bytes"),
+        F.min("size_bytes").alias("min_file_bytes"),
+        F.max("size_bytes").alias("max_file_bytes"),
     )
-    return files.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
+    return totals.first().asDict()

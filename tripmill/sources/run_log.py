@@ -40,8 +40,12 @@ def read_run_log(spark: SparkSession, location: str) -> DataFrame:
     """A run log from a CSV file, or a folder of them, with headers and quoted multi-line notes.
 
     Times are ISO 8601, in UTC unless they name an offset. The missing fields of a cut-off row
-    are null; a row cut off before its variant names no run and is left out.
+    are null; a row cut off before its variant names no run and is left out. The Parquet table of
+    runs that `jobs.measurement` keeps is understood too.
     """
+    recorded = spark.read.load(location, "binaryFile", pathGlobFilter="*.parquet")
+    if storage.scanned_files(recorded, 1):
+        return spark.read.parquet(location).to(schemas.RUN_LOG)
     as_text = ", ".join(f"{name} string" for name in schemas.RUN_LOG.names)
     rows = spark.read.csv(
         location, as_text, header=True, enforceSchema=False, multiLine=True, escape='"'

@@ -69,4 +69,6 @@ RUN_LOG = _struct(
     output_files=_INT,
     notes=_TEXT,
 )
+RUN_KEY = ["run_ts_utc", "experiment", "variant"]
+RUN_INPUTS = _struct(*RUN_LOG[: len(RUN_KEY)], file_path=_TEXT, size_bytes=_BIGINT)
 FILE_LISTING = _struct(file_path=_TEXT, size_bytes=_BIGINT, modified_at=_WALL_CLOCK)

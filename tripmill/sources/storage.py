@@ -7,12 +7,16 @@ each deletes just the uniquely named folder that it has itself created.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FOOTER_THREADS = 32
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +31,41 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount table or link."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
+def scanned_files(scan: DataFrame, limit: int) -> list[str]:
+    """Up to `limit` of the files that a scan reads. The others never reach Python."""
+    return [unquote(path) for path in islice(scan._jdf.inputFiles(), limit)]
+
+
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path, bytes and modification time in epoch milliseconds of every file under a folder."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        status = found.next()
+        yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
+def parquet_columns(spark: SparkSession, paths: Iterable[str]) -> Iterator[str]:
+    """The schema text in the footer of each Parquet file, read many at a time and with no job."""
+    parquet = spark._jvm.org.apache.parquet
+    reader, as_path = parquet.hadoop.ParquetFileReader, spark._jvm.org.apache.hadoop.fs.Path
+    only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def read(path: str) -> str:
+        footer = reader.readFooter(settings, as_path(path), only_schema)
+        return footer.getFileMetaData().getSchema().toString()
+
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        yield from pool.map(read, paths)
+
+
 def literal(path: str) -> str:
     """A path escaped so that Spark's readers do not take it for a glob pattern."""
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)

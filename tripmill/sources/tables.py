@@ -16,6 +16,8 @@ INPUT_TABLES = {
     "zone_lines": schemas.TEXT_LINES,
     "event_lines": schemas.EVENT_LINES,
     "run_log": schemas.RUN_LOG,
+    "sweep_log": schemas.RUN_LOG,
+    "run_inputs": schemas.RUN_INPUTS,
     "file_listing": schemas.FILE_LISTING,
 }
 
@@ -56,7 +58,14 @@ def overwrite_table(rows: DataFrame, path: str, *partition_by: str, **options: o
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that `rows` has rows for, and leave the others untouched."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path)
+    mark_finished(rows.sparkSession, path)
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Give a table the success marker, which Spark writes only when it writes the whole table."""
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        storage.write_text(spark, f"{path}/_SUCCESS")

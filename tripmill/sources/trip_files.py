@@ -11,17 +11,18 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmill.functions.paths import scanned_file_name
+from tripmill.functions.paths import rebased, scanned_file_name
 from tripmill.functions.trips import PICKUP_ID, PICKUP_TIME
+from tripmill.plans.lineage import Stored, store
 from tripmill.sources import schemas, storage
-from tripmill.sources.file_tasks import column_layout, column_layouts
-from tripmill.sources.tables import literal_rows
+from tripmill.sources.file_tasks import column_layouts
+from tripmill.sources.listing import files_at
 
 log = logging.getLogger(__name__)
 
@@ -47,81 +48,114 @@ class ColumnChange:
     column: str
     change: str
     found: str | None
-    files: tuple[str, ...]
+    file_count: int
+    example: str
 
     def __str__(self) -> str:
         found = f" ({self.found})" if self.found else ""
         return (
             f"column {self.column} is {self.change}{found} "
-            f"in {len(self.files)} file(s), such as {self.files[0]}"
+            f"in {self.file_count} file(s), such as {self.example}"
         )
 
 
 @dataclass(frozen=True)
 class TripFiles:
-    """The rows of a set of trip files, the files, and what had to be adapted."""
+    """The rows of a set of trip files, the number of files, and what had to be adapted."""
 
     trips: DataFrame
-    files: list[str]
+    file_count: int
     changes: list[ColumnChange]
 
 
+@dataclass(frozen=True)
+class _Generation:
+    """Files with the same columns and types: how many, one of them, and where to read them all."""
+
+    count: int
+    example: str
+    locations: list[str]
+
+
 def load_trip_files(
-    spark: SparkSession, location: str, needed: Collection[str] = NEEDED_COLUMNS
+    spark: SparkSession, location: str | list[str], needed: Collection[str] = NEEDED_COLUMNS
 ) -> TripFiles:
-    """Load the `*.parquet` files of a folder, glob or single path; other files are ignored.
+    """Load the `*.parquet` files of a folder, glob or single path, or a list of exact paths.
 
     Raises `TripSchemaError` if a `needed` column is missing or unusable in any file; other such
     columns are null. Files without `source_file` get their own name. Timestamps stored as instants
     become wall-clock times of the session's time zone; wall-clock times never shift.
     """
-
-    def scan(schema: T.StructType, paths: list[str]) -> DataFrame:
-        return spark.read.schema(schema).parquet(*paths, pathGlobFilter="*.parquet")
-
-    files = sorted(map(unquote, scan(schemas.TRIPS, [location]).inputFiles()))
-    if not files:
+    locations = [location] if isinstance(location, str) else list(map(storage.literal, location))
+    generations = _generations(spark, locations)
+    if not generations:
         raise FileNotFoundError(f"no *.parquet files at {location}")
 
     parts, changes = [], []
-    for schema, group in _group_by_schema(spark, files).items():
-        columns, departures = _conform(schema, tuple(group))
-        for change in departures:
+    for files in generations:
+        schema = spark.read.parquet(storage.literal(files.example)).schema
+        columns, departures = _conform(schema)
+        for departure in departures:
+            change = ColumnChange(*departure, files.count, files.example)
             if change.column in needed and change.change in ("missing", "unusable"):
                 raise TripSchemaError(str(change))
             log.log(logging.WARNING if change.change == "unusable" else logging.INFO, "%s", change)
-        paths = [location] if len(group) == len(files) else list(map(storage.literal, group))
-        parts.append(scan(schema, paths).select(*columns).toDF(*schemas.TRIPS.names))
-        changes += departures
-    return TripFiles(reduce(DataFrame.unionByName, parts), files, changes)
+            changes.append(change)
+        rows = _scan(spark, schema, files.locations)
+        parts.append(rows.select(*columns).toDF(*schemas.TRIPS.names))
+    count = sum(files.count for files in generations)
+    return TripFiles(reduce(DataFrame.unionByName, parts), count, changes)
 
 
 def read_trips(
-    spark: SparkSession, location: str, needed: Collection[str] = NEEDED_COLUMNS
+    spark: SparkSession, location: str | list[str], needed: Collection[str] = NEEDED_COLUMNS
 ) -> DataFrame:
     """Just the rows of `load_trip_files`."""
     return load_trip_files(spark, location, needed).trips
 
 
-def _group_by_schema(spark: SparkSession, files: list[str]) -> dict[T.StructType, list[str]]:
-    """Sort files by their footers, then let Spark infer the schema of one file of each kind."""
-    if len(files) < PARALLEL_FOOTERS_FROM:
-        layouts = [(path, column_layout(path)) for path in files]
-    else:
-        paths = literal_rows(spark, zip(files), "path string")
-        footers = paths.mapInArrow(column_layouts, "path string, layout string")
-        layouts = footers.select("path", F.sha2("layout", 256)).collect()
-    by_layout, by_schema = defaultdict(list), defaultdict(list)
-    for path, layout in layouts:
-        by_layout[layout].append(path)
-    for group in by_layout.values():
-        by_schema[spark.read.parquet(storage.literal(group[0])).schema] += group
-    return by_schema
-
-
-def _conform(
-    schema: T.StructType, files: tuple[str, ...]
-) -> tuple[list[Column | str], list[ColumnChange]]:
+def _scan(spark: SparkSession, schema: T.StructType, locations: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*locations, pathGlobFilter="*.parquet")
+
+
+def _generations(spark: SparkSession, locations: list[str]) -> list[_Generation]:
+    """Sort the files by their footers, in a number of jobs that does not depend on theirs.
+
+    Tasks read the footers and Spark groups them. Paths are fetched only if there are several
+    generations, as each must then be named to the reader. A handful of files is quicker to examine
+    through the session's Hadoop file system, which also takes any that Python cannot open.
+    """
+    paths = storage.scanned_files(_scan(spark, schemas.TRIPS, locations), PARALLEL_FOOTERS_FROM)
+    groups = []
+    if len(paths) >= PARALLEL_FOOTERS_FROM:
+        footers = _footers(spark, locations, paths[0])
+        if footers.measures["alike"]:
+            return [_Generation(footers.count, paths[0], locations)]
+        by_layout = dict(footers.rows.groupBy("layout").agg(F.collect_list("path")).collect())
+        paths, groups = by_layout.pop(None, []), list(by_layout.values())
+    by_columns = defaultdict(list)
+    for path, columns in zip(paths, storage.parquet_columns(spark, paths), strict=True):
+        by_columns[columns].append(path)
+    return [
+        _Generation(len(group), min(group), list(map(storage.literal, sorted(group))))
+        for group in [*groups, *by_columns.values()]
+    ]
+
+
+def _footers(spark: SparkSession, locations: list[str], example: str) -> Stored:
+    """The `layout` of every file. Tasks know no mount table, so they get the paths behind it."""
+    real = storage.resolved(spark, example)
+    shared = len(commonprefix([example[::-1], real[::-1]]))
+    real_path = rebased(F.col("file_path"), example[:-shared], real[:-shared]).alias("real_path")
+    files = files_at(spark, locations, pathGlobFilter="*.parquet")
+    footers = files.select(F.col("file_path").alias("path"), real_path).mapInArrow(
+        column_layouts, "path string, real_path string, layout string"
+    )
+    alike = (F.min("layout") == F.max("layout")) & (F.count("layout") == F.count("*"))
+    return store(footers.drop("real_path"), alike=alike)
+
+
+def _conform(schema: T.StructType) -> tuple[list[Column | str], list[tuple[str, str, str | None]]]:
     """The expressions that bring files of this schema to the trip schema, and what they change."""
     stored_fields = {field.name.lower(): field for field in schema}
     columns, changes = [], []
@@ -132,19 +166,19 @@ def _conform(
             continue
         if stored is None:
             columns.append(F.lit(None).cast(wanted.dataType))
-            changes.append(ColumnChange(wanted.name, "missing", None, files))
+            changes.append((wanted.name, "missing", None))
             continue
         if stored.name != wanted.name:
-            changes.append(ColumnChange(wanted.name, "respelled", stored.name, files))
+            changes.append((wanted.name, "respelled", stored.name))
         stored_type = stored.dataType.simpleString()
         if stored.dataType == wanted.dataType:
             columns.append(stored.name)
         elif _is_convertible(stored.dataType, wanted.dataType):
             columns.append(_convert(stored, wanted))
-            changes.append(ColumnChange(wanted.name, "converted", stored_type, files))
+            changes.append((wanted.name, "converted", stored_type))
         else:
             columns.append(F.lit(None).cast(wanted.dataType))
-            changes.append(ColumnChange(wanted.name, "unusable", stored_type, files))
+            changes.append((wanted.name, "unusable", stored_type))
     return columns, changes
 
 
