@@ -4,12 +4,22 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from tests.builders import NAN, parquet_files, trip, trips_frame, write_file, zones_frame
+from tests.builders import (
+    NAN,
+    ZONES,
+    parquet_files,
+    trip,
+    trips_frame,
+    write_file,
+    write_tables,
+    zones_frame,
+)
 from tests.comparison import assert_rows
 from tripmill.jobs import daily, experiments
 from tripmill.operators import performance, profiling, quality, skew
 from tripmill.operators.cleaning import clean_trips, rejected_trips
 from tripmill.operators.columns import column_profile
+from tripmill.plans.joins import BroadcastTooLarge
 from tripmill.sources.run_log import read_run_log
 from tripmill.sources.trip_files import read_trips
 
@@ -142,7 +152,6 @@ def test_date_location_revenue_is_uncleaned(spark):
     assert_rows(run.result, expected)
 
 
-@pytest.mark.parametrize("per_trip", [False, True])
 @pytest.mark.parametrize(
     ("variant", "join_type"),
     [
@@ -151,10 +160,10 @@ def test_date_location_revenue_is_uncleaned(spark):
         ("broadcast", "BroadcastHashJoin"),
     ],
 )
-def test_join_variants_agree_and_report_their_join(spark, variant, join_type, per_trip):
+def test_join_variants_agree_and_report_their_join(spark, variant, join_type):
     settings = dict(spark.conf.getAll)
     inputs = trips_frame(spark, TRIPS), zones_frame(spark)
-    run = experiments.join_experiment(*inputs, variant, per_trip)
+    run = experiments.join_experiment(*inputs, variant)
     assert_rows(run.result, BOROUGHS)
     assert run.facts["join_type"] == join_type
     assert run.elapsed_sec > 0
@@ -168,11 +177,17 @@ def test_no_treatment_of_skew_changes_the_revenue(spark, treatment):
     assert run.facts["join_type"].startswith("SortMergeJoin")
 
 
-def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, monkeypatch):
+def test_an_oversized_lookup_fails_the_experiment_and_is_logged_by_the_job(
+    spark, monkeypatch, tmp_path
+):
     monkeypatch.setattr("tripmill.plans.joins.BROADCAST_LIMIT_BYTES", 100)
-    run = experiments.join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), "broadcast")
-    assert run.facts["join_type"] == "SortMergeJoin"
-    assert_rows(run.result, BOROUGHS)
+    with pytest.raises(BroadcastTooLarge):
+        experiments.join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), "broadcast")
+
+    folder = write_tables(tmp_path, trips=TRIPS, zones=ZONES)
+    paths = (f"{folder}/{name}" for name in ("trips.parquet", "zones.parquet", "daily"))
+    run = daily.publish_daily(spark, *paths, "optimized")
+    assert "SortMergeJoin" in run.plan and "too large to broadcast" in run.notes
 
 
 def test_unknown_variants_are_refused(spark, inputs, tmp_path):

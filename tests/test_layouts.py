@@ -57,7 +57,7 @@ def test_a_layout_replaces_earlier_content_and_reports_its_files(spark, awkward_
 
     assert_rows(spark.read.parquet(str(output)), trips.select(*schemas.LAYOUT_TRIPS.names))
     sizes = [(output / name).stat().st_size for name in parquet_files(output)]
-    assert list(run.facts.values()) == [sum(sizes), min(sizes), max(sizes)]
+    assert list(run.facts.values()) == [len(sizes), sum(sizes), min(sizes), max(sizes)]
     logged = read_run_log(spark, str(log)).select("experiment", "variant", "output_files")
     assert_rows(logged, [("small_files", "small", 7), ("small_files", "compact", 2)])
 

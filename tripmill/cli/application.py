@@ -23,8 +23,8 @@ _DESCRIPTION = (
     "Publish zone performance from taxi trips, and measure how such Spark jobs behave. "
     "Cluster, memory and time zone come from spark-submit or spark-defaults.conf."
 )
-_READ_OPTIONS = ("trips", "updates", "zones", "release", "landing", "logs")
-_WRITTEN_OPTIONS = ("output", "quarantine", "table", "store")
+_READ_OPTIONS = ("trips", "updates", "zones", "release", "landing", "logs", "inputs")
+_WRITTEN_OPTIONS = ("output", "quarantine", "table", "store", "records")
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:

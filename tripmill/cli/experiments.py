@@ -1,6 +1,6 @@
 """Commands that time one cost each, and the benchmark that repeats them."""
 
-from tripmill.cli.commands import OPTIONAL_RUN_LOG, TRIPS, ZONES, Commands, option, positive
+from tripmill.cli.commands import OPTIONAL_RUN_LOG, OUTPUT, TRIPS, ZONES, Commands, option, positive
 from tripmill.functions.trips import PICKUP_ID
 from tripmill.jobs import benchmark, experiments
 from tripmill.operators import skew
@@ -12,6 +12,8 @@ from tripmill.sources.zone_files import read_zones
 
 commands = Commands()
 
+_RECORDS = option("--records", "folder to which the record and input files of each run are added")
+
 
 @commands.add("smoke")
 def _smoke(spark, args):
@@ -31,22 +33,25 @@ def _shuffle(spark, args):
     TRIPS,
     ZONES,
     option("--variant", "join strategy", choices=JOIN_STRATEGIES, default="auto"),
-    option(
-        "--per-trip",
-        "join the trips themselves, not their totals per id",
-        action="store_const",
-        dest="experiment",
-        const="trip_join",
-        default="join",
-    ),
     OPTIONAL_RUN_LOG,
-    app_name="{experiment}-{variant}",
+    app_name="join-{variant}",
 )
 def _join(spark, args):
     """Time revenue per borough under one join strategy."""
     inputs = read_trips(spark, args.trips), read_zones(spark, args.zones)
-    run = experiments.join_experiment(*inputs, args.variant, args.experiment == "trip_join")
-    yield run.append_to(args.run_log)
+    yield experiments.join_experiment(*inputs, args.variant).append_to(args.run_log)
+
+
+@commands.add("measure-joins", TRIPS, ZONES)
+def _measure_joins(spark, args):
+    """Run all three join strategies, with the join that ran and what it shuffled."""
+    yield benchmark.measure_joins(spark, args.trips, args.zones)
+
+
+@commands.add("record", TRIPS, ZONES, OUTPUT, _RECORDS)
+def _record(spark, args):
+    """Publish the daily table in both forms, and store the full record of each run."""
+    yield benchmark.record_daily_runs(spark, args.trips, args.zones, args.output, args.records)
 
 
 @commands.add("skew", TRIPS, OPTIONAL_RUN_LOG, app_name="skew-pickup")
@@ -89,6 +94,7 @@ def _resize(spark, args):
     "benchmark",
     TRIPS,
     ZONES,
+    _RECORDS,
     option("--runs", "runs per variant", type=positive, default=QUOTABLE_RUNS),
     option(
         "--suites",
@@ -101,5 +107,5 @@ def _resize(spark, args):
 )
 def _benchmark(spark, args):
     """Run every variant repeatedly, with shuffle, spill and join type per run."""
-    inputs = args.trips, args.zones
-    yield benchmark.run_benchmark(spark, *inputs, args.runs, args.run_log, args.suites)
+    paths = args.trips, args.zones, args.records
+    yield benchmark.run_benchmark(spark, *paths, args.runs, args.run_log, args.suites)

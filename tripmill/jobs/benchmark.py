@@ -1,81 +1,104 @@
 """Running every variant repeatedly, with the causes of its time taken from event logs."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.numbers import sum_or_zero
 from tripmill.jobs import daily, experiments, layouts
+from tripmill.jobs.measurement import append_records, measure_runs
 from tripmill.jobs.timing import TimedRun
-from tripmill.operators.application_reports import application_metrics
-from tripmill.operators.query_plans import join_changes
-from tripmill.operators.run_statistics import QUOTABLE_RUNS
+from tripmill.operators.run_statistics import QUOTABLE_RUNS, VARIANT_KEY
 from tripmill.operators.skew import RESIZE_METHODS
 from tripmill.operators.zones import JOIN_STRATEGIES
+from tripmill.plans.lineage import materialize
 from tripmill.sources import storage
-from tripmill.sources.event_capture import captured_events
-from tripmill.sources.event_logs import read_event_log_folder
-from tripmill.sources.tables import literal_rows
+from tripmill.sources.listing import files_at
 from tripmill.sources.trip_files import read_trips
 from tripmill.sources.zone_files import read_zones
 
 STANDARD_SUITES = ("main_pipeline", "shuffle", "join", "skew", "file_layout", "partition_count")
-# These shuffle every trip by its pickup id to show what that costs, so they run only on request.
-OPTIONAL_SUITES = ("trip_join", "skew_join")
-
-_RUNS = (
-    "app_id string, experiment string, variant string, run_no int, cold boolean, "
-    "elapsed_sec double, output_files int, notes string"
-)
-_CAUSES = (
-    "tasks",
-    "max_task_ms",
-    "input_bytes",
-    "shuffle_read_bytes",
-    "shuffle_write_bytes",
-    "disk_spill_bytes",
-)
+# One of its variants leaves a hot pickup id to a single task, so this suite runs only on request.
+OPTIONAL_SUITES = ("skew_join",)
 
 
 def run_benchmark(
     spark: SparkSession,
     trips: str,
     zones: str,
+    records: str,
     runs: int = QUOTABLE_RUNS,
     run_log: str | None = None,
     suites: Sequence[str] = STANDARD_SUITES,
 ) -> DataFrame:
     """Run each variant of the chosen `suites` on the same input, `runs` times.
 
-    Variants take turns, so that warming caches or a busier cluster favour none of them. Returns a
-    row per run with its time, files, tasks, shuffle, spill, executed joins and exchanges; each
-    variant's first run is marked `cold`. The figures cover everything the session does during a
-    run, the job's own size checks included, so keep the session otherwise idle.
+    Variants take turns, so that warming caches or a busier cluster favour none of them. The whole
+    record of every run, as `measure_runs` takes it, is appended under `records` and returned. Each
+    variant's first run is marked `cold`.
     """
     if runs < QUOTABLE_RUNS:
         raise ValueError(f"a benchmark needs at least {QUOTABLE_RUNS} runs of each variant")
     if unknown := set(suites) - {*STANDARD_SUITES, *OPTIONAL_SUITES}:
         raise ValueError(f"unknown suites: {sorted(unknown)}")
     by_suite = _jobs_by_suite(spark, trips, zones)
-    jobs = [job for suite in suites for job in by_suite[suite]]
-    logs, timings = storage.scratch_folder(spark, "events"), []
-    for run_no in range(1, runs + 1):
-        for job in jobs:
-            log_name = f"run-{len(timings)}"
-            with captured_events(spark, logs, log_name):
-                run = job().append_to(run_log)
-            which = (log_name, run.experiment, run.variant, run_no, run_no == 1)
-            timings.append((*which, run.elapsed_sec, run.output_files, run.notes))
-
-    lines = read_event_log_folder(spark, logs)
-    return (
-        literal_rows(spark, timings, _RUNS)
-        .join(application_metrics(lines).select("app_id", *_CAUSES), "app_id", "left")
-        .join(_executed_plans(lines), "app_id", "left")
-        .fillna(0, ["exchanges"])
-        .drop("app_id")
+    jobs = [partial(_logged, job, run_log) for suite in suites for job in by_suite[suite]]
+    _, measured = measure_runs(read_trips(spark, trips), jobs * runs)
+    run_no = F.row_number().over(Window.partitionBy(*VARIANT_KEY).orderBy("run_ts_utc"))
+    numbered = measured.withColumns({"run_no": run_no, "cold": run_no == 1})
+    return append_records(numbered, _input_files(spark, trips, zones), records)
+
+
+def record_daily_runs(
+    spark: SparkSession, trips: str, zones: str, output: str, records: str
+) -> DataFrame:
+    """Publish both variants of the daily table under `output`, and append each run to `records`.
+
+    Beside what `measure_runs` takes, a record counts the trips read and the rows and trips written.
+    """
+    storage.require_apart(spark, output, records)
+    scan, publish = read_trips(spark, trips), partial(daily.publish_daily, spark, trips, zones)
+    jobs = [partial(publish, f"{output}/{variant}", variant) for variant in daily.VARIANTS]
+    runs, measured = measure_runs(scan, jobs)
+    counts = _per_variant(
+        runs,
+        F.lit(scan.count()).cast("bigint").alias("input_rows"),
+        F.count("*").alias("output_rows"),
+        sum_or_zero("trip_count").alias("output_trips"),
     )
+    inputs = _input_files(spark, trips, zones)
+    return append_records(measured.join(counts, "variant"), inputs, records)
+
+
+def measure_joins(spark: SparkSession, trips: str, zones: str) -> DataFrame:
+    """Run the join experiment once per variant: each run's record, its join and its totals."""
+    inputs = read_trips(spark, trips), read_zones(spark, zones)
+    jobs = [partial(experiments.join_experiment, *inputs, variant) for variant in JOIN_STRATEGIES]
+    runs, measured = measure_runs(inputs[0], jobs)
+    totals = _per_variant(
+        runs,
+        sum_or_zero("trip_count").alias("joined_rows"),
+        F.count("*").alias("boroughs"),
+        F.sum("total_revenue").alias("revenue"),
+    )
+    by_broadcast = F.col("join_type").startswith("Broadcast")
+    executed = F.when(by_broadcast, "broadcast").when(~by_broadcast, "shuffle")
+    return measured.withColumn("executed_join", executed).join(totals, "variant")
+
+
+def _logged(job: Callable[[], TimedRun], run_log: str | None) -> TimedRun:
+    return job().append_to(run_log)
+
+
+def _per_variant(runs: Sequence[TimedRun], *totals: Column) -> DataFrame:
+    rows = [run.result.agg(F.lit(run.variant).alias("variant"), *totals) for run in runs]
+    return materialize(reduce(DataFrame.union, rows))
+
+
+def _input_files(spark: SparkSession, trips: str, zones: str) -> DataFrame:
+    return files_at(spark, [trips], pathGlobFilter="*.parquet").union(files_at(spark, [zones]))
 
 
 def _jobs_by_suite(
@@ -92,7 +115,6 @@ def _jobs_by_suite(
         "main_pipeline": [partial(publish, f"{outputs}/{name}", name) for name in daily.VARIANTS],
         "shuffle": [partial(experiments.shuffle_experiment, rows)],
         "join": [partial(join, strategy) for strategy in JOIN_STRATEGIES],
-        "trip_join": [partial(join, strategy, per_trip=True) for strategy in JOIN_STRATEGIES],
         "skew": [partial(experiments.skew_experiment, rows)],
         "skew_join": [partial(skew_join, treatment) for treatment in experiments.SKEW_TREATMENTS],
         "file_layout": [
@@ -102,18 +124,3 @@ def _jobs_by_suite(
         ],
         "partition_count": [partial(resize, method) for method in RESIZE_METHODS],
     }
-
-
-def _executed_plans(lines: DataFrame) -> DataFrame:
-    """Per log: the kinds of join that ran, and the number of shuffle and broadcast exchanges."""
-    name = F.col("node_name")
-    joins = F.sort_array(F.collect_set(F.when(name.endswith("Join"), name)))
-    return (
-        join_changes(lines)
-        .where(F.col("final_count") > 0)
-        .groupBy("app_id")
-        .agg(
-            F.nullif(F.concat_ws(", ", joins), F.lit("")).alias("join_type"),
-            F.sum(F.when(name.endswith("Exchange"), F.col("final_count"))).alias("exchanges"),
-        )
-    )

@@ -9,16 +9,14 @@ from tripmill.operators.performance import (
     monthly_zone_totals,
 )
 from tripmill.operators.quality import daily_table_diff
+from tripmill.plans.joins import BroadcastTooLarge
 from tripmill.sources import schemas, storage
 from tripmill.sources.tables import read_stored
 from tripmill.sources.trip_files import read_trips
 from tripmill.sources.zone_files import read_zones
 
 EXPERIMENT = "main_pipeline"
-VARIANTS = {
-    "baseline": "The optimizer picks the join; one unpartitioned table.",
-    "optimized": "Lookup broadcast after a size check; one file per month folder.",
-}
+VARIANTS = ("baseline", "optimized")
 
 
 def publish_daily(
@@ -29,17 +27,24 @@ def publish_daily(
     variant: str = "baseline",
     run_log: str | None = None,
 ) -> TimedRun:
-    """Replace `output` with the daily table of the trip files and the CSV or Parquet lookup."""
+    """Replace `output` with the daily table of the trip files and the CSV or Parquet lookup.
+
+    The run's notes say how the lookup was joined.
+    """
     if variant not in VARIANTS:
-        raise ValueError(f"variant must be one of {tuple(VARIANTS)}, not {variant!r}")
+        raise ValueError(f"variant must be one of {VARIANTS}, not {variant!r}")
     storage.require_apart(spark, output, *filter(None, [trips, zones, run_log]))
     inputs = read_trips(spark, trips), read_zones(spark, zones)
     if variant == "baseline":
         daily, folders = daily_zone_performance(*inputs), []
+        notes = "The optimizer picks the join; one unpartitioned table."
     else:
-        daily, folders = daily_by_month(*inputs, strategy="broadcast"), ["trip_month"]
-    run = time_write(EXPERIMENT, variant, daily, output, *folders, notes=VARIANTS[variant])
-    return run.append_to(run_log)
+        try:
+            daily, join = daily_by_month(*inputs, "broadcast"), "broadcast after a size check"
+        except BroadcastTooLarge:
+            daily, join = daily_by_month(*inputs, "shuffle"), "too large to broadcast: merge join"
+        folders, notes = ["trip_month"], f"Lookup {join}; one file per month folder."
+    return time_write(EXPERIMENT, variant, daily, output, *folders, notes=notes).append_to(run_log)
 
 
 def read_months(spark: SparkSession, table: str, first_month: str, last_month: str) -> DataFrame:

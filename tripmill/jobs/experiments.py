@@ -14,12 +14,14 @@ from tripmill.plans.inspection import join_types
 
 SKEW_TREATMENTS = ("untreated", "salted", "pre_aggregated")
 
-_FORCED = "Forced strategy, not a baseline."
+_FORCED = "Forced strategy: a controlled experiment, not a baseline."
+_FORCED_JOINS = {"shuffle": "SortMergeJoin", "broadcast": "BroadcastHashJoin"}
 
 
 def smoke_test(spark: SparkSession, rows: int = 5_000_000, buckets: int = 10) -> TimedRun:
     """Prove that a cluster can shuffle, aggregate and checkpoint before giving it real data."""
-    counts = skew.bucket_counts(spark.range(rows), "id", buckets).orderBy("bucket")
+    shuffled = spark.range(rows).repartition(2 * spark.sparkContext.defaultParallelism)
+    counts = skew.bucket_counts(shuffled, "id", buckets).orderBy("bucket")
     run = time_query("smoke", "range", counts)
     expected = {bucket: len(range(bucket, rows, buckets)) for bucket in range(min(rows, buckets))}
     if dict(run.result.collect()) != expected:
@@ -35,20 +37,25 @@ def shuffle_experiment(trips: DataFrame) -> TimedRun:
     return run.with_facts(result_rows=counter.get["rows"])
 
 
-def join_experiment(
-    trips: DataFrame, zones: DataFrame, variant: str = "auto", per_trip: bool = False
-) -> TimedRun:
+def join_experiment(trips: DataFrame, zones: DataFrame, variant: str = "auto") -> TimedRun:
     """Time raw revenue per borough under one join strategy, and report the join that ran.
 
-    The lookup meets the trips' totals per id, as in the production jobs. `per_trip` joins the
-    trips themselves, to measure what a strategy costs where nothing can be totalled first.
+    Unlike in the production jobs, every trip itself meets the lookup. "shuffle" redistributes both,
+    with hot and null pickup ids split over several tasks. A forced variant that cannot run as named
+    raises an error, so no run bears the name of a join that it did not use.
     """
-    if per_trip:
-        revenue = _revenue(attach_zones(trips, zones, strategy=variant), "borough")
-    else:
-        revenue = performance.raw_zone_revenue(trips, zones, ["borough"], variant)
-    notes = "" if variant == "auto" else _FORCED
-    return _time_join("trip_join" if per_trip else "join", variant, revenue, notes)
+    trips = trips.select(PICKUP_ID, "total_amount")
+
+    def revenue() -> DataFrame:
+        if variant == "shuffle":
+            return _revenue(name_pickups(trips, zones, salted=True), "borough")
+        return _revenue(attach_zones(trips, zones, strategy=variant), "borough")
+
+    run = _time_join("join", variant, revenue, "" if variant == "auto" else _FORCED)
+    executed = run.facts["join_type"]
+    if executed and executed != _FORCED_JOINS.get(variant, executed):
+        raise RuntimeError(f"variant {variant} ran as a {executed}")
+    return run
 
 
 def skew_experiment(trips: DataFrame) -> TimedRun:
@@ -87,5 +94,6 @@ def _revenue(named_trips: DataFrame, *names: str) -> DataFrame:
 
 
 def _time_join(experiment: str, variant: str, work: Workload, notes: str) -> TimedRun:
+    """The topmost join is the lookup's. Another below it would only mark the hot ids."""
     run = time_query(experiment, variant, work, notes)
-    return run.with_facts(join_type=", ".join(dict.fromkeys(join_types(run.plan))) or None)
+    return run.with_facts(join_type=next(iter(join_types(run.plan)), None))

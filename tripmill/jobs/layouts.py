@@ -10,9 +10,9 @@ from tripmill.operators.cleaning import clean_trips, rows_and_revenue
 from tripmill.operators.skew import resize
 from tripmill.plans.inspection import input_partitions
 from tripmill.plans.ordering import top_rows
-from tripmill.plans.sharding import shard, shards_by_rows
+from tripmill.plans.sharding import shard
 from tripmill.sources import schemas
-from tripmill.sources.listing import data_files
+from tripmill.sources.listing import file_sizes
 from tripmill.sources.tables import overwrite_table, read_stored
 
 # Per layout: how it reaches its number of files, and that number by default.
@@ -29,23 +29,27 @@ def write_layout(
     run_log: str | None = None,
 ) -> TimedRun:
     """Replace `output` with five raw columns: "small" in `files` files, "compact" in no more."""
-    method, default_files = _layout(variant)
-    files = default_files if files is None else files
-    rows = resize(trips.select(*schemas.LAYOUT_TRIPS.names), method, files)
-    notes = f"{method} to {files} files" + (", too many on purpose" if variant == "small" else "")
+    rows = arrange(trips, variant, files)
+    method, default_files = LAYOUTS[variant]
+    purpose = ", too many on purpose" if variant == "small" else ""
+    notes = f"{method} to {files or default_files} files{purpose}"
     run = time_write("small_files", variant, rows, output, notes=notes).append_to(run_log)
-    sizes = [file.size_bytes for file in data_files(trips.sparkSession, output).collect()]
-    return run.with_facts(
-        total_bytes=sum(sizes), min_file_bytes=min(sizes), max_file_bytes=max(sizes)
-    )
+    return run.with_facts(**file_sizes(trips.sparkSession, output))
+
+
+def arrange(trips: DataFrame, variant: str, files: int | None = None) -> DataFrame:
+    """The columns of a layout, in one partition for each of its files."""
+    method, default_files = _layout(variant)
+    return resize(trips.select(*schemas.LAYOUT_TRIPS.names), method, files or default_files)
 
 
 def scan_layout(spark: SparkSession, folder: str, variant: str) -> TimedRun:
     """Time totalling a folder from `write_layout`, and report in how many pieces it was read."""
     _layout(variant)
     stored = read_stored(spark, folder, schemas.LAYOUT_TRIPS)
-    pieces = F.lit(input_partitions(stored)).alias("input_partitions")
-    return time_query("read_files", variant, stored.agg(pieces, *rows_and_revenue()))
+    pieces = input_partitions(stored)
+    totals = stored.agg(F.lit(pieces).alias("input_partitions"), *rows_and_revenue())
+    return time_query("read_files", variant, totals).with_facts(input_partitions=pieces)
 
 
 def _layout(variant: str) -> tuple[str, int]:
@@ -94,8 +98,7 @@ def write_by_month(trips: DataFrame, output: str, max_file_rows: int = 1_000_000
     A month gets one task per file that it needs, so large months are written in parallel and
     small ones are not scattered. A task that still overflows starts another file.
     """
-    clean = clean_trips(trips)
-    spread = shard(clean, "trip_month", shards_by_rows(clean, "trip_month", max_file_rows))
+    spread = shard(clean_trips(trips), ["trip_month"], max_file_rows)
     stored = overwrite_table(spread, output, "trip_month", maxRecordsPerFile=max_file_rows)
     return month_folder_summary(stored)
 

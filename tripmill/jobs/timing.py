@@ -31,6 +31,7 @@ class TimedRun:
     output_files: int
     notes: str = ""
     facts: Mapping[str, object] = field(default_factory=dict)
+    output: str | None = None
 
     def summary(self) -> dict[str, object]:
         """What was run, how long it took, and the experiment's own findings."""
@@ -68,9 +69,10 @@ def time_write(
     experiment: str, variant: str, work: Workload, output: str, *partition_by: str, notes: str
 ) -> TimedRun:
     """Time computing rows and replacing the Parquet table at `output` with them."""
-    return _timed(
+    run = _timed(
         experiment, variant, work, lambda rows: overwrite_table(rows, output, *partition_by), notes
     )
+    return replace(run, output=output)
 
 
 def _timed(

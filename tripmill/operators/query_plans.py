@@ -1,4 +1,4 @@
-"""Joins and exchanges in the physical plans that Spark logs for SQL executions."""
+"""Joins and exchanges in the physical plans that Spark logs for SQL executions, and their cost."""
 
 from functools import reduce
 from operator import or_
@@ -7,28 +7,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.plan_trees import joins_and_exchanges
-from tripmill.sources.event_logs import SQL_PLAN_ENDINGS, lines_mentioning, parse_lines
+from tripmill.functions.tasks import SHUFFLE_READ_FIELDS, shuffle_read_bytes
+from tripmill.plans.lineage import materialize
+from tripmill.sources.event_logs import (
+    JOB_START,
+    SQL_PLAN_ENDINGS,
+    TASK_END,
+    lines_mentioning,
+    parse_lines,
+    read_events,
+)
 
+_EXECUTION = ["app_id", "execution_id"]
 
-def join_changes(lines: DataFrame) -> DataFrame:
-    """Per SQL execution, each kind of join or exchange in its first and in its final plan."""
-    execution = ["app_id", "execution_id"]
+
+def _first_and_final_nodes(lines: DataFrame) -> DataFrame:
     is_plan_event = reduce(or_, map(F.col("event").endswith, SQL_PLAN_ENDINGS))
     plans = (
         parse_lines(lines_mentioning(lines, SQL_PLAN_ENDINGS), ["execution_id", "plan"])
         .where(is_plan_event & F.isnotnull("execution_id") & F.isnotnull("plan"))
         .withColumn("nodes", joins_and_exchanges(F.col("line")))
     )
-    ends = plans.groupBy(*execution).agg(
+    return plans.groupBy(*_EXECUTION).agg(
         F.min_by("nodes", "line_no").alias("first"), F.max_by("nodes", "line_no").alias("final")
     )
 
+
+def join_changes(lines: DataFrame) -> DataFrame:
+    """Per SQL execution, each kind of join or exchange in its first and in its final plan."""
+
     def occurrences(nodes: str) -> Column:
         return F.size(F.filter(nodes, lambda name: name == F.col("node_name"))).cast("bigint")
 
+    ends = _first_and_final_nodes(lines)
     return ends.withColumn("node_name", F.explode(F.array_union("first", "final"))).select(
-        *execution,
+        *_EXECUTION,
         "node_name",
         occurrences("first").alias("first_count"),
         occurrences("final").alias("final_count"),
     )
+
+
+def final_joins(lines: DataFrame) -> DataFrame:
+    """Per SQL execution, as the sorted array `joins`: the kinds of join in its final plan."""
+    kinds = F.array_distinct(F.filter("final", lambda name: name.endswith("Join")))
+    return _first_and_final_nodes(lines).select(*_EXECUTION, F.sort_array(kinds).alias("joins"))
+
+
+def join_strategy_cost(lines: DataFrame) -> DataFrame:
+    """Per SQL execution: the joins that it finally ran, and its jobs, tasks, shuffle and spill.
+
+    A stage that several jobs list is paid for by the first. Tasks are totalled per stage before
+    anything is joined.
+    """
+    written, stage = ["shuffle_write_bytes", "disk_spill_bytes"], ["app_id", "stage_id"]
+    fields = ["job_execution", "stage_ids", "stage_id", *SHUFFLE_READ_FIELDS, *written]
+    events = materialize(read_events(lines, [JOB_START, TASK_END], fields))
+    starts = events.where(F.col("event") == JOB_START)
+    owners = (
+        starts.withColumn("stage_id", F.explode("stage_ids"))
+        .groupBy(*stage)
+        .agg(F.min_by("job_execution", "line_no").alias("job_execution"))
+    )
+    costs = ["tasks", "shuffle_read_bytes", *written]
+    stages = (
+        events.where(F.col("event") == TASK_END)
+        .select(*stage, F.lit(1).alias("tasks"), shuffle_read_bytes(), *written)
+        .groupBy(*stage)
+        .agg(*(F.sum(name).alias(name) for name in costs))
+    )
+    jobs = starts.select("app_id", "job_execution", F.lit(1).alias("jobs"))
+    totals = (
+        jobs.unionByName(stages.join(owners, stage), allowMissingColumns=True)
+        .groupBy("app_id", "job_execution")
+        .agg(*(F.sum(name).alias(name) for name in ["jobs", *costs]))
+    )
+    return (
+        final_joins(lines)
+        .withColumn("job_execution", F.col("execution_id").cast("string"))
+        .join(totals, ["app_id", "job_execution"], "left")
+        .select(*_EXECUTION, F.array_join("joins", ",").alias("join_types"), "jobs", *costs)
+        .fillna(0)
+    )

@@ -188,7 +188,6 @@ def partition_totals(trips: DataFrame) -> DataFrame:
     )
 
 
-def bucket_counts(rows: DataFrame, key: str, buckets: int = 10, partitions: int = 16) -> DataFrame:
-    """Rows per remainder of an integer key after a full shuffle: a check that none get lost."""
-    shuffled = rows.select(key).repartition(partitions)
-    return shuffled.groupBy(F.pmod(key, buckets).alias("bucket")).count()
+def bucket_counts(rows: DataFrame, key: str, buckets: int = 10) -> DataFrame:
+    """Rows per remainder of an integer key. Each task shuffles one count per bucket."""
+    return rows.groupBy(F.pmod(key, buckets).alias("bucket")).count()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import PICKUP_ID
-from tripmill.plans.joins import broadcast_if_small, join_lookup, join_salted
+from tripmill.plans.joins import join_lookup, join_salted, require_broadcast
 
 JOIN_STRATEGIES = ("auto", "shuffle", "broadcast")
 _ATTACHED = ("locationid", "borough", "zone")
@@ -23,7 +23,7 @@ def attach_zones(
     An unknown or null id keeps its row with null names; an id listed twice doubles its rows.
     With "auto", Spark broadcasts a lookup below its size threshold and otherwise shuffles,
     splitting hot ids adaptively. "shuffle" forces a sort-merge join. "broadcast" measures the
-    lookup and broadcasts it unless it is too large.
+    lookup, and raises `BroadcastTooLarge` if it cannot be broadcast.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"join strategy must be one of {JOIN_STRATEGIES}, not {strategy!r}")
@@ -31,7 +31,7 @@ def attach_zones(
     if strategy == "shuffle":
         lookup = lookup.hint("merge")
     elif strategy == "broadcast":
-        lookup = broadcast_if_small(lookup)
+        lookup = require_broadcast(lookup)
     return rows.join(lookup, F.col(id_column) == F.col(f"{prefix}locationid"), "left")
 
 

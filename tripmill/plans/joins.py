@@ -8,12 +8,15 @@ from pyspark.sql import types as T
 
 from tripmill.functions.numbers import MEBIBYTE, ceil_div, sum_or_zero
 from tripmill.plans.lineage import materialize, store
-from tripmill.plans.sharding import piece_of_row
 
 BROADCAST_LIMIT_BYTES = 64 * MEBIBYTE
 IN_LIST_LIMIT = 1000
 
 
+class BroadcastTooLarge(ValueError):
+    """A broadcast was demanded of more than every executor can safely hold."""
+
+
 def _size_terms(schema: T.StructType, prefix: str = "") -> Iterator[str]:
     """SQL terms that add up to a row's size in memory: a word per value, plus its content."""
     yield f"{8 * (len(schema) + 1)}L"
@@ -36,9 +39,21 @@ def fits_broadcast(side: DataFrame) -> bool:
     return side.agg(_total_bytes(side)).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Measure a join side, and hint a broadcast if it fits or a sort-merge join if it does not."""
-    return side.hint("broadcast" if fits_broadcast(side) else "merge")
+def require_broadcast(side: DataFrame) -> DataFrame:
+    """Hint a broadcast of a join side. Raises `BroadcastTooLarge` rather than join another way."""
+    if not fits_broadcast(side):
+        raise BroadcastTooLarge(f"the lookup exceeds {BROADCAST_LIMIT_BYTES} bytes")
+    return F.broadcast(side)
+
+
+def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
+    """An evenly spread number from 0 to `pieces` - 1 for each row.
+
+    It depends on the row's content and its input partition, not on row order, so retried tasks
+    agree and identical rows are still spread.
+    """
+    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+    return F.when(pieces > 1, spread).otherwise(0)
 
 
 def join_salted(
@@ -58,7 +73,8 @@ def join_salted(
     key = F.struct(*keys)
     counts = rows.groupBy(*keys).count() if counts is None else counts
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = ceil_div(F.col("count") * partitions, counts.agg(F.sum("count")).scalar())
+    total = counts.agg(F.sum("count")).scalar()
+    needed = ceil_div(F.col("count") * partitions, F.greatest(total, F.lit(1)))
     split = counts.select(key.alias("_key"), needed.alias("_pieces"))
     hot_keys = F.broadcast(materialize(split.where(F.col("_pieces") > 1)))
 

@@ -60,12 +60,15 @@ class Workspace:
         the sum of its steps and not just for the largest.
         """
         settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
+        before = settings.get(_FREE_SHUFFLES, None)
         settings.set(_FREE_SHUFFLES, True)
         try:
             return overwrite_table(rows, f"{self.folder}/{uuid.uuid4().hex}", compression="zstd")
         finally:
-            settings.set(_FREE_SHUFFLES, before)
+            if before is None:
+                settings.unset(_FREE_SHUFFLES)
+            else:
+                settings.set(_FREE_SHUFFLES, before)
 
     def store(self, rows: DataFrame, **measures: Column) -> Stored:
         """`materialize`, with a count and aggregates taken on the way."""

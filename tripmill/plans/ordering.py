@@ -81,6 +81,28 @@ def with_sum_before(
     return joined.select(*rows.columns, before.alias(name), *totals)
 
 
+def with_max_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add `name`: the greatest non-null `value` among the earlier rows of the group.
+
+    Only the first group of a slice began before it, so one row per slice at most is broadcast.
+    """
+    slices, slice_keys = Slices.of(rows, keys, order), [*keys, SLICE]
+    before = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(*before)
+    carried = (
+        slices.rows.groupBy(*slice_keys)
+        .agg(F.max(value).alias("_carried"))
+        .withColumn("_carried", F.max("_carried").over(earlier_slices))
+        .where(F.isnotnull("_carried"))
+    )
+    greatest = F.greatest("_carried", F.max(value).over(earlier_rows))
+    joined = slices.one_task_each(slices.rows).join(F.broadcast(carried), slice_keys, "left")
+    return joined.select(*rows.columns, greatest.alias(name))
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

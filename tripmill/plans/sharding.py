@@ -1,45 +1,30 @@
 """Giving every output folder as many writer tasks, and so files, as its size calls for."""
 
-from collections.abc import Mapping
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.sources.tables import literal_rows
+from tripmill.functions.numbers import ceil_div
+from tripmill.plans.joins import join_lookup, piece_of_row
+from tripmill.plans.lineage import store
+from tripmill.plans.ordering import with_sum_before
 
 
-def piece_of_row(rows: DataFrame, pieces: Column) -> Column:
-    """An evenly spread number from 0 to `pieces` - 1 for each row.
+def shard(rows: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None) -> DataFrame:
+    """Spread each group of rows evenly over partitions of its own. Keys must not be null.
 
-    It depends on the row's content and its input partition, not on row order, so retried tasks
-    agree and identical rows are still spread.
+    A group gets one partition for every `rows_per_shard` rows, or else just one. The partitions are
+    numbered in Spark, so there may be any number of groups.
     """
-    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
-    return F.when(pieces > 1, spread).otherwise(0)
-
-
-def shards_by_rows(rows: DataFrame, column: str, rows_per_shard: int) -> dict[str, int]:
-    """The shards that each value of a partition column needs: one entry per output folder."""
-    counts = rows.groupBy(column).count().collect()
-    return {value: -(-count // rows_per_shard) for value, count in counts}
-
-
-def shard(rows: DataFrame, column: str, shards: Mapping[str, int]) -> DataFrame:
-    """Spread the rows of each value of `column` evenly over its own `shards[value]` partitions.
-
-    Unlisted values share the first partition.
-    """
-    firsts = accumulate(shards.values(), initial=0)
-    plan = literal_rows(
-        rows.sparkSession,
-        zip(shards, firsts, shards.values()),
-        "_value string, _first int, _shards int",
-    )
-    offset = piece_of_row(rows, F.col("_shards"))
+    needed = ceil_div(F.col("count"), rows_per_shard) if rows_per_shard else F.lit(1)
+    groups = rows.groupBy(*keys).count().withColumns({"_shards": needed, "_all": F.lit(0)})
+    numbered = with_sum_before(groups, ["_all"], keys, "_shards", "_first")
+    plan = store(numbered.select(*keys, "_first", "_shards"), total=F.sum("_shards"))
+    number = (F.col("_first") + piece_of_row(rows, F.col("_shards"))).cast("int")
     return (
-        rows.join(F.broadcast(plan), F.col(column).eqNullSafe(F.col("_value")), "left")
-        .select(*rows.columns, (F.col("_first") + offset).cast("int").alias("_shard"))
-        .repartitionById(max(sum(shards.values()), 1), "_shard")
+        join_lookup(rows, plan.rows, keys)
+        .select(*rows.columns, number.alias("_shard"))
+        .repartitionById(plan.measures["total"] or 1, "_shard")
         .drop("_shard")
     )
