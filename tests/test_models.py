@@ -12,7 +12,7 @@ from tests.comparison import assert_rows, sql_rows
 from tripmill.functions.numbers import MEBIBYTE
 from tripmill.models.demand import forecast_demand
 from tripmill.models.fares import expected_fares
-from tripmill.models.flow_rank import flow_rank
+from tripmill.models.flow_rank import ConvergenceError, flow_rank
 from tripmill.models.task_time import task_time_model
 from tripmill.queries import predictions
 from tripmill.queries.sql_parts import CLEAN, EVENTS
@@ -41,17 +41,12 @@ def test_flow_rank_solves_the_linear_system(spark, any_dir):
     assert_rows(predictions.location_flow_rank(spark, any_dir), expected)
 
 
-@pytest.mark.parametrize("block_routes", [6, 3])
-def test_flow_rank_converges_on_cycles_dead_ends_and_islands(spark, block_routes):
+def test_flow_rank_converges_on_cycles_dead_ends_and_islands_or_says_that_it_did_not(spark):
     routes = [(1, 2, 1), (2, 1, 1), (3, 1, 2), (3, 4, 1), (5, 5, 1), (6, 7, 1)]
     rows = [trip(location=start, dolocationid=end) for start, end, n in routes for _ in range(n)]
-    ranks = flow_rank(trips_frame(spark, rows), block_routes=block_routes)
-    assert_rows(ranks, solved_ranks(routes))
-
-
-def test_flow_rank_of_real_flows_does_not_depend_on_the_block_size(spark, tiny_dir):
-    trips = read_table(spark, tiny_dir, "trips")
-    assert_rows(flow_rank(trips, block_routes=300), flow_rank(trips))
+    assert_rows(flow_rank(trips_frame(spark, rows)), solved_ranks(routes))
+    with pytest.raises(ConvergenceError):
+        flow_rank(trips_frame(spark, rows), max_steps=2)
 
 
 def test_task_time_model_is_the_least_squares_fit(spark, any_dir):

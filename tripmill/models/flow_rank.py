@@ -3,52 +3,48 @@
 The trips are reduced to weighted routes in one pass. The ranks are proportional to the scores
 for which each is 1 plus the damped scores that it receives along the routes.
 
-Power iteration would spend a shuffle on each of a hundred steps or more. Instead, locations are
-hashed into blocks of bounded size. Each task solves its block exactly, given what flows in from
-the others, and only those inflows are iterated with joins (block Jacobi). Each step starts from
-the best mix of the last few (Anderson acceleration). One block needs no iteration at all.
+Each step joins the stored routes to the scores and totals what arrives. Plain steps would take a
+hundred shuffles or more, so each starts from the best mix of the last few (Anderson acceleration).
 """
 
-from itertools import count, product
-from math import ceil
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import DROPOFF_ID, PICKUP_ID, is_clean
 from tripmill.operators.skew import key_counts
-from tripmill.plans.lineage import materialize, store
+from tripmill.plans.lineage import Workspace, store, workspace
 
 _MIXED_STEPS = 6
 # Mixing is quick but not certain to converge. Plain steps are, so they take over from here.
 _LAST_MIXING_STEP = 60
 
 
+class ConvergenceError(RuntimeError):
+    """The scores had not settled after the allowed number of steps."""
+
+
 def flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_routes: int = 500_000
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 300
 ) -> DataFrame:
     """Each location's pickups, drop-offs and `score`: where vehicles that follow the flows gather.
 
-    Scores add up to 1. Iteration ends when they move by less than `tolerance` in total.
+    Scores add up to 1. Iteration ends when they move by less than `tolerance` in total, and raises
+    `ConvergenceError` if that takes more than `max_steps`.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     counted = key_counts(trips.where(is_clean()), PICKUP_ID, DROPOFF_ID)
-    routes = store(counted.toDF("source", "locationid", "trips"))
-    blocks = max(ceil(routes.count / block_routes), 1)
-
-    locations = _locations(routes.rows)
-    pickups = locations.select(F.col("locationid").alias("source"), "trips_out")
-    share = (damping * F.col("trips") / F.col("trips_out")).alias("weight")
-    links = routes.rows.join(pickups, "source").select("source", "locationid", share)
-    ones = locations.select("locationid", F.lit(1.0).alias("weight"))
-    if blocks == 1:
-        scores = _solve_blocks(links, ones, blocks)
-    else:
-        scores = _iterate(materialize(links), ones, blocks, tolerance)
-    ranks = store(locations.join(scores, "locationid"), total=F.sum("score"))
+    with workspace(trips.sparkSession) as space:
+        routes = space.materialize(counted.toDF("source", "locationid", "trips"))
+        locations = space.materialize(_locations(routes))
+        pickups = locations.select(F.col("locationid").alias("source"), "trips_out")
+        share = (damping * F.col("trips") / F.col("trips_out")).alias("weight")
+        links = routes.join(pickups, "source").select("source", "locationid", share)
+        scores = _iterate(space.materialize(links), locations, tolerance, max_steps, space)
+        ranks = store(locations.join(scores, "locationid"), total=F.sum("score"))
     return ranks.rows.withColumn("score", F.col("score") / ranks.measures["total"])
 
 
@@ -60,44 +56,46 @@ def _locations(routes: DataFrame) -> DataFrame:
     return totals.agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
 
 
-def _block_of(location: str, blocks: int) -> Column:
-    return F.pmod(F.hash(location), blocks)
-
+def _iterate(
+    links: DataFrame, locations: DataFrame, tolerance: float, max_steps: int, space: Workspace
+) -> DataFrame:
+    """Step until the scores settle. Each location keeps its latest `results` and `moves`.
 
-def _iterate(links: DataFrame, ones: DataFrame, blocks: int, tolerance: float) -> DataFrame:
-    """Step until the scores settle. Each location keeps its latest `results` and `moves`."""
-    is_inside = _block_of("source", blocks) == _block_of("locationid", blocks)
-    score, nothing = F.col("score"), F.array().cast("array<double>")
-    state = ones.toDF("locationid", "guess").withColumns({"results": nothing, "moves": nothing})
-    for step in count(1):
-        kept = min(step, _MIXED_STEPS) if step <= _LAST_MIXING_STEP else 1
-        inflows = _inflows(links.where(~is_inside), state)
-        solved = state.join(_solve_blocks(links.where(is_inside), inflows, blocks), "locationid")
-        history = [
-            F.slice(F.array_prepend(name, latest), 1, kept).alias(name)
-            for name, latest in (("results", score), ("moves", score - F.col("guess")))
-        ]
-        moves = [F.col("moves")[age] for age in range(kept)]
-        stored = store(
-            solved.select("locationid", score, *history),
-            moved=F.sum(F.abs(moves[0])) / F.sum(F.abs(score)),
-            products=F.array(*(F.sum(first * second) for first, second in product(moves, moves))),
-        )
-        if stored.measures["moved"] < tolerance:
+    Every step is stored in the shared checkpoint folder, so a lost executor costs one step at most.
+    """
+    score, ages = F.col("score"), range(_MIXED_STEPS)
+    nothing = F.array_repeat(F.lit(0.0), _MIXED_STEPS)
+    state = locations.withColumns({"guess": F.lit(1.0), "results": nothing, "moves": nothing})
+    history = [
+        F.slice(F.array_prepend(name, latest), 1, _MIXED_STEPS).alias(name)
+        for name, latest in (("results", score), ("moves", score - F.col("guess")))
+    ]
+    moves = [F.col("moves")[age] for age in ages]
+    measures = {
+        "moved": F.sum(F.abs(moves[0])) / F.sum(F.abs(score)),
+        "products": F.array(*(F.sum(first * second) for first, second in product(moves, moves))),
+    }
+    for step in range(1, max_steps + 1):
+        stepped = state.join(_received(links, state), "locationid")
+        stored = space.store(stepped.select("locationid", score, *history), **measures)
+        if not stored.count or stored.measures["moved"] < tolerance:
             return stored.rows.select("locationid", score)
-        weights = _mixing_weights(np.reshape(stored.measures["products"], (kept, kept)))
+        kept = min(step, _MIXED_STEPS) if step <= _LAST_MIXING_STEP else 1
+        products = np.reshape(stored.measures["products"], (_MIXED_STEPS, -1))[:kept, :kept]
+        weights = _mixing_weights(products)
         guess = sum(F.col("results")[age] * weight for age, weight in enumerate(weights))
         state = stored.rows.drop("score").withColumn("guess", guess)
+    raise ConvergenceError(f"the scores still moved after {max_steps} steps")
 
 
-def _inflows(crossing: DataFrame, state: DataFrame) -> DataFrame:
-    """Per location: 1, plus what it receives from the guessed scores in other blocks."""
+def _received(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Per location, as its new `score`: 1, plus what the guessed scores hand to it."""
     return (
-        crossing.join(state.select(F.col("locationid").alias("source"), "guess"), "source")
-        .select("locationid", (F.col("weight") * F.col("guess")).alias("weight"))
+        links.join(state.select(F.col("locationid").alias("source"), "guess"), "source")
+        .select("locationid", (F.col("weight") * F.col("guess")).alias("score"))
         .union(state.select("locationid", F.lit(1.0)))
         .groupBy("locationid")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("score").alias("score"))
     )
 
 
@@ -107,24 +105,3 @@ def _mixing_weights(products: np.ndarray) -> list[float]:
     correlation = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
     weights = scale * np.linalg.solve(correlation, scale)
     return (weights / weights.sum()).tolist()
-
-
-def _solve_blocks(inside: DataFrame, inflows: DataFrame, blocks: int) -> DataFrame:
-    """Per block, solve score = inflow + weighted scores of the sources. Inflows have no source."""
-
-    def solve(block: pa.Table) -> pa.Table:
-        given = block.filter(block["source"].is_null()).sort_by("locationid")
-        ids, inflow = given["locationid"].to_numpy(), given["weight"].to_numpy()
-        links = block.drop_null()
-        source = ids.searchsorted(links["source"].to_numpy())
-        target = ids.searchsorted(links["locationid"].to_numpy())
-        weight = links["weight"].to_numpy()
-        scores, moving = inflow.copy(), inflow
-        while np.abs(moving).sum() > 1e-15 * np.abs(inflow).sum():
-            moving = np.bincount(target, weight * moving[source], minlength=len(ids))
-            scores += moving
-        return pa.table({"locationid": ids, "score": scores})
-
-    equations = inside.unionByName(inflows, allowMissingColumns=True)
-    in_blocks = equations.withColumn("block", _block_of("locationid", blocks)).groupBy("block")
-    return in_blocks.applyInArrow(solve, "locationid bigint, score double")

@@ -2,12 +2,15 @@
 
 Parents have lower ids than their children, so one pass in id order settles a set of stages. To
 keep that pass small however large an application is, its stages are cut, in that order, into
-blocks of bounded size. All blocks are walked in parallel, and only those with a parent in another
-block are walked again when that parent's chain has changed.
+blocks of bounded size. All blocks are walked in parallel. A block is walked, and written, again
+only if a chain that enters it from an earlier block has changed.
 """
 
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import int_div
@@ -15,51 +18,34 @@ from tripmill.plans.joins import join_lookup
 from tripmill.plans.lineage import materialize, store
 from tripmill.plans.ordering import with_sum_before
 from tripmill.sources.event_logs import STAGE_COMPLETED, read_events
+from tripmill.sources.tables import literal_rows
 
-_PATHS = (
-    "app_id string, stage_id bigint, stage_ms bigint, "
-    "path_ms bigint, critical_parent bigint, path_stages int"
-)
-_CHAIN = "struct<parent: bigint, path_ms: bigint, path_stages: int>"
+_CHAIN = "path_ms bigint, critical_parent bigint, path_stages int"
 _BLOCK_KEY = ["app_id", "block"]
-_STAGE = ["app_id", "stage_id"]
+_STAGE = [*_BLOCK_KEY, "stage_id"]
+_STAGE_COLUMNS = "app_id string, block bigint, stage_id bigint"
 
 
 def critical_paths(lines: DataFrame, block_stages: int = 100_000) -> DataFrame:
     """Per stage: its own time over all attempts, and the longest chain that ends with it."""
-    stored = store(_completed_stages(lines))
-    stages = stored.rows
-    large = stages.groupBy("app_id").count().where(F.col("count") > block_stages)
-    if stored.count <= block_stages or large.isEmpty():
-        return _first_walk(stages.withColumn("block", F.lit(0)))
-
-    ones = stages.withColumn("one", F.lit(1))
+    ones = _completed_stages(lines).withColumn("one", F.lit(1))
     numbered = with_sum_before(ones, ["app_id"], ["stage_id"], "one", "number")
-    block = int_div(F.col("number"), block_stages).alias("block")
-    return _walk_until_settled(materialize(numbered.select(*stages.columns, block)))
-
-
-def _first_walk(stages: DataFrame) -> DataFrame:
-    return _walk_blocks(stages.withColumn("outside", F.lit(None).cast(_CHAIN)))
-
-
-def _walk_until_settled(stages: DataFrame) -> DataFrame:
-    """Each pass settles at least the next block of every application."""
-    homes = stages.select("app_id", "stage_id", "block").toDF("app_id", "parent", "parent_block")
-    edges = stages.select(*_BLOCK_KEY, "stage_id", F.explode("parents").alias("parent"))
-    located = join_lookup(edges, homes, ["app_id", "parent"])
-    crossing = materialize(located.where(F.col("parent_block") != F.col("block")))
-    paths = changed = materialize(_first_walk(stages))
-    while True:
-        moved = changed.select("app_id", F.col("stage_id").alias("parent"))
-        stale = materialize(crossing.join(moved, moved.columns).select(*_BLOCK_KEY).distinct())
-        if stale.isEmpty():
-            return paths
-        outside = _longest_outside_chain(crossing.join(stale, _BLOCK_KEY, "left_semi"), paths)
-        again = stages.join(stale, _BLOCK_KEY, "left_semi")
-        walked = _walk_blocks(again.join(outside, _STAGE, "left"))
-        updated = materialize(walked.unionByName(paths.join(again, _STAGE, "left_anti")))
-        paths, changed = updated, updated.subtract(paths)
+    stages = materialize(numbered.withColumn("block", int_div(F.col("number"), block_stages)))
+    crossing = store(
+        stages.withColumn("first", F.min("stage_id").over(Window.partitionBy(*_BLOCK_KEY)))
+        .select(*_STAGE, "first", F.explode("parents").alias("critical_parent"))
+        .where(F.col("critical_parent") < F.col("first"))
+    )
+    entering = literal_rows(lines.sparkSession, [], f"{_STAGE_COLUMNS}, {_CHAIN}")
+    paths = _walk_blocks(stages, entering)
+    while crossing.count:
+        before, entering = entering, materialize(_entering_chains(crossing.rows, paths))
+        stale = store(entering.subtract(before).select(*_BLOCK_KEY).distinct())
+        if not stale.count:
+            break
+        again = _walk_blocks(stages.join(stale.rows, _BLOCK_KEY, "left_semi"), entering)
+        paths = paths.join(stale.rows, _BLOCK_KEY, "left_anti").unionByName(again)
+    return paths.drop("block")
 
 
 def _completed_stages(lines: DataFrame) -> DataFrame:
@@ -78,40 +64,40 @@ def _completed_stages(lines: DataFrame) -> DataFrame:
     )
 
 
-def _longest_outside_chain(crossing: DataFrame, paths: DataFrame) -> DataFrame:
-    """Per stage, as `outside`: the best chain so far among its parents in other blocks."""
-    chains = paths.select("app_id", F.col("stage_id").alias("parent"), "path_ms", "path_stages")
-    longest = F.min_by(
-        F.struct("parent", "path_ms", "path_stages"), F.struct(-F.col("path_ms"), "parent")
+def _entering_chains(crossing: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per stage, the best chain so far among its parents in earlier blocks."""
+    chains = paths.select(
+        "app_id", F.col("stage_id").alias("critical_parent"), "path_ms", "path_stages"
     )
-    joined = crossing.join(chains, ["app_id", "parent"])
-    return joined.groupBy("app_id", "stage_id").agg(longest.alias("outside"))
-
-
-def _walk_blocks(stages: DataFrame) -> DataFrame:
-    def walk(batches):
-        current_block, chains = None, {}
-        for batch in batches:
-            ends = []
-            for stage in batch.to_pylist():
-                if (stage["app_id"], stage["block"]) != current_block:
-                    current_block, chains = (stage["app_id"], stage["block"]), {}
-                behind = [chains[parent] for parent in stage["parents"] if parent in chains]
-                if stage["outside"]:
-                    behind.append(tuple(stage["outside"].values()))
-                parent, path_ms, length = min(
-                    behind, key=lambda chain: (-chain[1], chain[0]), default=(None, 0, 0)
-                )
-                path_ms += stage["stage_ms"]
-                chains[stage["stage_id"]] = (stage["stage_id"], path_ms, length + 1)
-                ends.append((path_ms, parent, length + 1))
-            added = pa.struct(
-                {"path_ms": pa.int64(), "critical_parent": pa.int64(), "path_stages": pa.int32()}
-            )
-            result = batch.select(["app_id", "stage_id", "stage_ms"])
-            for field, values in zip(added, pa.array(ends, added).flatten()):
-                result = result.append_column(field, values)
-            yield result
-
-    ordered = stages.repartition(*_BLOCK_KEY).sortWithinPartitions("app_id", "stage_id")
-    return ordered.mapInArrow(walk, _PATHS)
+    chain = F.struct("path_ms", "critical_parent", "path_stages")
+    longest = F.min_by(chain, F.struct(-F.col("path_ms"), "critical_parent")).alias("chain")
+    known = join_lookup(crossing, chains, ["app_id", "critical_parent"]).dropna(subset=["path_ms"])
+    return known.groupBy(*_STAGE).agg(longest).select(*_STAGE, "chain.*")
+
+
+def _walk_blocks(stages: DataFrame, entering: DataFrame) -> DataFrame:
+    def walk(block: pa.Table) -> pa.Table:
+        block = block.sort_by("stage_id")
+        ids, own_ms = block["stage_id"].to_numpy(), block["stage_ms"].to_numpy()
+        names = ["path_ms", "critical_parent", "path_stages"]
+        path_ms, critical, length = (block[name].fill_null(0).to_numpy().copy() for name in names)
+
+        listed = block["parents"].combine_chunks()
+        parents = listed.flatten().to_numpy()
+        is_inside = np.isin(parents, ids)
+        places = np.searchsorted(ids, parents[is_inside])
+        children = listed.value_parent_indices().to_numpy()[is_inside]
+        for at, (first, end) in enumerate(pairwise(np.searchsorted(children, range(len(ids) + 1)))):
+            for parent in places[first:end]:
+                if not length[at] or (-path_ms[parent], ids[parent]) < (-path_ms[at], critical[at]):
+                    path_ms[at], length[at] = path_ms[parent], length[parent]
+                    critical[at] = ids[parent]
+            path_ms[at] += own_ms[at]
+            length[at] += 1
+
+        kept = block.select([*_STAGE, "stage_ms"])
+        chains = [path_ms, pa.array(critical, mask=length == 1), length]
+        return pa.table([*kept.columns, *chains], [*kept.column_names, *names])
+
+    blocks = stages.join(entering, _STAGE, "left").groupBy(*_BLOCK_KEY)
+    return materialize(blocks.applyInArrow(walk, f"{_STAGE_COLUMNS}, stage_ms bigint, {_CHAIN}"))
