@@ -17,10 +17,12 @@ class Stop(Exception):
 def stop_while_overwriting(module: str) -> AbstractContextManager:
     """Stop a module's partition overwrite with one partition emptied and another replaced."""
 
-    def overwrite(rows: DataFrame, path: str, partition_by: str) -> None:
-        first, *others = sorted(row[0] for row in rows.select(partition_by).distinct().collect())
-        overwrite_partitions(rows.where(rows[partition_by].isin(others[:1])), path, partition_by)
-        overwrite_table(rows.limit(0), f"{path}/{partition_by}={first}", partition_by)
+    def overwrite(rows: DataFrame, path: str, *partition_by: str) -> None:
+        first, *others = sorted(rows.select(*partition_by).distinct().collect())
+        second = rows[partition_by[0]].isin([values[0] for values in others[:1]])
+        overwrite_partitions(rows.where(second), path, *partition_by)
+        folder = "/".join(f"{name}={value}" for name, value in first.asDict().items())
+        overwrite_table(rows.limit(0), f"{path}/{folder}", *partition_by)
         raise Stop
 
     return patch(f"{module}.overwrite_partitions", overwrite)
@@ -37,6 +39,18 @@ def stop_before_marker(marker: str) -> AbstractContextManager:
     return patch("tripmill.sources.storage.write_text", write)
 
 
+def stop_after_moves(moves_done: int) -> AbstractContextManager:
+    """Stop once so many files or folders have been moved."""
+    moves = count()
+
+    def move_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if next(moves) >= moves_done:
+            raise Stop
+        move(spark, source, target)
+
+    return patch("tripmill.sources.storage.move", move_or_stop)
+
+
 def stop_while_moving(move_no: int) -> AbstractContextManager:
     """Stop in the given folder move, counted from 1, as an object store would: after one file."""
     moves = count(1)

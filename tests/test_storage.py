@@ -4,13 +4,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.builders import parquet_files
 from tests.comparison import assert_rows
 from tests.interruptions import Stop, stop_while_overwriting
+from tripmill.plans.lineage import workspace
 from tripmill.sources import storage
-from tripmill.sources.rewrite import upsert
 from tripmill.sources.tables import literal_rows
+from tripmill.streaming.merged_table import MergedTable
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
@@ -44,34 +48,43 @@ def test_overlapping_paths_are_recognised(spark, output, other, overlaps):
         storage.require_apart(spark, output, other)
 
 
-def test_upsert_matches_null_keys_and_rewrites_only_touched_partitions(spark, tmp_path):
-    table = tmp_path / "table"
+def test_a_workspace_leaves_neither_tables_nor_settings_behind(spark):
+    settings = dict(spark.conf.getAll)
+    with workspace(spark) as space:
+        assert space.store(spark.range(9).repartition(2)).count == 9
+        assert parquet_files(space.folder)
+    assert not parquet_files(space.folder) and dict(spark.conf.getAll) == settings
 
-    def apply(*rows):
-        changes = literal_rows(spark, rows, "key string, value int, part string")
-        upsert(changes, str(table), ["key"], "part")
 
-    apply((None, 1, "a"), ("x", 2, "a"), ("y", 3, "b"))
-    untouched = parquet_files(table / "part=b")
-    apply((None, 10, "a"), ("z", 4, "c"))
-    apply()
+@pytest.fixture
+def totals(spark, tmp_path) -> MergedTable:
+    schema = StructType.fromDDL("key string, value bigint, part string")
+    return MergedTable(spark, str(tmp_path / "totals"), schema, "part")
 
-    expected = [(None, 10, "a"), ("x", 2, "a"), ("y", 3, "b"), ("z", 4, "c")]
-    assert_rows(spark.read.parquet(str(table)), expected)
-    assert parquet_files(table / "part=b") == untouched
-    assert not parquet_files(tmp_path / "_pending")
 
+def add(table: MergedTable, batch: int, *rows: tuple) -> DataFrame:
+    def summed(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.union(new).groupBy("key", "part").agg(F.sum("value").alias("value"))
 
-def test_upsert_recovers_a_partition_lost_in_a_stop_and_replays_it_only_once(spark, tmp_path):
-    table = str(tmp_path / "table")
+    return table.merge(literal_rows(table.spark, rows, table.schema), batch, summed)
 
-    def apply(*rows):
-        upsert(literal_rows(spark, rows, "key int, value int, part string"), table, ["key"], "part")
 
-    apply((1, 1, "a"), (2, 2, "a"))
-    with stop_while_overwriting("tripmill.sources.rewrite"), pytest.raises(Stop):
-        apply((1, 10, "a"))
-    apply((1, 10, "a"))
-    apply((2, 20, "a"))
-    apply((3, 30, "b"))
-    assert_rows(spark.read.parquet(table), [(1, 10, "a"), (2, 20, "a"), (3, 30, "b")])
+def test_a_merge_rewrites_and_returns_only_touched_partitions(totals):
+    add(totals, 0, (None, 1, "a"), ("x", 2, "a"), ("y", 3, "b"))
+    untouched = parquet_files(f"{totals.path}/part=b")
+    touched = [(None, 11, "a"), ("x", 2, "a"), ("z", 4, "c")]
+    assert_rows(add(totals, 1, (None, 10, "a"), ("z", 4, "c")), touched)
+    assert_rows(add(totals, 2), [])
+    assert_rows(totals.read(), [*touched, ("y", 3, "b")])
+    assert parquet_files(f"{totals.path}/part=b") == untouched
+
+
+def test_a_batch_counts_once_whether_it_was_stopped_or_had_finished(totals):
+    changes = ("x", 10, "a"), ("x", 10, "b")
+    add(totals, 0, ("x", 1, "a"), ("y", 2, "a"))
+    add(totals, 1, *changes)
+    with stop_while_overwriting("tripmill.streaming.merged_table"), pytest.raises(Stop):
+        add(totals, 2, *changes)
+    add(totals, 2, *changes)
+    add(totals, 2, *changes)
+    assert_rows(totals.read(), [("x", 21, "a"), ("y", 2, "a"), ("x", 20, "b")])

@@ -1,21 +1,26 @@
 """Streams give the batch result, whatever the batches, the arrival order and the restarts."""
 
 import os
-from contextlib import nullcontext
+from contextlib import AbstractContextManager
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.builders import write_file
+from tests.builders import arrow_table, log_rows, task_end, trip, write_file, zones_frame
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.interruptions import stop_while_overwriting
+from tests.interruptions import stop_after_moves, stop_while_overwriting
+from tripmill.jobs.compaction import compact_months
 from tripmill.operators import cleaning, skew, stage_reports
+from tripmill.operators.storage_reports import unfinished_outputs
 from tripmill.queries.publishing import DAILY_ZONE_PERFORMANCE_MONTHLY_SQL
+from tripmill.sources.listing import list_folder
 from tripmill.sources.tables import INPUT_TABLES, read_table
 from tripmill.streaming import stages, trips
-from tripmill.streaming.files import arriving_event_lines, arriving_trips, catch_up
+from tripmill.streaming.files import arriving_event_lines, arriving_files, catch_up
 
 
 def deliver(landing: Path, table: str, part: int) -> None:
@@ -27,16 +32,15 @@ def deliver(landing: Path, table: str, part: int) -> None:
     (landing / "notes.txt").write_text("not Parquet")
 
 
-def run_with_restarts(landing: Path, table: str, writers, stop_midway: bool = False) -> None:
-    """Catch up with one part, then with two more in two batches, then with nothing new."""
+def run_with_restarts(landing: Path, table: str, writer, stop: AbstractContextManager) -> None:
+    """Catch up with one part, be stopped in the first of two more batches, and catch up again."""
     deliver(landing, table, 0)
-    catch_up(*writers())
+    catch_up(writer())
     deliver(landing, table, 1)
     deliver(landing, table, 2)
-    stop = stop_while_overwriting("tripmill.sources.rewrite")
-    with stop, pytest.raises(StreamingQueryException) if stop_midway else nullcontext():
-        catch_up(*writers())
-    catch_up(*writers())
+    with stop, pytest.raises(StreamingQueryException):
+        catch_up(writer())
+    catch_up(writer())
 
 
 @pytest.fixture
@@ -55,46 +59,77 @@ def progress(tmp_path) -> str:
 
 
 def test_daily_table_survives_a_stop_during_an_upsert(spark, awkward_dir, landing, table, progress):
-    def writers():
-        stream = arriving_trips(spark, str(landing), 1)
+    def writer():
         zones = read_table(spark, awkward_dir, "zones")
-        return [trips.daily_table_writer(stream, zones, table, progress)]
+        files = arriving_files(spark, str(landing), 1)
+        return trips.daily_table_writer(files, zones, table, progress)
 
-    run_with_restarts(landing, "trips", writers, stop_midway=True)
+    run_with_restarts(landing, "trips", writer, stop_while_overwriting("tripmill.streaming.trips"))
     assert_matches_sql(spark.read.parquet(table), awkward_dir, DAILY_ZONE_PERFORMANCE_MONTHLY_SQL)
+    assert_rows(unfinished_outputs(list_folder(spark, table)), [])
 
 
 def test_every_trip_is_stored_or_quarantined_once(spark, awkward_dir, landing, table, progress):
-    quarantine = f"{table}-quarantine"
+    store, quarantine = f"{table}/store", f"{table}/quarantine"
 
-    def writers():
-        stream = arriving_trips(spark, str(landing), 1)
-        return trips.trip_store_writers(stream, table, quarantine, progress)
+    def writer():
+        files = arriving_files(spark, str(landing), 1)
+        return trips.trip_store_writer(files, store, quarantine, progress)
 
-    run_with_restarts(landing, "trips", writers)
+    run_with_restarts(landing, "trips", writer, stop_after_moves(3))
     rows = read_table(spark, awkward_dir, "trips")
-    # What a task would leave behind if its batch was never committed.
-    write_file(Path(table) / "trip_month=2025-01" / "orphan.parquet", rows.take(3))
-    assert_rows(spark.read.parquet(table), cleaning.clean_trips(rows))
+    assert_rows(unfinished_outputs(list_folder(spark, table)), [])
+    files = compact_months(spark, store).select("files_before", "files_after").distinct()
+    assert_rows(files, [(3, 1)])
+    assert_rows(spark.read.parquet(store), cleaning.clean_trips(rows))
     assert_rows(spark.read.parquet(quarantine), cleaning.rejected_trips(rows))
-    totals = trips.ingested_totals(spark, table, quarantine).collect()
+    totals = trips.ingested_totals(spark, store, quarantine).collect()
     assert sum(total.rows for total in totals) == rows.count()
 
 
+def test_a_file_of_an_older_schema_is_converted(spark, landing, table, progress):
+    write_file(landing / "new.parquet", [trip(passenger_count=1)])
+    old = arrow_table([trip()]).drop_columns(["cbd_congestion_fee", "passenger_count"])
+    pq.write_table(old.append_column("Passenger_count", pa.array([2.0])), landing / "o [%].parquet")
+    files = arriving_files(spark, str(landing))
+    catch_up(trips.trip_store_writer(files, table, f"{table}-quarantine", progress))
+    assert_rows(spark.read.parquet(table).select("passenger_count"), [(1,), (2,)])
+
+
+def test_a_file_without_a_needed_column_stops_the_stream(spark, landing, table, progress):
+    write_file(landing / "a.parquet", [trip()])
+    pq.write_table(arrow_table([trip()]).drop_columns("total_amount"), landing / "b.parquet")
+    files = arriving_files(spark, str(landing))
+    with pytest.raises(StreamingQueryException, match=r"total_amount is missing.*b\.parquet"):
+        catch_up(trips.daily_table_writer(files, zones_frame(spark), table, progress))
+
+
 def test_skew_report_covers_all_batches(spark, awkward_dir, landing, table, progress):
-    def writers():
-        return [trips.key_skew_writer(arriving_trips(spark, str(landing), 1), table, progress)]
+    def writer():
+        return trips.key_skew_writer(arriving_files(spark, str(landing), 1), table, progress)
 
-    run_with_restarts(landing, "trips", writers)
+    stop = stop_while_overwriting("tripmill.streaming.merged_table")
+    run_with_restarts(landing, "trips", writer, stop)
     counts = skew.monthly_key_counts(read_table(spark, awkward_dir, "trips"))
     assert_rows(trips.read_key_skew(spark, table), skew.monthly_key_skew(counts))
 
 
 def test_lines_repeated_in_later_batches_count_once(spark, awkward_dir, landing, table, progress):
-    def writers():
+    def writer():
         stream = arriving_event_lines(spark, str(landing), 1)
-        return [stages.stage_table_writer(stream, table, progress, buckets=3)]
+        return stages.stage_table_writer(stream, table, progress, buckets=3)
 
-    run_with_restarts(landing, "event_lines", writers, stop_midway=True)
+    stop = stop_while_overwriting("tripmill.streaming.merged_table")
+    run_with_restarts(landing, "event_lines", writer, stop)
     expected = stage_reports.stage_progress(read_table(spark, awkward_dir, "event_lines"))
     assert_rows(stages.read_stage_table(spark, table), expected)
+
+
+def test_the_stage_stream_keeps_no_state_row_per_line(spark, landing, table, progress):
+    lines = log_rows({"app": [task_end(2**62 + 1)] * 3000})
+    write_file(landing / "0.parquet", lines + lines[:9], INPUT_TABLES["event_lines"])
+    stream = arriving_event_lines(spark, str(landing))
+    query = catch_up(stages.stage_table_writer(stream, table, progress))
+    assert 0 < sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 10
+    found = stages.read_stage_table(spark, table).select("stage_id", "ended_tasks")
+    assert_rows(found, [(2**62 + 1, 3000)])

@@ -2,13 +2,12 @@
 
 import argparse
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.cli.commands import ZONES, Commands, Output, option, positive
 from tripmill.sources.zone_files import read_zones
 from tripmill.streaming import stages, trips
-from tripmill.streaming.files import BATCH_FILES, arriving_event_lines, arriving_trips, catch_up
+from tripmill.streaming.files import BATCH_FILES, arriving_event_lines, arriving_files, catch_up
 
 commands = Commands()
 
@@ -21,43 +20,44 @@ _STREAM = (
 )
 
 
-def _run(spark: SparkSession, args: argparse.Namespace, *writers: DataStreamWriter) -> Output:
+def _run(args: argparse.Namespace, writer: DataStreamWriter) -> Output:
     if args.follow:
-        for writer in writers:
-            writer.start()
-        spark.streams.awaitAnyTermination()
+        writer.start().awaitTermination()
     else:
-        catch_up(*writers)
+        catch_up(writer)
     return {"table": args.table}
 
 
 @commands.add("stream-daily", *_STREAM, ZONES)
 def _stream_daily(spark, args):
     """Keep the daily table current as trip files land."""
-    inputs = arriving_trips(spark, args.landing, args.batch_files), read_zones(spark, args.zones)
-    yield _run(spark, args, trips.daily_table_writer(*inputs, args.table, args.progress))
+    inputs = arriving_files(spark, args.landing, args.batch_files), read_zones(spark, args.zones)
+    yield _run(args, trips.daily_table_writer(*inputs, args.table, args.progress))
 
 
 @commands.add("stream-trips", *_STREAM, option("--quarantine", "table for the rejected trips"))
 def _stream_trips(spark, args):
     """Clean trip files into a month-partitioned store as they land."""
-    arriving = arriving_trips(spark, args.landing, args.batch_files)
-    writers = trips.trip_store_writers(arriving, args.table, args.quarantine, args.progress)
-    yield _run(spark, args, *writers)
+    arriving = arriving_files(spark, args.landing, args.batch_files)
+    writer = trips.trip_store_writer(arriving, args.table, args.quarantine, args.progress)
+    yield _run(args, writer)
 
 
 @commands.add("stream-skew", *_STREAM)
 def _stream_skew(spark, args):
     """Keep the monthly skew report current as trip files land."""
-    arriving = arriving_trips(spark, args.landing, args.batch_files)
-    yield _run(spark, args, trips.key_skew_writer(arriving, args.table, args.progress))
+    arriving = arriving_files(spark, args.landing, args.batch_files)
+    yield _run(args, trips.key_skew_writer(arriving, args.table, args.progress))
 
 
 @commands.add(
-    "stream-stages", *_STREAM, option("--buckets", "table buckets", type=positive, default=8)
+    "stream-stages",
+    *_STREAM,
+    option("--buckets", "table buckets", type=positive, default=stages.BUCKETS),
 )
 def _stream_stages(spark, args):
     """Keep stage progress current as event-log lines are collected."""
     lines = arriving_event_lines(spark, args.landing, args.batch_files)
     writer = stages.stage_table_writer(lines, args.table, args.progress, args.buckets)
-    yield _run(spark, args, writer)
+    yield _run(args, writer)
+    yield stages.read_stage_table(spark, args.table)

@@ -16,7 +16,12 @@ from tripmill.operators.storage_reports import TARGET_FILE_BYTES
 from tripmill.plans.concurrency import side_by_side
 from tripmill.sources import storage
 from tripmill.sources.listing import data_files
-from tripmill.sources.rewrite import finish_interrupted_swap, pending_folder, swapping_partitions
+from tripmill.sources.rewrite import (
+    finish_interrupted_swap,
+    pending_folder,
+    retire_table,
+    swapping_partitions,
+)
 from tripmill.sources.tables import literal_rows, overwrite_table, read_stored
 
 _MONTH_FOLDER = "/trip_month=([^/]+)/[^/]+$"
@@ -31,18 +36,16 @@ class CompactionError(RuntimeError):
 def compact_folder(spark: SparkSession, source: str, target: str, files: int = 8) -> DataFrame:
     """Rewrite the trip files of `source` as at most `files` files at `target`, and read those.
 
-    `source` is only read. The new files are staged and checked before `target` appears, or is
-    replaced if an earlier run left one; after a stop, run it again.
+    `source` is only read. The new files are staged and checked, and then renamed to `target`. An
+    earlier target is kept in `replaced_folder(target)`. After a stop, run it again.
     """
     storage.require_apart(spark, target, source)
     small = _read_all_columns(spark, source, [source])
     with storage.staging_folder(spark, pending_folder(target)) as staging:
         staged = overwrite_table(small.coalesce(files), f"{staging}/rows")
         _require_same_rows(small, staged)
-        if storage.exists(spark, target):
-            overwrite_table(staged.coalesce(files), target)
-        else:
-            storage.move(spark, f"{staging}/rows", target)
+        retire_table(spark, target)
+        storage.move(spark, f"{staging}/rows", target)
     return read_stored(spark, target, small.schema)
 
 

@@ -20,7 +20,14 @@ from tripmill.plans.joins import join_group_facts
 from tripmill.plans.lineage import store
 from tripmill.plans.ordering import sum_before
 from tripmill.plans.quantiles import aggregate_with_medians
-from tripmill.sources.event_logs import STAGE_COMPLETED, STAGE_SUBMITTED, TASK_END, read_events
+from tripmill.sources.event_logs import (
+    STAGE_COMPLETED,
+    STAGE_SUBMITTED,
+    TASK_END,
+    Step,
+    once_per_line,
+    read_events,
+)
 
 STAGE_KEY = ["app_id", "stage_id", "stage_attempt"]
 
@@ -33,11 +40,13 @@ def stage_tasks(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return tasks.where(F.isnotnull("stage_id") & F.isnotnull("stage_attempt"))
 
 
-def stage_events(lines: DataFrame, stage_kinds: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def stage_events(
+    lines: DataFrame, stage_kinds: Sequence[str], fields: Sequence[str], once: Step = once_per_line
+) -> DataFrame:
     """Task ends and stage events of these kinds, each under the `STAGE_KEY` that it names."""
     ids = ["stage_id", "stage_attempt"]
     in_stage_info = [f"info_{name}" for name in ids]
-    events = read_events(lines, [TASK_END, *stage_kinds], [*ids, *in_stage_info, *fields])
+    events = read_events(lines, [TASK_END, *stage_kinds], [*ids, *in_stage_info, *fields], once)
     is_task = F.col("event") == TASK_END
     named = {name: F.when(is_task, F.col(name)).otherwise(F.col(f"info_{name}")) for name in ids}
     return events.withColumns(named).dropna(subset=ids)
@@ -164,8 +173,11 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def stage_progress(lines: DataFrame) -> DataFrame:
-    """The state and task counts of every stage attempt, in any line order. Works on a stream."""
+def stage_progress(lines: DataFrame, once: Step = once_per_line) -> DataFrame:
+    """The state and task counts of every stage attempt, in any line order.
+
+    A stream passes its own way to drop repeated lines as `once`.
+    """
     fields = ["end_reason", *TIME_FIELDS, "planned_tasks", "failure_reason"]
     is_task, is_completion = F.col("event") == TASK_END, F.col("event") == STAGE_COMPLETED
     state = (
@@ -174,7 +186,7 @@ def stage_progress(lines: DataFrame) -> DataFrame:
         .otherwise("running")
     )
     return (
-        stage_events(lines, [STAGE_SUBMITTED, STAGE_COMPLETED], fields)
+        stage_events(lines, [STAGE_SUBMITTED, STAGE_COMPLETED], fields, once)
         .groupBy(*STAGE_KEY)
         .agg(
             state.alias("state"),

@@ -14,14 +14,13 @@ A table must have one writer at a time.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmill.sources import storage
-from tripmill.sources.tables import overwrite_partitions, overwrite_table, read_stored
+from tripmill.sources.tables import mark_finished, overwrite_table
 
 # Marker files. A staging folder with one of the first two is needed until it is settled.
 _IN_USE = "_IN_USE"
@@ -88,6 +87,12 @@ def retire_partition(spark: SparkSession, table: str, partition: str) -> None:
         storage.move(spark, f"{table}/{partition}", kept)
 
 
+def retire_table(spark: SparkSession, table: str) -> None:
+    """Take a whole table out of the way, if it is there."""
+    if storage.exists(spark, table):
+        storage.move(spark, table, f"{replaced_folder(table)}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def swapping_partitions(spark: SparkSession, table: str) -> Iterator[str]:
     """Yield a new table folder. Afterwards, each partition in it replaces that of `table`.
@@ -128,29 +133,20 @@ def _swap_folders(table: str, staging: str) -> tuple[str, str]:
     return f"{staging}/rows", f"{replaced_folder(table)}/{posixpath.basename(staging)}"
 
 
-def upsert(changes: DataFrame, table: str, keys: Sequence[str], partition_by: str) -> None:
-    """Insert or replace rows by key, rewriting only their partitions. Repeating it is harmless.
+def append_once(rows: DataFrame, table: str, delivery: str, partition_by: str = "") -> None:
+    """Append rows in well-sized files. Repeating the latest `delivery`, at any point, adds no more.
 
-    Null is a key value. The partition column must follow from the keys and never be null.
+    The rows are written beside the table, marked with the delivery's name, and then moved in. A
+    repeat finds the mark, and only moves what is still there.
     """
-    spark = changes.sparkSession
-
-    def publish(rows: DataFrame) -> None:
-        overwrite_partitions(rows.hint("rebalance", partition_by), table, partition_by)
-
-    finish_interrupted(spark, table, publish)
-    if not storage.exists(spark, table):
-        publish(changes)
-        return
-    changes.persist()
-    try:
-        touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-        if not touched:
-            return
-        stored = read_stored(spark, table, changes.schema).where(F.col(partition_by).isin(touched))
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
-        with safety_copy(merged.hint("rebalance"), table) as copy:
-            publish(copy)
-    finally:
-        changes.unpersist()
+    spark, staged = rows.sparkSession, f"{pending_folder(table)}/appending"
+    folders = [partition_by] if partition_by else []
+    if not storage.exists(spark, f"{staged}/_{delivery}"):
+        overwrite_table(rows.hint("rebalance", *folders), staged, *folders)
+        storage.write_text(spark, f"{staged}/_{delivery}")
+    for name in storage.children(spark, staged):
+        if name.startswith(f"{partition_by}="):
+            storage.move_missing(spark, f"{staged}/{name}", f"{table}/{name}")
+        elif name.endswith(".parquet") and not storage.exists(spark, f"{table}/{name}"):
+            storage.move(spark, f"{staged}/{name}", f"{table}/{name}")
+    mark_finished(spark, table)

@@ -1,47 +1,41 @@
 """Streams over landing folders, and running a stream until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tripmill.functions.paths import scanned_file_name
 from tripmill.sources import schemas
 
 BATCH_FILES = 1000
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _arriving(spark: SparkSession, folder: str, schema: StructType, batch_files: int) -> DataFrame:
-    reader = spark.readStream.schema(schema).options(
+
+def _arriving(spark: SparkSession, batch_files: int) -> DataStreamReader:
+    return spark.readStream.options(
         pathGlobFilter="*.parquet",
         maxFilesPerTrigger=batch_files,
         # By default a file is skipped if it is a week older than the newest one already seen.
         maxFileAge="36500d",
     )
-    return reader.parquet(folder)
 
 
-def arriving_trips(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
-    """Trip files as they land, under the trip schema. A missing `source_file` is their name."""
-    trips = _arriving(spark, folder, schemas.TRIPS, batch_files)
-    return trips.withColumn("source_file", F.coalesce("source_file", scanned_file_name()))
+def arriving_files(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
+    """The `path` of each Parquet file as it lands, so that it can be read by its own schema."""
+    return _arriving(spark, batch_files).load(folder, "binaryFile", _BINARY_FILE).select("path")
 
 
 def arriving_event_lines(
     spark: SparkSession, folder: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Parquet files of collected event-log lines as they land."""
-    return _arriving(spark, folder, schemas.EVENT_LINES, batch_files)
+    return _arriving(spark, batch_files).schema(schemas.EVENT_LINES).parquet(folder)
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Run streams side by side from their saved progress until all present files are processed."""
-    running = []
+def catch_up(writer: DataStreamWriter) -> StreamingQuery:
+    """Run a stream from its saved progress until all present files are processed."""
+    query = writer.trigger(availableNow=True).start()
     try:
-        for writer in writers:
-            running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
+    return query

@@ -1,40 +1,85 @@
 """Stage progress kept current from a stream of event-log lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tripmill.operators.stage_reports import STAGE_KEY, stage_progress
-from tripmill.sources.rewrite import upsert
-from tripmill.sources.tables import read_or_empty
+from tripmill.streaming.merged_table import MergedTable
+
+BUCKETS = 256
 
+_RANGE_BITS = 16
 _STAGES = (
     "app_id string, stage_id bigint, stage_attempt bigint, state string, planned_tasks bigint, "
-    "ended_tasks bigint, succeeded_tasks bigint, max_task_ms bigint"
+    "ended_tasks bigint, succeeded_tasks bigint, max_task_ms bigint, bucket int"
 )
 
 
 def stage_table_writer(
-    lines: DataFrame, table: str, progress: str, buckets: int = 8
+    lines: DataFrame, table: str, progress: str, buckets: int = BUCKETS
 ) -> DataStreamWriter:
     """After each batch, upsert the changed stages into a table bucketed by application.
 
-    Only the buckets of applications with new lines are rewritten, so choose many more `buckets`
-    than applications run at once, and keep the number for the life of the table. A line may come
-    again at any time, so the state remembers the key of every line: on a cluster, set
-    `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
+    Only the buckets of applications with new lines are rewritten, and each of them once. So choose
+    many more `buckets` than applications run at once, and keep the number for the table's life.
     """
-    bucket = F.pmod(F.hash("app_id"), buckets)
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        _stage_table(changed.sparkSession, table).merge(changed, batch, _replace_stages)
+
     return (
-        stage_progress(lines)
-        .withColumn("bucket", bucket)
+        stage_progress(lines, first_arrivals)
+        .withColumn("bucket", F.pmod(F.hash("app_id"), buckets))
         .writeStream.outputMode("update")
         .option("checkpointLocation", progress)
-        .foreachBatch(lambda changed, _: upsert(changed, table, STAGE_KEY, "bucket"))
+        .foreachBatch(upsert)
     )
 
 
 def read_stage_table(spark: SparkSession, table: str) -> DataFrame:
     """The table that `stage_table_writer` maintains."""
-    return read_or_empty(spark, table, StructType.fromDDL(_STAGES))
+    return _stage_table(spark, table).read().drop("bucket")
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Drop from a stream the events whose line has come before, however long ago.
+
+    The state is a bit per line, in one row for each range of 65,536 lines of a log. The ranges also
+    spread a very large log over tasks. Events pass through as JSON, to keep large integers exact.
+    """
+    last_place = (1 << _RANGE_BITS) - 1
+
+    def unseen(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bits = bytes(state.get[0]) if state.exists else b"\0"
+        seen = np.unpackbits(np.frombuffer(bits, np.uint8), count=last_place + 1)
+        for part in parts:
+            places, firsts = np.unique(part["place"].to_numpy(), return_index=True)
+            yield part[["event"]].iloc[firsts[seen[places] == 0]]
+            seen[places] = 1
+        state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
+
+    ranged = events.select(
+        "app_id",
+        F.shiftright("line_no", _RANGE_BITS).alias("range"),
+        F.col("line_no").bitwiseAND(last_place).alias("place"),
+        F.to_json(F.struct("*")).alias("event"),
+    )
+    fresh = ranged.groupBy("app_id", "range").applyInPandasWithState(
+        unseen, "event string", "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+    return fresh.select(F.inline(F.array(F.from_json("event", events.schema))))
+
+
+def _stage_table(spark: SparkSession, table: str) -> MergedTable:
+    return MergedTable(spark, table, StructType.fromDDL(_STAGES), "bucket")
+
+
+def _replace_stages(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return stored.join(changed, STAGE_KEY, "left_anti").unionByName(changed)

@@ -1,23 +1,30 @@
-"""Tables kept current from a stream of trips.
+"""Tables kept current from a stream of trip files.
 
-No stream has a watermark: trips come months late, and one pickup dated in a far-off year would
-close every real day. State stays small anyway, as it holds groups and not trips. Each function
-returns writers that have not been started; `progress` is the folder they resume from.
+Every batch of files is loaded as `sources.trip_files` loads a folder: a file of an older schema is
+converted, and one that lacks a needed column stops the stream by name. Nothing has a watermark,
+since trips come months late. What is remembered between batches is totals per location, not trips.
+
+Each function takes the stream from `files.arriving_files` and returns a writer that has not been
+started. `progress` is the folder that it resumes from.
 """
 
+from collections.abc import Callable, Collection, Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tripmill.functions.trips import is_clean, month_label, pickup_date
+from tripmill.functions.trips import PICKUP_ID, PICKUP_TIME, month_label, pickup_date
+from tripmill.operators import performance
 from tripmill.operators.cleaning import clean_trips, rejected_trips, rows_and_revenue
-from tripmill.operators.performance import DAILY_KEY, count_and_revenue, with_month
 from tripmill.operators.skew import monthly_key_counts, monthly_key_skew
-from tripmill.operators.zones import attach_zones
 from tripmill.sources import schemas
-from tripmill.sources.rewrite import upsert
-from tripmill.sources.tables import overwrite_table, read_or_empty
+from tripmill.sources.rewrite import append_once
+from tripmill.sources.tables import overwrite_partitions, read_or_empty
+from tripmill.sources.trip_files import NEEDED_COLUMNS, read_trips
+from tripmill.streaming.merged_table import MergedTable
 
 _SKEW_REPORT = (
     "trip_month string, rows bigint, key_count bigint, "
@@ -26,44 +33,44 @@ _SKEW_REPORT = (
 
 
 def daily_table_writer(
-    trips: DataFrame, zones: DataFrame, table: str, progress: str
+    files: DataFrame, zones: DataFrame, table: str, progress: str
 ) -> DataStreamWriter:
-    """After each batch, upsert the changed groups into a month-partitioned daily table."""
-    named = attach_zones(trips.where(is_clean()), zones, strategy="broadcast")
-    daily = named.groupBy(pickup_date(), "borough", "zone").agg(
-        *count_and_revenue(),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("tip_amount").alias("avg_tip"),
-        F.avg("trip_distance").alias("avg_trip_distance"),
-    )
-    return (
-        with_month(daily)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", progress)
-        .foreachBatch(lambda changed, _: upsert(changed, table, DAILY_KEY, "trip_month"))
-    )
+    """After each batch, upsert the changed groups into a daily table by replacing their months.
+
+    Trips are totalled per date and id before they meet the lookup, so no id is hot in the join.
+    """
+
+    def update(trips: DataFrame, batch: int, _: str) -> None:
+        totals = performance.with_month(performance.location_totals(trips, pickup_date()))
+        months = _add_to_totals(totals, ["trip_date", PICKUP_ID], batch, progress)
+        daily = performance.one_task_per_month(performance.daily_from_totals(months, zones))
+        overwrite_partitions(daily, table, "trip_month")
 
+    return _for_each_batch(files, progress, update)
 
-def trip_store_writers(
-    trips: DataFrame, store: str, quarantine: str, progress: str
-) -> list[DataStreamWriter]:
-    """Append clean trips to month folders and all other rows to a quarantine, without a shuffle.
 
-    Both tables are file sinks, whose commit logs show each row to Spark readers exactly once.
+def trip_store_writer(
+    files: DataFrame, store: str, quarantine: str, progress: str
+) -> DataStreamWriter:
+    """Append clean trips to month folders and all other rows to a quarantine, each exactly once.
+
+    A file is read once for both. A batch adds as few files to a month as their size allows, and the
+    store is a plain Parquet table, which `compact_months` can compact while the stream is stopped.
     """
 
-    def sink(rows: DataFrame, name: str, path: str) -> DataStreamWriter:
-        writer = rows.writeStream.format("parquet")
-        return writer.options(path=path, checkpointLocation=f"{progress}/{name}")
+    def split(trips: DataFrame, _: int, delivery: str) -> None:
+        trips.persist()
+        try:
+            append_once(clean_trips(trips), store, delivery, "trip_month")
+            append_once(rejected_trips(trips), quarantine, delivery)
+        finally:
+            trips.unpersist()
 
-    return [
-        sink(clean_trips(trips), "store", store).partitionBy("trip_month"),
-        sink(rejected_trips(trips), "quarantine", quarantine),
-    ]
+    return _for_each_batch(files, progress, split)
 
 
 def ingested_totals(spark: SparkSession, store: str, quarantine: str) -> DataFrame:
-    """Account for what `trip_store_writers` wrote, per destination, monthly file and month."""
+    """Account for what `trip_store_writer` wrote, per destination, monthly file and month."""
     kept = read_or_empty(spark, store, schemas.CLEAN_TRIPS).select(
         F.lit("store").alias("destination"), "source_file", "trip_month", "total_amount"
     )
@@ -74,16 +81,43 @@ def ingested_totals(spark: SparkSession, store: str, quarantine: str) -> DataFra
     return written.agg(*rows_and_revenue())
 
 
-def key_skew_writer(trips: DataFrame, report: str, progress: str) -> DataStreamWriter:
-    """After each batch, rebuild the skew report from the running counts per month and id."""
-    return (
-        monthly_key_counts(trips)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", progress)
-        .foreachBatch(lambda counts, _: overwrite_table(monthly_key_skew(counts), report))
-    )
+def key_skew_writer(files: DataFrame, report: str, progress: str) -> DataStreamWriter:
+    """After each batch, refresh the skew report of the months that it has trips of."""
+
+    def refresh(trips: DataFrame, batch: int, _: str) -> None:
+        counts = monthly_key_counts(trips).withColumn("trip_month", month_label("month_start"))
+        months = _add_to_totals(counts, ["month_start", PICKUP_ID], batch, progress)
+        overwrite_partitions(monthly_key_skew(months), report, "trip_month")
+
+    return _for_each_batch(files, progress, refresh, needed=[PICKUP_TIME, PICKUP_ID])
 
 
 def read_key_skew(spark: SparkSession, report: str) -> DataFrame:
     """The report that `key_skew_writer` maintains."""
     return read_or_empty(spark, report, StructType.fromDDL(_SKEW_REPORT))
+
+
+def _for_each_batch(
+    files: DataFrame,
+    progress: str,
+    process: Callable[[DataFrame, int, str], None],
+    needed: Collection[str] = NEEDED_COLUMNS,
+) -> DataStreamWriter:
+    """Call `process` with each batch's trips, its number, and a digest of its files' names."""
+
+    def load(arrived: DataFrame, batch: int) -> None:
+        if paths := sorted(row.path for row in arrived.collect()):
+            delivery = sha256("\n".join(paths).encode()).hexdigest()
+            process(read_trips(files.sparkSession, paths, needed), batch, delivery)
+
+    return files.writeStream.option("checkpointLocation", progress).foreachBatch(load)
+
+
+def _add_to_totals(totals: DataFrame, keys: Sequence[str], batch: int, progress: str) -> DataFrame:
+    """Add a batch's totals to those so far, and return all totals of the months that it touches."""
+    keys = ["trip_month", *keys]
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
+    so_far = MergedTable(totals.sparkSession, f"{progress}/totals", totals.schema, "trip_month")
+    return so_far.merge(
+        totals, batch, lambda old, new: old.unionByName(new).groupBy(*keys).agg(*sums)
+    )
