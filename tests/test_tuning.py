@@ -47,7 +47,9 @@ def test_advice_follows_the_largest_shuffle_of_any_run(spark):
     def run(name: str, *task_bytes: int) -> list[dict]:
         start = {"Event": "SparkListenerApplicationStart", "App Name": name}
         failed = task_end(local=10**9, reason="ExceptionFailure")
-        return [start, failed, task_end(7, local=1), *(task_end(local=n) for n in task_bytes)]
+        tasks = [task_end(index=index, local=size) for index, size in enumerate(task_bytes)]
+        succeeds_again = task_end(index=0, local=5000)
+        return [start, failed, task_end(7, local=1), *tasks, succeeds_again]
 
     lines = lines_frame(
         spark,
@@ -71,6 +73,7 @@ def test_advice_follows_the_largest_shuffle_of_any_run(spark):
 
 def test_noisy_variants_need_more_runs_and_the_cold_run_is_no_noise(spark):
     times = {"steady": [60.0, 10.0, 10.0], "noisy": [9.0, 9.0, 10.0, 11.0], "new": [5.0, 4.0]}
+    times |= {"close": [10.0, 10.0, 10.4]}
     runs = [
         (NOON + timedelta(minutes=number), "job", variant, seconds, 1, "")
         for variant, elapsed in times.items()
@@ -78,7 +81,11 @@ def test_noisy_variants_need_more_runs_and_the_cold_run_is_no_noise(spark):
     ]
     assert_rows(
         run_stability(literal_rows(spark, runs, schemas.RUN_LOG)).drop("experiment"),
-        [("steady", 2, 10.0, 0.0, 2, True), ("noisy", 3, 10.0, 1.0, 16, False)],
+        [
+            ("steady", 2, 10.0, 0.0, 2, True),
+            ("noisy", 3, 10.0, 1.0, 18, False),
+            ("close", 2, 10.2, 0.08**0.5, 4, False),
+        ],
     )
 
 
@@ -100,6 +107,8 @@ def test_only_tables_with_a_defect_are_listed_as_unfinished(spark):
     sizes = {
         "/whole/m=1/part-0.parquet": 5,
         "/whole/_SUCCESS": 0,
+        "/streamed/m=1/part-0.parquet": 5,
+        "/streamed/_spark_metadata/0": 9,
         "/delivered/trips.parquet": 5,
         "/unmarked/part-0.parquet": 5,
         "/truncated/m=1/part-0.parquet": 0,

@@ -15,7 +15,7 @@ from tripmill.functions.trips import (
 )
 from tripmill.operators.cleaning import mark_reissued, rows_and_revenue
 from tripmill.operators.performance import DAILY_KEY, daily_from_totals, location_totals
-from tripmill.plans.joins import join_group_facts, keep_listed
+from tripmill.plans.joins import keep_listed
 from tripmill.plans.lineage import materialize
 
 _MONTH_IN_FILE_NAME = r"([0-9]{4})-(0[1-9]|1[0-2])"
@@ -41,25 +41,20 @@ def drifting_column_coverage(trips: DataFrame) -> DataFrame:
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """Groups of rows that are equal in every column but `source_file`.
 
-    Most trips are unique, so a first pass shuffles only a hash of five columns. Just the rows
-    whose hash repeats are then compared in full; a collision costs time and never changes a row.
+    One aggregation: each task reduces its copies of a trip to a count and the set of their files.
     """
     shown = [PICKUP_TIME, "tpep_dropoff_datetime", PICKUP_ID, DROPOFF_ID, "total_amount"]
     content = [name for name in trips.columns if name != "source_file"]
-    hashed = trips.withColumn("_hash", F.xxhash64(*shown))
-    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
     return (
-        join_group_facts(hashed, repeated, ["_hash"], "_rows")
-        .groupBy(*content, "source_file")
-        .count()
-        .groupBy(*content)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("files"),
-            F.min("source_file").alias("first_file"),
-        )
+        trips.groupBy(*content)
+        .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("sources"))
         .where(F.col("copies") > 1)
-        .select(*shown, "copies", "files", "first_file")
+        .select(
+            *shown,
+            "copies",
+            F.size("sources").cast("bigint").alias("files"),
+            F.array_min("sources").alias("first_file"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
-from tripmill.plans.joins import join_group_facts
+from tripmill.plans.joins import join_group_facts, join_lookup
 from tripmill.plans.lineage import materialize, store
 from tripmill.plans.ordering import with_preceding
 from tripmill.plans.quantiles import aggregate_with_ranks, lower_middle, upper_middle
@@ -18,10 +18,14 @@ from tripmill.plans.quantiles import aggregate_with_ranks, lower_middle, upper_m
 QUOTABLE_RUNS = 3
 VARIANT_KEY = ["experiment", "variant"]
 
-_NORMAL_QUANTILE_95 = 1.96
+# The two-sided 95% points of Student's t for 1 to 6 degrees of freedom, and from there on the
+# coefficients of their Cornish-Fisher series in powers of 1 / degrees.
+T_POINTS = (12.7062, 4.3027, 3.1824, 2.7764, 2.5706, 2.4469)
+T_SERIES = (1.959964, 2.372271, 2.822499, 2.555850, 1.589534)
 
 
-def _timed_runs(run_log: DataFrame) -> DataFrame:
+def timed_runs(run_log: DataFrame) -> DataFrame:
+    """The distinct runs that have a usable time."""
     timed = run_log.where(is_finite("elapsed_sec") & (F.col("elapsed_sec") >= 0))
     return timed.distinct().select(*VARIANT_KEY, "run_ts_utc", "elapsed_sec")
 
@@ -32,14 +36,19 @@ def _run_order() -> list[Column]:
 
 
 def summarize_runs(run_log: DataFrame) -> DataFrame:
-    """Per variant: the cold run's time, and the median and range of the warm runs.
+    """Per variant: the cold run's time, and the median and range of the warm runs."""
+    return summarize_groups(timed_runs(run_log), VARIANT_KEY)
+
+
+def summarize_groups(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`summarize_runs` for any grouping of `timed_runs`.
 
     The cold run is not removed first, which would take another shuffle. Among all sorted times,
     the warm time of some rank is the one there if that is below the cold time, else the next.
     """
 
-    def warm_positions_and_next(runs: Column) -> list[Column]:
-        warm = [F.lit(1), lower_middle(runs - 1), upper_middle(runs - 1), runs - 1]
+    def warm_positions_and_next(count: Column) -> list[Column]:
+        warm = [F.lit(1), lower_middle(count - 1), upper_middle(count - 1), count - 1]
         return [position + step for position in warm for step in (0, 1)]
 
     def warm_time(pick: int) -> Column:
@@ -49,15 +58,15 @@ def summarize_runs(run_log: DataFrame) -> DataFrame:
 
     cold = F.min_by("elapsed_sec", F.struct(*_run_order()))
     summary = aggregate_with_ranks(
-        store(_timed_runs(run_log)),
-        VARIANT_KEY,
+        store(runs),
+        keys,
         [F.count("*").alias("runs"), cold.alias("cold_sec")],
         {"times": "elapsed_sec"},
         warm_positions_and_next,
     )
     fastest, lower, upper, slowest = map(warm_time, range(4))
     return summary.select(
-        *VARIANT_KEY,
+        *keys,
         "runs",
         "cold_sec",
         (lower / 2 + upper / 2).alias("median_sec"),
@@ -71,9 +80,9 @@ def run_stability(run_log: DataFrame, precision: float = 0.05) -> DataFrame:
     """Per variant with at least two warm runs: how much they scatter, and whether they suffice.
 
     `needed_runs` warm runs would put their mean within `precision` of the true one, with 95%
-    confidence by the normal approximation. A smaller gain than that cannot be told from noise.
+    confidence by Student's t. A smaller gain than that cannot be told from noise.
     """
-    runs = materialize(_timed_runs(run_log).withColumn("run_id", F.monotonically_increasing_id()))
+    runs = materialize(timed_runs(run_log).withColumn("run_id", F.monotonically_increasing_id()))
     cold = runs.groupBy(*VARIANT_KEY).agg(
         F.count("*").alias("runs"), F.min_by("run_id", F.struct(*_run_order())).alias("cold_id")
     )
@@ -88,20 +97,35 @@ def run_stability(run_log: DataFrame, precision: float = 0.05) -> DataFrame:
         )
         .where((F.col("warm_runs") > 1) & (F.col("mean_sec") > 0))
     )
-    variation = F.col("stddev_sec") / F.col("mean_sec")
-    needed = F.ceil((_NORMAL_QUANTILE_95 * variation / precision) ** 2)
-    planned = scatter.withColumn("needed_runs", F.greatest(needed, F.lit(QUOTABLE_RUNS - 1)))
+    spread = F.col("stddev_sec") / F.col("mean_sec") / precision
+    # A known variance would need `fewest` runs. Having to estimate it costs at most three more.
+    fewest = F.greatest(F.ceil((T_SERIES[0] * spread) ** 2), F.lit(QUOTABLE_RUNS - 1))
+    tried = F.sequence(fewest, fewest + 3)
+    enough = F.filter(tried, lambda count: (_t_point(count - 1) * spread) ** 2 <= count)
+    planned = scatter.withColumn("needed_runs", F.array_min(enough))
     return planned.withColumn("enough_runs", F.col("warm_runs") >= F.col("needed_runs"))
 
 
+def _t_point(degrees: Column) -> Column:
+    series = sum(term / degrees**power for power, term in enumerate(T_SERIES))
+    listed = F.element_at(F.lit(list(T_POINTS)), degrees.cast("int"))
+    return F.when(degrees <= len(T_POINTS), listed).otherwise(series)
+
+
 def variant_pairs(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the one-row summaries of each two variants side by side, as columns `*_a` and `*_b`."""
+    """Put the one-row summaries of each two variants side by side, as columns `*_a` and `*_b`.
+
+    The pairs of an experiment with very many variants are made in many tasks.
+    """
+    summaries = materialize(summaries)
 
     def side(suffix: str) -> DataFrame:
         own = [name for name in summaries.columns if name not in keys]
         return summaries.withColumnsRenamed({name: name + suffix for name in own})
 
-    return side("_a").join(side("_b"), list(keys)).where(F.col("variant_a") < F.col("variant_b"))
+    tasks = summaries.sparkSession.sparkContext.defaultParallelism
+    spread = side("_a").repartition(tasks, *keys, "variant_a")
+    return join_lookup(spread, side("_b"), keys).where(F.col("variant_a") < F.col("variant_b"))
 
 
 def compare_variants(run_log: DataFrame) -> DataFrame:
@@ -126,7 +150,7 @@ def run_regressions(
 ) -> DataFrame:
     """Warm runs slower than `factor` times the median of the `history` warm runs before them."""
     runs = with_preceding(
-        _timed_runs(run_log), VARIANT_KEY, _run_order(), "elapsed_sec", history + 1, "earlier"
+        timed_runs(run_log), VARIANT_KEY, _run_order(), "elapsed_sec", history + 1, "earlier"
     )
     # The oldest of the earlier runs is either the cold run or one more than the history holds.
     warm = F.sort_array(F.slice("earlier", 2, history))

@@ -9,9 +9,10 @@ from tripmill.plans.ordering import with_sum_before
 
 TARGET_FILE_BYTES = 128 * MEBIBYTE
 
-# A table's path ends before its first partition folder or folder of uncommitted files.
+# A table's path ends before its first folder of a partition, uncommitted files or a stream's log.
+_STREAM_LOG = "/_spark_metadata/"
 _UNCOMMITTED_FOLDER = r"/(?:_temporary|\.spark-staging-[^/]*)/"
-_INSIDE_TABLE = rf"(?s)(?:{_UNCOMMITTED_FOLDER}|/[^/=]+=[^/]*/).*"
+_INSIDE_TABLE = rf"(?s)(?:{_UNCOMMITTED_FOLDER}|{_STREAM_LOG}|/[^/=]+=[^/]*/).*"
 
 
 def file_layout(listing: DataFrame) -> DataFrame:
@@ -78,14 +79,15 @@ def unfinished_outputs(listing: DataFrame) -> DataFrame:
     """The tables written by Spark that a count of their files, or a read of them, would get wrong.
 
     A table is listed if it has `uncommitted_files` of a write that was stopped, `empty_files`,
-    which fail a Parquet scan, or no success marker. `last_modified` tells an abandoned write from
-    a running one. Spark's files are recognised by their names, `part-*.parquet`.
+    which fail a Parquet scan, or no success marker, for which the commit log of a stream also
+    counts. `last_modified` tells an abandoned write from a running one. Spark's files are
+    recognised by their names, `part-*.parquet`.
     """
     path, size = F.col("file_path"), F.col("size_bytes")
     name = F.substring_index(path, "/", -1)
     is_data = name.startswith("part-") & is_parquet(path)
     folders = (
-        listing.where(is_data | (name == "_SUCCESS"))
+        listing.where(is_data | (name == "_SUCCESS") | path.contains(_STREAM_LOG))
         .groupBy(F.concat(parent_folder(path), F.lit("/")).alias("folder"))
         .agg(
             F.count_if(is_data).alias("files"),

@@ -1,5 +1,8 @@
 """What to change next, read from `event_lines`: idle cores, wasted tasks and shuffle sizes."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,29 +88,28 @@ def shuffle_partition_advice(
 ) -> DataFrame:
     """Per application name, the shuffle partitions that its largest logged shuffle calls for.
 
-    That is the stage attempt whose successful tasks read most shuffle bytes. `advice` is "skewed"
-    if one task read over `target_bytes` and five times the mean, which more partitions would not
-    cure. Otherwise it is "more" if there were fewer tasks than `needed_partitions`, "fewer" if
-    there were over four times as many, or "keep".
+    That is the stage attempt whose partitions read most shuffle bytes, each counted by its first
+    successful task. `advice` is "skewed" if one read over `target_bytes` and five times the mean,
+    which more partitions would not cure. Otherwise it is "more" if there were fewer tasks than
+    `needed_partitions`, "fewer" if there were over four times as many, or "keep".
     """
-    fields = ["app_name", "stage_id", "stage_attempt", "end_reason", "disk_spill_bytes"]
-    events = read_events(lines, [TASK_END, APPLICATION_START], [*fields, *SHUFFLE_READ_FIELDS])
-    counts = (
-        (F.col("event") == TASK_END)
-        & succeeded()
-        & F.isnotnull("stage_id")
-        & F.isnotnull("stage_attempt")
-    )
+    ids = ["stage_id", "stage_attempt", "task_index"]
+    fields = ["app_name", *ids, "end_reason", "disk_spill_bytes", *SHUFFLE_READ_FIELDS]
+    events = read_events(lines, [TASK_END, APPLICATION_START], fields)
+    counts = reduce(and_, map(F.isnotnull, ids), (F.col("event") == TASK_END) & succeeded())
     start = in_event(APPLICATION_START, F.struct("line_no", "app_name"))
+    success = F.when(counts, F.struct("line_no", shuffle_read_bytes(), "disk_spill_bytes"))
     shuffle = F.struct(
-        F.sum(F.when(counts, shuffle_read_bytes())).alias("shuffle_bytes"),
-        F.count_if(counts).alias("tasks"),
-        F.max(F.when(counts, shuffle_read_bytes())).alias("max_task_bytes"),
-        sum_or_zero(F.when(counts, F.col("disk_spill_bytes"))).alias("disk_spill_bytes"),
+        F.sum("first.shuffle_read_bytes").alias("shuffle_bytes"),
+        F.count("first").alias("tasks"),
+        F.max("first.shuffle_read_bytes").alias("max_task_bytes"),
+        sum_or_zero("first.disk_spill_bytes").alias("disk_spill_bytes"),
     )
     largest = (
-        events.groupBy(*STAGE_KEY)
-        .agg(F.min(start).alias("start"), shuffle.alias("shuffle"))
+        events.groupBy("app_id", *ids)
+        .agg(F.min(start).alias("start"), F.min(success).alias("first"))
+        .groupBy(*STAGE_KEY)
+        .agg(F.min("start").alias("start"), shuffle.alias("shuffle"))
         .groupBy("app_id")
         .agg(F.min("start")["app_name"].alias("app_name"), F.max("shuffle").alias("shuffle"))
         .groupBy("app_name")

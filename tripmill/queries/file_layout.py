@@ -10,7 +10,7 @@ from tripmill.jobs.compaction import compact_folder
 from tripmill.operators import pruning, storage_reports
 from tripmill.queries.sql_parts import TRIP_MONTH
 from tripmill.sources.storage import scratch_folder
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import overwrite_table, read_table
 
 
 def _write(spark: SparkSession, data_dir: str, folder: str, variant: str) -> DataFrame:
@@ -19,6 +19,11 @@ def _write(spark: SparkSession, data_dir: str, folder: str, variant: str) -> Dat
     return run.result
 
 
+def _prepare(spark: SparkSession, data_dir: str, folder: str, variant: str) -> DataFrame:
+    rows = layouts.arrange(read_table(spark, data_dir, "trips"), variant)
+    return overwrite_table(rows, f"{folder}/{variant}")
+
+
 def write_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trips as 200 files, too many on purpose, and account for what the folder holds."""
     return layouts.layout_summary(_write(spark, data_dir, scratch_folder(spark, "files"), "small"))
@@ -34,7 +39,7 @@ def layout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both layouts and total each, to compare their read cost on equal data."""
     folder, scans = scratch_folder(spark, "files"), []
     for variant in layouts.LAYOUTS:
-        _write(spark, data_dir, folder, variant)
+        _prepare(spark, data_dir, folder, variant)
         scans.append(layouts.scan_layout(spark, f"{folder}/{variant}", variant).labelled())
     return reduce(DataFrame.unionByName, scans)
 
@@ -43,7 +48,7 @@ def compact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the small-file layout, and show that it holds the same rows before and after."""
     folder = scratch_folder(spark, "files")
     states = {
-        "before": _write(spark, data_dir, folder, "small"),
+        "before": _prepare(spark, data_dir, folder, "small"),
         "after": compact_folder(spark, f"{folder}/small", f"{folder}/compacted"),
     }
     summaries = [
@@ -145,15 +150,17 @@ WITH split AS (
            [n FOR n IN range(2, len(parts))
             IF parts[n] = '_temporary' OR starts_with(parts[n], '.spark-staging-')] AS staging,
            [n FOR n IN range(2, len(parts)) IF strpos(parts[n], '=') > 1] AS partitions,
+           [n FOR n IN range(2, len(parts)) IF parts[n] = '_spark_metadata'] AS logs,
            len(staging) = 0 AS committed
     FROM file_listing)
-SELECT coalesce(array_to_string(parts[1:list_min(staging || partitions || [len(parts)]) - 1], '/'),
-                '') AS table_path,
+SELECT coalesce(array_to_string(
+           parts[1:list_min(staging || partitions || logs || [len(parts)]) - 1], '/'),
+           '') AS table_path,
        count(*) FILTER (is_data AND committed) AS data_files,
        count(*) FILTER (is_data AND committed AND size_bytes = 0) AS empty_files,
        count(*) FILTER (is_data AND NOT committed) AS uncommitted_files,
        coalesce(sum(size_bytes) FILTER (is_data AND NOT committed), 0)::BIGINT AS uncommitted_bytes,
        bool_or(committed AND NOT is_data) AS has_success_marker, max(modified_at) AS last_modified
-FROM split WHERE is_data OR parts[-1] = '_SUCCESS'
+FROM split WHERE is_data OR parts[-1] = '_SUCCESS' OR len(logs) > 0
 GROUP BY 1 HAVING empty_files > 0 OR uncommitted_files > 0 OR NOT has_success_marker
 """
