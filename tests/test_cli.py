@@ -43,13 +43,13 @@ def tripmill(spark, tmp_path, capsys) -> Callable[[str], str]:
         ("shuffle --trips @/raw", ["result_rows: 4"]),
         ("join --trips @/raw --zones @/zones.csv", ["variant: auto", "BroadcastHashJoin"]),
         (
-            "join --trips @/raw --zones @/zones.csv --variant shuffle --per-trip --explain",
-            ["experiment: trip_join", "join_type: SortMergeJoin", "== Final Plan =="],
+            "join --trips @/raw --zones @/zones.csv --variant shuffle --explain",
+            ["experiment: join", "join_type: SortMergeJoin", "== Final Plan =="],
         ),
         ("skew --trips @/raw", ["max_to_avg_ratio", "cumulative_share"]),
         ("skew-join --trips @/raw --zones @/zones.csv --variant salted", ["SortMergeJoin"]),
         (
-            "benchmark --trips @/raw --zones @/zones.csv --suites skew",
+            "benchmark --trips @/raw --zones @/zones.csv --records @/records --suites skew",
             ["shuffle_write_bytes", "exchanges", "pickup"],
         ),
         ("reissue --trips @/raw --updates @/raw --zones @/zones.csv", ["february", "new_revenue"]),
@@ -107,6 +107,15 @@ def test_publishing_then_reading_comparing_and_summarising(spark, tripmill, tmp_
     assert "main_pipeline" in tripmill("evidence --run-log @/out/run_log --logs @/logs")
 
 
+def test_recording_runs_then_auditing_and_judging_them(tripmill):
+    inputs = "--trips @/raw --zones @/zones.csv"
+    assert "output_bytes" in tripmill(f"record {inputs} --output @/out --records @/records")
+    records = "--run-log @/records/runs --inputs @/records/inputs"
+    assert tripmill(f"inputs audit {records}").count("same") == 2
+    judged = tripmill(f"conclusions {records} --logs @/logs --output @/conclusions")
+    assert "too_few_runs,no_event_log" in judged
+
+
 def test_writing_then_scanning_and_compacting(tripmill):
     written = tripmill("write-layout --trips @/raw --output @/small --variant small --files 4")
     assert "output_files: 4" in written and "max_file_bytes: " in written

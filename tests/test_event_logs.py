@@ -30,6 +30,13 @@ def test_no_part_of_a_cut_off_line_is_used(spark):
     assert_rows(parsed.where("is_object OR event IS NOT NULL").select("line"), [(line,)])
 
 
+def test_a_line_cannot_pass_by_closing_brackets_that_it_never_opened(spark):
+    # Made-up lines that begin like good ones.
+    endings = ['],"y":[', '],"whole":true}', ",{}]}", '],"irregular":[{}', ",", ',"']
+    lines = lines_frame(spark, app=['{"Event":"X"}' + ending for ending in endings])
+    assert parse_lines(lines, []).where("is_object OR event IS NOT NULL").isEmpty()
+
+
 def test_a_mistyped_field_is_null_and_spares_the_others(spark):
     event = task_end(stage="3", launch=1.5, finish=9, executor=4) | {"Stage IDs": [1, "2", None, 1]}
     fields = ["stage_id", "launch_ms", "finish_ms", "executor_id", "stage_ids", "end_reason"]
@@ -151,6 +158,14 @@ def test_plans_are_walked_to_any_depth(spark):
     assert_rows(changes, [("Exchange", depth, 1), ("AJoin", 1, 0), ("BJoin", 0, 1)])
 
 
+def test_escaped_names_in_a_plan_are_decoded(spark):
+    line = json.dumps(sql_plan(0, plan_node("Project", plan_node("SortMergeJoin"))))
+    for letter in "JNhI":
+        line = line.replace(letter, f"\\u{ord(letter):04X}")
+    changes = join_changes(lines_frame(spark, app=[line])).drop("app_id", "execution_id")
+    assert_rows(changes, [("SortMergeJoin", 1, 1)])
+
+
 def longest_chains(completions: list[tuple]) -> list[tuple]:
     """Critical paths by plain recurrence, from rows of app, stage, time and parents."""
     own_ms, parents, chains = defaultdict(int), defaultdict(set), {}
@@ -212,6 +227,8 @@ def test_the_benchmark_measures_every_variant_three_times(spark, tiny_dir):
     assert last["main_pipeline", "optimized"].join_type == "BroadcastHashJoin"
     assert last["shuffle", "date_location"].join_type is None
     assert last["shuffle", "date_location"].exchanges == 1
-    assert last["small_files", "small"].output_files == 200
+    small, compact = last["small_files", "small"], last["small_files", "compact"]
+    assert small.output_files == 200 and small.max_file_bytes < compact.min_file_bytes
+    assert last["read_files", "small"].input_partitions > last["join", "auto"].input_partitions
     shuffled = {name: run.shuffle_write_bytes for name, run in last.items()}
     assert shuffled["partition_count", "repartition"] > 10 * shuffled["partition_count", "coalesce"]

@@ -17,7 +17,6 @@ SIZE_DEPENDENT = [
     "benchmark_evidence",
     "benchmark_stability",
     "benchmark_summary",
-    "borough_revenue",
     "compaction_plan",
     "curated_output_diff",
     "daily_zone_performance_monthly",
@@ -25,9 +24,13 @@ SIZE_DEPENDENT = [
     "enrich_trips",
     "incremental_month_load",
     "input_delivery_diff",
+    "input_scaling_report",
     "location_total_percentiles",
     "optimization_claim_check",
+    "run_input_audit",
     "run_regressions",
+    "run_resource_audit",
+    "scheduler_overhead",
     "shuffle_partition_skew",
     "skew_safe_zone_revenue",
     "stage_metrics",

@@ -3,7 +3,8 @@
 from datetime import date
 from functools import partial
 
-from tripmill.cli.commands import TRIPS, ZONES, Commands, option
+from tripmill.cli.commands import OUTPUT, TRIPS, ZONES, Commands, option
+from tripmill.jobs.conclusions import publish_conclusions
 from tripmill.jobs.event_ingest import ingest_events
 from tripmill.models.demand import forecast_demand
 from tripmill.models.fares import expected_fares
@@ -15,6 +16,8 @@ from tripmill.operators import (
     profiling,
     quality,
     ranking,
+    resources,
+    run_inputs,
     run_statistics,
     skew,
     stage_reports,
@@ -25,11 +28,13 @@ from tripmill.operators import (
 from tripmill.operators.columns import column_profile
 from tripmill.operators.critical_path import critical_paths
 from tripmill.operators.pruning import month_scan_cost
-from tripmill.operators.query_plans import join_changes
+from tripmill.operators.query_plans import join_changes, join_strategy_cost
 from tripmill.queries import all_queries
+from tripmill.sources import schemas, storage
 from tripmill.sources.event_logs import read_event_log_folder
 from tripmill.sources.listing import list_folder
 from tripmill.sources.run_log import read_run_log
+from tripmill.sources.tables import read_stored
 from tripmill.sources.trip_files import read_trips
 from tripmill.sources.zone_files import read_zones
 
@@ -73,6 +78,9 @@ EVENT_REPORTS = {
     "waste": tuning.wasted_task_time,
     "critical-path": critical_paths,
     "joins": join_changes,
+    "join-cost": join_strategy_cost,
+    "overhead": resources.scheduler_overhead,
+    "resources": resources.audit_resources,
     "settings": application_reports.settings_audit,
     "claims": application_reports.check_optimization_claims,
     "task-model": task_time_model,
@@ -83,6 +91,7 @@ RUN_REPORTS = {
     "stability": run_statistics.run_stability,
     "regressions": run_statistics.run_regressions,
 }
+INPUT_REPORTS = {"audit": run_inputs.audit_inputs, "scaling": run_inputs.input_scaling}
 FILE_REPORTS = {
     "layout": storage_reports.file_layout,
     "usage": storage_reports.directory_usage,
@@ -93,7 +102,8 @@ FILE_REPORTS = {
 _report = partial(option, "report", "what to report")
 _day = partial(option, type=date.fromisoformat, metavar="YYYY-MM-DD")
 _LOGS = option("--logs", "folder of Spark event logs")
-_RUNS = option("--run-log", "CSV run log, or a folder of them")
+_RUNS = option("--run-log", "CSV run log, a folder of them, or the runs table of stored records")
+_INPUTS = option("--inputs", "Parquet table of the files that each run read")
 
 
 @commands.add("trips", _report(choices=TRIP_REPORTS), TRIPS)
@@ -140,6 +150,22 @@ def _runs(spark, args):
     yield RUN_REPORTS[args.report](read_run_log(spark, args.run_log))
 
 
+@commands.add("inputs", _report(choices=INPUT_REPORTS), _RUNS, _INPUTS)
+def _inputs(spark, args):
+    """Report on what the logged runs read."""
+    files = read_stored(spark, args.inputs, schemas.RUN_INPUTS)
+    yield INPUT_REPORTS[args.report](read_run_log(spark, args.run_log), files)
+
+
+@commands.add("conclusions", _RUNS, _INPUTS, _LOGS, OUTPUT)
+def _conclusions(spark, args):
+    """Publish which comparisons may be quoted, and the rules that the others break."""
+    storage.require_apart(spark, args.output, args.run_log)
+    runs, lines = read_run_log(spark, args.run_log), read_event_log_folder(spark, args.logs)
+    files = read_stored(spark, args.inputs, schemas.RUN_INPUTS)
+    yield publish_conclusions(runs, files, lines, args.output)
+
+
 @commands.add("events", _report(choices=EVENT_REPORTS), _LOGS)
 def _events(spark, args):
     """Report on a folder of event logs."""

@@ -172,21 +172,23 @@ def run_evidence(run_log: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.select(*shown, "app_id", "tasks", "max_task_ms", *_CAUSES)
 
 
+def named_as_variants(applications: DataFrame) -> DataFrame:
+    """The applications with a hyphen in `app_name`, split at the last into `VARIANT_KEY`."""
+    name = F.col("app_name")
+    variant = F.substring_index(name, "-", -1)
+    experiment = F.left(name, F.length(name) - F.length(variant) - 1)
+    named = applications.where(name.contains("-"))
+    return named.withColumns({"experiment": experiment, "variant": variant})
+
+
 def check_optimization_claims(lines: DataFrame, material_pct: int = 10) -> DataFrame:
     """For each two variants of an experiment: do their median tasks, shuffle or spill differ?
 
     Applications are named "experiment-variant". A difference is `material` if it exceeds
     `material_pct` percent of the larger median.
     """
-    name = F.col("app_name")
-    variant = F.substring_index(name, "-", -1)
-    experiment = F.left(name, F.length(name) - F.length(variant) - 1)
-    measured = (
-        _finished_applications(lines)
-        .where(name.contains("-"))
-        .withColumns({"experiment": experiment, "variant": variant})
-        .unpivot(VARIANT_KEY, ["tasks", *_CAUSES], "metric", "value")
-    )
+    runs = named_as_variants(_finished_applications(lines))
+    measured = runs.unpivot(VARIANT_KEY, ["tasks", *_CAUSES], "metric", "value")
     summaries = aggregate_with_medians(
         store(measured),
         [*VARIANT_KEY, "metric"],

@@ -2,18 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.jobs.benchmark import run_benchmark
-from tripmill.operators import application_reports, run_statistics
-from tripmill.queries.sql_parts import EVENTS, RUNS
+from tripmill.jobs import benchmark
+from tripmill.jobs.conclusions import publish_conclusions
+from tripmill.operators import application_reports, run_inputs, run_statistics
+from tripmill.operators.run_statistics import T_POINTS, T_SERIES
+from tripmill.queries.sql_parts import EVENTS, RUN_FILES, RUNS
 from tripmill.sources.event_logs import read_event_lines
 from tripmill.sources.storage import scratch_folder
 from tripmill.sources.tables import read_table, table_path
 
 
+def _inputs(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, "trips"), table_path(data_dir, "zones")
+
+
 def timed_variant_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every variant three times, logging time, files, shuffle, spill and join type."""
-    trips, zones = table_path(data_dir, "trips"), table_path(data_dir, "zones")
-    return run_benchmark(spark, trips, zones, run_log=scratch_folder(spark, "runs"))
+    """Run every variant three times, storing each run's time, files, shuffle, spill and join."""
+    return benchmark.run_benchmark(spark, *_inputs(data_dir), scratch_folder(spark, "records"))
+
+
+def full_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job in both forms, and store and return all that was measured of each run."""
+    folders = scratch_folder(spark, "daily"), scratch_folder(spark, "records")
+    return benchmark.record_daily_runs(spark, *_inputs(data_dir), *folders).select(
+        "variant",
+        "input_rows",
+        "output_rows",
+        "output_trips",
+        "elapsed_sec",
+        "join_type",
+        "shuffle_read_bytes",
+        "shuffle_write_bytes",
+        "disk_spill_bytes",
+        "tasks",
+        "max_task_ms",
+        "input_partitions",
+        "output_files",
+        "output_bytes",
+        "min_file_bytes",
+        "max_file_bytes",
+    )
+
+
+def trip_join_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join that ran under each variant of the join experiment, and what it shuffled."""
+    return benchmark.measure_joins(spark, *_inputs(data_dir)).select(
+        "variant",
+        "joined_rows",
+        "boroughs",
+        "revenue",
+        "executed_join",
+        "shuffle_records",
+        "shuffle_write_bytes",
+        "shuffle_read_bytes",
+        "elapsed_sec",
+    )
 
 
 def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +95,19 @@ def benchmark_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BENCHMARK_STABILITY_SQL = f"""
-WITH {RUNS}
-SELECT experiment, variant, count(*) AS warm_runs, avg(elapsed_sec) AS mean_sec,
-       stddev_samp(elapsed_sec) AS stddev_sec,
-       greatest(ceil((1.96 * stddev_sec / mean_sec / 0.05) ** 2), 2)::BIGINT AS needed_runs,
-       warm_runs >= needed_runs AS enough_runs
-FROM runs WHERE run_no > 1 GROUP BY experiment, variant HAVING warm_runs > 1 AND mean_sec > 0
+WITH {RUNS},
+scatter AS (
+    SELECT experiment, variant, count(*) AS warm_runs, avg(elapsed_sec) AS mean_sec,
+           stddev_samp(elapsed_sec) AS stddev_sec
+    FROM runs WHERE run_no > 1 GROUP BY experiment, variant HAVING warm_runs > 1 AND mean_sec > 0),
+tried AS (
+    SELECT *, unnest(range(2, 9 + (1600 * (stddev_sec / mean_sec) ** 2)::BIGINT)) AS n FROM scatter)
+SELECT experiment, variant, warm_runs, mean_sec, stddev_sec, min(n) AS needed_runs,
+       warm_runs >= min(n) AS enough_runs
+FROM tried
+WHERE stddev_sec / sqrt(n) * coalesce({list(T_POINTS)}[n - 1], list_sum(
+    list_transform({list(T_SERIES)}, lambda term, i: term / (n - 1) ** (i - 1)))) <= 0.05 * mean_sec
+GROUP BY experiment, variant, warm_runs, mean_sec, stddev_sec
 """
 
 
@@ -118,3 +168,69 @@ SELECT experiment, a.variant AS variant_a, b.variant AS variant_b, metric, a.app
        abs(a.middle - b.middle) > greatest(a.middle, b.middle) / 10 AS material
 FROM summary a JOIN summary b USING (experiment, metric) WHERE a.variant < b.variant
 """
+
+
+def run_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every timed run read the same files as the first of its experiment."""
+    tables = (read_table(spark, data_dir, name) for name in ("run_log", "run_inputs"))
+    return run_inputs.audit_inputs(*tables)
+
+
+RUN_INPUT_AUDIT_SQL = f"""
+WITH {RUN_FILES},
+listed AS (
+    SELECT run_ts_utc, experiment, variant, count(file_path) AS input_files,
+           coalesce(sum(size_bytes), 0)::BIGINT AS input_bytes,
+           list(file_path) FILTER (file_path IS NOT NULL) AS paths,
+           list(size_bytes || ' ' || file_path) FILTER (file_path IS NOT NULL) AS sized
+    FROM (SELECT DISTINCT run_ts_utc, experiment, variant FROM run_log)
+    LEFT JOIN run_files USING (run_ts_utc, experiment, variant) GROUP BY ALL),
+firsts AS (
+    SELECT DISTINCT ON (experiment) experiment, paths AS first_paths, sized AS first_sized
+    FROM listed WHERE input_files > 0 ORDER BY run_ts_utc, variant),
+compared AS (
+    SELECT *, if(input_files > 0, len(list_intersect(paths, first_paths)), NULL) AS shared
+    FROM listed LEFT JOIN firsts USING (experiment))
+SELECT run_ts_utc, experiment, variant, input_files, input_bytes,
+       len(paths) - shared AS added_files, len(first_paths) - shared AS missing_files,
+       shared - len(list_intersect(sized, first_sized)) AS resized_files,
+       CASE WHEN input_files = 0 THEN 'unrecorded'
+            WHEN list_sort(sized) = list_sort(first_sized) THEN 'same'
+            ELSE 'different' END AS status
+FROM compared
+"""
+
+
+def input_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each variant's time grows with its input bytes, to see which one stops scaling."""
+    runs = read_table(spark, data_dir, "run_log").union(read_table(spark, data_dir, "sweep_log"))
+    return run_inputs.input_scaling(runs, read_table(spark, data_dir, "run_inputs"))
+
+
+INPUT_SCALING_REPORT_SQL = f"""
+WITH {RUN_FILES},
+sizes AS (
+    SELECT run_ts_utc, experiment, variant, sum(size_bytes)::BIGINT AS input_bytes
+    FROM run_files GROUP BY ALL HAVING input_bytes > 0),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY experiment, variant, input_bytes
+        ORDER BY run_ts_utc, elapsed_sec DESC) AS run_no
+    FROM (FROM run_log UNION FROM sweep_log) JOIN sizes USING (run_ts_utc, experiment, variant)
+    WHERE isfinite(elapsed_sec) AND elapsed_sec >= 0),
+points AS (
+    SELECT experiment, variant, input_bytes, count(*) AS runs,
+           median(elapsed_sec) FILTER (run_no > 1) AS median_sec,
+           median_sec * 1073741824 / input_bytes AS sec_per_gib
+    FROM runs GROUP BY experiment, variant, input_bytes)
+SELECT p.*, q.input_bytes AS previous_bytes, p.sec_per_gib / q.sec_per_gib AS growth,
+       growth IS NOT NULL AND p.runs >= 3 AND q.runs >= 3 AS quotable
+FROM points p ASOF LEFT JOIN (FROM points WHERE median_sec > 0) q
+  ON p.experiment = q.experiment AND p.variant = q.variant AND p.input_bytes > q.input_bytes
+"""
+
+
+def benchmark_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish which comparisons of variants may be quoted, naming each rule that others break."""
+    tables = (read_table(spark, data_dir, name) for name in ("run_log", "run_inputs"))
+    lines = read_event_lines(spark, data_dir)
+    return publish_conclusions(*tables, lines, scratch_folder(spark, "conclusions"))

@@ -7,6 +7,7 @@ from tripmill.operators import (
     application_reports,
     critical_path,
     query_plans,
+    resources,
     stage_reports,
     tuning,
 )
@@ -238,11 +239,14 @@ def shuffle_partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHUFFLE_PARTITION_ADVICE_SQL = f"""
 WITH {EVENTS},
+first_successes AS (
+    SELECT DISTINCT ON (app_id, stage_id, stage_attempt, task_index) * FROM stage_tasks
+    WHERE success AND task_index IS NOT NULL ORDER BY line_no),
 shuffles AS (
     SELECT app_name, app_id, stage_id, stage_attempt, sum(shuffle_read)::BIGINT AS shuffle_bytes,
            count(*) AS tasks, max(shuffle_read) AS max_task_bytes,
            sum(disk_spill)::BIGINT AS disk_spill_bytes
-    FROM stage_tasks JOIN first_starts USING (app_id) WHERE success GROUP BY ALL)
+    FROM first_successes JOIN first_starts USING (app_id) GROUP BY ALL)
 SELECT app_name, apps, shuffle_bytes, tasks, max_task_bytes, disk_spill_bytes,
        ceil(shuffle_bytes / 134217728)::BIGINT AS needed_partitions,
        CASE WHEN max_task_bytes > greatest(134217728, 5 * shuffle_bytes / tasks) THEN 'skewed'
@@ -253,3 +257,84 @@ WHERE shuffle_bytes > 0
 QUALIFY 1 = row_number() OVER (
     PARTITION BY app_name ORDER BY (shuffle_bytes, tasks, max_task_bytes, disk_spill_bytes) DESC)
 """
+
+
+def join_strategy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks, shuffle and spill of each logged query, beside the joins that it finally ran."""
+    return query_plans.join_strategy_cost(read_event_lines(spark, data_dir))
+
+
+JOIN_STRATEGY_COST_SQL = f"""
+WITH {EVENTS},
+joins AS (
+    SELECT app_id, execution_id, string_agg(node_name, ',' ORDER BY node_name) AS join_types
+    FROM ({LOGGED_JOIN_CHANGES_SQL}) WHERE final_count > 0 AND node_name LIKE '%Join' GROUP BY ALL),
+owners AS (
+    SELECT DISTINCT ON (app_id, stage_id) * FROM (
+        SELECT app_id, line_no, execution, unnest(stage_ids) AS stage_id FROM job_starts)
+    ORDER BY line_no),
+executions AS (
+    SELECT DISTINCT app_id, execution_id, execution_id::VARCHAR AS execution
+    FROM plan_events WHERE execution_id IS NOT NULL),
+job_counts AS (SELECT app_id, execution, count(*) AS n FROM job_starts GROUP BY ALL)
+SELECT app_id, execution_id, coalesce(join_types, '') AS join_types, coalesce(n, 0) AS jobs,
+       count(success) AS tasks, coalesce(sum(shuffle_read), 0)::BIGINT AS shuffle_read_bytes,
+       coalesce(sum(shuffle_write), 0)::BIGINT AS shuffle_write_bytes,
+       coalesce(sum(disk_spill), 0)::BIGINT AS disk_spill_bytes
+FROM executions LEFT JOIN joins USING (app_id, execution_id)
+LEFT JOIN job_counts USING (app_id, execution) LEFT JOIN owners USING (app_id, execution)
+LEFT JOIN task_ends USING (app_id, stage_id) GROUP BY ALL
+"""
+
+
+def run_resource_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that an experiment's runs had the same engine version, executors, cores and memory."""
+    return resources.audit_resources(read_event_lines(spark, data_dir))
+
+
+RUN_RESOURCE_AUDIT_SQL = f"""
+WITH {EVENTS},
+versions AS (
+    SELECT DISTINCT ON (app_id) app_id, spark_version FROM setup_events
+    WHERE event = 'SparkListenerLogStart' ORDER BY line_no),
+memories AS (
+    SELECT DISTINCT ON (app_id) app_id, executor_memory FROM setup_events
+    WHERE event = 'SparkListenerEnvironmentUpdate' ORDER BY line_no DESC),
+added AS (
+    SELECT app_id, executor, max(cores) AS cores FROM setup_events
+    WHERE event = 'SparkListenerExecutorAdded' AND executor IS NOT NULL GROUP BY ALL),
+runs AS (
+    SELECT app_id, regexp_replace(app_name, '-[^-]*$', '') AS experiment,
+           regexp_extract(app_name, '[^-]*$') AS variant, spark_version, executor_memory,
+           count(executor) AS executors, coalesce(sum(cores), 0)::BIGINT AS cores, start_ms
+    FROM first_starts LEFT JOIN versions USING (app_id) LEFT JOIN memories USING (app_id)
+    LEFT JOIN added USING (app_id)
+    WHERE start_ms IS NOT NULL AND contains(app_name, '-') GROUP BY ALL),
+described AS (
+    SELECT *, to_json((spark_version, executor_memory, executors, cores)) AS had FROM runs)
+SELECT * EXCLUDE (start_ms, had), first(app_id) OVER by_start AS reference_app,
+       had = first(had) OVER by_start AS same_resources
+FROM described WINDOW by_start AS (PARTITION BY experiment ORDER BY start_ms, app_id)
+"""
+
+
+def scheduler_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's scan tasks, the time around its tasks and the time when none ran."""
+    return resources.scheduler_overhead(read_event_lines(spark, data_dir))
+
+
+SCHEDULER_OVERHEAD_SQL = f"""
+WITH {EVENTS},
+timed AS (
+    SELECT *, max(finish) OVER (PARTITION BY app_id ORDER BY launch, line_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
+    FROM task_ends WHERE ms > 0)
+SELECT app_id, end_ms - start_ms AS duration_ms, count(ms) AS tasks,
+       count(*) FILTER (input > 0) AS scan_tasks, coalesce(sum(ms), 0)::BIGINT AS task_ms,
+       sum(greatest(ms - run_ms, 0))::BIGINT AS overhead_ms,
+       duration_ms - coalesce(
+           sum(greatest(least(finish, end_ms) - greatest(launch, covered_until, start_ms), 0))
+           FILTER (ms > 0), 0)::BIGINT AS idle_ms
+FROM first_starts JOIN last_ends USING (app_id) LEFT JOIN timed USING (app_id)
+WHERE end_ms >= start_ms GROUP BY app_id, start_ms, end_ms
+"""

@@ -26,6 +26,9 @@ RUNS = """runs AS (
     SELECT *, row_number() OVER (
         PARTITION BY experiment, variant ORDER BY run_ts_utc, elapsed_sec DESC) AS run_no
     FROM (SELECT DISTINCT * FROM run_log WHERE isfinite(elapsed_sec) AND elapsed_sec >= 0))"""
+RUN_FILES = """run_files AS (
+    SELECT run_ts_utc, experiment, variant, file_path, max(size_bytes) AS size_bytes
+    FROM run_inputs GROUP BY ALL)"""
 
 
 def _integer(pointer: str) -> str:
@@ -60,6 +63,7 @@ task_ends AS (
         {_integer("/Task Info/Launch Time")} AS launch,
         {_integer("/Task Info/Finish Time")} AS finish,
         finish - launch AS ms,
+        {_integer("/Task Metrics/Executor Run Time")} AS run_ms,
         coalesce({_integer("/Task Metrics/Input Metrics/Bytes Read")}, 0) AS input,
         coalesce({_integer("/Task Metrics/Shuffle Read Metrics/Remote Bytes Read")}, 0)
           + coalesce({_integer("/Task Metrics/Shuffle Read Metrics/Local Bytes Read")}, 0)
@@ -93,6 +97,15 @@ plan_events AS (
     WHERE (event LIKE '%SparkListenerSQLExecutionStart'
            OR event LIKE '%SparkListenerSQLAdaptiveExecutionUpdate')
       AND json_type(j, '/sparkPlanInfo') = 'OBJECT'),
+job_starts AS (
+    SELECT app_id, line_no, {_text("/Properties/spark.sql.execution.id")} AS execution,
+        {_integers("/Stage IDs")} AS stage_ids
+    FROM events WHERE event = 'SparkListenerJobStart'),
+setup_events AS (
+    SELECT app_id, line_no, event, {_text("/Spark Version")} AS spark_version,
+        {_text("/Spark Properties/spark.executor.memory")} AS executor_memory,
+        {_text("/Executor ID")} AS executor, {_integer("/Executor Info/Total Cores")} AS cores
+    FROM events),
 first_starts AS (
     SELECT app_id, {_text("/App Name")} AS app_name, {_integer("/Timestamp")} AS start_ms
     FROM events WHERE event = 'SparkListenerApplicationStart'
