@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import trip, trips_frame
 from tests.comparison import assert_rows, sql_rows
-from tripmill.operators.profiling import QUANTILE_MEASURES
+from tripmill.operators.profiling import QUANTILE_MEASURES, monthly_quantiles
 from tripmill.queries import key_skew
 from tripmill.queries.data_quality import approx_trip_quantiles
 from tripmill.queries.sql_parts import CLEAN, TRIP_DATE
@@ -73,3 +75,12 @@ def test_resizing_keeps_the_totals_and_only_repartitioning_evens_them_out(spark,
     if totals[0] >= 2000:
         assert methods["repartition"].partitions == 8
         assert methods["repartition"].max_partition_rows <= 1.25 * totals[0] / 8
+
+
+def test_quantiles_keep_their_bound_on_far_more_values_than_the_sketch_holds(spark):
+    count = 400_000
+    totals = F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<double>"))
+    trips = trips_frame(spark, [trip()]).withColumn("total_amount", totals).repartition(3)
+    found = monthly_quantiles(trips, ["total_amount"]).collect()
+    assert len(found) == 5 and {row.n for row in found} == {count}
+    assert all(abs(row.value - count * row.percent / 100) <= count / 1000 for row in found)
