@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.builders import write_file
 from tests.comparison import assert_rows, duckdb_over
 from tests.llm.corpora import edited, frame, odd_rows, prose, repeated_bytes, sample_rows
+from tripmill.llm import __main__ as command_line
 from tripmill.llm import queries
 from tripmill.plans.lineage import materialize
 from tripmill.sources.tables import table_path
@@ -45,6 +46,20 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, sample_dir):
         assert sum(row.predicted == label for row in unseen) >= accuracy * len(unseen) > 0
 
 
+def test_commands_pass_their_options_to_the_operators(spark, tmp_path):
+    rows = [(1, "own\nshared", "a"), (2, "shared", "b")]
+    frame(spark, rows, ", source string").write.parquet(f"{tmp_path}/docs")
+
+    def texts_after(command: str, *options: str):
+        paths = ["--input", f"{tmp_path}/docs", "--output", f"{tmp_path}/{command}"]
+        command_line.run(spark, **command_line.parse_arguments([command, *options, *paths]))
+        return spark.read.parquet(paths[-1]).select("text")
+
+    trimmed = texts_after("lines", "--min-documents", "2", "--min-length", "3")
+    assert_rows(trimmed, [("own",), ("shared",)])
+    assert_rows(texts_after("mix", '{"b": 1}'), [("shared",)] * 3)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {n: prose(n, 80) + " grumph ka snörk" * (n < 20) for n in range(200)}
     texts |= {200: texts[30], 201: edited(texts[31], 0, 1), 202: f"so {prose('item', 12)}"}

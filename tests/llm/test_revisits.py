@@ -1,5 +1,6 @@
 """Parsing WARC records and resolving revisits. All records are made up, the broken ones too."""
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tripmill.llm.revisits import resolve_revisits
-from tripmill.llm.warc import parse_records, with_canonical_url
+from tripmill.llm.warc import parse_records, read_warc, with_canonical_url
 from tripmill.sources.tables import literal_rows
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
@@ -122,6 +123,17 @@ def test_a_hot_url_is_matched_across_slices(spark, as_if_huge):
     assert_rows([(*row[:2], row.payload or False) for row in found], expected)
 
 
+def test_files_are_cut_by_declared_lengths_and_read_as_far_as_they_go(spark, tmp_path):
+    url = "http://example.com/"
+    inner = response("quoted in a payload", url, 0)
+    records = [response("a", url, 0, body=inner), response("b", url, 1)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-60])
+    (tmp_path / "notes.txt").write_bytes(records[1])
+    found = read_warc(spark, str(tmp_path)).select("record_id", "payload")
+    assert_rows(found, [("a", inner), ("b", b"b"), ("a", inner)])
+
+
 def test_no_records(spark):
     assert resolve(spark, []).collect() == []
 

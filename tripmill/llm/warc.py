@@ -1,15 +1,56 @@
-"""WARC records (ISO 28500), their HTTP headers, and canonical URLs, as Spark expressions."""
-
-from pyspark.sql import Column, DataFrame
+"""WARC records (ISO 28500), their HTTP headers, and canonical URLs."""
+
+import gzip
+import io
+import re
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import batched, takewhile
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Query parameters that say where a visitor came from, not what was asked for.
 TRACKING_PARAMETERS = ("utm_[^=]*", "gclid", "fbclid", "msclkid")
 
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MAGIC = b"\x1f\x8b"
+_RECORDS_AT_ONCE = 200
 _TOKEN = r"[!#$%&'*+.^_`|~0-9A-Za-z-]+"
 
 
+def read_warc(spark: SparkSession, location: str) -> DataFrame:
+    """The records of all `*.warc` and `*.warc.gz` files under a folder; see `parse_records`.
+
+    A task holds one file as stored, which must be below 2 GiB, and unpacks it record by record. A
+    file that breaks off is read as far as it goes.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+                stream = gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
+                for records in batched(_raw_records(stream), _RECORDS_AT_ONCE):
+                    yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+    options = {"pathGlobFilter": "*.warc{,.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(location, "binaryFile", **options).select("content")
+    return parse_records(files.mapInArrow(split, "record binary"))
+
+
+def _raw_records(stream: BinaryIO) -> Iterator[bytes]:
+    """Cut by each record's declared length, since a payload may itself look like a record."""
+    with suppress(EOFError):
+        for line in stream:
+            if line.startswith(b"WARC/"):
+                head = line + b"".join(takewhile(bytes.strip, stream)) + b"\r\n"
+                declared = re.search(rb"(?i)\ncontent-length:[ \t]*(\d{1,9})\s", head)
+                yield head + stream.read(int(declared[1]) if declared else 0)
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Parse the binary column `record`, which holds one uncompressed WARC record per row.
 
