@@ -79,8 +79,9 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="folder for the packed sequences; it must not exist")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    write_sequences(run(spark, arguments.data_dir), arguments.output)
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
+        write_sequences(run(spark, arguments.data_dir), arguments.output)
 
 
 if __name__ == "__main__":
