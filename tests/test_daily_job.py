@@ -170,6 +170,12 @@ def test_join_variants_agree_and_report_their_join(spark, variant, join_type):
     assert dict(spark.conf.getAll) == settings
 
 
+def test_an_empty_lookup_leaves_nothing_to_join_and_every_trip_unnamed(spark):
+    inputs = trips_frame(spark, [trip(), trip()]), zones_frame(spark, [])
+    for variant in ("shuffle", "broadcast"):
+        assert_rows(experiments.join_experiment(*inputs, variant).result, [(None, 2, 24.0)])
+
+
 @pytest.mark.parametrize("treatment", experiments.SKEW_TREATMENTS)
 def test_no_treatment_of_skew_changes_the_revenue(spark, treatment):
     run = experiments.skew_join_experiment(trips_frame(spark, TRIPS), zones_frame(spark), treatment)

@@ -53,7 +53,7 @@ def join_experiment(trips: DataFrame, zones: DataFrame, variant: str = "auto") -
 
     run = _time_join("join", variant, revenue, "" if variant == "auto" else _FORCED)
     executed = run.facts["join_type"]
-    if executed and executed != _FORCED_JOINS.get(variant, executed):
+    if executed and executed != _FORCED_JOINS.get(variant, executed) and not zones.isEmpty():
         raise RuntimeError(f"variant {variant} ran as a {executed}")
     return run
 
