@@ -12,6 +12,7 @@ and buckets are defined by the data alone, so a task that is run again gives the
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,11 @@ from tripmill.llm.texts import Texts
 SHARD_BYTES = 8 << 20
 BUCKET_KEYS = 2 << 20
 
+# More buckets mean emptier packets. So from this corpus size on, shards and buckets both grow with
+# its square root, up to a factor at which a Python worker needs about 2 GB.
+GROWTH_FROM_BYTES = 400 << 30
+MOST_GROWTH = 8
+
 _ROW_BYTES = 32
 _GROUPS_PER_TASK = 16
 _SMALLEST_SHARE = 32
@@ -36,7 +42,7 @@ class Questions:
     """What one shard asks: its distinct 64-bit `keys` in ascending order, with a value for each.
 
     A key's high bits choose the bucket, and within the bucket it goes by its label. By default
-    that is its low 32 bits, so about one key in 2,000 is confused with another. Where that is not
+    that is its low 32 bits, so now and then a key is confused with another. Where that is not
     harmless, give a second 64-bit hash as `labels`.
     """
 
@@ -84,13 +90,14 @@ class Shards:
     def of(cls, docs: DataFrame) -> "Shards":
         docs = id_and_text(docs)
         n_bytes = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count, tasks = _layout(docs.sparkSession, n_bytes, SHARD_BYTES)
+        count, tasks = _layout(docs.sparkSession, n_bytes, SHARD_BYTES * _growth(n_bytes))
         dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), count).cast("int"))
         return cls(dealt.repartitionById(tasks, "shard"), tasks, n_bytes)
 
     def ask(self, questions: Callable[..., Questions], poll: Poll, n_keys: int) -> "Shards":
         """Put every shard's `questions` to the corpus. `n_keys` estimates their total number."""
-        buckets, tasks = _layout(self.rows.sparkSession, n_keys, BUCKET_KEYS)
+        bucket_keys = BUCKET_KEYS * _growth(self.n_bytes)
+        buckets, tasks = _layout(self.rows.sparkSession, n_keys, bucket_keys)
         packets = self.apply(
             partial(_pack, questions, poll, buckets),
             "shard int, bucket int, labels binary, values binary",
@@ -126,6 +133,10 @@ class Shards:
         return together.applyInArrow(lambda docs, rows: function(_in_order(docs), rows), schema)
 
 
+def _growth(n_bytes: int) -> int:
+    return min(isqrt(n_bytes // GROWTH_FROM_BYTES) + 1, MOST_GROWTH)
+
+
 def _layout(spark: SparkSession, total: int, group_size: int) -> tuple[int, int]:
     """Into how many groups to cut `total`, and over how many tasks to deal them evenly."""
     needed = max(-(-total // group_size), 1)
