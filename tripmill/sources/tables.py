@@ -34,7 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table written by this library. Partition values keep their declared type."""
-    return spark.read.schema(schema).parquet(storage.literal(path)).select(*schema.names)
+    quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+    return spark.read.schema(schema).parquet(storage.literal(path)).select(*quoted)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
