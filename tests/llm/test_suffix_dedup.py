@@ -44,6 +44,15 @@ def test_texts_spliced_from_each_other(spark, many_shards, length, letters):
     assert_like_counting(spark, list(enumerate(texts)), length)
 
 
+def test_runs_of_one_word_that_hold_no_trigger(spark, many_shards):
+    lots, words = random.Random(0), ["la ", "tuk ", "né ", "-", "horse ", "marmalade "]
+    texts = [
+        "".join(word * lots.choice([20, 41, 100, 134, 700]) for word in lots.choices(words, k=n))
+        for n in [1, 2, 3, 9] * 15
+    ]
+    assert_like_counting(spark, list(enumerate(texts)), 400)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_nothing_to_sort(spark, rows):
     assert_like_counting(spark, rows, 400)

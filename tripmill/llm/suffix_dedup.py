@@ -18,7 +18,6 @@ Both arrays are range partitioned and only neighbours are compared, so copies sp
 however many there are.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,8 +29,10 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import (
     GOLDEN,
+    group_numbers,
     group_of,
     merge_spans,
+    mix,
     offsets_of,
     portions,
     ranges,
@@ -53,6 +54,8 @@ TRIGGER_BYTES = 16
 _PHRASES_PER_REPEAT = 10
 _HASHED_AT_ONCE = 1 << 16
 _RANKS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 8 << 20
+_PLACE = ["start", "length", "room", "follow"]
 _PHRASE = ["phrase_high", "phrase_low"]
 _MATCHES = "shard int, start long, shared int, other long, key binary"
 
@@ -93,17 +96,20 @@ def _used_phrases(shards: Shards, parser: "_Parser", space: Workspace) -> DataFr
     """Per shard, the phrases that a repeat can touch, spelled `backwards`, and their `places`."""
     poll = Poll(np.uint8, bool, _is_repeated)
     counted = shards.ask(parser.count_phrases, poll, shards.n_bytes // parser.spacing)
-    used = counted.apply(parser.used_phrases, f"shard int, backwards binary, places {SPANS}")
-    names = {name: F.xxhash64(F.lit(name), "backwards") for name in _PHRASE}
-    return space.materialize(used).withColumns(names)
+    places = f"array<struct<{', '.join(f'{name}: int' for name in _PLACE)}>>"
+    used = counted.apply(parser.used_phrases, f"shard int, backwards binary, places {places}")
+    return _with_phrase_ids(space.materialize(used))
+
+
+def _with_phrase_ids(phrases: DataFrame) -> DataFrame:
+    return phrases.withColumns({name: F.xxhash64(F.lit(name), "backwards") for name in _PHRASE})
 
 
 def _dictionary_suffixes(used: DataFrame, parser: "_Parser") -> DataFrame:
     """Each phrase's suffixes that need a rank, and how many bytes into the phrase they start."""
     by_ending = used.select("backwards").distinct().sort("backwards")
-    names = {name: F.xxhash64(F.lit(name), "backwards") for name in _PHRASE}
-    schema = "phrase_high long, phrase_low long, suffix binary, skips array<long>"
-    return by_ending.withColumns(names).mapInArrow(parser.left_maximal_suffixes, schema)
+    schema = "phrase_high long, phrase_low long, suffix binary, skip long"
+    return _with_phrase_ids(by_ending).mapInArrow(parser.left_maximal_suffixes, schema)
 
 
 def _ranked(suffixes: DataFrame, space: Workspace) -> tuple[DataFrame, int]:
@@ -119,8 +125,7 @@ def _ranked(suffixes: DataFrame, space: Workspace) -> tuple[DataFrame, int]:
 
 def _sort_keys(shards: Shards, parser: "_Parser", ranked: DataFrame, rank_bytes: int) -> DataFrame:
     """The sort `key` of every suffix of the corpus at which a repeat can start."""
-    places = ranked.select("shard", "rank", "skips", F.inline("places"))
-    occurrences = places.select("shard", "rank", "start", "end", F.explode("skips").alias("skip"))
+    occurrences = ranked.select("shard", "rank", "skip", F.inline("places"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return parser.sort_keys(pa.Table.from_batches(batches), rank_bytes)
@@ -228,51 +233,91 @@ class _Parser:
         recurring = [lanes[triggers + period] == heads for period in range(5, TRIGGER_BYTES - 7)]
         return triggers[~np.any(recurring, axis=0)]
 
+    def _counted(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of every phrase, and then of every window of those that can hold a repeat."""
+        is_long = ends - starts >= self.min_length
+        long = texts.pieces(starts[is_long], ends[is_long])
+        windows = rolling_hashes(long.data.astype(np.uint64), self.min_length)
+        inside = ranges(long.offsets[:-1], long.lengths - self.min_length + 1)
+        return np.append(texts.hashes(starts, ends), mix(windows[inside]))
+
     def count_phrases(self, docs: pa.Table) -> Questions:
         texts = Texts.of(docs["text"])
-        starts, ends, _ = self.parse(texts)
-        keys, counts = np.unique(texts.hashes(starts, ends), return_counts=True)
+        keys, counts = np.unique(self._counted(texts, *self.parse(texts)[:2]), return_counts=True)
         return Questions(keys, np.minimum(counts, 2))
 
     def used_phrases(self, docs: pa.Table, is_repeated: np.ndarray) -> pa.Table:
         """The phrases in which a repeat can start, and those that it can reach from there.
 
-        A place spans from the phrase's start to as far as its suffixes need to be compared.
+        A place has the `room` for a repeat from its start on, and the phrases that `follow` in it.
         """
         texts = Texts.of(docs["text"])
         starts, ends, is_last = self.parse(texts)
-        _, asked = np.unique(texts.hashes(starts, ends), return_inverse=True)
-        blocks = ~is_repeated[asked] | is_last
+        _, asked = np.unique(self._counted(texts, starts, ends), return_inverse=True)
+        blocks = ~is_repeated[asked[: len(starts)]] | is_last
         stops = np.flatnonzero(blocks)[np.cumsum(blocks) - is_last]
         limits = np.minimum(ends[stops], ends - TRIGGER_BYTES - 1 + self.min_length)
+        follow = np.searchsorted(starts, limits - TRIGGER_BYTES) - 1 - np.arange(len(starts))
         opens = limits - starts >= self.min_length
         reached = starts + TRIGGER_BYTES < np.maximum.accumulate(limits * opens)
-        starts, ends, limits = starts[reached], ends[reached], limits[reached]
 
-        phrases = texts.reversed_pieces(starts, ends).to_arrow().dictionary_encode()
+        short = reached & (ends - starts < self.min_length)
+        parts = self._repeated_parts(starts, ends, asked[len(starts) :], is_repeated)
+        firsts, lasts = np.append(starts[short], parts[0]), np.append(ends[short], parts[1])
+        owners = group_of(starts, firsts)
+        goes_on = lasts == ends[owners]
+        room = np.where(goes_on, limits[owners], lasts) - firsts
+        places = [firsts, lasts - firsts, room, follow[owners] * goes_on]
+
+        phrases = texts.reversed_pieces(firsts, lasts).to_arrow().dictionary_encode()
         order = np.argsort(phrases.indices.to_numpy(), kind="stable")
-        places = pa.StructArray.from_arrays([starts[order], limits[order]], ["start", "end"])
+        listed = pa.StructArray.from_arrays(np.array(places, np.int32)[:, order], _PLACE)
         return pa.table(
             {
                 "shard": pa.repeat(docs["shard"][0], len(phrases.dictionary)),
                 "backwards": phrases.dictionary,
-                "places": list_column(offsets_of(np.bincount(phrases.indices.to_numpy())), places),
+                "places": list_column(offsets_of(np.bincount(phrases.indices.to_numpy())), listed),
             }
         )
 
+    def _repeated_parts(
+        self, starts: np.ndarray, ends: np.ndarray, windows: np.ndarray, is_repeated: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What stands in for the long phrases: their two ends, and their runs of repeated windows.
+
+        Such phrases are mostly one word over and over. So once the shard has had a window twice,
+        only enough of the further ones are kept to cover the same bytes.
+        """
+        counts = np.maximum(ends - starts - self.min_length + 1, 0)
+        at, owners = ranges(starts, counts), group_numbers(counts)
+        order = np.argsort(windows, kind="stable")
+        is_further = np.zeros(len(at) + 2, bool)
+        is_further[order[2:] + 1] = windows[order[2:]] == windows[order[:-2]]
+        spare = is_further[:-2] & is_further[1:-1] & is_further[2:] & (at % self.min_length > 0)
+        is_end = (at == starts[owners]) | (at + self.min_length == ends[owners])
+        kept = at[is_end | (is_repeated[windows] & ~spare)]
+        firsts, beyond = merge_spans(kept, kept + 1, starts)
+        return firsts, beyond - 1 + self.min_length
+
     def left_maximal_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From phrases sorted by their endings, the suffixes at which a repeat can start."""
+        """From phrases sorted by their endings, the suffixes at which a repeat can start.
+
+        Every suffix that is as long as a repeat is among them, cut to that length.
+        """
         for phrases in batches:
             backwards = Texts.of(phrases["backwards"])
             rows, lengths = self._parting_lengths(backwards)
-            starts = backwards.offsets[rows]
-            skips = list_column(np.arange(len(rows) + 1), backwards.lengths[rows] - lengths)
-            suffixes = backwards.reversed_pieces(starts, starts + lengths).to_arrow()
-            yield _suffix_rows(phrases, rows, suffixes, skips)
-            for row in np.flatnonzero(backwards.lengths >= self.min_length):
-                windows = self._windows(phrases["backwards"][row].as_py()[::-1])
-                suffixes, skips = pa.array(list(windows)), pa.array(list(windows.values()))
-                yield _suffix_rows(phrases, np.full(len(windows), row), suffixes, skips)
+            skips = backwards.lengths[rows] - lengths
+            long = np.flatnonzero(backwards.lengths >= self.min_length)
+            counts = backwards.lengths[long] - self.min_length + 1
+            rows = np.concatenate([rows, np.repeat(long, counts)])
+            skips = np.concatenate([skips, ranges(0, counts)])
+            ends = backwards.offsets[rows + 1] - skips
+            starts = np.maximum(backwards.offsets[rows], ends - self.min_length)
+            for part in portions(ends - starts, _BYTES_AT_ONCE):
+                names = {name: phrases[name].take(rows[part]) for name in _PHRASE}
+                suffixes = backwards.reversed_pieces(starts[part], ends[part]).to_arrow()
+                yield pa.record_batch({**names, "suffix": suffixes, "skip": skips[part]})
 
     def _parting_lengths(self, backwards: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a phrase and a length below `min_length`: its own, or that of the longest ending
@@ -296,25 +341,15 @@ class _Parser:
             lengths.append(np.full(len(rows[-1]), depth))
         return np.concatenate(rows), np.concatenate(lengths)
 
-    def _windows(self, phrase: bytes) -> dict[bytes, list[int]]:
-        """A phrase can be long enough to hold a repeat. All its long suffixes count, cut short."""
-        windows = defaultdict(list)
-        for skip in range(len(phrase) - self.min_length + 1):
-            windows[phrase[skip : skip + self.min_length]].append(skip)
-        return windows
-
     def sort_keys(self, occurrences: pa.Table, rank_bytes: int) -> Iterator[pa.RecordBatch]:
         """Spell a shard's suffixes in big-endian ranks: their own, then the following phrases'."""
         ordered = occurrences.sort_by([("start", "ascending"), ("skip", "ascending")])
-        ranks, starts, limits, skips = (
-            ordered[name].to_numpy() for name in ("rank", "start", "end", "skip")
+        ranks, skips, starts, lengths, room, follow = (
+            ordered[name].to_numpy() for name in ["rank", "skip", *_PLACE]
         )
-        whole = np.flatnonzero(skips == 0)
-        phrase = np.cumsum(skips == 0) - 1
-        sizes = np.searchsorted(starts[whole], limits - TRIGGER_BYTES) - phrase
-        phrase_ends = np.append(starts[whole], 0)[phrase + 1] + TRIGGER_BYTES
-        sizes[phrase_ends - starts - skips > self.min_length] = 1
-        opening = np.flatnonzero(limits - starts - skips >= self.min_length)
+        whole, phrase = np.flatnonzero(skips == 0), np.cumsum(skips == 0) - 1
+        sizes = 1 + follow * (lengths - skips <= self.min_length)
+        opening = np.flatnonzero(room - skips >= self.min_length)
         spelled = ranks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - rank_bytes :]
         for part in portions(sizes[opening], _RANKS_AT_ONCE):
             rows = opening[part]
@@ -355,10 +390,3 @@ class _Parser:
                 "kept": texts.without(starts, ends).to_arrow(),
             }
         )
-
-
-def _suffix_rows(
-    phrases: pa.RecordBatch, rows: np.ndarray, suffixes: pa.Array, skips: pa.Array
-) -> pa.RecordBatch:
-    names = {name: phrases[name].take(rows) for name in _PHRASE}
-    return pa.record_batch({**names, "suffix": suffixes, "skips": skips})
