@@ -55,6 +55,7 @@ _PHRASES_PER_REPEAT = 10
 _HASHED_AT_ONCE = 1 << 16
 _RANKS_AT_ONCE = 1 << 20
 _BYTES_AT_ONCE = 8 << 20
+_STRETCH_BITS = 12
 _PLACE = ["start", "length", "room", "follow"]
 _PHRASE = ["phrase_high", "phrase_low"]
 _MATCHES = "shard int, start long, shared int, other long, key binary"
@@ -192,9 +193,11 @@ def _closest(suffixes: pa.RecordBatch, rank_bytes: int) -> pa.RecordBatch:
 def _with_other_phrase(matches: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Fetch the phrase at which a neighbour differs, once for each shard that needs it.
 
-    Matches that need none get a rank of their shard's own that joins nothing, as null would be hot.
+    Null would be a hot key, so the matches that need none are gathered by their stretch of the
+    shard, each under a negative rank that joins nothing.
     """
-    rank = F.coalesce("other", -1 - F.col("shard")).alias("rank")
+    stretch = F.xxhash64("shard", F.shiftright("start", _STRETCH_BITS))
+    rank = F.coalesce("other", -1 - F.shiftrightunsigned(stretch, 1)).alias("rank")
     listed = F.collect_list(F.struct("start", "shared")).alias("matches")
     return matches.groupBy("shard", rank).agg(listed).join(dictionary, "rank", "left").drop("rank")
 
