@@ -9,8 +9,9 @@ phrases do and, if those are equal, as the parse suffixes that follow.
 1. Parse. A repeat cannot hold a whole phrase that occurs only once, which rules out most text.
 2. Sort the dictionary's suffixes. A repeat is found from its leftmost start within a phrase, so
    only suffixes at which phrases part ways, read from their ends, need a place in the array.
-3. Sort the corpus suffixes by their rank in that array and then by their parse suffix, spelled in
-   ranks and cut at the repeat length. That is corpus order, at a tenth of the bytes.
+3. Sort the suffixes of the parse, spelled in those ranks and cut at the repeat length. A suffix
+   that starts within a phrase joins the same sort, under its own rank and then the parse suffix
+   after it. Together they are in corpus order, at a tenth of the bytes.
 4. A suffix shares the most with one of its two neighbours. Count the phrases in common, compare
    the first differing ones byte by byte, and remove what is long enough.
 
