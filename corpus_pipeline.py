@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, mix, pack.
 
-Every stage takes `(spark, docs, data_dir)` and works on all that the one before it kept. The data
+Every stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. The data
 folder supplies `labels` and `benchmark`. All stages but the last return rows of `docs` unchanged,
 with whatever columns they have. Rows without a `doc_id` are dropped, a null text is an empty one
 and is kept, and no rows give no rows. Rows that share a `doc_id` share its fate.
@@ -23,31 +23,31 @@ from tripmill.llm.toxicity import score_toxicity
 from tripmill.plans.lineage import materialize
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the folder's labelled documents finds toxic."""
-    model = toxicity_model(spark, read_corpus_table(spark, data_dir), data_dir)
+    model = toxicity_model(spark, read_corpus_table(spark, sf_dir), sf_dir)
     return drop_documents(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, from each group of documents that are 80% alike."""
     groups = near_duplicates(docs, shingle_words=5, threshold=0.8)
     kept = drop_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
     return first_row_of_each(kept, groups.where(F.col("n_rows") > 1))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words in a row of a benchmark item."""
-    found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"), window=10)
+    found = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
     return drop_documents(docs, found.where("contaminated"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that the sources have their weights in `STANDARD_MIX`."""
     return mix_sources(docs, STANDARD_MIX)
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats included, into sequences of 2,048 token ids."""
     return pack_documents(docs, length=2048)
 
