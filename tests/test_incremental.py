@@ -11,6 +11,8 @@ from tests.comparison import assert_rows
 from tests.interruptions import Stop, stop_before_marker, stop_while_overwriting
 from tripmill.jobs.incremental import DailyStore
 from tripmill.operators.performance import daily_zone_performance, with_month
+from tripmill.operators.storage_reports import unfinished_outputs
+from tripmill.sources.listing import list_folder
 from tripmill.sources.trip_files import read_trips
 
 JANUARY = [
@@ -126,3 +128,8 @@ def test_a_stopped_load_can_be_overtaken_by_a_reissue(store, moment):
         reissue(store, FEBRUARY)
     reissue(store, NEW_FEBRUARY)
     assert_built_from(store, JANUARY + NEW_FEBRUARY)
+
+
+def test_a_loaded_store_has_no_table_that_looks_unfinished(spark, store, tmp_path):
+    load(store, JANUARY)
+    assert_rows(unfinished_outputs(list_folder(spark, str(tmp_path))), [])

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tripmill.operators import performance
+from tripmill.operators.quality import duplicate_trips
 from tripmill.plans import ordering
 from tripmill.plans.inspection import current_tree, join_types, plan_text
 from tripmill.plans.intervals import join_best_interval
 from tripmill.plans.joins import join_group_facts, join_lookup, keep_listed
 from tripmill.plans.lineage import store
 from tripmill.plans.quantiles import aggregate_with_medians, ranked_values
+from tripmill.plans.sharding import shard
 from tripmill.queries import all_queries
 from tripmill.sources.event_capture import captured_events
 from tripmill.sources.tables import literal_rows, read_table
@@ -145,6 +147,23 @@ class TestNoTaskReceivesAHotGroup:
         summed = ordering.with_sum_before(one_hot_group, ["group"], ["id"], "id", "before")
         assert fullest_partition_share(summed) < 0.25
 
+    def test_in_running_maxima_that_are_carried_over_many_slices(self, one_hot_group):
+        rare = F.when(F.col("id").isin(5, 4001), F.col("id"))
+        found = ordering.with_max_before(one_hot_group, ["group"], ["id"], rare, "latest")
+        ends = found.where("group = 0").groupBy("latest").agg(F.min("id"), F.max("id"))
+        assert_rows(ends, [(None, 0, 5), (5, 6, 4001), (4001, 4002, 7999)])
+        assert fullest_partition_share(found) < 0.25
+
+    def test_when_groups_get_tasks_of_their_own(self, one_hot_group):
+        spread = shard(one_hot_group.withColumn("hot", F.col("group") == 0), ["hot"], 1000)
+        tasks = spread.groupBy(F.spark_partition_id()).agg(F.collect_set("hot").alias("groups"))
+        assert_rows(tasks.groupBy("groups").count(), [([True], 8), ([False], 1)])
+        assert fullest_partition_share(spread) < 0.25
+
+    def test_when_copies_of_a_trip_are_counted(self, spark, tiny_dir):
+        plan = executed_plan(duplicate_trips(read_table(spark, tiny_dir, "trips")))
+        assert current_tree(plan).count("Exchange") == 1 and "partial_count" in plan
+
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_sums_and_histories_carry_over_slices_shorter_than_the_history(spark, configure):
