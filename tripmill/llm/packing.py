@@ -5,7 +5,7 @@ document longer than a sequence is split, into full sequences and one remainder,
 lost. The segments are then placed from the longest down, each in the sequence that it leaves the
 least room in.
 
-Every task packs the documents that it reads, a pool of a few thousand sequences at a time, so
+Every task packs the documents that it reads, a pool of many hundred sequences at a time, so
 nothing is shuffled and memory is bounded. A pool that large wastes about one sequence.
 """
 
@@ -22,7 +22,7 @@ from tripmill.llm.corpus import id_and_text
 from tripmill.llm.texts import Texts, chunks, list_column
 from tripmill.llm.tokenizer import Encoder, Vocabulary
 
-POOL_BYTES = 16 << 20
+POOL_BYTES = 4 << 20
 
 _SEQUENCES = """n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>,
     doc_ids array<long>, doc_offsets array<long>"""
