@@ -9,7 +9,8 @@ the table in one of two ways:
 * `swapping_partitions` is for large ones. The staged folders are renamed into place, so rows are
   written once. Those they displace are kept in a hidden `_replaced` folder, as the way back.
 
-A table must have one writer at a time.
+`append_once` stages in the same place, to add rows exactly once. A table must have one writer at a
+time.
 """
 
 import posixpath
