@@ -8,7 +8,7 @@ prefixes meet more documents, but fewer of those are left to verify.
 1. Count the documents of every shingle. Most documents turn out to have only shingles of their own
    in the prefix, and are done. Equal sets are collapsed into one representative.
 2. Put the rest into blocks of bounded size, by the prefix shingle that is in the most prefixes.
-   Two blocks that have a prefix shingle in common, or a block and itself, form a tile.
+   Two blocks with enough prefix shingles in common, or a block and itself, form a tile.
 3. In a tile, count shared prefix shingles, and verify the pairs that have enough. Every pair lies
    in one tile only. A tile reports a spanning forest and counts of its links, never all pairs.
 4. Unite the forests into components.
@@ -101,14 +101,12 @@ def _documents_with(counts: np.ndarray, groups: Groups) -> np.ndarray:
 def _tiles(members: DataFrame, space: Workspace) -> DataFrame:
     """The one or two blocks of every tile, as adjacent rows with their `members`."""
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
-    postings = members.select("node", load, F.explode("prefix").alias("token"))
+    postings = members.select("node", load, "matches", F.explode("prefix").alias("token"))
     lists = space.materialize(postings.groupBy("token").count().where(F.col("count") > 1))
     shared = space.materialize(join_salted(postings, lists, ["token"], counts=lists))
     placement = space.materialize(_placement(shared, space))
 
-    reach = space.materialize(shared.join(placement, "node").select("token", "block").distinct())
-    pairs = reach.toDF("token", "low").join(reach.toDF("token", "high"), "token")
-    tiles = pairs.where(F.col("low") <= F.col("high")).select("low", "high").distinct()
+    tiles = _block_pairs(shared.join(placement, "node"), space)
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
 
     n_prefix = F.size("prefix").alias("n_prefix")
@@ -128,6 +126,21 @@ def _placement(shared: DataFrame, space: Workspace) -> DataFrame:
     return join_salted(led, leads, ["lead"], counts=leads).select("node", block.alias("block"))
 
 
+def _block_pairs(postings: DataFrame, space: Workspace) -> DataFrame:
+    """The blocks, `low` and `high`, whose prefixes share as many shingles as a member requires."""
+    need = F.min("matches").alias("need")
+    reach = space.materialize(postings.groupBy("token", "block").agg(need))
+    return (
+        reach.toDF("token", "low", "low_need")
+        .join(reach.toDF("token", "high", "high_need"), "token")
+        .where(F.col("low") <= F.col("high"))
+        .groupBy("low", "high")
+        .agg((F.count("*") >= F.min(F.least("low_need", "high_need"))).alias("enough"))
+        .where("enough")
+        .drop("enough")
+    )
+
+
 def _per_document(
     sets: DataFrame, classes: DataFrame, forests: DataFrame, components: DataFrame, space: Workspace
 ) -> DataFrame:
