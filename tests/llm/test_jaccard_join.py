@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import edited, frame, odd_rows, prose, similar_groups
+from tripmill.llm import jaccard_join
 from tripmill.llm.components import connected_components
 from tripmill.llm.jaccard_join import _Similarity, near_duplicates
 from tripmill.plans.lineage import workspace
@@ -29,8 +30,54 @@ def test_links_and_components_are_exact(spark, many_shards, monkeypatch, shingle
     assert_rows(found, similar_groups(rows, shingle_words, threshold))
 
 
-def test_an_empty_table(spark):
-    assert near_duplicates(frame(spark, [])).collect() == []
+@pytest.fixture
+def tile_counts(monkeypatch) -> list[int]:
+    """How many tiles each pass of a join compares, with blocks of about eight documents."""
+    counts, link_tiles = [], jaccard_join._link_tiles
+
+    def counted(members, placed, tiles, rule):
+        counts.append(tiles.count())
+        return link_tiles(members, placed, tiles, rule)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard_join, "_link_tiles", counted)
+    return counts
+
+
+def test_components_alone_keep_the_only_link_of_a_family(spark, many_shards, tile_counts):
+    def text(first: int, own: object) -> str:
+        return " ".join([*(f"w{at}" for at in range(first, first + 100)), f"own{own}"])
+
+    # Texts link if they start up to 10 words apart. 0 reaches 30 only through 10 and 20, and 41 is
+    # alone. The crowds at 500 and 510 are linked directly, and that at 521 just fails to be.
+    starts = [*[0, 30, 500, 510, 521] * 50, 10, 20, 41, -10, -20]
+    random.Random(0).shuffle(starts)
+    rows = [*((doc_id, text(first, doc_id)) for doc_id, first in enumerate(starts)), *odd_rows()]
+    found = near_duplicates(frame(spark, rows), 1, 0.8, count_links=False)
+    assert_rows(found, [(*row[:3], row[4]) for row in similar_groups(rows, 1, "0.8")])
+    assert len(tile_counts) == 2
+
+
+def test_components_of_a_crowd_take_a_tile_per_block(spark, tile_counts):
+    rows = [(doc_id, f"{prose('crowd', 100)} own{doc_id}") for doc_id in range(800)]
+    found = near_duplicates(frame(spark, rows), count_links=False)
+    assert_rows(found, [(doc_id, 97, 0, 1) for doc_id in range(800)])
+    assert sum(tile_counts) <= 800 // 8
+
+
+def test_all_blocks_with_a_common_shingle_meet_unless_they_are_of_one_family(spark, many_shards):
+    families = {1: None, 2: 70, 3: 70, 4: 60, 5: None}
+    postings = [(0, block, family, 1) for block, family in families.items()] + [(9, 6, 50, 1)]
+    schema = "token long, block long, family long, matches int"
+    with workspace(spark) as space:
+        pairs = jaccard_join._block_pairs(literal_rows(spark, postings, schema), space).collect()
+    loose = [[1, 1], [1, 2], [1, 3], [1, 4], [1, 5], [2, 5], [3, 5], [4, 5], [5, 5]]
+    assert sorted(map(sorted, pairs)) == sorted([*loose, [2, 4], [3, 4]])
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_empty_table(spark, count_links):
+    assert near_duplicates(frame(spark, []), count_links=count_links).collect() == []
 
 
 def test_a_prefix_grows_only_while_its_next_shingles_are_rare():

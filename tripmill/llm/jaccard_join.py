@@ -12,6 +12,10 @@ prefixes meet more documents, but fewer of those are left to verify.
 3. In a tile, count shared prefix shingles, and verify the pairs that have enough. Every pair lies
    in one tile only. A tile reports a spanning forest and counts of its links, never all pairs.
 4. Unite the forests into components.
+
+A crowd of near copies fills many blocks, and counting its links takes a tile for every two of them.
+If only components are wanted, each such block is first compared with just one other. Documents that
+this connects are a family. They get blocks of their own, which meet all others but not each other.
 """
 
 from collections.abc import Iterator
@@ -23,7 +27,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,12 +44,14 @@ from tripmill.llm.components import connected_components
 from tripmill.llm.shards import Groups, Poll, Questions, Shards
 from tripmill.llm.texts import Texts
 from tripmill.plans.joins import join_salted
-from tripmill.plans.lineage import Workspace, materialize, workspace
+from tripmill.plans.lineage import Stored, Workspace, materialize, workspace
 
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 1 << 19
+CROWD_BLOCKS = 4
 MOST_MATCHES = 8
 
+_FAN_OUT = 64
 _BYTES_PER_WORD = 5
 _WORDS_AT_ONCE = 1 << 20
 _SETS = pa.schema(
@@ -61,7 +67,9 @@ _SETS = pa.schema(
 )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
     Words are separated by ASCII whitespace, with A to Z in lower case. A text with fewer than
@@ -73,6 +81,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     linked with nothing. Rows that repeat an id are counted in `n_rows`, and the smallest of their
     texts stands for them. Rows without an id are left out, other columns are ignored, and an empty
     table gives no rows.
+
+    Without `count_links` there is no `n_links`. The other columns are the same, and a group of
+    documents that are all alike then costs time in proportion to its size, not to its square.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -88,52 +99,103 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         )
         members = sets.withColumnRenamed("doc_id", "node").join(classes.drop("set_id"), "node")
-        linked = _tiles(members, space).mapInArrow(rule.link, "node long, other long, links long")
-        forests = space.materialize(linked)
+        forests = _forests(members, rule, count_links, space)
         components = connected_components(forests.select("node", "other"), space)
-        return materialize(_per_document(sets, classes, forests, components, space))
+        found = _per_document(sets, classes, forests, components, space)
+        return materialize(found if count_links else found.drop("n_links"))
 
 
 def _documents_with(counts: np.ndarray, groups: Groups) -> np.ndarray:
     return np.minimum(groups.total(np.add, counts), np.iinfo(np.uint32).max)
 
 
-def _tiles(members: DataFrame, space: Workspace) -> DataFrame:
-    """The one or two blocks of every tile, as adjacent rows with their `members`."""
+def _forests(
+    members: DataFrame, rule: "_Similarity", count_links: bool, space: Workspace
+) -> DataFrame:
+    """Edges from `node` to `other` that span every component, with the `links` found for `node`."""
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
     postings = members.select("node", load, "matches", F.explode("prefix").alias("token"))
     lists = space.materialize(postings.groupBy("token").count().where(F.col("count") > 1))
     shared = space.materialize(join_salted(postings, lists, ["token"], counts=lists))
-    placement = space.materialize(_placement(shared, space))
+    lead = F.max(F.struct("count", "token"))["token"].alias("lead")
+    no_family = F.lit(None).cast("long").alias("family")
+    placement = _placement(shared.groupBy("node", "load").agg(lead, no_family), space)
 
-    tiles = _block_pairs(shared.join(placement, "node"), space)
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    if placement.measures["crowded"] and not count_links:
+        placement = _placement(_with_families(members, placement.rows, rule, space), space)
+    placed = placement.rows.select("node", "block", "family")
+    tiles = _block_pairs(shared.join(placed, "node"), space)
+    related = placed.where(F.isnotnull("family")).select("node", "family", F.lit(0))
+    return space.materialize(_link_tiles(members, placed, tiles, rule).union(related))
 
-    n_prefix = F.size("prefix").alias("n_prefix")
-    member = F.struct("node", "copies", "n_shingles", "matches", n_prefix, "tokens").alias("member")
-    blocks = members.select("node", member).join(placement, "node").groupBy("block")
-    filled = sides.join(blocks.agg(F.collect_list("member").alias("members")), "block")
-    return filled.repartition("low", "high").sortWithinPartitions("low", "high")
 
+def _block(number: Column) -> Column:
+    return F.xxhash64("lead", number.cast("long"))
 
-def _placement(shared: DataFrame, space: Workspace) -> DataFrame:
-    """Each node's `block`. Those with the same lead are split into as many as their load needs."""
-    lead = F.max(F.struct("count", "token"))["token"].alias("lead")
-    led = space.materialize(shared.groupBy("node", "load").agg(lead))
+
+def _is_crowded() -> Column:
+    return F.col("blocks") > CROWD_BLOCKS
+
+
+def _placement(led: DataFrame, space: Workspace) -> Stored:
+    """Add each node's `block`: one `number` of the `blocks` that the load of its lead needs."""
+    led = space.materialize(led)
     needed = F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks")
     leads = space.materialize(led.groupBy("lead").agg(F.count("*").alias("count"), needed))
-    block = F.xxhash64("lead", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return join_salted(led, leads, ["lead"], counts=leads).select("node", block.alias("block"))
+    placed = (
+        join_salted(led, leads, ["lead"], counts=leads)
+        .select(*led.columns, "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
+        .withColumn("block", _block(F.col("number")))
+    )
+    return space.store(placed, crowded=F.count_if(_is_crowded()))
+
+
+def _with_families(
+    members: DataFrame, placed: DataFrame, rule: "_Similarity", space: Workspace
+) -> DataFrame:
+    """Every node with its `family`, if it has one, which then also serves as its `lead`.
+
+    The blocks of each crowd are compared along a tree. A family is a set of nodes that those few
+    tiles connect, and that fills more than a block. It is named by its smallest node.
+    """
+    crowds = placed.where(_is_crowded())
+    parent = _block(F.floor(F.col("number") / _FAN_OUT))
+    tree = crowds.select(parent.alias("low"), F.col("block").alias("high")).distinct()
+    edges = _link_tiles(members, crowds, tree, rule).select("node", "other")
+    connected = connected_components(edges, space).toDF("node", "family")
+    large = space.materialize(
+        connected.join(crowds.select("node", "load"), "node")
+        .groupBy("family")
+        .agg(F.count("*").alias("count"), F.sum("load").alias("load"))
+        .where(F.col("load") > BLOCK_SHINGLES)
+    )
+    families = join_salted(connected, large.select("family"), ["family"], counts=large)
+    nodes = placed.drop("family").join(families, "node", "left")
+    return nodes.select("node", "load", F.coalesce("family", "lead").alias("lead"), "family")
 
 
 def _block_pairs(postings: DataFrame, space: Workspace) -> DataFrame:
-    """The blocks, `low` and `high`, whose prefixes share as many shingles as a member requires."""
+    """The blocks, `low` and `high`, whose prefixes share as many shingles as a member requires.
+
+    Two blocks of one family never meet, not even in a join. A shingle that brings very many blocks
+    together is split over tasks by the pairs that it makes.
+    """
     need = F.min("matches").alias("need")
-    reach = space.materialize(postings.groupBy("token", "block").agg(need))
+    reach = space.materialize(postings.groupBy("token", "block", "family").agg(need))
+    lows = reach.toDF("token", "low", "low_family", "low_need")
+    highs = reach.toDF("token", "high", "family", "high_need")
+    in_family = F.isnotnull("family")
+
+    work = reach.groupBy("token").agg((F.count_if(~in_family) * F.count("*")).alias("count"))
+    met = join_salted(highs, lows.where(F.isnull("low_family")), ["token"], counts=work)
+    between_families = (
+        lows.join(highs.where(in_family).select("token", "family").distinct(), "token")
+        .where(F.col("low_family") < F.col("family"))
+        .join(highs, ["token", "family"])
+    )
     return (
-        reach.toDF("token", "low", "low_need")
-        .join(reach.toDF("token", "high", "high_need"), "token")
-        .where(F.col("low") <= F.col("high"))
+        met.where(in_family | (F.col("low") <= F.col("high")))
+        .unionByName(between_families)
         .groupBy("low", "high")
         .agg((F.count("*") >= F.min(F.least("low_need", "high_need"))).alias("enough"))
         .where("enough")
@@ -141,6 +203,19 @@ def _block_pairs(postings: DataFrame, space: Workspace) -> DataFrame:
     )
 
 
+def _link_tiles(
+    members: DataFrame, placed: DataFrame, tiles: DataFrame, rule: "_Similarity"
+) -> DataFrame:
+    """The forest of every tile. Its one or two blocks reach a task as adjacent rows."""
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    n_prefix = F.size("prefix").alias("n_prefix")
+    member = F.struct("node", "copies", "n_shingles", "matches", n_prefix, "tokens").alias("member")
+    blocks = members.select("node", member).join(placed, "node").groupBy("block")
+    filled = sides.join(blocks.agg(F.collect_list("member").alias("members")), "block")
+    adjacent = filled.repartition("low", "high").sortWithinPartitions("low", "high")
+    return adjacent.mapInArrow(rule.link, "node long, other long, links long")
+
+
 def _per_document(
     sets: DataFrame, classes: DataFrame, forests: DataFrame, components: DataFrame, space: Workspace
 ) -> DataFrame:
