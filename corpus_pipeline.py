@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, from each group of documents that are 80% alike."""
-    groups = near_duplicates(docs, shingle_words=5, threshold=0.8)
+    groups = near_duplicates(docs, shingle_words=5, threshold=0.8, count_links=False)
     kept = drop_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
     return first_row_of_each(kept, groups.where(F.col("n_rows") > 1))
 
