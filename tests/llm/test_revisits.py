@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tripmill.llm.revisits import resolve_revisits
-from tripmill.llm.warc import parse_records, read_warc, with_canonical_url
+from tripmill.llm.warc import _batches, parse_records, read_warc, with_canonical_url
 from tripmill.sources.tables import literal_rows
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
@@ -150,3 +150,10 @@ def test_canonical_urls(spark):
     }
     urls = literal_rows(spark, zip(expected), "url string")
     assert dict(with_canonical_url(urls, "url", "canonical").collect()) == expected
+
+
+def test_records_are_batched_by_their_bytes():
+    records = [b"a" * size for size in (25, 4, 6, 1, 10, 3)]
+    sizes = [list(map(len, batch)) for batch in _batches(records, 10)]
+    assert sizes == [[25], [4, 6], [1], [10], [3]]
+    assert list(_batches([], 10)) == []

@@ -3,9 +3,9 @@
 import gzip
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from itertools import batched, takewhile
+from itertools import takewhile
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ TRACKING_PARAMETERS = ("utm_[^=]*", "gclid", "fbclid", "msclkid")
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-_RECORDS_AT_ONCE = 200
+_BATCH_BYTES = 4 << 20
 _TOKEN = r"[!#$%&'*+.^_`|~0-9A-Za-z-]+"
 
 
@@ -33,7 +33,7 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
             for content in batch["content"]:
                 stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
                 stream = gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
-                for records in batched(_raw_records(stream), _RECORDS_AT_ONCE):
+                for records in _batches(_raw_records(stream), _BATCH_BYTES):
                     yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
     options = {"pathGlobFilter": "*.warc{,.gz}", "recursiveFileLookup": True}
@@ -41,6 +41,19 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     return parse_records(files.mapInArrow(split, "record binary"))
 
 
+def _batches(records: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
+    """Runs of records with at most `size` bytes. A larger record is a run of its own."""
+    gathered, held = [], 0
+    for record in records:
+        if gathered and held + len(record) > size:
+            yield gathered
+            gathered, held = [], 0
+        gathered.append(record)
+        held += len(record)
+    if gathered:
+        yield gathered
+
+
 def _raw_records(stream: BinaryIO) -> Iterator[bytes]:
     """Cut by each record's declared length, since a payload may itself look like a record."""
     with suppress(EOFError):
