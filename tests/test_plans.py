@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tripmill.operators import performance
 from tripmill.operators.quality import duplicate_trips
-from tripmill.plans import ordering
+from tripmill.plans import joins, ordering
 from tripmill.plans.inspection import current_tree, join_types, plan_text
 from tripmill.plans.intervals import join_best_interval
 from tripmill.plans.joins import join_group_facts, join_lookup, keep_listed
@@ -219,3 +219,11 @@ def test_each_point_gets_the_best_interval_that_contains_it(spark):
         preference=[F.col("rank")],
     )
     assert_rows(found, [(*point, *best(*point)) for point in points])
+
+
+def test_a_row_count_bounds_a_broadcast_only_of_numbers(spark):
+    numbers = literal_rows(spark, [], "id bigint, total double, rank int")
+    most = joins.BROADCAST_LIMIT_BYTES // 32
+    assert joins.surely_fits_broadcast(numbers, most)
+    assert not joins.surely_fits_broadcast(numbers, most + 1)
+    assert not joins.surely_fits_broadcast(literal_rows(spark, [], "name string"), 1)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ceil_div
 from tripmill.functions.trips import PICKUP_ID, PICKUP_TIME, is_clean
-from tripmill.plans.joins import join_group_facts
-from tripmill.plans.quantiles import ranked_values, value_at
+from tripmill.plans.joins import join_group_facts, surely_fits_broadcast
+from tripmill.plans.quantiles import count_values, rank_counted, ranked_values, value_at
 
 _TOTAL = "total_amount"
 
@@ -38,7 +38,8 @@ def rank_in_location(trips: DataFrame) -> DataFrame:
     """Every clean trip with a finite total, ranked from the dearest of its pickup location."""
     totals = _finite_totals(trips)
     greater = F.col("group_rows") - F.col("rows_below") - F.col("value_rows")
-    ranks = ranked_values(totals, [PICKUP_ID], _TOTAL).select(
+    counted = count_values(totals, [PICKUP_ID], _TOTAL)
+    ranks = rank_counted(counted, [PICKUP_ID], _TOTAL).select(
         PICKUP_ID,
         _TOTAL,
         "value_rows",
@@ -46,5 +47,8 @@ def rank_in_location(trips: DataFrame) -> DataFrame:
         (F.col("group_sum") / F.col("group_rows")).alias("location_avg_total"),
         (greater + 1).alias("total_rank"),
     )
-    ranked = join_group_facts(totals, ranks, [PICKUP_ID, _TOTAL], "value_rows")
+    if surely_fits_broadcast(ranks, counted.n_rows):
+        ranked = totals.join(F.broadcast(ranks), [PICKUP_ID, _TOTAL])
+    else:
+        ranked = join_group_facts(totals, ranks, [PICKUP_ID, _TOTAL], "value_rows")
     return ranked.select(*totals.columns, "location_trips", "location_avg_total", "total_rank")

@@ -17,9 +17,13 @@ class BroadcastTooLarge(ValueError):
     """A broadcast was demanded of more than every executor can safely hold."""
 
 
+def _fixed_bytes(schema: T.StructType) -> int:
+    return 8 * (len(schema) + 1)
+
+
 def _size_terms(schema: T.StructType, prefix: str = "") -> Iterator[str]:
     """SQL terms that add up to a row's size in memory: a word per value, plus its content."""
-    yield f"{8 * (len(schema) + 1)}L"
+    yield f"{_fixed_bytes(schema)}L"
     for field in schema:
         value = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, T.StructType):
@@ -39,6 +43,12 @@ def fits_broadcast(side: DataFrame) -> bool:
     return side.agg(_total_bytes(side)).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
+def surely_fits_broadcast(side: DataFrame, n_rows: int) -> bool:
+    """Whether the number of rows alone proves a side small enough, as it can if all are numbers."""
+    numeric = all(isinstance(field.dataType, T.NumericType) for field in side.schema)
+    return numeric and n_rows * _fixed_bytes(side.schema) <= BROADCAST_LIMIT_BYTES
+
+
 def require_broadcast(side: DataFrame) -> DataFrame:
     """Hint a broadcast of a join side. Raises `BroadcastTooLarge` rather than join another way."""
     if not fits_broadcast(side):

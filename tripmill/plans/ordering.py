@@ -34,13 +34,14 @@ class Slices:
 
     rows: DataFrame
     count: int
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slices":
         """Cut at sampled boundaries. The result is stored, so that all its readers agree."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
         stored = store(ranged, last=F.max(SLICE))
-        return cls(stored.rows, (stored.measures["last"] or 0) + 1)
+        return cls(stored.rows, (stored.measures["last"] or 0) + 1, stored.count)
 
     def one_task_each(self, rows: DataFrame) -> DataFrame:
         """Partition rows by their slice. Hashing it would give some tasks several slices."""
@@ -48,7 +49,7 @@ class Slices:
 
 
 def with_sum_before(
-    rows: DataFrame,
+    rows: DataFrame | Slices,
     keys: Sequence[str],
     order: Sequence[Column | str],
     value: str,
@@ -59,9 +60,10 @@ def with_sum_before(
 
     Each of `group_sums` is added too, summed over the whole group. Only the first and the last
     group of a slice can reach beyond it, so what is carried over is two rows per slice at most,
-    and is broadcast.
+    and is broadcast. `rows` may already be cut by the same keys and order.
     """
-    slices, slice_keys = Slices.of(rows, keys, order), [*keys, SLICE]
+    slices = rows if isinstance(rows, Slices) else Slices.of(rows, keys, order)
+    slice_keys = [*keys, SLICE]
     group, in_slice = Window.partitionBy(*keys), Window.partitionBy(*slice_keys)
     carried = (
         slices.rows.groupBy(*slice_keys)
@@ -78,7 +80,7 @@ def with_sum_before(
         for total, term in group_sums.items()
     ]
     joined = slices.one_task_each(slices.rows).join(F.broadcast(carried), slice_keys, "left")
-    return joined.select(*rows.columns, before.alias(name), *totals)
+    return joined.select(*slices.rows.drop(SLICE).columns, before.alias(name), *totals)
 
 
 def with_max_before(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.plans.joins import join_group_facts
 from tripmill.plans.lineage import Stored
-from tripmill.plans.ordering import with_sum_before
+from tripmill.plans.ordering import Slices, with_sum_before
 
 IN_MEMORY_GROUP_ROWS = 100_000
 
@@ -23,9 +23,20 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     `value_rows` counts the rows with that value and `rows_below` those with a smaller one;
     `group_rows` and `group_sum` cover the whole group.
     """
+    return rank_counted(count_values(rows, keys, value), keys, value)
+
+
+def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> Slices:
+    """The `value_rows` of each group and distinct `value`, stored in order."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows"))
+    return Slices.of(counts, keys, [value])
+
+
+def rank_counted(counted: Slices, keys: Sequence[str], value: str) -> DataFrame:
+    """`ranked_values` from `count_values`, for a caller that needs their number as well."""
     value_rows = F.col("value_rows")
     return with_sum_before(
-        rows.groupBy(*keys, value).agg(F.count("*").alias("value_rows")),
+        counted,
         keys,
         order=[value],
         value="value_rows",
