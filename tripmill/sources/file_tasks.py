@@ -41,6 +41,12 @@ def can_reach(path: str) -> bool:
         return False
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """A stream of a file's bytes as they are stored, whatever its name ends in."""
+    file_system, inner = _locate(path)
+    return file_system.open_input_stream(inner, compression=None)
+
+
 def column_layout(path: str) -> str | None:
     """A digest of a Parquet file's columns and types, or None if Arrow cannot open the file."""
     try:
@@ -92,8 +98,7 @@ def zstd_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lines_so_far(path: str) -> Iterator[str]:
     """The lines of a zstd file, up to where its writer had got."""
-    file_system, inner = _locate(path)
-    with file_system.open_input_stream(inner, compression=None) as compressed:
+    with open_file(path) as compressed:
         plain = zstandard.ZstdDecompressor().stream_reader(compressed, read_across_frames=True)
         for line in io.TextIOWrapper(plain, "utf-8", errors="replace"):
             yield line.removesuffix("\n")
