@@ -4,11 +4,12 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tripmill.llm.revisits import resolve_revisits
-from tripmill.llm.warc import _batches, parse_records, read_warc, with_canonical_url
+from tripmill.llm.warc import UNREADABLE, _batches, parse_records, read_warc, with_canonical_url
 from tripmill.sources.tables import literal_rows
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
@@ -123,15 +124,35 @@ def test_a_hot_url_is_matched_across_slices(spark, as_if_huge):
     assert_rows([(*row[:2], row.payload or False) for row in found], expected)
 
 
-def test_files_are_cut_by_declared_lengths_and_read_as_far_as_they_go(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [True, False])
+def test_files_are_cut_by_declared_lengths_and_read_as_far_as_they_go(
+    spark, tmp_path, monkeypatch, streamed
+):
+    if not streamed:
+        monkeypatch.setattr("tripmill.llm.warc.can_reach", lambda path: False)
     url = "http://example.com/"
     inner = response("quoted in a payload", url, 0)
     records = [response("a", url, 0, body=inner), response("b", url, 1)]
-    (tmp_path / "plain.warc").write_bytes(b"".join(records))
-    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-60])
-    (tmp_path / "notes.txt").write_bytes(records[1])
-    found = read_warc(spark, str(tmp_path)).select("record_id", "payload")
-    assert_rows(found, [("a", inner), ("b", b"b"), ("a", inner)])
+    first, second = map(gzip.compress, records)
+    whole = {"100% plain.warc": b"".join(records), "packed.warc.gz": first + second}
+    damaged = {
+        "cut.warc.gz": first + second[:-60],
+        "garbled.warc.gz": first + second[:10] + b"\xff" * 50,
+        "trailing.warc.gz": first + b"not gzip",
+    }
+    for name, content in (whole | damaged | {"empty.warc": b"", "notes.txt": records[1]}).items():
+        (tmp_path / name).write_bytes(content)
+
+    found, is_lost = read_warc(spark, str(tmp_path)), F.col("warc_type") == UNREADABLE
+    expected = [("a", inner)] * len(whole | damaged) + [("b", b"b")] * len(whole)
+    assert_rows(found.where(~is_lost).select("record_id", "payload"), expected)
+    assert_rows(found.where(is_lost).select(F.substring_index("target_uri", "/", -1)), zip(damaged))
+
+
+def test_a_file_too_large_for_one_row_is_streamed(spark, configure, tmp_path):
+    configure("spark.sql.sources.binaryFile.maxLength", 1000)
+    (tmp_path / "large.warc").write_bytes(response("a", "http://example.com/", 0) * 100)
+    assert read_warc(spark, str(tmp_path)).count() == 100
 
 
 def test_no_records(spark):

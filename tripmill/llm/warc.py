@@ -3,8 +3,8 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from itertools import takewhile
 from typing import BinaryIO
 
@@ -12,9 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.sources.file_tasks import can_reach, open_file
+from tripmill.sources.storage import scanned_files
+
 # Query parameters that say where a visitor came from, not what was asked for.
 TRACKING_PARAMETERS = ("utm_[^=]*", "gclid", "fbclid", "msclkid")
 
+# The type of the row that stands for the rest of a file which cannot be unpacked.
+UNREADABLE = "unreadable"
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
@@ -24,21 +30,35 @@ _TOKEN = r"[!#$%&'*+.^_`|~0-9A-Za-z-]+"
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
     """The records of all `*.warc` and `*.warc.gz` files under a folder; see `parse_records`.
 
-    A task holds one file as stored, which must be below 2 GiB, and unpacks it record by record. A
-    file that breaks off is read as far as it goes.
-    """
+    A task streams a file record by record, so its memory does not depend on the file's size. Only
+    a store that Arrow cannot open is read through Spark, in whole files of less than 2 GiB.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                stream = gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
-                for records in _batches(_raw_records(stream), _BATCH_BYTES):
+    A file that breaks off or is damaged is read as far as it goes. If it is compressed, a last row
+    has the type `UNREADABLE` and the file's path as its `target_uri`, so that the loss can be seen.
+    """
+    options = {"pathGlobFilter": "*.warc{,.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(location, "binaryFile", **options).select("path", "content")
+    if all(map(can_reach, scanned_files(files, 1))):
+        files = files.withColumn("content", F.lit(None).cast("binary"))
+    return parse_records(files.mapInArrow(_split_files, "record binary"))
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The raw records of each file: from its `content` or, where that is null, from its `path`."""
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            source = pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(path)
+            with io.BufferedReader(source, _BATCH_BYTES) as stored:
+                for records in _batches(_file_records(stored, path), _BATCH_BYTES):
                     yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
-    options = {"pathGlobFilter": "*.warc{,.gz}", "recursiveFileLookup": True}
-    files = spark.read.load(location, "binaryFile", **options).select("content")
-    return parse_records(files.mapInArrow(split, "record binary"))
+
+def _file_records(stored: io.BufferedReader, path: str) -> Iterator[bytes]:
+    is_packed = stored.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+    try:
+        yield from _raw_records(gzip.open(stored) if is_packed else stored)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield f"WARC/1.1\r\nWARC-Type: {UNREADABLE}\r\nWARC-Target-URI: {path}".encode()
 
 
 def _batches(records: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
@@ -56,12 +76,11 @@ def _batches(records: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
 
 def _raw_records(stream: BinaryIO) -> Iterator[bytes]:
     """Cut by each record's declared length, since a payload may itself look like a record."""
-    with suppress(EOFError):
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                head = line + b"".join(takewhile(bytes.strip, stream)) + b"\r\n"
-                declared = re.search(rb"(?i)\ncontent-length:[ \t]*(\d{1,9})\s", head)
-                yield head + stream.read(int(declared[1]) if declared else 0)
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            head = line + b"".join(takewhile(bytes.strip, stream)) + b"\r\n"
+            declared = re.search(rb"(?i)\ncontent-length:[ \t]*(\d{1,9})\s", head)
+            yield head + stream.read(int(declared[1]) if declared else 0)
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
