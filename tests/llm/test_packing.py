@@ -1,5 +1,6 @@
 """Packing as an exact round trip, and best fit against a linear search. The texts are made up."""
 
+import os
 from collections import Counter
 from itertools import pairwise
 
@@ -9,6 +10,8 @@ import pyarrow.dataset
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpora import frame, odd_rows, prose, usable
 from tripmill.llm.packing import Matrices, best_fit, pack_documents, write_sequences
@@ -76,5 +79,50 @@ def test_every_token_is_written_once_with_its_position(spark, many_shards, encod
     assert sum(len(ids) for *_, ids in expected.elements()) > 0.98 * length * len(sequence_ids)
 
 
+def unpacked(sequences):
+    """The ids of each document, put together again from its segments."""
+    segments = []
+    for batch in filter(len, sequences.toArrow().to_batches()):
+        for ids, row in zip(Matrices.of(batch).input_ids, batch.to_pylist()):
+            cut = (ids[start:end].tolist() for start, end in pairwise(row["cu_seqlens"]))
+            segments += zip(row["doc_ids"], row["doc_offsets"], cut, strict=True)
+    documents = {}
+    for doc_id, _, ids in sorted(segments):
+        documents.setdefault(doc_id, []).extend(ids)
+    return documents
+
+
+@pytest.mark.parametrize(
+    "name, load, end_id",
+    [
+        ("byte_bpe_50k.json", Tokenizer.from_file, 50256),
+        ("piece_bpe_32k.model", SentencePieceProcessor, 2),
+    ],
+)
+def test_other_vocabulary_formats_decode_to_the_texts(spark, name, load, end_id):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = dict([*odd_rows(), (1, "<s>a</s> <|endoftext|>")])
+    found = unpacked(pack_documents(frame(spark, texts.items()), 512, path))
+    assert all(ids.index(end_id) == len(ids) - 1 for ids in found.values())
+    decode = load(path).decode
+    assert [(doc_id, decode(ids[:-1])) for doc_id, ids in found.items()] == usable(texts.items())
+
+
+def test_a_large_vocabulary_gets_wide_ids_and_never_truncates(spark, tmp_path):
+    size, path = 70_000, str(tmp_path / "numbers.json")
+    numbers = Tokenizer(models.WordLevel({str(number): number for number in range(size)}, "0"))
+    numbers.pre_tokenizer = pre_tokenizers.Whitespace()
+    numbers.enable_truncation(2)
+    numbers.enable_padding(length=9)
+    numbers.save(path)
+    found = unpacked(pack_documents(frame(spark, [(1, "7 65536 69999"), (2, None)]), 3, path))
+    assert found == {1: [7, 65536, 69999, size], 2: [size]}
+
+
+def test_an_unknown_vocabulary_format_is_refused():
+    with pytest.raises(ValueError, match="words.txt"):
+        Vocabulary.read("words.txt")
+
+
 def test_an_empty_table(spark):
     assert pack_documents(frame(spark, [])).collect() == []

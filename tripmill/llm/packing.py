@@ -36,9 +36,11 @@ def pack_documents(
 ) -> DataFrame:
     """Encode documents and pack them into sequences of `length` ids. Returns a row per sequence.
 
+    `vocabulary_path` names a `.tiktoken`, `.json` or `.model` file; see `tokenizer.Vocabulary`.
+
     - `sequence_id`, `length`, and `n_tokens`: how many of the ids are not padding.
     - `input_ids`: `length` little-endian unsigned integers, of two bytes if the vocabulary allows
-      and else of four. The first id beyond the vocabulary ends each document, and pads.
+      and else of four. The vocabulary's end id follows each document, and pads.
     - `position_ids`: as many numbers, restarting at 0 with each segment, and 0 in the padding.
     - `cu_seqlens`: 0, and where each segment ends.
     - `doc_ids` and `doc_offsets`: each segment's document, and its first token's place in it.

@@ -1,13 +1,16 @@
-"""Byte-level BPE encoding of whole batches, in which each distinct word is encoded only once."""
+"""Encoding batches of texts with a tiktoken, `tokenizers` or SentencePiece vocabulary.
+
+Each encoder imports its library as it is made, so only the one in use has to be installed.
+"""
 
 import os
+from abc import ABC, abstractmethod
 from base64 import b64decode
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 
 from tripmill.llm.arrays import offsets_of
 from tripmill.llm.texts import Texts, list_column
@@ -20,51 +23,109 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A longer run without a break is encoded in parts, as merging and splitting it would not scale.
 LONGEST_RUN = 20_000
 
+# The usual names of the token that ends a document.
+END_TOKENS = ("<|endoftext|>", "<|end_of_text|>", "</s>", "<eos>")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a `.tiktoken` rank file. It travels with tasks, so executors need no copy."""
+    """The content of a vocabulary file. It travels with tasks, so executors need no copy."""
 
-    ranks: bytes
+    content: bytes
+    ending: str
 
     @classmethod
     def read(cls, path: str | None = None) -> "Vocabulary":
-        """Read a rank file; by default `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR` names."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        return cls(Path(path).read_bytes())
+        """Read a file; by default `DEFAULT_VOCABULARY` in the folder that `TOKENIZER_DIR` names.
 
-    def encoder(self) -> "Encoder":
-        entries = (line.rpartition(b" ") for line in self.ranks.splitlines() if line)
-        ranks = {b64decode(token): int(rank) for token, _, rank in entries}
-        token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
-        token_bytes[list(ranks.values())] = list(map(len, ranks))
-        encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-        return Encoder(encoding, token_bytes)
+        Its ending tells the format, and must be one of `ENCODERS`.
+        """
+        file = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        if file.suffix not in ENCODERS:
+            raise ValueError(f"the vocabulary {file} must end in one of {', '.join(ENCODERS)}")
+        return cls(file.read_bytes(), file.suffix)
 
+    def encoder(self) -> "Encoder":
+        return ENCODERS[self.ending](self.content)
 
-@dataclass(frozen=True)
-class Encoder:
-    """A loaded vocabulary, and the length in bytes of each of its tokens."""
 
-    encoding: tiktoken.Encoding
-    token_bytes: np.ndarray
+class Encoder(ABC):
+    """A loaded vocabulary of `size` ids. It works on one thread, as a task has one core.
 
-    @property
-    def end_id(self) -> int:
-        """The first id that no text is encoded to. It ends every document."""
-        return len(self.token_bytes)
+    `end_id` ends every document: the vocabulary's own id for that, or else the first one beyond it.
+    """
 
-    @property
-    def id_type(self) -> np.dtype:
-        return np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
+    def __init__(self, size: int, end_id: int | None = None) -> None:
+        self.end_id = size if end_id is None else end_id
+        self.id_type = np.dtype("<u2" if max(size - 1, self.end_id) < 1 << 16 else "<u4")
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and the offsets of the texts in them.
+        """The ids of all texts, each followed by `end_id`, and the offsets of the texts in them."""
+        per_text = self._ids_per_text(texts)
+        offsets = per_text.offsets.to_numpy()
+        ids = np.insert(per_text.values.to_numpy(), offsets[1:], self.end_id)
+        return ids, offsets + np.arange(len(offsets))
+
+    def _ids_per_text(self, texts: Texts) -> pa.ListArray:
+        encoded = [self._ids(text) for text in texts.to_arrow(pa.string()).to_pylist()]
+        return pa.array(encoded, pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    @abstractmethod
+    def _ids(self, text: str) -> np.ndarray | list[int]:
+        """The ids of one text, in which nothing counts as a special token."""
+
+
+class JsonEncoder(Encoder):
+    """A `tokenizers` file. Any truncation or padding that it asks for is switched off."""
+
+    def __init__(self, content: bytes) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_buffer(content)
+        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        added = self.tokenizer.get_added_tokens_decoder()
+        end_ids = [number for number, token in added.items() if token.content in END_TOKENS]
+        super().__init__(max(self.tokenizer.get_vocab().values()) + 1, min(end_ids, default=None))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-        No token spans the point between a visible ASCII character and a space. Texts are cut
-        there, which leaves few distinct pieces, and those can be encoded in any order.
+
+class PieceEncoder(Encoder):
+    """A SentencePiece model."""
+
+    def __init__(self, content: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self.processor = SentencePieceProcessor(model_proto=content)
+        end_id = self.processor.eos_id()
+        super().__init__(self.processor.vocab_size(), end_id if end_id >= 0 else None)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.processor.encode(text)
+
+
+class RankEncoder(Encoder):
+    """A tiktoken rank file of byte-level BPE. Each distinct word of a batch is encoded once."""
+
+    def __init__(self, content: bytes) -> None:
+        from tiktoken import Encoding
+
+        entries = (line.rpartition(b" ") for line in content.splitlines() if line)
+        ranks = {b64decode(token): int(rank) for token, _, rank in entries}
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self.encoding = Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        super().__init__(len(self.token_bytes))
+
+    def _ids_per_text(self, texts: Texts) -> pa.ListArray:
+        """No token spans the point between a visible ASCII character and a space.
+
+        Texts are cut there, which leaves few distinct pieces, to be encoded in any order.
         """
         data = texts.data
         is_cut = np.zeros(len(data) + 1, bool)
@@ -74,8 +135,7 @@ class Encoder:
         coded = pieces.to_arrow().dictionary_encode()
         per_piece = self._encode_each(Texts.of(coded.dictionary)).take(coded.indices)
         offsets = per_piece.offsets.to_numpy()[np.searchsorted(pieces.offsets, texts.offsets)]
-        ids = np.insert(per_piece.values.to_numpy(), offsets[1:], self.end_id)
-        return ids, offsets + np.arange(len(offsets))
+        return list_column(offsets, per_piece.values)
 
     def _encode_each(self, pieces: Texts) -> pa.ListArray:
         """The ids of each piece. Those that can be joined at cuts are encoded in one call."""
@@ -99,3 +159,6 @@ class Encoder:
     def _ids_in_parts(self, text: str) -> np.ndarray:
         starts = range(0, len(text), LONGEST_RUN)
         return np.concatenate([self._ids(text[start : start + LONGEST_RUN]) for start in starts])
+
+
+ENCODERS = {".tiktoken": RankEncoder, ".json": JsonEncoder, ".model": PieceEncoder}
