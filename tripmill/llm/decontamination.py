@@ -10,7 +10,8 @@ prefix; ordering them by rarity in the corpus makes it the one that joins the fe
    are verified word by word.
 
 The benchmark is the broadcast side. It is cut into blocks of a bounded size, each of which is
-joined on its own, so the corpus is scanned twice per block and its texts are never shuffled.
+joined on its own, so the corpus is scanned twice per block and its texts are never shuffled. The
+first block gives every document its row, and further blocks add only their hits.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ from tripmill.llm.arrays import (
     ranges,
     rolling_hashes,
 )
-from tripmill.llm.corpus import id_and_text, share, whole_text
+from tripmill.llm.corpus import id_and_text, join_by_document, share, whole_text
 from tripmill.llm.texts import NOT_ALPHANUMERIC, Texts, Words, chunks, list_column
 from tripmill.plans.lineage import store
 from tripmill.plans.ordering import with_sum_before
@@ -42,6 +43,8 @@ BLOCK_BYTES = 4 << 20
 SHINGLE_WORDS = 3
 
 _CANDIDATES_AT_ONCE = 1 << 18
+_DOCUMENT = ["doc_id", "text_hash"]
+_HITS = ["hit_words", "item_ids"]
 _MATCHES = """doc_id long, text_hash long, n_words long,
     hit_words array<long>, item_ids array<string>"""
 
@@ -64,24 +67,30 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window needs at least one word")
     docs = id_and_text(docs)
-    per_block = [_join_block(docs, items, window) for items in _blocks(benchmark, block_bytes)]
-    united = [
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-        for name in ("hit_words", "item_ids")
-    ]
-    return (
-        reduce(DataFrame.unionByName, per_block)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(*united, (F.count("*") / len(per_block)).cast("int").alias("rows"))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        .select(
-            "doc_id",
-            "n_words",
-            "hit_words",
-            F.array_compact("item_ids").alias("item_ids"),
-            (F.size("hit_words") > 0).alias("contaminated"),
-        )
+    first, *others = (_join_block(docs, items, window) for items in _blocks(benchmark, block_bytes))
+    matches = _with_further_hits(first, others) if others else first
+    return matches.select(
+        "doc_id",
+        "n_words",
+        "hit_words",
+        F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def _with_further_hits(matches: DataFrame, others: list[DataFrame]) -> DataFrame:
+    """Unite the hits in `matches` with those that other blocks found in the same documents."""
+    further = (
+        reduce(DataFrame.unionByName, others)
+        .where(F.size("hit_words") > 0)
+        .groupBy(*_DOCUMENT)
+        .agg(*(F.flatten(F.collect_set(name)).alias(f"further_{name}") for name in _HITS))
     )
+    united = {
+        name: F.coalesce(F.sort_array(F.array_union(name, f"further_{name}")), name)
+        for name in _HITS
+    }
+    return join_by_document(matches, further, "left", _DOCUMENT).withColumns(united)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
