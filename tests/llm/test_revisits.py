@@ -165,6 +165,11 @@ def test_canonical_urls(spark):
         "https://example.com:443/A/b?z=1&utm_source=x&a=2&": "https://example.com/A/b?a=2&z=1",
         "https://example.com:80?gclid=1": "https://example.com:80/",
         "http://[::1]:8080//a?to=http://b/?c": "http://[::1]:8080//a?to=http://b/?c",
+        "http://example.com/%7ea%2fb%c3%a9?%62=%3d&a": "http://example.com/~a%2Fb%C3%A9?a&b=%3D",
+        "http://ex%41mple.com/100%/%zz%2541%4": "http://example.com/100%/%zz%2541%4",
+        "http://example.com/a/./b/../../../c/.?x=/../": "http://example.com/c/?x=/../",
+        "http://example.com/a//b/%2E%2e": "http://example.com/a//",
+        "http://example.com/..a/.../b.": "http://example.com/..a/.../b.",
         "dns:example.com": None,
         "": None,
         None: None,

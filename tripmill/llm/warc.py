@@ -24,6 +24,8 @@ UNREADABLE = "unreadable"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
+_ESCAPE = r"%\p{XDigit}{2}"
+_ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]+"
 _TOKEN = r"[!#$%&'*+.^_`|~0-9A-Za-z-]+"
 
 
@@ -145,18 +147,48 @@ def with_canonical_url(rows: DataFrame, source: str, name: str) -> DataFrame:
     """Add `name`: the URL in `source` in a form that is equal for addresses of the same resource.
 
     Scheme and host are lower-cased. Credentials, a default port, a dot after the host, the fragment
-    and tracking parameters are dropped, an empty path becomes "/", and parameters are sorted. Paths
-    keep their case, and http stays apart from https. Anything but an absolute URL gives null.
+    and tracking parameters are dropped, an empty path becomes "/", and parameters are sorted.
+    Escapes and the segments "." and ".." are normalised (RFC 3986, 6.2.2). Paths keep their case,
+    and http stays apart from https. Anything but an absolute URL gives null.
     """
-    url = F.substring_index(F.trim(source), "#", 1)
-    origin = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]+", 0))
+    rows = rows.withColumn(name, _normal_escapes(F.substring_index(F.trim(source), "#", 1)))
+    url = F.col(name)
+    origin = F.lower(F.regexp_extract(url, _ORIGIN, 0))
     origin = F.regexp_replace(origin, r"(?<=//).*@|\.(?=(:\d*)?$)", "")
     origin = F.regexp_replace(origin, r"^(http:.*):(?:80)?$|^(https:.*):(?:443)?$", "$1$2")
-    path = F.regexp_extract(url, r"://[^/?]+/?([^?]*)", 1)
+    path = _rooted_path(F.regexp_extract(url, r"://[^/?]+/?([^?]*)", 1))
     tracking = "|".join(TRACKING_PARAMETERS)
     query = F.regexp_extract(url, r"\?(.*)", 1)
     parameters = F.regexp_extract_all(query, F.lit(rf"(?:^|&)(?!(?i:{tracking})=)([^&]+)"), 1)
     ordered = F.array_join(F.sort_array(parameters), "&")
-    joined = F.concat(origin, F.lit("/"), path, F.lit("?"), ordered)
-    canonical = F.regexp_replace(joined, r"\?$", "")
-    return rows.withColumn(name, F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]"), canonical))
+    canonical = F.regexp_replace(F.concat(origin, path, F.lit("?"), ordered), r"\?$", "")
+    return rows.withColumn(name, F.when(url.rlike(_ORIGIN), canonical))
+
+
+def _normal_escapes(url: Column) -> Column:
+    """Characters that need no escape are decoded, and the other escapes upper-cased."""
+
+    def respell(piece: Column) -> Column:
+        escape = F.upper(F.left(piece, F.lit(3)))
+        character = F.decode(F.unhex(F.substring(piece, 2, 2)), "ISO-8859-1")
+        normal = F.when(character.rlike(r"[A-Za-z0-9._~-]"), character).otherwise(escape)
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.overlay(piece, normal, 1, 3)).otherwise(piece)
+
+    respelled = F.array_join(F.transform(F.split(url, f"(?={_ESCAPE})"), respell), "")
+    return F.when(url.contains("%"), respelled).otherwise(url)
+
+
+def _rooted_path(path: Column) -> Column:
+    """Where a path leads from "/", with the segments "." and ".." resolved."""
+
+    def follow(walked: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.regexp_replace(walked, "/[^/]*$", ""))
+            .when(segment == ".", walked)
+            .otherwise(F.concat(walked, F.lit("/"), segment))
+        )
+
+    dots = r"(^|/)\.\.?"
+    segments = F.split(F.regexp_replace(path, f"{dots}$", "$0/"), "/")
+    resolved = F.aggregate(segments, F.lit(""), follow)
+    return F.when(path.rlike(f"{dots}(/|$)"), resolved).otherwise(F.concat(F.lit("/"), path))
