@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.llm.corpora import frame, odd_rows, prose, usable
+from tests.llm.corpora import frame, odd_rows, prose, sample_rows, usable
 from tripmill.llm.packing import Matrices, best_fit, pack_documents, write_sequences
+from tripmill.llm.queries import packed_token_ids
 from tripmill.llm.texts import Texts
 from tripmill.llm.tokenizer import Vocabulary
 
@@ -92,6 +93,12 @@ def unpacked(sequences):
     return documents
 
 
+def test_the_files_of_the_sample_decode_to_its_documents(spark, encoder, tiny_dir):
+    found = unpacked(packed_token_ids(spark, tiny_dir))
+    decoded = [(doc_id, encoder.encoding.decode(ids[:-1])) for doc_id, ids in found.items()]
+    assert decoded == usable(sample_rows(tiny_dir))
+
+
 @pytest.mark.parametrize(
     "name, load, end_id",
     [

@@ -21,8 +21,10 @@ from tripmill.llm.arrays import changes, group_numbers, offsets_of, ranges
 from tripmill.llm.corpus import id_and_text
 from tripmill.llm.texts import Texts, chunks, list_column
 from tripmill.llm.tokenizer import Encoder, Vocabulary
+from tripmill.sources.tables import read_stored
 
 POOL_BYTES = 4 << 20
+ROW_GROUP_BYTES = 32 << 20
 
 _SEQUENCES = """n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>,
     doc_ids array<long>, doc_offsets array<long>"""
@@ -67,10 +69,14 @@ def pack_documents(
     )
 
 
-def write_sequences(sequences: DataFrame, path: str) -> None:
-    """Write packed sequences to a new folder, as Parquet batches for `Matrices.of`."""
-    options = {"compression": "zstd", "parquet.enable.dictionary": False}
-    sequences.write.options(**options).parquet(path)
+def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences to a new folder, as Parquet for `Matrices.of`, and read them back.
+
+    Row groups are small, since a trainer's loader holds a whole one at a time.
+    """
+    options = {"parquet.enable.dictionary": False, "parquet.block.size": ROW_GROUP_BYTES}
+    sequences.write.options(compression="zstd", **options).parquet(path)
+    return read_stored(sequences.sparkSession, path, sequences.schema)
 
 
 @dataclass(frozen=True)

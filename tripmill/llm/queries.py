@@ -12,10 +12,11 @@ from tripmill.llm.decontamination import find_contamination
 from tripmill.llm.jaccard_join import near_duplicates
 from tripmill.llm.line_dedup import drop_common_lines
 from tripmill.llm.mixing import Recipe, plan_mix
-from tripmill.llm.packing import pack_documents
+from tripmill.llm.packing import pack_documents, write_sequences
 from tripmill.llm.substring_dedup import remove_repeated_passages
 from tripmill.llm.suffix_dedup import remove_repeated_bytes
 from tripmill.llm.toxicity import ToxicityModel, fit_from_labels, score_toxicity
+from tripmill.sources.storage import scratch_folder
 from tripmill.sources.tables import table_path
 
 STANDARD_MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -192,5 +193,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as training sequences of 2,048 token ids."""
-    return pack_documents(read_corpus_table(spark, data_dir), length=2048)
+    """All documents as training sequences of 2,048 token ids, read back from their files."""
+    sequences = pack_documents(read_corpus_table(spark, data_dir), length=2048)
+    return write_sequences(sequences, f"{scratch_folder(spark, 'packed')}/sequences")
