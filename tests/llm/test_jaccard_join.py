@@ -2,8 +2,10 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_rows
@@ -44,7 +46,8 @@ def tile_counts(monkeypatch) -> list[int]:
     return counts
 
 
-def test_components_alone_keep_the_only_link_of_a_family(spark, many_shards, tile_counts):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_only_link_of_a_family_is_kept(spark, many_shards, tile_counts, count_links):
     def text(first: int, own: object) -> str:
         return " ".join([*(f"w{at}" for at in range(first, first + 100)), f"own{own}"])
 
@@ -52,10 +55,12 @@ def test_components_alone_keep_the_only_link_of_a_family(spark, many_shards, til
     # alone. The crowds at 500 and 510 are linked directly, and that at 521 just fails to be.
     starts = [*[0, 30, 500, 510, 521] * 50, 10, 20, 41, -10, -20]
     random.Random(0).shuffle(starts)
-    rows = [*((doc_id, text(first, doc_id)) for doc_id, first in enumerate(starts)), *odd_rows()]
-    found = near_duplicates(frame(spark, rows), 1, 0.8, count_links=False)
-    assert_rows(found, [(*row[:3], row[4]) for row in similar_groups(rows, 1, "0.8")])
-    assert len(tile_counts) == 2
+    texts = [text(first, own) for own, first in enumerate(starts)]
+    rows = [*enumerate(texts + texts[:9] * 2), *odd_rows()]
+    found = near_duplicates(frame(spark, rows), 1, 0.8, count_links)
+    expected = similar_groups(rows, 1, "0.8")
+    assert_rows(found, expected if count_links else [(*row[:3], row[4]) for row in expected])
+    assert len(tile_counts) == (1 if count_links else 2)
 
 
 def test_components_of_a_crowd_take_a_tile_per_block(spark, tile_counts):
@@ -65,6 +70,34 @@ def test_components_of_a_crowd_take_a_tile_per_block(spark, tile_counts):
     assert sum(tile_counts) <= 800 // 8
 
 
+def test_links_of_a_crowd_are_counted_without_tiles_though_some_lack_its_lead(spark, tile_counts):
+    def text(doc_id: int) -> str:
+        return " ".join(f"own{doc_id}" if at == doc_id % 5 else f"w{at}" for at in range(100))
+
+    found = near_duplicates(frame(spark, [(doc_id, text(doc_id)) for doc_id in range(800)]), 1)
+    assert_rows(found, [(doc_id, 100, 0, 799, 1) for doc_id in range(800)])
+    assert tile_counts == [0]
+
+
+@pytest.mark.parametrize("threshold", ["1/5", "1/2", "3/5", "3/4", "1"])
+def test_any_two_sets_near_a_centre_are_linked(threshold):
+    def spelled(tokens) -> bytes:
+        return np.array(list(tokens), np.uint64).tobytes()
+
+    sets = [set(tokens) for size in range(1, 11) for tokens in combinations(range(10), size)]
+    table = pa.Table.from_pylist(
+        [
+            {"node": node, "n_shingles": len(tokens), "tokens": spelled(tokens), "chief": 0}
+            for node, tokens in enumerate(sets)
+        ]
+    )
+    rule = _Similarity(1, Fraction(threshold))
+    nodes = rule.near(table, pa.table({"centre": [spelled(range(6))]}))["node"].to_pylist()
+    near = [sets[node] for node in nodes]
+    assert set(range(6)) in near
+    assert all(len(a & b) >= rule.threshold * len(a | b) for a, b in combinations(near, 2))
+
+
 def test_all_blocks_with_a_common_shingle_meet_unless_they_are_of_one_family(spark, many_shards):
     families = {1: None, 2: 70, 3: 70, 4: 60, 5: None}
     postings = [(0, block, family, 1) for block, family in families.items()] + [(9, 6, 50, 1)]

@@ -13,9 +13,10 @@ prefixes meet more documents, but fewer of those are left to verify.
    in one tile only. A tile reports a spanning forest and counts of its links, never all pairs.
 4. Unite the forests into components.
 
-A crowd of near copies fills many blocks, and counting its links takes a tile for every two of them.
-If only components are wanted, each such block is first compared with just one other. Documents that
-this connects are a family. They get blocks of their own, which meet all others but not each other.
+A crowd of near copies fills many blocks, and would take a tile for every two of them. So one pass
+first finds its family: the members so near to its centre that any two are surely linked or, if
+links need not be counted, all that a tree of tiles connects. A family gets blocks of its own, which
+meet all others but not each other.
 """
 
 from collections.abc import Iterator
@@ -43,7 +44,7 @@ from tripmill.llm.arrays import (
 from tripmill.llm.components import connected_components
 from tripmill.llm.shards import Groups, Poll, Questions, Shards
 from tripmill.llm.texts import Texts
-from tripmill.plans.joins import join_salted
+from tripmill.plans.joins import join_group_facts, join_salted
 from tripmill.plans.lineage import Stored, Workspace, materialize, workspace
 
 BLOCK_DOCUMENTS = 256
@@ -82,8 +83,9 @@ def near_duplicates(
     texts stands for them. Rows without an id are left out, other columns are ignored, and an empty
     table gives no rows.
 
-    Without `count_links` there is no `n_links`. The other columns are the same, and a group of
-    documents that are all alike then costs time in proportion to its size, not to its square.
+    A group of near copies costs time in proportion to its size if each differs from their common
+    text by at most half of what the threshold allows. Without `count_links` there is no `n_links`,
+    and it suffices that they are linked. The other columns are the same either way.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -113,24 +115,33 @@ def _forests(
     members: DataFrame, rule: "_Similarity", count_links: bool, space: Workspace
 ) -> DataFrame:
     """Edges from `node` to `other` that span every component, with the `links` found for `node`."""
-    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
-    postings = members.select("node", load, "matches", F.explode("prefix").alias("token"))
+    postings = members.select("node", _load(), "matches", F.explode("prefix").alias("token"))
     lists = space.materialize(postings.groupBy("token").count().where(F.col("count") > 1))
     shared = space.materialize(join_salted(postings, lists, ["token"], counts=lists))
     lead = F.max(F.struct("count", "token"))["token"].alias("lead")
-    no_family = F.lit(None).cast("long").alias("family")
-    placement = _placement(shared.groupBy("node", "load").agg(lead, no_family), space)
-
-    if placement.measures["crowded"] and not count_links:
-        placement = _placement(_with_families(members, placement.rows, rule, space), space)
+    unrelated = (F.lit(None).cast("long").alias(name) for name in ("family", "links"))
+    placement = _placement(shared.groupBy("node", "load").agg(lead, *unrelated), space)
+
+    if placement.measures["crowded"]:
+        crowds = space.materialize(_crowds(shared, placement.rows))
+        if count_links:
+            kin = _kin_around_centres(members, crowds, rule)
+        else:
+            kin = _kin_along_tree(members, crowds, rule, space)
+        placement = _placement(_with_families(members, placement.rows, kin, space), space)
     placed = placement.rows.select("node", "block", "family")
     tiles = _block_pairs(shared.join(placed, "node"), space)
-    related = placed.where(F.isnotnull("family")).select("node", "family", F.lit(0))
+    related = placement.rows.where(F.isnotnull("family")).select("node", "family", "links")
     return space.materialize(_link_tiles(members, placed, tiles, rule).union(related))
 
 
-def _block(number: Column) -> Column:
-    return F.xxhash64("lead", number.cast("long"))
+def _load() -> Column:
+    """The room that a set takes in a block."""
+    return F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
+
+
+def _block(number: Column, lead: str = "lead") -> Column:
+    return F.xxhash64(lead, number.cast("long"))
 
 
 def _is_crowded() -> Column:
@@ -150,28 +161,72 @@ def _placement(led: DataFrame, space: Workspace) -> Stored:
     return space.store(placed, crowded=F.count_if(_is_crowded()))
 
 
-def _with_families(
-    members: DataFrame, placed: DataFrame, rule: "_Similarity", space: Workspace
-) -> DataFrame:
-    """Every node with its `family`, if it has one, which then also serves as its `lead`.
+def _crowds(postings: DataFrame, placed: DataFrame) -> DataFrame:
+    """The crowded nodes. Their `chief` leads the largest crowd that has their lead in a prefix.
 
-    The blocks of each crowd are compared along a tree. A family is a set of nodes that those few
-    tiles connect, and that fills more than a block. It is named by its smallest node.
+    Near copies that happen to lack the lead of the others form a crowd apart. This reunites them.
     """
     crowds = placed.where(_is_crowded())
-    parent = _block(F.floor(F.col("number") / _FAN_OUT))
+    chiefs = (
+        postings.join(crowds.select("node", F.struct("blocks", "lead").alias("crowd")), "node")
+        .groupBy(F.col("token").alias("lead"))
+        .agg(F.max("crowd")["lead"].alias("chief"))
+    )
+    return join_group_facts(crowds, chiefs, ["lead"])
+
+
+def _kin_around_centres(members: DataFrame, crowds: DataFrame, rule: "_Similarity") -> DataFrame:
+    """Nodes with their `kin`, within which every two are linked. No pair is compared."""
+    sets = members.select("node", "n_shingles", "tokens").join(crowds, "node")
+    first_blocks = sets.where(F.col("number") == 0).groupBy("lead")
+    centres = first_blocks.applyInArrow(_centre, "crowd long, centre binary")
+    blocks = crowds.select("block", "chief").distinct().toDF("wanted_by", "crowd")
+    dealt = join_group_facts(blocks, centres, ["crowd"])
+    together = sets.groupBy("block").cogroup(dealt.groupBy("wanted_by"))
+    return together.applyInArrow(lambda own, got: rule.near(own, got), "node long, kin long")
+
+
+def _centre(block: pa.Table) -> pa.Table:
+    """The shingles that most members of a block have."""
+    tokens, counts = np.unique(Texts.of(block["tokens"]).data.view(np.uint64), return_counts=True)
+    usual = tokens[2 * counts > len(block)]
+    return pa.table({"crowd": block["lead"][:1], "centre": [usual.tobytes()]})
+
+
+def _kin_along_tree(
+    members: DataFrame, crowds: DataFrame, rule: "_Similarity", space: Workspace
+) -> DataFrame:
+    """Nodes with their `kin`, which is connected. Each block is compared with its parent alone."""
+    number = F.col("number")
+    parent = F.when(number > 0, _block(number / _FAN_OUT)).otherwise(_block(number, "chief"))
     tree = crowds.select(parent.alias("low"), F.col("block").alias("high")).distinct()
     edges = _link_tiles(members, crowds, tree, rule).select("node", "other")
-    connected = connected_components(edges, space).toDF("node", "family")
-    large = space.materialize(
-        connected.join(crowds.select("node", "load"), "node")
-        .groupBy("family")
-        .agg(F.count("*").alias("count"), F.sum("load").alias("load"))
-        .where(F.col("load") > BLOCK_SHINGLES)
+    return connected_components(edges, space).toDF("node", "kin")
+
+
+def _with_families(
+    members: DataFrame, placed: DataFrame, kin: DataFrame, space: Workspace
+) -> DataFrame:
+    """Every node with its `family`, if it has one, which then also serves as its `lead`.
+
+    A family is a kin that fills more than a block, named by its smallest node. A node's `links`
+    are the documents that the family's other nodes stand for.
+    """
+    kin = space.materialize(kin.join(members.select("node", "copies", _load()), "node"))
+    large = (
+        kin.groupBy("kin")
+        .agg(
+            F.min("node").alias("family"),
+            F.count("*").alias("nodes"),
+            F.sum("copies").alias("documents"),
+            (F.sum("load") > BLOCK_SHINGLES).alias("is_large"),
+        )
+        .where("is_large")
     )
-    families = join_salted(connected, large.select("family"), ["family"], counts=large)
-    nodes = placed.drop("family").join(families, "node", "left")
-    return nodes.select("node", "load", F.coalesce("family", "lead").alias("lead"), "family")
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    families = join_group_facts(kin, large, ["kin"], "nodes").select("node", "family", links)
+    nodes = placed.select("node", "load", "lead").join(families, "node", "left")
+    return nodes.withColumn("lead", F.coalesce("family", "lead"))
 
 
 def _block_pairs(postings: DataFrame, space: Workspace) -> DataFrame:
@@ -361,6 +416,19 @@ class _Similarity:
         best = np.argmin(entries + len(others) * np.minimum.accumulate(entries / matches))
         return int(matches[best]), int(lengths[best])
 
+    def near(self, sets: pa.Table, centres: pa.Table) -> pa.Table:
+        """The nodes whose sets are so near to the one centre that any two of them are linked.
+
+        Two sets share at least the centre less what each misses of it, and unite to at most the
+        centre plus their extras. Each may use up half of the leeway that the threshold leaves.
+        """
+        centre, tokens = Texts.of(centres["centre"]).data.view(np.uint64), Texts.of(sets["tokens"])
+        in_centre = np.isin(tokens.data.view(np.uint64), centre)
+        common = np.diff(offsets_of(in_centre)[tokens.offsets // 8])
+        missing, extra = len(centre) - common, sets["n_shingles"].to_numpy() - common
+        is_near = len(centre) - 2 * missing >= self.least_overlap(len(centre) + 2 * extra)
+        return pa.table({"node": sets["node"], "kin": sets["chief"]}).filter(is_near)
+
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each linked node of each tile, its root there and how many documents it links to."""
         rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
