@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batches, the arrival order and the restarts."""
 
+import json
 import os
 from contextlib import AbstractContextManager
 from pathlib import Path
@@ -133,3 +134,32 @@ def test_the_stage_stream_keeps_no_state_row_per_line(spark, landing, table, pro
     assert 0 < sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 10
     found = stages.read_stage_table(spark, table).select("stage_id", "ended_tasks")
     assert_rows(found, [(2**62 + 1, 3000)])
+
+
+def test_short_logs_share_state_rows_but_not_their_line_numbers(spark, landing, table, progress):
+    apps = [f"app-{number}" for number in range(600)]
+    for length in (2, 3):
+        lines = log_rows(dict.fromkeys(apps, [task_end()] * length))
+        write_file(landing / f"{length}.parquet", lines + lines[::5], INPUT_TABLES["event_lines"])
+    stream = arriving_event_lines(spark, str(landing), 1)
+    query = catch_up(stages.stage_table_writer(stream, table, progress, buckets=1))
+    state = {each.operatorName: each.numRowsTotal for each in query.lastProgress.stateOperators}
+    assert state["applyInPandasWithState"] < len(apps) / 4
+    found = stages.read_stage_table(spark, table).select("app_id", "ended_tasks")
+    assert_rows(found, [(app_id, 3) for app_id in apps])
+
+
+def test_odd_logs_in_one_slot_stay_apart(spark, configure, monkeypatch, landing, table, progress):
+    monkeypatch.setattr(stages, "SLOTS_PER_BUCKET", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    # The ids, line numbers and broken lines are made up for this test.
+    apps, numbers = ["", "a", "A", "a\0b", "a\0c", "é"], [-1, 0, 65_535, 65_536, 2**62, 2**62 + 1]
+    line = json.dumps(task_end(launch=None))
+    whole = [(app_id, number, line) for number in numbers for app_id in apps]
+    skipped = [(None, 1, line), ("a", 1, None), ("a", 2, ""), ("a", 3, line[:-1])]
+    for batch, lines in enumerate([whole[::5] * 2 + skipped, [], whole[:1], whole * 2]):
+        write_file(landing / f"{batch}.parquet", lines, INPUT_TABLES["event_lines"])
+        stream = arriving_event_lines(spark, str(landing))
+        catch_up(stages.stage_table_writer(stream, table, progress, buckets=1))
+    expected = [(app_id, 0, 0, "running", None, 6, 6, None) for app_id in apps]
+    assert_rows(stages.read_stage_table(spark, table), expected)

Deduplicate short logs together in stream_stage_progress

Symptom: stream_stage_progress took 2035 CPU seconds a GB on 400,000 log lines, over half of them in Python.
Evidence: The step that drops repeated lines made a pandas state group for each of 5,447 applications; its two stages took 18 of 32 task seconds, with only about 2 s of JVM CPU.
Fix: Hash applications into 128 slots per table bucket and hand Python a slot at a time. State is still a bit per line, and long logs are still split by line range. The state key changes, so an existing stream must start once with new progress and table folders.
Effect: at 1 GB of input CPU 989 -> 895 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 71 MB; at 6 GB of input CPU 2146 -> 1494 s, shuffle 0.68 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 1089 -> 842 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -1,6 +1,8 @@
 """Stage progress kept current from a stream of event-log lines."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,9 +13,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tripmill.operators.stage_reports import STAGE_KEY, stage_progress
+from tripmill.sources.event_logs import LINE_KEY
 from tripmill.streaming.merged_table import MergedTable
 
 BUCKETS = 256
+SLOTS_PER_BUCKET = 128
 
 _RANGE_BITS = 16
 _STAGES = (
@@ -35,7 +39,7 @@ def stage_table_writer(
         _stage_table(changed.sparkSession, table).merge(changed, batch, _replace_stages)
 
     return (
-        stage_progress(lines, first_arrivals)
+        stage_progress(lines, partial(first_arrivals, slots=buckets * SLOTS_PER_BUCKET))
         .withColumn("bucket", F.pmod(F.hash("app_id"), buckets))
         .writeStream.outputMode("update")
         .option("checkpointLocation", progress)
@@ -48,33 +52,53 @@ def read_stage_table(spark: SparkSession, table: str) -> DataFrame:
     return _stage_table(spark, table).read().drop("bucket")
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
+def first_arrivals(events: DataFrame, slots: int = BUCKETS * SLOTS_PER_BUCKET) -> DataFrame:
     """Drop from a stream the events whose line has come before, however long ago.
 
-    The state is a bit per line, in one row for each range of 65,536 lines of a log. The ranges also
-    spread a very large log over tasks. Events pass through as JSON, to keep large integers exact.
+    The state is a bit per line. Spark spends milliseconds on each group that it hands to Python,
+    far more than a short log's lines need, so logs are hashed into `slots` and handled together.
+    Keep that number for the stream's life. A slot has a state row for each range of 65,536 line
+    numbers, which spreads a very large log over tasks. Fields pass through as JSON, to keep large
+    integers exact.
     """
     last_place = (1 << _RANGE_BITS) - 1
 
+    def rows_by_log(part: pd.DataFrame) -> dict[str, np.ndarray]:
+        # A pandas groupby would merge ids that differ only after a NUL character.
+        found = defaultdict(list)
+        for row, app_id in enumerate(part["app_id"].tolist()):
+            found[app_id].append(row)
+        return {app_id: np.array(rows) for app_id, rows in found.items()}
+
     def unseen(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bits = bytes(state.get[0]) if state.exists else b"\0"
-        seen = np.unpackbits(np.frombuffer(bits, np.uint8), count=last_place + 1)
+        logs = state.get[0] if state.exists else {}
         for part in parts:
-            places, firsts = np.unique(part["place"].to_numpy(), return_index=True)
-            yield part[["event"]].iloc[firsts[seen[places] == 0]]
-            seen[places] = 1
-        state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
-
-    ranged = events.select(
-        "app_id",
+            line_nos, fresh = part["line_no"].to_numpy(), []
+            for app_id, rows in rows_by_log(part).items():
+                bits = logs.get(app_id, b"\0")
+                seen = np.unpackbits(np.frombuffer(bits, np.uint8), count=last_place + 1)
+                places, firsts = np.unique(line_nos[rows] & last_place, return_index=True)
+                fresh.append(rows[firsts[seen[places] == 0]])
+                seen[places] = 1
+                logs[app_id] = np.packbits(seen).tobytes().rstrip(b"\0")
+            yield part[[*LINE_KEY, "fields"]].iloc[np.concatenate(fresh)]
+        state.update((logs,))
+
+    fields = events.drop(*LINE_KEY).schema
+    slotted = events.select(
+        F.pmod(F.hash("app_id"), slots).alias("slot"),
         F.shiftright("line_no", _RANGE_BITS).alias("range"),
-        F.col("line_no").bitwiseAND(last_place).alias("place"),
-        F.to_json(F.struct("*")).alias("event"),
+        *LINE_KEY,
+        F.to_json(F.struct(*fields.names)).alias("fields"),
     )
-    fresh = ranged.groupBy("app_id", "range").applyInPandasWithState(
-        unseen, "event string", "seen binary", "append", GroupStateTimeout.NoTimeout
+    fresh = slotted.groupBy("slot", "range").applyInPandasWithState(
+        unseen,
+        "app_id string, line_no bigint, fields string",
+        "seen map<string, binary>",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
-    return fresh.select(F.inline(F.array(F.from_json("event", events.schema))))
+    return fresh.select(*LINE_KEY, F.inline(F.array(F.from_json("fields", fields))))
 
 
 def _stage_table(spark: SparkSession, table: str) -> MergedTable:
