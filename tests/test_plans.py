@@ -19,6 +19,7 @@ from tripmill.plans.intervals import join_best_interval
 from tripmill.plans.joins import join_group_facts, join_lookup, keep_listed
 from tripmill.plans.lineage import store
 from tripmill.plans.quantiles import aggregate_with_medians, ranked_values
+from tripmill.plans.repeats import drop_singles
 from tripmill.plans.sharding import shard
 from tripmill.queries import all_queries
 from tripmill.sources.event_capture import captured_events
@@ -164,6 +165,18 @@ class TestNoTaskReceivesAHotGroup:
         plan = executed_plan(duplicate_trips(read_table(spark, tiny_dir, "trips")))
         assert current_tree(plan).count("Exchange") == 1 and "partial_count" in plan
 
+    def test_when_rows_without_a_copy_are_dropped(self, one_hot_group):
+        rows = one_hot_group.union(one_hot_group.where("group = 10"))
+        kept = drop_singles(rows, "group", rows.groupBy("group").count())
+        assert_rows(kept.groupBy("group").count(), [(0, 7201), (10, 2)])
+        assert fullest_partition_share(kept) < 0.25
+
+    def test_when_copies_are_sought_in_more_rows_than_the_partitions_hold(self, spark, monkeypatch):
+        monkeypatch.setattr("tripmill.plans.repeats.ROWS_PER_TASK", 100)
+        rows = spark.range(4000).select((F.col("id") % 3000).alias("value"))
+        kept = drop_singles(rows, "value", rows.groupBy("value").count())
+        assert (kept.count(), kept.rdd.getNumPartitions()) == (2000, 40)
+
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_sums_and_histories_carry_over_slices_shorter_than_the_history(spark, configure):

Group only possible copies in duplicate_trips

Symptom: duplicate_trips held every trip in a sort on both sides of its shuffle, so its tasks spill once the table grows.
Evidence: Collecting file sets makes Spark sort whole rows. On 3,000,000 trips a task held up to 235 MB (peak on-heap execution memory in the event log), and 2,987,571 rows were shuffled to find 10,343 groups.
Fix: Count 64-bit hashes first, and compare whole rows only where a hash repeats. Repeated hashes are broadcast only within the library's limit; beyond it trips are shuffled 250,000 to a task, and hot ones are still combined where they are read.
Effect: at 1 GB of input CPU 337 -> 211 s, shuffle 2.03 -> 0.35 GB, spill 2.03 -> 0.00 GB, read 0.66 -> 1.33 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 0 -> 268 MB; at 6 GB of input CPU 1354 -> 648 s, shuffle 12.24 -> 2.10 GB, spill 8.57 -> 0.00 GB, read 3.96 -> 7.93 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 0 -> 537 MB; with hot keys, at 1 GB of input CPU 337 -> 253 s, shuffle 2.02 -> 0.35 GB, spill 2.02 -> 0.00 GB, read 0.66 -> 1.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 0 -> 268 MB.

@@ -17,6 +17,7 @@ from tripmill.operators.cleaning import mark_reissued, rows_and_revenue
 from tripmill.operators.performance import DAILY_KEY, daily_from_totals, location_totals
 from tripmill.plans.joins import keep_listed
 from tripmill.plans.lineage import materialize
+from tripmill.plans.repeats import group_possible_copies
 
 _MONTH_IN_FILE_NAME = r"([0-9]{4})-(0[1-9]|1[0-2])"
 
@@ -41,12 +42,13 @@ def drifting_column_coverage(trips: DataFrame) -> DataFrame:
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """Groups of rows that are equal in every column but `source_file`.
 
-    One aggregation: each task reduces its copies of a trip to a count and the set of their files.
+    Each task reduces its copies of a trip to a count and the set of their files. To collect sets,
+    Spark sorts whole rows, so it is given only the trips that share their hash with another.
     """
     shown = [PICKUP_TIME, "tpep_dropoff_datetime", PICKUP_ID, DROPOFF_ID, "total_amount"]
     content = [name for name in trips.columns if name != "source_file"]
     return (
-        trips.groupBy(*content)
+        group_possible_copies(trips, content)
         .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("sources"))
         .where(F.col("copies") > 1)
         .select(
